@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def with_value(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(costly)`, evaluating `costly` once per row however often `use` refers to it."""
+    return F.get(F.transform(F.array(costly), use), 0)

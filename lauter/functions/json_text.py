@@ -1,14 +1,13 @@
 """Strict and lossless reading of JSON arrays with `from_json`.
 
-Left to itself, `from_json` ignores text after the first value, rewrites numbers (`1.50` becomes
-`1.5`) and returns the string `"{}"` and the object `{}` alike. A raw table must do none of this, so
-one `regexp_replace` marks the values at risk before the parser sees them:
-
-    number                               1.50   ->  "~1.50~"
-    string that looks like another kind  "{}"   ->  "~~{}"
-
-The parser then returns *marked values*, whose first characters tell their kind. `kind`, `as_text`
-and `as_json` turn them back into plain columns.
+Left to itself, `from_json` does three things that a raw table cannot accept:
+
+- It ignores text after the first value and keeps what it could read of a broken one. So the text is
+  parsed inside an envelope, and counts only if the envelope's end is reached without a fault.
+- It respells numbers: `1.50` becomes `1.5`. So such numbers are *protected*, that is, turned into
+  marked strings, before the parser sees them. `as_written` takes the marks off again.
+- It returns the string `"{}"` and the object `{}` alike. Where that matters, the text is read with
+  a space at the start of every string, so that a value's first character tells its kind.
 """
 
 from __future__ import annotations
@@ -18,99 +17,136 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lauter.functions import ColumnOrName, as_column
-
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-_CHARACTERS = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
-_NEXT_VALUE_AT_RISK = rf"""(?sx) \G
-    (                                                       # 1: what can stay as it is:
-        [^"0-9-]*+                                          #    punctuation and literals,
-        (?: (?: " (?! [{{\[~] | true" | false" | [a-z]{{0,4}}+\\ )
-                  {_CHARACTERS} "                           #    unmistakable strings
-              | " {_CHARACTERS} " (?=\s*+:) )               #    and field names
-            [^"0-9-]*+ )*+
-    )
-    (?: " ({_CHARACTERS}) "?                                # 2: any other string
-      | ( -? (?:0|[1-9][0-9]*+) (?:\.[0-9]++)? (?:[eE][+-]?[0-9]++)? )
-        (?!\s*+:) )                                         # 3: a number, unless used as a name
+from lauter.functions import ColumnOrName, as_column, with_value
+
+# Random text, which no document holds by chance.
+_MARK = "~4be1c07a9d3f42e8b6a5d0c79e21f835~"
+_SEAL = f"{_MARK}end"
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
+
+_NEXT_NUMBER_AT_RISK = r"""(?sx) \G
+    ( (?: " [^"\\]* (?: \\. [^"\\]* )*+ "                # 1: strings,
+        | [\s\[\]{}:,a-z]+                               #    punctuation, literals, and numbers
+        | -? [1-9][0-9]{0,2}+ (?: \.[0-9]{1,9}+ (?<!0) )?+ (?![.eE0-9])    # that are spelled back
+      )*+ )
+    ( -? (?:0|[1-9][0-9]*+) (?:\.[0-9]++)? (?:[eE][+-]?[0-9]++)? )         # 2: any other number
+    (?= \s*+ [,\]}] )
 """
-_MARKED = '$1"~$3~$2"'
-_MARK = r'"(?<!\\")~([^~]++)~"|(")(?<!\\")~~'
 
 
 def array_length(text: ColumnOrName) -> Column:
     """The number of elements if the text is exactly one well-formed JSON array, else null."""
-    return F.array_size(_whole_array(text, text))
+    return F.array_size(_parse_array(text, "string"))
 
 
-def array_values(text: ColumnOrName) -> Column:
-    """The elements as marked values if the text is exactly one well-formed array, else null."""
-    return _whole_array(F.regexp_replace(text, _NEXT_VALUE_AT_RISK, _MARKED), text)
+def objects(text: ColumnOrName, names: Sequence[str] = ()) -> Column:
+    """A struct of the named fields per element, or null unless the text is an array of objects.
 
+    Names match exactly, an absent field is null, and of a repeated field the last counts. Values
+    are protected. With no names, the text is only checked, which is several times faster.
+    """
+    readable = _protected(text) if names else text
+    names = names or [_MARK]
+    return _without_nulls(_parse_array(readable, _struct_of(names), names[0]))
 
-def _whole_array(text: ColumnOrName, original: ColumnOrName) -> Column:
-    """Parse `[<text>,[<checksum>]]`: the checksum comes second only if the text is one value."""
-    checksum = F.xxhash64(original).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(",["), checksum, F.lit("]]"))
-    intact = F.filter(
-        F.array(F.from_json(sealed, "array<array<string>>", _STRICT)),
-        lambda pair: (F.array_size(pair) == 2) & (F.get(pair, 1) == F.array(checksum)),
-    )
-    return F.get(F.get(intact, 0), 0)
 
+def elements(text: ColumnOrName) -> Column:
+    """Each element of a well-formed array as compact, protected JSON."""
 
-def is_object(value: ColumnOrName) -> Column:
-    """True if the marked value is an object; never null."""
-    return F.isnotnull(value) & as_column(value).startswith("{")
+    def as_json(value: Column, kind: Column) -> Column:
+        quoted = F.btrim(F.to_json(F.array(value)), F.lit("[]"))
+        return F.when(kind.isin("string", "null"), quoted).otherwise(value)
 
+    return F.zip_with(_parse_array(_protected(text), "string"), element_kinds(text), as_json)
 
-def kind(value: ColumnOrName) -> Column:
-    """A marked value's kind: null, object, array, boolean, number or string."""
+
+def fields(element: ColumnOrName, names: Sequence[str]) -> Column:
+    """The struct that `objects` gives, for one of `elements`; null if that is no object."""
+    element = as_column(element)
+    return F.when(element.startswith("{"), F.from_json(element, _struct_of(names)))
+
+
+def as_written(value: ColumnOrName) -> Column:
+    """A protected value as plain text: a string unchanged, anything else as compact JSON."""
     value = as_column(value)
-    return (
-        F.when(value.isNull(), "null")
-        .when(value.startswith("{"), "object")
-        .when(value.startswith("["), "array")
-        .when(value.isin("true", "false"), "boolean")
-        .when(value.startswith("~") & ~value.startswith("~~"), "number")
-        .otherwise("string")
+    restored = F.regexp_replace(value, f'"?{_MARK}([^"]*)"?', "$1")
+    return F.when(value.contains(_MARK), restored).otherwise(value)
+
+
+def element_kinds(text: ColumnOrName) -> Column:
+    """Each element's kind, or null if the text is not one well-formed array."""
+    object_count = F.array_size(objects(text))
+    return F.coalesce(
+        F.array_repeat(F.lit("object"), object_count),
+        F.transform(_parse_array(_spaced(text), "string"), _kind),
     )
 
 
-def fields(value: ColumnOrName, names: Sequence[str]) -> Column:
-    """A struct of the object's fields of exactly these names, as marked values.
+def field_kinds(text: ColumnOrName) -> Column:
+    """Per element, the `name` and `kind` of each field; null unless all elements are objects.
 
-    An absent field is null; of a repeated field the last counts.
+    Of a repeated field the last counts.
     """
-    return F.from_json(value, ", ".join(f"`{name}` string" for name in names))
-
 
-def entries(value: ColumnOrName) -> Column:
-    """All of the object's fields as (key, marked value); of a repeated field the last counts."""
+    def describe(entry: Column) -> Column:
+        name = F.substr(entry["key"], F.lit(2))
+        return F.struct(name.alias("name"), _kind(entry["value"]).alias("kind"))
 
-    def last_of_each(pairs: Column) -> Column:
-        keys, size = pairs["key"], F.size(pairs)
-        return F.when(F.size(F.array_distinct(keys)) == size, pairs).otherwise(
-            F.filter(pairs, lambda pair, at: ~F.array_contains(F.slice(keys, at + 2, size), pair.key))
+    def last_of_each(written: Column) -> Column:
+        names, count, entries = F.map_keys(written), F.size(written), F.map_entries(written)
+        final = F.filter(
+            entries, lambda entry, at: ~F.array_contains(F.slice(names, at + 2, count), entry.key)
         )
+        distinct = F.size(F.array_distinct(names)) == count
+        return F.transform(F.when(distinct, entries).otherwise(final), describe)
 
-    written = F.map_entries(F.from_json(value, "map<string,string>"))
-    return F.get(F.transform(F.array(written), last_of_each), 0)
+    parsed = _parse_array(_spaced(text), "map<string,string>")
+    return F.transform(_without_nulls(parsed), last_of_each)
 
 
-def as_text(name: str) -> Column:
-    """The named marked value as text: a string unchanged, anything else as compact JSON."""
-    return F.expr(
-        f"""CASE WHEN startswith(`{name}`, '~~') THEN substring(`{name}`, 3)
-                 WHEN startswith(`{name}`, '~') THEN replace(`{name}`, '~')
-                 WHEN startswith(`{name}`, '{{') OR startswith(`{name}`, '[')
-                     THEN regexp_replace(`{name}`, r'{_MARK}', '$1$2')
-                 ELSE `{name}` END"""
-    )
+def _parse_array(text: ColumnOrName, element_type: str, name: str = _MARK) -> Column:
+    """Parse `[<text>,[{<name>:<seal>}]]`. The seal comes second only if the text is one value."""
+    envelope = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',[{{"{name}":"{_SEAL}"}}]]}}'))
+    schema = f"`{_MARK}` array<array<{element_type}>>, fault string"
+
+    def unwrap(parsed: Column) -> Column:
+        pair = parsed[_MARK]
+        sealed = (F.array_size(pair) == 2) & F.get(pair, 1).cast("string").contains(_SEAL)
+        return F.when(parsed["fault"].isNull() & sealed, F.get(pair, 0))
+
+    return with_value(F.from_json(envelope, schema, _STRICT), unwrap)
+
+
+def _struct_of(names: Sequence[str]) -> str:
+    return "struct<" + ", ".join(f"`{name}`: string" for name in names) + ">"
+
+
+def _without_nulls(parsed: Column) -> Column:
+    return with_value(parsed, lambda found: F.when(~F.exists(found, lambda e: e.isNull()), found))
 
 
-def as_json(name: str) -> Column:
-    """The named marked value as compact JSON."""
-    quoted = F.btrim(F.to_json(F.array(as_text(name))), F.lit("[]"))
-    return F.when(kind(name).isin("string", "null"), quoted).otherwise(as_text(name))
+def _protected(text: ColumnOrName) -> Column:
+    return F.regexp_replace(text, _NEXT_NUMBER_AT_RISK, f'$1"{_MARK}$2"')
+
+
+def _spaced(text: ColumnOrName) -> Column:
+    """Write escaped backslashes and quotes by number, so that each quote left bounds a string."""
+    for escaped in ("\\", '"'):
+        text = F.replace(text, F.lit(f"\\{escaped}"), F.lit(f"\\u{ord(escaped):04x}"))
+    return F.replace(text, F.lit('"'), F.lit('" '))
+
+
+def _kind(spaced: Column) -> Column:
+    return (
+        F.when(spaced.isNull(), "null")
+        .when(spaced.startswith(" "), "string")
+        .when(spaced.startswith("{"), "object")
+        .when(spaced.startswith("["), "array")
+        .when(spaced.isin("true", "false"), "boolean")
+        .otherwise("number")
+    )

@@ -20,6 +20,7 @@ from lauter.operators.joins import attach
 from lauter.operators.ranking import first_per_key
 from lauter.operators.records import check_files, conform_records, is_accepted
 from lauter.plans.layers import clean
+from lauter.sources.scratch import materialize
 
 TRACKED_COLUMNS = (
     "brewery_name", "brewery_type", "address_1", "city", "state_province", "website_url",
@@ -103,8 +104,9 @@ def diff_snapshots(files: DataFrame, old: date, new: date) -> DataFrame:
         .agg((F.min("run_date") < F.max("run_date")).alias("has_both"))
         .where("has_both")
     )
-    checked = check_files(files.join(comparable, "feed_id", "left_semi"))
-    records = drop_nulls(conform_records(checked, TEXT_COLUMNS, ["run_date"]), "id")
+    # Stored first, so that the join knows how few feeds there are and need not move the files.
+    compared = files.join(materialize(comparable), "feed_id", "left_semi")
+    records = drop_nulls(conform_records(compared, TEXT_COLUMNS, ["run_date"]), "id")
     values = [name for name in TEXT_COLUMNS if name != "id"]
     chosen = first_per_key(records, ["id", "run_date"], [*map(F.asc_nulls_last, values)])
     paired = chosen.groupBy("id").agg(

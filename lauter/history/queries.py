@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lauter.history import listings, loads
 from lauter.plans.checks import raw_suite, row_bounds
-from lauter.plans.queries import staged_records
+from lauter.plans.data_folder import read_staged
 from lauter.sources.inputs import read_input, read_raw
 
 
@@ -21,7 +21,7 @@ def snapshot_diff(
 
 def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brewery's versions with their validity periods."""
-    return listings.versions(staged_records(spark, data_dir))
+    return listings.versions(read_staged(spark, data_dir))
 
 
 def listing_presence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def listing_presence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state, how breweries moved between categories."""
-    return listings.type_transitions(staged_records(spark, data_dir))
+    return listings.type_transitions(read_staged(spark, data_dir))
 
 
 def state_stats_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lauter.learning import anomalies, categories, matches, regions, states, suites
-from lauter.plans.queries import read_cleaned
+from lauter.plans.data_folder import read_cleaned
 from lauter.plans.warehouse import Warehouse
 from lauter.sources.inputs import read_input, read_raw
 

@@ -67,9 +67,7 @@ def _similar_texts(texts: DataFrame, max_edits: int, block_side: int) -> DataFra
     while True:
         sides = F.least(F.count_if("shorter"), F.count_if(~F.col("shorter"))).alias("side")
         blocks = entries.where(F.col("width") > max_edits).groupBy("block").agg(sides)
-        crowded, any_crowded = materialize_counting(
-            blocks.where(F.col("side") > block_side), F.lit(True)
-        )
+        crowded, any_crowded = materialize_counting(blocks.where(F.col("side") > block_side))
         if not any_crowded:
             return union_all([*found, _compare(entries, max_edits)]).distinct()
         found.append(_compare(attach(entries, crowded, ["block"], "left_anti"), max_edits))

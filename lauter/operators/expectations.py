@@ -130,6 +130,10 @@ class Suite:
     name: str
     expectations: Sequence[Expectation]
 
+    def columns(self) -> set[str]:
+        """The columns that the entries look at."""
+        return {entry.column for entry in self.expectations if hasattr(entry, "column")}
+
     def to_json(self) -> str:
         """The suite as a document that `parse_suite` reads."""
         entries = [

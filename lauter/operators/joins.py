@@ -8,6 +8,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most data that is ever sent to every executor on this library's say-so.
+BROADCAST_BYTES = 32 * 2**20
+
+
+def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
+    """Mark a join side for broadcast if its measured size allows; else the join is a shuffle."""
+    return F.broadcast(rows) if measured_bytes <= BROADCAST_BYTES else rows
+
 
 def attach(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"

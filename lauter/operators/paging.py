@@ -41,12 +41,13 @@ def page_facts(classified: DataFrame) -> DataFrame:
 def scan_outcomes(facts: DataFrame, page_size: int) -> DataFrame:
     """Per scan: where and why it stopped, what came before and after, and whether it is `landed`.
 
-    The scan to land is the highest complete attempt of its feed and run date.
+    The scan to land is the highest complete attempt of its feed and run date. If there is none,
+    `feed_failed` marks the last attempt.
     """
     page, stop = F.col("page"), F.col("stop_page")
     followed = (page >= 1) & (page < stop)
-    complete_attempt = F.when(F.col("outcome") == "complete", F.col("attempt"))
-    highest_complete = F.max(complete_attempt).over(Window.partitionBy(*FEED))
+    attempt, feed = F.col("attempt"), Window.partitionBy(*FEED)
+    highest_complete = F.max(F.when(F.col("outcome") == "complete", attempt)).over(feed)
     return (
         attach(facts, _stops(facts), SCAN)
         .groupBy(*SCAN, "outcome", "stop_page")
@@ -55,7 +56,12 @@ def scan_outcomes(facts: DataFrame, page_size: int) -> DataFrame:
             F.count_if(followed & (F.col("element_count") < page_size)).alias("short_pages"),
             F.count_if(page > stop).alias("ignored_pages"),
         )
-        .withColumn("landed", highest_complete.eqNullSafe(F.col("attempt")))
+        .withColumns(
+            {
+                "landed": highest_complete.eqNullSafe(attempt),
+                "feed_failed": highest_complete.isNull() & (attempt == F.max(attempt).over(feed)),
+            }
+        )
     )
 
 
@@ -85,13 +91,10 @@ def landed_pages(responses: DataFrame, facts: DataFrame, outcomes: DataFrame) ->
     """Each page of the landed scans once, with its `body` and the feed's `records_before` it.
 
     The closing empty page is among them, so an empty feed differs from a failed one. Bodies are
-    shuffled once, by page.
+    shuffled once, by page, and each task sends only one copy of a page that came many times.
     """
     scans = outcomes.where("landed").select(*SCAN, "stop_page")
     followed = attach(facts, scans, SCAN).where("page BETWEEN 1 AND stop_page")
     numbered = with_total_before(followed, FEED, "page", "element_count", "records_before")
-    return (
-        responses.select(*PAGE, "body")
-        .join(numbered.select(*PAGE, "records_before"), PAGE)
-        .dropDuplicates(PAGE)
-    )
+    bodies = responses.select(*PAGE, "body").dropDuplicates(PAGE)
+    return bodies.join(numbered.select(*PAGE, "records_before"), PAGE)

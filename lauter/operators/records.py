@@ -1,4 +1,8 @@
-"""From files that hold a JSON array of records to rows with a fixed list of text columns."""
+"""From files that hold a JSON array of records to rows with a fixed list of text columns.
+
+A file is a row with its text in `content`. It is *accepted* if that is one well-formed array of
+objects, and is otherwise rejected whole. Each file is parsed where it is read; nothing is shuffled.
+"""
 
 from __future__ import annotations
 
@@ -12,25 +16,21 @@ from lauter.operators.columns import with_costly_column
 
 
 def check_files(files: DataFrame) -> DataFrame:
-    """Parse each file's `content` into `elements`, and add its `verdict` and what explains it.
+    """Replace each file's `content` by its `verdict` and the counts that explain it.
 
     The verdict is `not_array` for anything but one well-formed array, `bad_element` if an element
     is no object, and otherwise `empty` or `ok`.
     """
-    strays = F.filter("elements", lambda element: ~json_text.is_object(element))
+    sized = files.withColumn("size_bytes", F.octet_length("content").cast("long"))
     return (
-        with_costly_column(
-            files.withColumn("size_bytes", F.octet_length("content").cast("long")),
-            "elements",
-            json_text.array_values("content"),
-        )
-        .drop("content")
+        with_costly_column(sized, "kinds", json_text.element_kinds("content"))
         .withColumns(
             {
-                "element_count": F.array_size("elements").cast("long"),
-                "bad_elements": F.array_size(strays).cast("long"),
+                "element_count": F.array_size("kinds").cast("long"),
+                "bad_elements": F.array_size(F.array_remove("kinds", "object")).cast("long"),
             }
         )
+        .drop("content", "kinds")
         .withColumn(
             "verdict",
             F.when(F.isnull("element_count"), "not_array")
@@ -46,25 +46,44 @@ def is_accepted() -> Column:
     return F.col("verdict").isin("ok", "empty")
 
 
-def split_elements(checked: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per array element: the `keep` columns, `record_no` from 1 and the `element`."""
-    return checked.select(*keep, F.posexplode("elements").alias("index", "element")).select(
-        *keep, (F.col("index") + 1).cast("long").alias("record_no"), "element"
-    )
+def conform_records(files: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """One row per record of the accepted files: `keep`, `record_no` from 1 and the text columns.
+
+    A column holds the record's top-level field of exactly that name, or null. Strings stay as they
+    are, numbers keep their written form, and other values become compact JSON.
+    """
+    records = F.posexplode(json_text.objects("content", columns))
+    return _as_text(files.select(*keep, records.alias("index", "record")), columns, keep)
 
 
-def with_text_fields(elements: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add the element's top-level fields of exactly these names as text columns.
+def conform_or_reject(files: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Like `conform_records`, but a file without records keeps one row, with no `record_no`.
 
-    Absent and null fields are null, as are all fields of an element that is no object. Strings stay
-    as they are, numbers keep their written form, and other values become compact JSON.
+    The added `reason` is the verdict of a rejected file and null for an accepted one.
     """
-    record = F.when(json_text.is_object("element"), F.col("element")).otherwise("{}")
-    marked = elements.select("*", F.inline(F.array(json_text.fields(record, columns))))
-    return marked.withColumns({name: json_text.as_text(name) for name in columns})
+    fault = F.when(F.isnull(json_text.array_length("content")), "not_array").otherwise("bad_element")
+    parsed = with_costly_column(files, "records", json_text.objects("content", columns))
+    judged = parsed.withColumn("reason", F.when(F.isnull("records"), fault))
+    keep = [*keep, "reason"]
+    records = F.posexplode_outer("records")
+    return _as_text(judged.select(*keep, records.alias("index", "record")), columns, keep)
+
+
+def split_elements(files: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Like `conform_records` for arrays of any elements, each also given whole in `record_json`.
+
+    The text columns of an element that is no object are null.
+    """
+    elements = F.posexplode(json_text.elements("content"))
+    rows = files.select(*keep, elements.alias("index", "element")).withColumns(
+        {
+            "record": json_text.fields("element", columns),
+            "record_json": json_text.as_written("element"),
+        }
+    )
+    return _as_text(rows, columns, [*keep, "record_json"])
 
 
-def conform_records(checked: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """One row per record of the accepted files: `keep`, `record_no` and the text columns."""
-    elements = split_elements(checked.where(is_accepted()), keep)
-    return with_text_fields(elements, columns).drop("element")
+def _as_text(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    texts = (json_text.as_written(F.col("record")[name]).alias(name) for name in columns)
+    return rows.select(*keep, (F.col("index") + 1).cast("long").alias("record_no"), *texts)

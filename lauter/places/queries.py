@@ -8,13 +8,13 @@ from lauter.functions.geo import usable_point
 from lauter.operators.columns import drop_nulls
 from lauter.operators.proximity import dense_groups, nearest_neighbours
 from lauter.places import maps, states
+from lauter.plans.data_folder import read_cleaned, read_staged
 from lauter.plans.layers import SUMMARY_INPUTS
-from lauter.plans.queries import read_cleaned, staged_records
 
 
 def country_state_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state summary for all countries."""
-    return states.summarize_all_countries(staged_records(spark, data_dir))
+    return states.summarize_all_countries(read_staged(spark, data_dir))
 
 
 def place_rollup_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,8 +116,7 @@ def validate(
 def _save_run(table: Table, results: DataFrame, run_at: datetime) -> list[Row]:
     """Store one run's results under its id and return them: one row per configured check."""
     run_id = run_at.isoformat(timespec="microseconds")
-    table.replace_partitions(results.withColumn("run_id", F.lit(run_id)), "run_id")
-    return table.read_partition(run_id).collect()
+    return table.replace_partitions(results.withColumn("run_id", F.lit(run_id)), "run_id").collect()
 
 
 def _gate(checks: str, failed: Sequence[str]) -> None:
@@ -141,4 +140,5 @@ def log_load_validations(
     table = warehouse.table("validation_log")
     if table.exists():
         results = results.join(table.read(), "run_id", "left_anti").select(*results.columns)
-    return table.append(results)
+    table.append(results)
+    return table.read()

@@ -5,15 +5,14 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lauter.directory import PAGE_SIZE
 from lauter.errors import JobFailed
-from lauter.functions import json_text
 from lauter.functions.times import in_utc
 from lauter.operators.paging import classify_pages, landed_pages, page_facts, scan_outcomes
-from lauter.operators.records import check_files, split_elements, with_text_fields
+from lauter.operators.records import split_elements
 from lauter.plans.warehouse import Warehouse
 from lauter.sources.api import PageSource
 from lauter.sources.scratch import materialize
@@ -31,17 +30,20 @@ def extract(source: PageSource, warehouse: Warehouse, run_date: date | None = No
     run_date = run_date or in_utc().date()
     responses = source(run_date)
     facts = materialize(page_facts(classify_pages(responses)))
-    report = warehouse.table("scan_outcomes")
-    report.replace_partitions(scan_outcomes(facts, PAGE_SIZE), "run_date", [run_date])
-    outcomes = report.read().where(F.col("run_date") == run_date)
 
-    feeds, landed, records = outcomes.selectExpr(
-        "count(DISTINCT feed_id)", "count_if(landed)", "sum(record_count) FILTER (WHERE landed)"
-    ).first()
+    report, seen = warehouse.table("scan_outcomes"), Observation()
+    outcomes = scan_outcomes(facts, PAGE_SIZE).observe(
+        seen,
+        F.count_if("landed").alias("landed"),
+        F.count_if("feed_failed").alias("failed"),
+        F.expr("sum(if(landed, record_count, 0)) AS records"),
+    )
+    outcomes = report.replace_partitions(outcomes, "run_date", [run_date])
+    landed, failed, records = seen.get.values()
     if not landed:
-        raise JobFailed(f"None of the {feeds} feeds of {run_date} has a complete attempt")
-    if landed < feeds:
-        log.warning("%s: %d feeds failed, see %s", run_date, feeds - landed, report.folder.path)
+        raise JobFailed(f"None of the {failed} feeds of {run_date} has a complete attempt")
+    if failed:
+        log.warning("%s: %d feeds failed, see %s", run_date, failed, report.path)
 
     warehouse.snapshots().write(landed_pages(responses, facts, outcomes), run_date)
     log.info("%s: landed %d records of %d feeds", run_date, records, landed)
@@ -50,11 +52,6 @@ def extract(source: PageSource, warehouse: Warehouse, run_date: date | None = No
 
 def landed_records(pages: DataFrame) -> DataFrame:
     """One row per array element of landed pages: its place in the feed, its id and its JSON."""
-    elements = split_elements(check_files(pages), ["feed_id", "page", "records_before"])
-    return with_text_fields(elements, ["id"]).select(
-        "feed_id",
-        (F.col("records_before") + F.col("record_no")).alias("record_no"),
-        "page",
-        "id",
-        json_text.as_json("element").alias("record_json"),
+    return split_elements(pages, ["id"], ["feed_id", "page", "records_before"]).selectExpr(
+        "feed_id", "records_before + record_no AS record_no", "page", "id", "record_json"
     )

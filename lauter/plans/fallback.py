@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lauter.directory import TEXT_COLUMNS
 from lauter.operators.expectations import Suite, evaluate_suite
-from lauter.operators.records import check_files, conform_records, is_accepted, with_text_fields
+from lauter.operators.records import check_files, conform_or_reject, conform_records, is_accepted
 from lauter.operators.summaries import group_count
 from lauter.plans.warehouse import Warehouse
 
@@ -27,7 +27,7 @@ def load_last_good(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     report = warehouse.table("last_good_feeds")
     feeds = report.replace(chosen.withColumn("fell_back", F.col("published_date") < newest))
     if behind := feeds.where("fell_back").count():
-        log.warning("%d feeds fell back to an earlier date, see %s", behind, report.folder.path)
+        log.warning("%d feeds fell back to an earlier date, see %s", behind, report.path)
     return warehouse.table("last_good_records").replace(_records_of(feeds, files))
 
 
@@ -53,15 +53,12 @@ def publish_through_gate(files: DataFrame, warehouse: Warehouse, suite: Suite) -
 
 def validate_files(files: DataFrame, suite: Suite) -> DataFrame:
     """A suite's results for each file's raw rows alone. A rejected file has no rows and fails."""
-    identity = ["file_path", "feed_id", "run_date", "verdict"]
-    elements = check_files(files).select(
-        *identity,
-        F.col("written_at").alias("ingestion_timestamp"),
-        F.explode_outer(F.when(is_accepted(), F.col("elements"))).alias("element"),
-    )
-    rows = with_text_fields(elements, TEXT_COLUMNS)
-    results = evaluate_suite(rows, suite, by=identity, counted=F.isnotnull("element"))
-    return results.withColumn("passes_gate", is_accepted() & F.col("suite_success"))
+    identity = ["file_path", "feed_id", "run_date"]
+    stamped = files.withColumnRenamed("written_at", "ingestion_timestamp")
+    judged = [name for name in TEXT_COLUMNS if name in suite.columns()]
+    rows = conform_or_reject(stamped, judged, [*identity, "ingestion_timestamp"])
+    results = evaluate_suite(rows, suite, [*identity, "reason"], counted=F.isnotnull("record_no"))
+    return results.withColumn("passes_gate", F.isnull("reason") & F.col("suite_success"))
 
 
 def _newest_usable(verdicts: DataFrame) -> DataFrame:
@@ -77,5 +74,5 @@ def _newest_usable(verdicts: DataFrame) -> DataFrame:
 def _records_of(feeds: DataFrame, files: DataFrame) -> DataFrame:
     """Only the chosen files are split into records."""
     chosen = files.join(feeds, "file_path", "left_semi")
-    records = conform_records(check_files(chosen), TEXT_COLUMNS, ["feed_id", "run_date"])
+    records = conform_records(chosen, TEXT_COLUMNS, ["feed_id", "run_date"])
     return records.select("feed_id", "record_no", "run_date", *TEXT_COLUMNS)

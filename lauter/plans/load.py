@@ -3,27 +3,29 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lauter.directory import RAW_COLUMNS, TEXT_COLUMNS
+from lauter.directory import TEXT_COLUMNS
 from lauter.errors import JobFailed
 from lauter.functions.times import clock, in_utc
 from lauter.operators.columns import fail_on_null, stamp_once
-from lauter.operators.joins import attach
+from lauter.operators.joins import broadcast_if_small
 from lauter.operators.records import check_files, conform_records, is_accepted
 from lauter.plans.layers import SUMMARY_INPUTS, clean, stage, summarize
 from lauter.plans.warehouse import Warehouse
 from lauter.sources.inputs import literal_frame
-from lauter.sources.scratch import cached
 
 log = logging.getLogger(__name__)
 
+_AUDIT_SCHEMA = (
+    "run_date date, file_count bigint, rejected_files bigint, records_read bigint, "
+    "rows_before bigint, rows_after bigint, counts_match boolean"
+)
+
 
 @dataclass(frozen=True)
 class FileCounts:
@@ -40,43 +42,42 @@ class FileCounts:
         return self.rejected_files < self.file_count
 
 
-@dataclass(frozen=True)
-class Intake:
-    """The records of the accepted files, with their `run_date`, and the counts of each date."""
-
-    records: DataFrame
-    dates: list[FileCounts]
-
+def take_in(files: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, list[FileCounts]]:
+    """Check files and store their verdicts in `file_checks`, with a `reason` for each rejection.
 
-@contextmanager
-def take_in(files: DataFrame, warehouse: Warehouse) -> Iterator[Intake]:
-    """Parse files once, list the rejected ones in the `rejected_files` table, and offer the rest.
-
-    Rows that share a `file_path` are parts of one file, which is accepted or rejected whole.
+    Returns the accepted files' records, with their `run_date`, and the counts of each date. Rows
+    that share a `file_path` are parts of one file, which is accepted or rejected whole.
     """
-    with cached(check_files(files.select("file_path", "run_date", "feed_id", "content"))) as parts:
-        whole_files = parts.groupBy("file_path", "feed_id", "run_date").agg(
+    verdicts = (
+        check_files(files)
+        .groupBy("file_path", "feed_id", "run_date")
+        .agg(
             F.max(F.when(~is_accepted(), F.col("verdict"))).alias("reason"),
             F.sum("element_count").alias("element_count"),
             F.sum("bad_elements").alias("bad_elements"),
+            (F.bool_or(is_accepted()) & ~F.bool_and(is_accepted())).alias("partly_good"),
         )
-        per_date = whole_files.groupBy("run_date").agg(
-            F.count("*"), F.count("reason"), F.expr("sum(if(reason IS NULL, element_count, 0))")
-        )
-        dates = [FileCounts(*row) for row in sorted(per_date.collect())]
-
-        report = warehouse.table("rejected_files")
-        rejected = report.replace_partitions(
-            whole_files.where("reason IS NOT NULL"), "run_date", [day.run_date for day in dates]
-        )
-        for day in (day for day in dates if day.rejected_files):
-            log.warning(
-                "%s: %d files rejected, see %s", day.run_date, day.rejected_files, report.folder.path
-            )
+    )
+    report = warehouse.table("file_checks")
+    verdicts = report.replace_partitions(verdicts, "run_date")
+    per_date = verdicts.groupBy("run_date").agg(
+        F.count("*"),
+        F.count("reason"),
+        F.expr("sum(if(reason IS NULL, element_count, 0))"),
+        F.expr("sum(if(partly_good, octet_length(file_path), 0))"),
+    )
+    dates, path_bytes = [], 0
+    for *figures, partly_good_bytes in sorted(per_date.collect()):
+        dates.append(counts := FileCounts(*figures))
+        path_bytes += partly_good_bytes
+        if counts.rejected_files:
+            log.warning("Files were rejected, see %s: %s", report.path, counts)
 
-        accepted = attach(parts, rejected, ["run_date", "file_path"], "left_anti")
-        records = conform_records(accepted, TEXT_COLUMNS, ["run_date"]).drop("record_no")
-        yield Intake(records, dates)
+    # A bad part gives no records by itself. Only the good parts of its file need keeping out.
+    if path_bytes:
+        spoiled = verdicts.where("partly_good").select("file_path")
+        files = files.join(broadcast_if_small(spoiled, path_bytes), "file_path", "left_anti")
+    return conform_records(files, TEXT_COLUMNS, ["run_date"]).drop("record_no"), dates
 
 
 def load_raw(
@@ -87,54 +88,50 @@ def load_raw(
     All rows get one ingestion time, now by default. Without an accepted file the job fails, and
     after any failure the old table is still the published one.
     """
-    with take_in(files.where(F.col("run_date") == run_date), warehouse) as intake:
-        (counts,) = intake.dates or [FileCounts(run_date)]
-        if not counts.loadable:
-            raise JobFailed(f"None of the {counts.file_count} files of {run_date} can be loaded")
-        return _replace_raw(intake.records, warehouse, counts, ingested_at)
+    records, dates = take_in(files.where(F.col("run_date") == run_date), warehouse)
+    (counts,) = dates or [FileCounts(run_date)]
+    if not counts.loadable:
+        raise JobFailed(f"None of the {counts.file_count} files of {run_date} can be loaded")
+    return _replace_raw(records, warehouse, counts, ingested_at)
 
 
 def _replace_raw(
     records: DataFrame, warehouse: Warehouse, counts: FileCounts, ingested_at: datetime | None
 ) -> int:
-    rows = stamp_once(records, "ingestion_timestamp", ingested_at).select(*RAW_COLUMNS)
-    loaded = warehouse.publish_table("raw", rows).count()
+    loaded = warehouse.replace_raw(stamp_once(records, "ingestion_timestamp", ingested_at)).count()
     log.info("%s: read %d records, loaded %d rows", counts.run_date, counts.records_read, loaded)
     return loaded
 
 
 def audit_loads(files: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Load each run date in turn, and store how the table's row count compares with the files."""
-    audit = []
+    """Load each run date in turn, and add to `load_audit` how rows stored compare with records."""
+    records, dates = take_in(files, warehouse)
     before = warehouse.layer("raw").count() if warehouse.table("raw").exists() else 0
-    with take_in(files, warehouse) as intake:
-        for counts in intake.dates:
-            records = intake.records.where(F.col("run_date") == counts.run_date)
-            after = _replace_raw(records, warehouse, counts, None) if counts.loadable else before
-            audit.append((*astuple(counts), before, after, after == counts.records_read))
-            before = after
-    schema = (
-        "run_date date, file_count bigint, rejected_files bigint, records_read bigint, "
-        "rows_before bigint, rows_after bigint, counts_match boolean"
-    )
-    return warehouse.table("load_audit").append(literal_frame(warehouse.spark, audit, schema))
+    audit = []
+    for day in dates:
+        own = records.where(F.col("run_date") == day.run_date)
+        after = _replace_raw(own, warehouse, day, None) if day.loadable else before
+        read = (day.run_date, day.file_count, day.rejected_files, day.records_read)
+        audit.append((*read, before, after, after == day.records_read))
+        before = after
+    table = warehouse.table("load_audit")
+    return table.append(literal_frame(warehouse.spark, audit, _AUDIT_SCHEMA))
 
 
 def load_history(
     files: DataFrame, warehouse: Warehouse, ingested_at: Column | None = None
-) -> DataFrame:
-    """Load all dates of `files` into the `raw_history` table in one job, and return the table.
+) -> list[FileCounts]:
+    """Load all dates of `files` into the `raw_history` table in one job, and return their counts.
 
     Only dates with an accepted file are replaced. `ingested_at`, now by default, may be an
     expression of `run_date`.
     """
+    records, dates = take_in(files, warehouse)
     stamp = clock(in_utc()) if ingested_at is None else ingested_at
-    with take_in(files, warehouse) as intake:
-        rows = intake.records.withColumn("ingestion_timestamp", stamp)
-        loaded = [counts.run_date for counts in intake.dates if counts.loadable]
-        return warehouse.table("raw_history").replace_partitions(
-            fail_on_null(rows, "ingestion_timestamp"), "run_date", loaded
-        )
+    rows = fail_on_null(records.withColumn("ingestion_timestamp", stamp), "ingestion_timestamp")
+    loaded = [day.run_date for day in dates if day.loadable]
+    warehouse.table("raw_history").replace_partitions(rows, "run_date", loaded)
+    return dates
 
 
 def backfill_summaries(
@@ -149,8 +146,9 @@ def backfill_summaries(
         files = files.where(F.col("run_date") >= first)
     if last:
         files = files.where(F.col("run_date") <= last)
-    with take_in(files, warehouse) as intake:
-        staged = stage(stamp_once(intake.records, "ingestion_timestamp"))
-        summaries = summarize(clean(staged, SUMMARY_INPUTS, ["run_date"]), ["run_date"])
-        covered = [counts.run_date for counts in intake.dates]
-        return warehouse.table("summary_history").replace_partitions(summaries, "run_date", covered)
+    records, dates = take_in(files, warehouse)
+    staged = stage(stamp_once(records, "ingestion_timestamp"))
+    summaries = summarize(clean(staged, SUMMARY_INPUTS, ["run_date"]), ["run_date"])
+    history = warehouse.table("summary_history")
+    history.replace_partitions(summaries, "run_date", [day.run_date for day in dates])
+    return history.read()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from contextlib import suppress
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,22 +15,20 @@ from lauter.operators.expectations import RESULT_COLUMNS
 from lauter.plans import checks, fallback, layers, load
 from lauter.plans.build import build_layers, summary_staleness
 from lauter.plans.daily import DailyRun
+from lauter.plans.data_folder import (
+    API_DATE,
+    INGESTED_AT,
+    LOADED_AT,
+    SNAPSHOT_DATE,
+    read_cleaned,
+    read_staged,
+    warehouse_over,
+)
 from lauter.plans.extract import extract, landed_records
 from lauter.plans.incremental import CleanedTable, LiveSummary
 from lauter.plans.warehouse import Warehouse
 from lauter.sources.api import RecordedPages
-from lauter.sources.inputs import input_path, literal_frame, read_input, read_raw
-
-# Fixed dates and clocks, so that a query gives the same rows whenever it runs.
-API_DATE = date(2026, 5, 8)
-SNAPSHOT_DATE = date(2026, 5, 5)
-INGESTED_AT = datetime(2026, 5, 8, 6, tzinfo=UTC)
-LOADED_AT = datetime(2026, 5, 8, 12, tzinfo=UTC)
-
-
-def read_cleaned(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Some columns of a data folder's cleaned layer, reading no more than these need."""
-    return layers.clean(staged_records(spark, data_dir), columns)
+from lauter.sources.inputs import literal_frame, read_input, read_raw
 
 
 def extract_snapshot(spark: SparkSession, data_dir: str, run_date: date = API_DATE) -> DataFrame:
@@ -56,12 +54,12 @@ def load_raw_table(spark: SparkSession, data_dir: str, run_date: date = SNAPSHOT
 
 def staged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows that have a name, typed and renamed."""
-    return layers.stage(read_raw(spark, data_dir), LOADED_AT)
+    return read_staged(spark, data_dir)
 
 
 def cleaned_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brewery's newest United States row."""
-    return layers.clean(staged_records(spark, data_dir))
+    return layers.clean(read_staged(spark, data_dir))
 
 
 def state_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,13 +67,6 @@ def state_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.summarize(read_cleaned(spark, data_dir, *layers.SUMMARY_INPUTS))
 
 
-def warehouse_over(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A scratch warehouse whose raw layer is the data folder's raw table."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.adopt_raw(input_path(data_dir, "raw_breweries"))
-    return warehouse
-
-
 def build_state_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three layers and return the stored summary."""
     return build_layers(warehouse_over(spark, data_dir), LOADED_AT)
@@ -154,10 +145,11 @@ def load_row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all run dates into one history table, reload the earliest, and return the table."""
     warehouse, files = Warehouse.scratch(spark), read_input(spark, data_dir, "snapshot_files")
-    load.load_history(files, warehouse, at_utc_hour("run_date", INGESTED_AT.hour))
-    (earliest,) = files.agg(F.min("run_date")).first()
-    again = files.where(F.col("run_date") == earliest)
-    return load.load_history(again, warehouse, clock(INGESTED_AT))
+    dates = load.load_history(files, warehouse, at_utc_hour("run_date", INGESTED_AT.hour))
+    if dates:
+        earliest = files.where(F.col("run_date") == dates[0].run_date)
+        load.load_history(earliest, warehouse, clock(INGESTED_AT))
+    return warehouse.table("raw_history").read()
 
 
 def last_good_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,9 +168,9 @@ def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_summary_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the layers, let the arrivals into the raw table, and show which states are stale."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.publish_table("raw", read_raw(spark, data_dir))
+    warehouse.replace_raw(read_raw(spark, data_dir))
     build_layers(warehouse, LOADED_AT)
-    read_input(spark, data_dir, "raw_arrivals").write.insertInto(warehouse.name("raw"))
+    warehouse.append_raw(read_input(spark, data_dir, "raw_arrivals"))
     return summary_staleness(warehouse)
 
 

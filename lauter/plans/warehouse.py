@@ -3,52 +3,53 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
 from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lauter.directory import RAW_SCHEMA
+from lauter.directory import RAW_COLUMNS, RAW_SCHEMA
+from lauter.operators.columns import fail_on_null
 from lauter.plans.layers import cleaned_view, staged_view
-from lauter.sources.catalog import register_table, register_view
+from lauter.sources.catalog import create_namespace, register_table, register_view
 from lauter.sources.scratch import scratch_folder
 from lauter.sources.snapshots import Snapshots
 from lauter.sources.tables import Table
 
+# Each layer's relation within its namespace.
 RELATIONS = {
     "raw": "breweries",
     "staged": "breweries",
     "cleaned": "breweries",
     "summary": "state_stats",
 }
+VIEW_LAYERS = ("staged", "cleaned")
 
 
-@dataclass(frozen=True)
 class Warehouse:
     """A root folder of tables, and a catalog namespace `<prefix>_<layer>` for each layer.
 
-    The folder is the record. Names missing from the catalog are restored from it, so the jobs can
-    run as separate applications with or without a shared metastore.
+    The folder is the record, and the catalog is brought in line with it whenever a layer is read.
+    So the jobs can run as separate applications, with or without a shared metastore.
     """
 
-    spark: SparkSession
-    root: str
-    prefix: str = "brewery"
-
-    def __post_init__(self) -> None:
-        if not re.fullmatch(r"[a-z][a-z0-9_]*", self.prefix):
-            raise ValueError(f"The prefix must be a lower-case identifier, not {self.prefix!r}")
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "brewery"):
+        if not re.fullmatch(r"[a-z][a-z0-9_]*", prefix):
+            raise ValueError(f"The prefix must be a lower-case identifier, not {prefix!r}")
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.prefix = prefix
+        self._registered: dict[str, str] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse that lasts as long as the application."""
+        """A new, empty warehouse whose files last as long as the application."""
         return cls(spark, scratch_folder(spark), f"scratch_{uuid4().hex[:12]}")
 
     def path(self, name: str) -> str:
         """The folder of that name."""
-        return f"{self.root.rstrip('/')}/{name}"
+        return f"{self.root}/{name}"
 
     def table(self, name: str) -> Table:
         """The Parquet table of that name."""
@@ -63,31 +64,55 @@ class Warehouse:
         return f"{self.prefix}_{layer}.{RELATIONS[layer]}"
 
     def layer(self, layer: str) -> DataFrame:
-        """A published layer, read through the catalog."""
-        if layer in ("raw", "summary"):
-            self._restore_table(layer)
-        elif not self.spark.catalog.tableExists(self.name(layer)):
+        """A published layer, read through the catalog. Raises `NotPublished` if there is none."""
+        self._register("raw" if layer in VIEW_LAYERS else layer)
+        if layer in VIEW_LAYERS and not self.spark.catalog.tableExists(self.name(layer)):
             self.publish_views()
         return self.spark.table(self.name(layer))
 
+    def replace_raw(self, rows: DataFrame) -> DataFrame:
+        """Make raw rows the whole raw table. A row without an ingestion time fails the write."""
+        return self.publish_table("raw", _complete_raw(rows))
+
+    def append_raw(self, rows: DataFrame) -> None:
+        """Add raw rows to the raw table. The views show them at once; the summary does not."""
+        self._register("raw")
+        _complete_raw(rows).write.insertInto(self.name("raw"))
+
+    def adopt_raw(self, path: str) -> None:
+        """Serve Parquet files that were loaded elsewhere as the raw layer, until the first load."""
+        if self.table("raw").exists():
+            raise ValueError(f"{self.root} has a raw table of its own")
+        self._point("raw", path, StructType.fromDDL(RAW_SCHEMA))
+
     def publish_table(self, layer: str, rows: DataFrame) -> DataFrame:
         """Replace a stored layer. Its name moves to the new rows only once all are written."""
-        table = self.table(layer)
-        stored = table.replace(rows)
-        register_table(self.spark, self.name(layer), table.location(), stored.schema)
+        stored = self.table(layer).replace(rows)
+        self._register(layer)
         return stored
 
     def publish_views(self, loaded_at: datetime | None = None) -> None:
         """Publish the staged and cleaned layers as views that follow the raw table."""
-        self._restore_table("raw")
-        register_view(self.spark, self.name("staged"), staged_view(self.name("raw"), loaded_at))
-        register_view(self.spark, self.name("cleaned"), cleaned_view(self.name("staged")))
+        self._register("raw")
+        queries = staged_view(self.name("raw"), loaded_at), cleaned_view(self.name("staged"))
+        for layer, query in zip(VIEW_LAYERS, queries, strict=True):
+            self._create_namespace(layer)
+            register_view(self.spark, self.name(layer), query)
+
+    def _register(self, layer: str) -> None:
+        table = self.table(layer)
+        if table.exists() or layer not in self._registered:
+            self._point(layer, *table.location())
+
+    def _point(self, layer: str, location: str, schema: StructType) -> None:
+        if self._registered.get(layer) != location:
+            self._create_namespace(layer)
+            register_table(self.spark, self.name(layer), location, schema)
+            self._registered[layer] = location
+
+    def _create_namespace(self, layer: str) -> None:
+        create_namespace(self.spark, f"{self.prefix}_{layer}", self.path(f"namespaces/{layer}"))
 
-    def adopt_raw(self, path: str) -> None:
-        """Serve Parquet files that were loaded elsewhere as the raw layer, without copying them."""
-        register_table(self.spark, self.name("raw"), path, StructType.fromDDL(RAW_SCHEMA))
 
-    def _restore_table(self, layer: str) -> None:
-        if not self.spark.catalog.tableExists(self.name(layer)):
-            table = self.table(layer)
-            register_table(self.spark, self.name(layer), table.location(), table.read().schema)
+def _complete_raw(rows: DataFrame) -> DataFrame:
+    return fail_on_null(rows.select(*RAW_COLUMNS), "ingestion_timestamp")

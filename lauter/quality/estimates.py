@@ -52,7 +52,9 @@ def store_daily_sketches(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
             F.hll_sketch_agg(F.xxhash64("id"), SKETCH_SIZE_LOG2).alias("ids"),
         )
     )
-    return warehouse.table("daily_listing_sketches").replace_partitions(sketches, "load_date")
+    table = warehouse.table("daily_listing_sketches")
+    table.replace_partitions(sketches, "load_date")
+    return table.read()
 
 
 def rolling_listings(sketches: DataFrame, days: int = 7) -> DataFrame:

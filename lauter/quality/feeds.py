@@ -10,13 +10,7 @@ from lauter.functions import json_text
 from lauter.functions.numbers import percent
 from lauter.functions.times import safe_timestamp
 from lauter.operators.paging import classify_pages, landed_pages, page_facts, scan_outcomes
-from lauter.operators.records import (
-    check_files,
-    conform_records,
-    is_accepted,
-    split_elements,
-    with_text_fields,
-)
+from lauter.operators.records import conform_records, split_elements
 from lauter.operators.summaries import group_count
 from lauter.sources.scratch import materialize
 
@@ -26,32 +20,30 @@ def overlapping_ids(responses: DataFrame) -> DataFrame:
     facts = materialize(page_facts(classify_pages(responses)))
     pages = landed_pages(responses, facts, scan_outcomes(facts, PAGE_SIZE))
     origin = ["run_date", "feed_id", "page"]
-    elements = split_elements(check_files(pages.withColumnRenamed("body", "content")), origin)
-    ids = with_text_fields(elements, ["id"]).where("id IS NOT NULL")
+    ids = split_elements(pages.withColumnRenamed("body", "content"), ["id"], origin)
+    # A page is in one task by now, so counting per page needs no shuffle.
     return (
-        ids.groupBy("run_date", "feed_id", "id")
+        group_count(ids, [*origin, "id"])
+        .groupBy("run_date", "feed_id", "id")
         .agg(
-            F.count("*").alias("occurrences"),
-            F.count_distinct("page").alias("page_count"),
+            F.sum("row_count").alias("occurrences"),
+            F.count("*").alias("page_count"),
             F.min("page").alias("first_page"),
             F.max("page").alias("last_page"),
         )
-        .where("page_count > 1")
+        .where("page_count > 1 AND id IS NOT NULL")
     )
 
 
 def field_census(files: DataFrame) -> DataFrame:
     """Which fields and JSON kinds the accepted files of each date carry, and since when."""
-    objects = split_elements(check_files(files).where(is_accepted()), ["run_date", "feed_id"])
+    origin = ["run_date", "feed_id"]
+    objects = files.select(*origin, F.explode(json_text.field_kinds("content")).alias("fields"))
     # The outer explode leaves an object without fields one row, so that every object has a first.
-    fields = objects.select(
-        "run_date", "feed_id", F.posexplode_outer(json_text.entries("element")).alias("at", "field")
-    )
+    fields = objects.select(*origin, F.posexplode_outer("fields").alias("at", "field"))
     counts = materialize(
         fields.groupBy(
-            "run_date",
-            F.col("field.key").alias("field_name"),
-            json_text.kind("field.value").alias("json_kind"),
+            "run_date", F.col("field.name").alias("field_name"), F.col("field.kind").alias("json_kind")
         ).agg(
             F.count("*").alias("record_count"),
             F.count_distinct("feed_id").alias("feed_count"),
@@ -73,7 +65,7 @@ def field_census(files: DataFrame) -> DataFrame:
 
 def update_times(files: DataFrame) -> DataFrame:
     """Per accepted file, how many `updated_at` values can be read, and the range that they span."""
-    records = conform_records(check_files(files), ["updated_at"], ["run_date", "feed_id"])
+    records = conform_records(files, ["updated_at"], ["run_date", "feed_id"])
     records = records.withColumn("instant", safe_timestamp("updated_at"))
     return records.groupBy("run_date", "feed_id").agg(
         F.count("*").alias("record_count"),

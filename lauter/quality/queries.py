@@ -8,8 +8,8 @@ from lauter.directory import PAGE_SIZE, TEXT_COLUMNS
 from lauter.operators.expectations import RESULT_COLUMNS
 from lauter.operators.paging import classify_pages, page_facts, scan_outcomes
 from lauter.operators.records import check_files
+from lauter.plans.data_folder import read_cleaned, read_staged
 from lauter.plans.layers import all_layers
-from lauter.plans.queries import read_cleaned, staged_records
 from lauter.plans.warehouse import Warehouse
 from lauter.quality import declared, estimates, feeds, losses, profile, violations
 from lauter.sources.inputs import read_input, read_raw
@@ -19,7 +19,7 @@ from lauter.sources.scratch import materialize
 def page_scan_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and why each extraction attempt ended, and whether it is the one to land."""
     facts = page_facts(classify_pages(read_input(spark, data_dir, "api_pages")))
-    return scan_outcomes(materialize(facts), PAGE_SIZE)
+    return scan_outcomes(materialize(facts), PAGE_SIZE).drop("feed_failed")
 
 
 def page_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def layer_row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_tie_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The breweries whose newest records tie in time yet disagree."""
-    return losses.tie_conflicts(staged_records(spark, data_dir))
+    return losses.tie_conflicts(read_staged(spark, data_dir))
 
 
 def stale_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ def stale_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_filter_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the United States filter keeps and loses for each country value."""
-    return losses.country_losses(staged_records(spark, data_dir))
+    return losses.country_losses(read_staged(spark, data_dir))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +146,7 @@ def approx_rolling_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_coordinate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's coordinate quantiles, as bounds for range checks."""
-    return estimates.coordinate_quantiles(staged_records(spark, data_dir))
+    return estimates.coordinate_quantiles(read_staged(spark, data_dir))
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:

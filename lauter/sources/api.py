@@ -6,6 +6,7 @@ Both give one row per request with the columns of `PAGE_SCHEMA`, so the extracti
 from __future__ import annotations
 
 import http.client
+import re
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -23,10 +24,14 @@ from lauter.operators.joins import union_all
 from lauter.operators.paging import classify_pages
 from lauter.sources.scratch import materialize, materialize_counting
 
-# (feed_id, page, page_size) -> (HTTP status, body); both None if no response came.
-Fetcher = Callable[[int, int, int], tuple[int | None, str | None]]
+# The HTTP status and the body; both are None if no response came.
+Response = tuple[int | None, str | None]
+# Called on the executors with the keywords `feed_id`, `attempt`, `page` and `page_size`.
+Fetcher = Callable[..., Response]
 PageSource = Callable[[date], DataFrame]
 
+_EMPTY_ARRAY = re.compile(r"\s*\[\s*\]\s*")
+
 
 @dataclass(frozen=True)
 class RecordedPages:
@@ -41,8 +46,8 @@ class RecordedPages:
 def http_fetcher(url_template: str, timeout_seconds: float = 30) -> Fetcher:
     """Fetch from a URL with `{feed_id}`, `{page}` and `{page_size}` placeholders."""
 
-    def fetch(feed_id: int, page: int, page_size: int) -> tuple[int | None, str | None]:
-        url = url_template.format(feed_id=feed_id, page=page, page_size=page_size)
+    def fetch(**request: int) -> Response:
+        url = url_template.format(**request)
         try:
             with urllib.request.urlopen(url, timeout=timeout_seconds) as response:
                 status, body = response.status or 200, response.read()
@@ -62,10 +67,11 @@ def http_fetcher(url_template: str, timeout_seconds: float = 30) -> Fetcher:
 class LivePages:
     """Pages through every `feed_id` of `feeds` without knowing how long any of them is.
 
-    Pages are requested in waves. A feed's wave doubles until it holds an empty page, so a long feed
-    is fetched by many tasks at once and a short one wastes few requests. A failed page starts the
-    feed again at page 1, up to `attempts` times in all. Each wave is stored before it is judged, so
-    that nothing is fetched a second time, with another answer, when an executor is lost.
+    A task follows a stretch of pages one by one and stops at an empty or failed page, so a short
+    feed wastes no request. A feed that outlasts its stretch goes on in further waves, each twice as
+    wide as the last, whose stretches many tasks fetch at once. A failed page starts the feed again
+    at page 1, up to `attempts` times in all. Each wave is stored before it is judged, so that
+    nothing is fetched a second time, with another answer, when an executor is lost.
     """
 
     feeds: DataFrame
@@ -73,35 +79,40 @@ class LivePages:
     page_size: int = PAGE_SIZE
     attempts: int = 3
     parallel_requests: int = 16
-    first_wave: int = 4
-    largest_wave: int = 65_536
+    stretch_pages: int = 32
+    widest_wave: int = 65_536
 
     def __call__(self, run_date: date) -> DataFrame:
         cursors = self.feeds.selectExpr("CAST(feed_id AS bigint)", "1 AS attempt", "1 AS next_page")
         cursors, unfinished, waves = cursors.distinct(), True, []
         while unfinished:
             waves.append(materialize(self._fetch_wave(cursors, run_date)))
-            cursors, unfinished = materialize_counting(self._advance(waves[-1]), F.lit(True))
+            cursors, unfinished = materialize_counting(self._advance(waves[-1]))
         return union_all(waves)
 
     def _fetch_wave(self, cursors: DataFrame, run_date: date) -> DataFrame:
-        fetch, page_size = self.fetch, self.page_size
+        fetch, page_size, stretch_pages = self.fetch, self.page_size, self.stretch_pages
         schema = to_arrow_schema(StructType.fromDDL(PAGE_SCHEMA))
 
+        def follow(feed_id: int, attempt: int, first_page: int) -> Iterator[dict]:
+            for page in range(first_page, first_page + stretch_pages):
+                request = {"feed_id": feed_id, "attempt": attempt, "page": page}
+                status, body = fetch(**request, page_size=page_size)
+                response = {"fetched_at": datetime.now(UTC), "http_status": status, "body": body}
+                yield {**request, **response, "run_date": run_date}
+                if body is None or status >= 400 or _EMPTY_ARRAY.fullmatch(body):
+                    return
+
         def respond(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for request in (row for batch in batches for row in batch.to_pylist()):
-                status, body = fetch(request["feed_id"], request["page"], page_size)
-                request.update(
-                    run_date=run_date, fetched_at=datetime.now(UTC), http_status=status, body=body
-                )
-                yield pa.RecordBatch.from_pylist([request], schema)
+            for stretch in (row for batch in batches for row in batch.to_pylist()):
+                yield pa.RecordBatch.from_pylist(list(follow(**stretch)), schema)
 
         first = F.col("next_page")
-        width = F.least(F.greatest(first - 1, F.lit(self.first_wave)), F.lit(self.largest_wave))
-        pages = F.explode(F.sequence(first, first + width - 1)).alias("page")
+        width = F.least(F.greatest(first - 1, F.lit(1)), F.lit(self.widest_wave))
+        stretches = F.explode(F.sequence(first, first + width - 1, F.lit(stretch_pages)))
         return (
-            cursors.select("feed_id", "attempt", pages)
-            .repartition(self.parallel_requests, "feed_id", "page")
+            cursors.select("feed_id", "attempt", stretches.alias("first_page"))
+            .repartition(self.parallel_requests, "feed_id", "first_page")
             .mapInArrow(respond, PAGE_SCHEMA)
         )
 

@@ -11,14 +11,21 @@ def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def create_namespace(spark: SparkSession, name: str, location: str) -> None:
+    """Create a namespace unless it exists."""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {sql_string(location)}")
+
+
 def register_table(spark: SparkSession, name: str, location: str, schema: StructType) -> None:
-    """Point `namespace.table` at a folder of Parquet files, creating either if it is absent.
+    """Point an external table at a folder of Parquet files, creating the table if it is absent.
 
-    Moving the pointer is one catalog operation, and views over the table follow it. The table is
-    external, so dropping it after a schema change leaves its files alone.
+    Moving the pointer is one catalog operation, and views over the table follow it. A view or a
+    managed table of that name is somebody else's, and is refused rather than replaced.
     """
-    _create_namespace(spark, name)
     if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind != "EXTERNAL":
+            raise ValueError(f"{name} is in the catalog already, as a {kind.lower()} relation")
         if spark.table(name).schema.simpleString() == schema.simpleString():
             spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(location)}")
             spark.catalog.refreshTable(name)
@@ -28,10 +35,5 @@ def register_table(spark: SparkSession, name: str, location: str, schema: Struct
 
 
 def register_view(spark: SparkSession, name: str, query: str) -> None:
-    """Create or replace `namespace.view`. Each read runs the query on the current data."""
-    _create_namespace(spark, name)
+    """Create or replace a view. Each read runs the query on the current data."""
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
-
-
-def _create_namespace(spark: SparkSession, name: str) -> None:
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.rpartition('.')[0]}")

@@ -23,6 +23,10 @@ class Folder:
         found = (status.getPath().getName() for status in self._fs.listStatus(folder))
         return sorted(name for name in found if not name.startswith((".", "_")))
 
+    def has(self, child: str) -> bool:
+        """Whether there is a file or folder of that name."""
+        return self._fs.exists(self._at(child))
+
     def size(self, child: str) -> int:
         """The bytes stored under a child."""
         return self._fs.getContentSummary(self._at(child)).getLength()

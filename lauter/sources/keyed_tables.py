@@ -7,13 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lauter.operators.joins import attach
+from lauter.operators.joins import attach, broadcast_if_small
 from lauter.operators.ranking import first_per_key
 from lauter.sources.tables import Table, Version
 
-# Up to this many key hashes, eight bytes each, are broadcast; more are joined through a shuffle.
-BROADCAST_KEYS = 2_000_000
-
 
 class KeyedTable(Table):
     """A base folder followed by the folders of later upserts; the latest row of a key counts.
@@ -39,22 +36,21 @@ class KeyedTable(Table):
         Keys are matched by hash, so very rarely the row of another key comes along.
         """
         version = self._published()
-        hashes = wanted.select(F.xxhash64(*self.keys).alias("key_hash"))
-        if wanted_rows <= BROADCAST_KEYS:
-            hashes = F.broadcast(hashes)
-        matches = F.xxhash64(*self.keys) == F.col("key_hash")
-        return self._latest(self._read(version, version.folders).join(hashes, matches, "left_semi"))
+        key_hash = F.xxhash64(*self.keys)
+        hashes = broadcast_if_small(wanted.select(key_hash.alias("key_hash")), 8 * wanted_rows)
+        stored = self._read(version, version.folders)
+        return self._latest(stored.join(hashes, key_hash == F.col("key_hash"), "left_semi"))
 
     def last_changes(self) -> DataFrame:
         """The rows of the latest upsert."""
         version = self._published()
         return self._read(version, version.folders[-1:])
 
-    def upsert(self, rows: DataFrame, **notes: object) -> None:
+    def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows, of which there must be at most one per key."""
         before = self.version()
         rows = rows.withColumn("revision", F.lit(before.number + 1))
-        self._publish(before, [*self._folded(before), self._write(rows)], rows.schema, notes)
+        self._publish(before, self._folded(before), [self._write(rows)], rows.schema, {})
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.keys, [F.desc("revision")])
@@ -71,7 +67,7 @@ class KeyedTable(Table):
         if len(version.folders) <= self.max_change_sets:
             return version.folders
         base, *changes = version.folders
-        base_size, *change_sizes = (self.folder.size(f"data/{name}") for name in version.folders)
+        base_size, *change_sizes = (self._folder.size(f"data/{name}") for name in version.folders)
         if 4 * sum(change_sizes) >= base_size:
             return [self._write(self._resolved(version))]
         return [base, self._write(self._latest(self._read(version, changes)))]

@@ -44,10 +44,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """`materialize`, also counting the rows that meet a condition as they are written."""
+def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """`materialize`, also counting the rows, or those that meet a condition, as they are written."""
     seen = Observation()
-    stored = materialize(rows.observe(seen, F.count_if(condition).alias("rows")))
+    count = F.count("*") if condition is None else F.count_if(condition)
+    stored = materialize(rows.observe(seen, count.alias("rows")))
     return stored, seen.get["rows"]
 
 

@@ -1,18 +1,20 @@
 """Tables whose readers never see a half-finished write.
 
 Spark's overwrite mode empties a folder before it writes, so a failed job loses the table. Here each
-write goes to a new folder, and a small numbered file, created last, says which folders are current:
+write is an ordinary Spark write to a new folder, and a small numbered file, created last, says which
+folders are current:
 
-    <table>/data/write=<id>/...        what one Spark write produced; never changed or removed
+    <table>/data/write=<id>/...        what one Spark write produced
     <table>/versions/0000000007.json   the folders, schema and notes of version 7
 
-A table has one writer at a time. Folders of earlier versions stay for readers that are still on
-them; `unused_folders` lists them for a retention policy.
+A table has one writer at a time. Nothing is deleted: folders of earlier versions stay for readers
+that are still on them, and `unused_folders` lists them for a retention policy.
 """
 
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
@@ -39,23 +41,29 @@ class Version:
 
 
 class Table:
-    """A table stored as files under one path."""
+    """A table stored as files under one path. Each write returns its own rows, as stored."""
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
         self.spark = spark
-        self.folder = Folder(spark, path)
+        self.path = path
         self.file_format = file_format
-
-    def version(self) -> Version:
-        """The current version."""
-        names = self.folder.names("versions")
-        if not names:
-            return Version()
-        return Version(**json.loads(self.folder.read_text(f"versions/{names[-1]}")))
+        self._folder = Folder(spark, path)
 
     def exists(self) -> bool:
         """Whether anything has been published."""
-        return bool(self.folder.names("versions"))
+        return self._has_version(1)
+
+    def version(self) -> Version:
+        """The current version, found by bisection, because a stream leaves too many to list."""
+        beyond = 1
+        while self._has_version(beyond):
+            beyond *= 2
+        if beyond == 1:
+            return Version()
+        first_absent = bisect_left(
+            range(beyond), True, lo=beyond // 2 + 1, key=lambda at: not self._has_version(at)
+        )
+        return Version(**json.loads(self._folder.read_text(_version_file(first_absent - 1))))
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned frame."""
@@ -67,70 +75,80 @@ class Table:
         version = self._published()
         folders = [folder for folder in version.folders if _partition_of(folder) == str(value)]
         if not folders:
-            raise NotPublished(f"{self.folder.path} holds nothing for {value}")
+            raise NotPublished(f"{self.path} holds nothing for {value}")
         return self._read(version, folders)
 
-    def location(self) -> str:
-        """The one folder that holds a table written by `replace`, for use in a catalog."""
-        (folder,) = self._published().folders
-        return self._path(folder)
+    def location(self) -> tuple[str, StructType]:
+        """The one folder and the schema of a table written by `replace`, for use in a catalog."""
+        version = self._published()
+        (folder,) = version.folders
+        return self._data_path(folder), StructType.fromJson(version.schema)
 
     def replace(self, rows: DataFrame, **notes: object) -> DataFrame:
-        """Make `rows` the whole table and return them as stored."""
+        """Make `rows` the whole table. `notes` are published together with them."""
         before = self.version()
-        return self._publish(before, [self._write(rows)], rows.schema, notes)
+        return self._publish(before, [], [self._write(rows)], rows.schema, notes)
 
-    def append(self, rows: DataFrame, **notes: object) -> DataFrame:
-        """Add `rows` and return the whole table."""
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add `rows` to the table."""
         before = self.version()
-        return self._publish(before, [*before.folders, self._write(rows)], rows.schema, notes)
+        return self._publish(before, before.folders, [self._write(rows)], rows.schema, {})
 
     def replace_partitions(
         self, rows: DataFrame, column: str, covered: Iterable[object] = ()
     ) -> DataFrame:
-        """Replace the partitions that `rows` has values for and return the whole table.
+        """Replace the partitions that `rows` has values for, and keep the others.
 
         A value in `covered` is replaced even if it has no rows now.
         """
         before = self.version()
         written = self._write(rows, column)
-        added = [f"{written}/{name}" for name in self.folder.names(f"data/{written}")]
+        added = [f"{written}/{name}" for name in self._folder.names(f"data/{written}")]
         replaced = {*map(str, covered), *map(_partition_of, added)}
         kept = [folder for folder in before.folders if _partition_of(folder) not in replaced]
-        return self._publish(before, kept + added, rows.schema, {})
+        return self._publish(before, kept, added, rows.schema, {})
 
     def unused_folders(self) -> list[str]:
         """The folders of failed and fully superseded writes."""
         used = {folder.split("/")[0] for folder in self.version().folders}
-        return [self._path(name) for name in self.folder.names("data") if name not in used]
+        return [self._data_path(name) for name in self._folder.names("data") if name not in used]
+
+    def _has_version(self, number: int) -> bool:
+        return self._folder.has(_version_file(number))
 
     def _published(self) -> Version:
         version = self.version()
         if not version.number:
-            raise NotPublished(f"{self.folder.path} has not been written")
+            raise NotPublished(f"{self.path} has not been written")
         return version
 
-    def _path(self, folder: str = "") -> str:
-        return f"{self.folder.path}/data/{folder}"
+    def _data_path(self, folder: str = "") -> str:
+        return f"{self._folder.path}/data/{folder}"
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         folder = f"write={uuid4()}"
-        rows.write.format(self.file_format).partitionBy(*partition_by).save(self._path(folder))
+        rows.write.format(self.file_format).partitionBy(*partition_by).save(self._data_path(folder))
         return folder
 
     def _publish(
-        self, before: Version, folders: list[str], schema: StructType, notes: dict
+        self, before: Version, kept: list[str], added: list[str], schema: StructType, notes: dict
     ) -> DataFrame:
-        version = Version(before.number + 1, folders, schema.jsonValue(), notes)
-        self.folder.create_text(f"versions/{version.number:010}.json", json.dumps(asdict(version)))
-        return self._read(version, folders)
+        version = Version(before.number + 1, kept + added, schema.jsonValue(), notes)
+        self._folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
+        return self._read(version, added)
 
     def _read(self, version: Version, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         reader = self.spark.read.format(self.file_format).schema(schema)
         if any("/" in folder for folder in folders):
-            reader = reader.option("basePath", self._path())
-        return reader.load([self._path(folder) for folder in folders]).select(*schema.names)
+            reader = reader.option("basePath", self._data_path())
+        return reader.load([self._data_path(folder) for folder in folders]).selectExpr(
+            *(f"`{name}`" for name in schema.names)
+        )
+
+
+def _version_file(number: int) -> str:
+    return f"versions/{number:010}.json"
 
 
 def _partition_of(folder: str) -> str:

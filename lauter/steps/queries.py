@@ -12,11 +12,11 @@ from lauter.errors import JobFailed
 from lauter.functions import flags, numbers, text, times
 from lauter.operators import assertions, columns, expectations, ranking, records, summaries
 from lauter.plans import checks, layers
+from lauter.plans.data_folder import API_DATE, INGESTED_AT, LOADED_AT, read_cleaned, warehouse_over
 from lauter.plans.extract import extract
-from lauter.plans.queries import API_DATE, INGESTED_AT, LOADED_AT, state_stats, warehouse_over
 from lauter.plans.warehouse import Warehouse
 from lauter.sources.api import RecordedPages
-from lauter.sources.inputs import read_input, read_raw
+from lauter.sources.inputs import literal_frame, read_input, read_raw
 
 _ROW = ("id", "ingestion_timestamp")
 
@@ -27,16 +27,19 @@ _ROW = ("id", "ingestion_timestamp")
 def snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land a run date and return the snapshot's lines, one per page."""
     warehouse = Warehouse.scratch(spark)
-    extract(RecordedPages(read_input(spark, data_dir, "api_pages")), warehouse, API_DATE)
-    return warehouse.snapshots().read(API_DATE).select("feed_id", "page", "records_before", "content")
+    try:
+        extract(RecordedPages(read_input(spark, data_dir, "api_pages")), warehouse, API_DATE)
+    except JobFailed:
+        return literal_frame(spark, [], "feed_id long, page int, records_before long, content string")
+    lines = warehouse.snapshots().read(API_DATE)
+    return lines.select("feed_id", "page", "records_before", "content")
 
 
 def full_refresh_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the arrivals as the raw table, replace them by the raw rows, and read the table."""
     warehouse = Warehouse.scratch(spark)
     for name in ("raw_arrivals", "raw_breweries"):
-        rows = columns.fail_on_null(read_input(spark, data_dir, name), "ingestion_timestamp")
-        warehouse.publish_table("raw", rows)
+        warehouse.replace_raw(read_input(spark, data_dir, name))
     return warehouse.layer("raw")
 
 
@@ -55,7 +58,8 @@ def materialize_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def materialize_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the summary as a catalog table and read it by name."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.publish_table("summary", state_stats(spark, data_dir))
+    cleaned = read_cleaned(spark, data_dir, *layers.SUMMARY_INPUTS)
+    warehouse.publish_table("summary", layers.summarize(cleaned))
     return warehouse.layer("summary")
 
 
@@ -63,8 +67,8 @@ def materialize_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _file_records(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
-    checked = records.check_files(read_input(spark, data_dir, "snapshot_files"))
-    return records.conform_records(checked, fields, ["file_path"])
+    files = read_input(spark, data_dir, "snapshot_files")
+    return records.conform_records(files, fields, ["file_path"])
 
 
 def conform_string_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,6 +226,6 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, raw = Warehouse.scratch(spark), read_raw(spark, data_dir)
     with suppress(JobFailed):
         checks.validate(raw, checks.VALIDATION_TARGET, checks.raw_suite(), warehouse)
-        warehouse.publish_table("raw", raw)
+        warehouse.replace_raw(raw)
     verdict = expectations.suite_statistics(warehouse.table("validation_results").read())
     return verdict.withColumn("published", F.lit(warehouse.table("raw").exists()))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lauter.directory import RAW_COLUMNS, RAW_SCHEMA, TEXT_COLUMNS
-from lauter.operators.records import check_files, is_accepted, with_text_fields
+from lauter.operators.records import conform_or_reject
 from lauter.plans.warehouse import Warehouse
-from lauter.streaming.running import start, to_files
+from lauter.streaming.running import read_appended, start, to_files
 
 _TABLE = "streamed_files"
 _STORED = (
@@ -23,22 +23,13 @@ def load_files(files: DataFrame, warehouse: Warehouse, every: str | None = None)
 
     Both are partitions of one sink, so a file is parsed once and committed to exactly one of them.
     """
-    accepted = is_accepted()
-    elements = (
-        check_files(files)
-        .where("verdict != 'empty'")
-        .select(
-            "file_path",
-            "feed_id",
-            "run_date",
-            F.col("written_at").alias("ingestion_timestamp"),
-            F.when(accepted, "history").otherwise("quarantine").alias("destination"),
-            F.when(~accepted, F.col("verdict")).alias("reason"),
-            F.posexplode_outer(F.when(accepted, F.col("elements"))).alias("index", "element"),
-        )
-        .withColumn("record_no", (F.col("index") + 1).cast("long"))
+    stamped = files.withColumnRenamed("written_at", "ingestion_timestamp")
+    origin = ["file_path", "feed_id", "run_date", "ingestion_timestamp"]
+    rows = (
+        conform_or_reject(stamped, TEXT_COLUMNS, origin)
+        .where("record_no IS NOT NULL OR reason IS NOT NULL")
+        .withColumn("destination", F.expr("if(reason IS NULL, 'history', 'quarantine')"))
     )
-    rows = with_text_fields(elements, TEXT_COLUMNS).drop("index", "element")
     writer = to_files(rows, warehouse.path(_TABLE), "destination", "run_date")
     return start(writer, warehouse, _TABLE, every)
 
@@ -55,5 +46,5 @@ def quarantined_files(warehouse: Warehouse) -> DataFrame:
 
 
 def _destination(warehouse: Warehouse, name: str) -> DataFrame:
-    stored = warehouse.spark.read.schema(_STORED).parquet(warehouse.path(_TABLE))
+    stored = read_appended(warehouse.spark, warehouse.path(_TABLE), _STORED)
     return stored.where(F.col("destination") == name)

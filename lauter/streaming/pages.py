@@ -24,11 +24,12 @@ from lauter.plans.warehouse import Warehouse
 from lauter.sources.keyed_tables import KeyedTable
 from lauter.sources.scratch import cached
 from lauter.sources.snapshots import feed_as_file
-from lauter.streaming.running import start, to_function
+from lauter.streaming.running import read_appended, start, to_function
 
 _PAGE_KEY = "feed_id bigint, run_date date, attempt int, page int, batch string, body string"
 _RECEIVED = f"{_PAGE_KEY}, fault string, element_count int"
 _LANDED = f"{_PAGE_KEY}, records_before bigint"
+_SALTS = 1024
 
 
 class PageAssembly:
@@ -51,7 +52,7 @@ class PageAssembly:
 
     def snapshot(self, run_date: date) -> DataFrame:
         """A date's landed pages in the form of `Snapshots.read`, ready to be loaded."""
-        pages = self.spark.read.schema(_LANDED).parquet(self.landed_path)
+        pages = read_appended(self.spark, self.landed_path, _LANDED)
         current = attach(pages, self.feeds.read(), [*FEED, "batch"], "left_semi")
         return feed_as_file(
             current.where(F.col("run_date") == run_date).selectExpr(
@@ -80,7 +81,7 @@ class PageAssembly:
         pages = classify_pages(responses).drop("fetched_at", "http_status")
         pages = pages.observe(seen, F.collect_set("run_date").alias("dates"))
         pages.write.mode("append").partitionBy("run_date").parquet(self.received_path)
-        stored = self.spark.read.schema(_RECEIVED).parquet(self.received_path)
+        stored = read_appended(self.spark, self.received_path, _RECEIVED)
         return stored.where(F.col("run_date").isin(seen.get["dates"]))
 
     def _with_known_batch(self, status: DataFrame, most_rows: int) -> DataFrame:
@@ -112,12 +113,16 @@ def assemble_pages(
 def hourly_health(responses: DataFrame) -> DataFrame:
     """Requests, retries, faults and records per UTC hour, for a batch or a stream.
 
-    Bodies are measured first, so what is shuffled and remembered per request is a few numbers.
+    Bodies are measured first, so what is shuffled and remembered per request is a few numbers. A
+    stream does not combine rows before a shuffle, so copies are dropped in two steps, of which the
+    first spreads a much repeated request over many tasks.
     """
     fault = F.col("fault")
     return (
         classify_pages(responses)
         .select(*PAGE, "fetched_at", "fault", "element_count")
+        .withColumn("salt", F.spark_partition_id() % _SALTS)
+        .dropDuplicates([*PAGE, "salt"])
         .dropDuplicates(PAGE)
         .groupBy(utc_hour("fetched_at").alias("hour_start"))
         .agg(

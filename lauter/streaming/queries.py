@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lauter.operators.joins import union_all
 from lauter.plans.checks import raw_suite, row_bounds
+from lauter.plans.data_folder import LOADED_AT
 from lauter.plans.incremental import CleanedTable, LiveSummary
-from lauter.plans.queries import LOADED_AT
 from lauter.plans.warehouse import Warehouse
 from lauter.sources.inputs import SCHEMAS, input_path
 from lauter.streaming import files, pages, rows
@@ -45,7 +45,7 @@ def stream_staged_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage a stream of raw rows without its redelivered copies."""
     warehouse, raw = Warehouse.scratch(spark), _stream(spark, data_dir, *_ALL_RAW)
     rows.stage_distinct(raw, warehouse, loaded_at=LOADED_AT).awaitTermination()
-    return rows.distinct_staged_rows(warehouse)
+    return rows.DistinctRows(warehouse).read()
 
 
 def stream_cleaned_latest(spark: SparkSession, data_dir: str) -> DataFrame:

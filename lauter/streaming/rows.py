@@ -12,34 +12,66 @@ from pyspark.sql.streaming import StreamingQuery
 from lauter.directory import RAW_SCHEMA, TEXT_COLUMNS
 from lauter.functions.flags import digest
 from lauter.functions.times import utc_date
-from lauter.operators.columns import drop_nulls
 from lauter.operators.expectations import RowCountBetween
+from lauter.operators.ranking import first_per_key
 from lauter.plans.incremental import CleanedTable, LiveSummary
-from lauter.plans.layers import stage
+from lauter.plans.layers import STAGED_COLUMNS, stage
 from lauter.plans.warehouse import Warehouse
 from lauter.quality.violations import fault_counts
+from lauter.sources.files import Folder
 from lauter.sources.inputs import literal_frame
-from lauter.streaming.running import start, to_files, to_function
+from lauter.sources.scratch import cached
+from lauter.streaming.running import read_appended, start, to_function
 
 
-def stage_distinct(
-    raw: DataFrame, warehouse: Warehouse, every: str | None = None, loaded_at: datetime | None = None
-) -> StreamingQuery:
-    """Append each distinct raw row once, staged, to the `staged_distinct` table.
+class DistinctRows:
+    """The `staged_distinct` table: each distinct raw row once, staged, beside a digest of it.
 
-    A copy is dropped however late it comes, so every row is remembered, but only as a digest.
+    A copy must be dropped however late it comes, so the table itself is the memory. Unlike the
+    state of `dropDuplicates`, it need not fit on the executors, and a row that comes a billion times
+    is thinned out before the shuffle. Copies share their ingestion time, so only the digests of the
+    days that a batch touches are read.
     """
-    fingerprint = digest(*TEXT_COLUMNS, F.unix_micros("ingestion_timestamp").cast("string"))
-    named = drop_nulls(raw, "name").withColumn("fingerprint", fingerprint)
-    staged = stage(named.dropDuplicates(["fingerprint"]).drop("fingerprint"), loaded_at)
-    writer = to_files(staged, warehouse.path("staged_distinct"))
-    return start(writer, warehouse, "staged_distinct", every)
 
+    def __init__(self, warehouse: Warehouse, loaded_at: datetime | None = None):
+        self.spark = warehouse.spark
+        self.path = warehouse.path("staged_distinct")
+        self.loaded_at = loaded_at
+
+    def read(self) -> DataFrame:
+        """The staged rows stored so far."""
+        return self._stored().select(*STAGED_COLUMNS)
+
+    def add(self, raw: DataFrame) -> None:
+        """Append the rows that are not stored yet, which makes a repeated or resumed batch safe."""
+        rows = self._staged(raw)
+        if not Folder(self.spark, self.path).names():
+            self._append(rows)
+            return
+        with cached(rows):
+            days = [day for (day,) in rows.select("load_date").distinct().collect()]
+            known = self._stored().where(F.col("load_date").isin(days))
+            self._append(rows.join(known, "digest", "left_anti"))
+
+    def _staged(self, raw: DataFrame) -> DataFrame:
+        identity = digest(*TEXT_COLUMNS, F.unix_micros("ingestion_timestamp").cast("string"))
+        marked = raw.withColumns({"digest": identity, "load_date": utc_date("ingestion_timestamp")})
+        return first_per_key(stage(marked, self.loaded_at), ["digest"], ["digest"])
 
-def distinct_staged_rows(warehouse: Warehouse) -> DataFrame:
-    """What `stage_distinct` has stored so far."""
-    schema = stage(literal_frame(warehouse.spark, [], RAW_SCHEMA)).schema
-    return warehouse.spark.read.schema(schema).parquet(warehouse.path("staged_distinct"))
+    def _append(self, rows: DataFrame) -> None:
+        rows.write.mode("append").partitionBy("load_date").parquet(self.path)
+
+    def _stored(self) -> DataFrame:
+        empty = self._staged(literal_frame(self.spark, [], RAW_SCHEMA))
+        return read_appended(self.spark, self.path, empty.schema)
+
+
+def stage_distinct(
+    raw: DataFrame, warehouse: Warehouse, every: str | None = None, loaded_at: datetime | None = None
+) -> StreamingQuery:
+    """Feed a stream of raw rows into the warehouse's `DistinctRows`."""
+    writer = to_function(raw, DistinctRows(warehouse, loaded_at).add)
+    return start(writer, warehouse, "staged_distinct", every)
 
 
 def keep_cleaned(

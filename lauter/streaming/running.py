@@ -7,8 +7,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from lauter.plans.warehouse import Warehouse
+from lauter.sources.files import Folder
 
 # State that grows with the data belongs on the executors' disks, not on their heaps.
 STATE_SETTINGS = {
@@ -53,6 +55,13 @@ def to_files(rows: DataFrame, path: str, *partition_by: str) -> DataStreamWriter
     return rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
 
 
+def read_appended(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """What a stream has appended to a Parquet folder so far; no rows before its first batch."""
+    return spark.read.schema(schema).format("parquet").load(
+        [path] if Folder(spark, path).has("") else []
+    )
+
+
 def to_function(
     rows: DataFrame, take: Callable[[DataFrame], object], mode: str = "append"
 ) -> DataStreamWriter:
