@@ -63,6 +63,12 @@ def with_row_bounds(suite: Suite, lowest: int | None, highest: int | None) -> Su
     return replace(suite, expectations=entries)
 
 
+def file_suite() -> Suite:
+    """The raw suite for one feed's file, which may be as small as one row but not empty."""
+    suite = raw_suite()
+    return with_row_bounds(suite, 1, row_bounds(suite).max_value)
+
+
 def assertion_results(
     layers: Mapping[str, DataFrame], assertions: Sequence[Assertion] = ASSERTIONS
 ) -> DataFrame:

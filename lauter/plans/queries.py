@@ -161,8 +161,7 @@ def last_good_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each feed's newest file that passes the raw suite, and say what each feed serves."""
     files = read_input(spark, data_dir, "snapshot_files")
-    suite = checks.with_row_bounds(checks.raw_suite(), 1, 15_000)
-    return fallback.publish_through_gate(files, Warehouse.scratch(spark), suite)
+    return fallback.publish_through_gate(files, Warehouse.scratch(spark), checks.file_suite())
 
 
 def stale_summary_check(spark: SparkSession, data_dir: str) -> DataFrame:

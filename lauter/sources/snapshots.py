@@ -37,15 +37,15 @@ class Snapshots:
         lines = pages.select(line.alias("value"), F.lit(run_date).alias("run_date"))
         self.table.replace_partitions(lines, "run_date", [run_date])
 
-    def read(self, run_date: date) -> DataFrame:
-        """A date's pages, each with its array as `content`. A missing date is an error."""
+    def read(self, run_date: date | None = None) -> DataFrame:
+        """A date's pages, or all, each with its array as `content`. A missing date is an error."""
         header = F.substring_index("value", _RECORDS_FIELD, 1)
         start = F.length(header) + len(_RECORDS_FIELD) + 1
         origin = F.from_json(
             F.concat(header, F.lit("}")), "feed_id bigint, page int, records_before bigint"
         )
         content = F.substr("value", start, F.length("value") - start).alias("content")
-        lines = self.table.read_partition(run_date)
+        lines = self.table.read_partition(run_date) if run_date else self.table.read()
         return feed_as_file(lines.select("run_date", F.inline(F.array(origin)), content))
 
 

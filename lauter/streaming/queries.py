@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lauter.operators.joins import union_all
-from lauter.plans.checks import raw_suite, row_bounds
 from lauter.plans.data_folder import LOADED_AT
 from lauter.plans.incremental import CleanedTable, LiveSummary
 from lauter.plans.warehouse import Warehouse
@@ -65,5 +64,5 @@ def stream_state_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw suite's verdict per ingestion day, which late rows can still correct."""
     warehouse, raw = Warehouse.scratch(spark), _stream(spark, data_dir, *_ALL_RAW)
-    rows.watch_expectations(raw, warehouse, row_bounds(raw_suite())).awaitTermination()
+    rows.watch_expectations(raw, warehouse).awaitTermination()
     return warehouse.table("daily_verdicts").read()

@@ -14,6 +14,7 @@ from lauter.functions.flags import digest
 from lauter.functions.times import utc_date
 from lauter.operators.expectations import RowCountBetween
 from lauter.operators.ranking import first_per_key
+from lauter.plans.checks import raw_suite, row_bounds
 from lauter.plans.incremental import CleanedTable, LiveSummary
 from lauter.plans.layers import STAGED_COLUMNS, stage
 from lauter.plans.warehouse import Warehouse
@@ -101,9 +102,15 @@ def daily_verdicts(raw: DataFrame, bounds: RowCountBetween) -> DataFrame:
 
 
 def watch_expectations(
-    raw: DataFrame, warehouse: Warehouse, bounds: RowCountBetween, every: str | None = None
+    raw: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = None,
+    bounds: RowCountBetween | None = None,
 ) -> StreamingQuery:
-    """Keep `daily_verdicts` in a table. A failing day is a row like any other and stops nothing."""
-    table = warehouse.table("daily_verdicts")
-    writer = to_function(daily_verdicts(raw, bounds), table.replace, mode="complete")
+    """Keep `daily_verdicts` in a table, by default with the raw suite's row bounds.
+
+    A failing day is a row like any other and stops nothing.
+    """
+    verdicts = daily_verdicts(raw, bounds or row_bounds(raw_suite()))
+    writer = to_function(verdicts, warehouse.table("daily_verdicts").replace, mode="complete")
     return start(writer, warehouse, "daily_verdicts", every)
