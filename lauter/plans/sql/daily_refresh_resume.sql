@@ -1,18 +1,25 @@
--- The stages of a daily run that was restarted after its load.
--- uses: landed_elements, resumed_raw AS raw_breweries, state_stats, assertion_summary
--- uses: validate_raw_table
-WITH failed AS (
-    SELECT (SELECT count(*) FROM assertion_summary WHERE NOT passed) AS assertions,
-           (SELECT count(*) FROM validate_raw_table WHERE NOT success) AS expectations
+-- The stages of a daily run that was restarted after its load. A run that failed before the stop
+-- is over, so its restart reuses nothing.
+-- uses: page_scan_outcomes, resumed_raw AS raw_breweries, state_stats
+-- uses: assertion_summary, validate_raw_table
+WITH landed AS (
+    SELECT feed_id, record_count FROM page_scan_outcomes
+    WHERE landed AND run_date = DATE '2026-05-07'
+), stages AS (
+    SELECT 1 AS stage_no, 'extract' AS stage, coalesce(sum(record_count), 0)::BIGINT AS figure,
+           count(*) = 0 AS failed
+    FROM landed
+    UNION ALL
+    SELECT 2, 'load', count(*), count(*) = 0 AND NOT EXISTS (FROM landed WHERE record_count = 0)
+    FROM raw_breweries
+    UNION ALL SELECT 3, 'build', count(*), false FROM state_stats
+    UNION ALL SELECT 4, 'assert', count(*), count(*) > 0 FROM assertion_summary WHERE NOT passed
+    UNION ALL SELECT 5, 'validate', count(*), count(*) > 0 FROM validate_raw_table WHERE NOT success
+), ended AS (
+    SELECT *, coalesce(min(stage_no) FILTER (failed) OVER (), 5) AS last_stage FROM stages
 )
-SELECT 1 AS stage_no, 'extract' AS stage, 'succeeded' AS status, count(*) AS result_count,
-       true AS reused
-FROM landed_elements WHERE run_date = DATE '2026-05-07'
-UNION ALL SELECT 2, 'load', 'succeeded', count(*), true FROM raw_breweries
-UNION ALL SELECT 3, 'build', 'succeeded', count(*), false FROM state_stats
-UNION ALL SELECT 4, 'assert', if(assertions > 0, 'failed', 'succeeded'), assertions, false FROM failed
-UNION ALL
-SELECT 5, 'validate',
-       CASE WHEN assertions > 0 THEN 'skipped' WHEN expectations > 0 THEN 'failed' ELSE 'succeeded' END,
-       if(assertions > 0, NULL, expectations), false
-FROM failed
+SELECT stage_no, stage,
+       if(stage_no > last_stage, 'skipped', if(failed, 'failed', 'succeeded')) AS status,
+       if(stage_no > last_stage, NULL, figure) AS result_count,
+       stage_no <= 2 AND last_stage > 2 AS reused
+FROM ended

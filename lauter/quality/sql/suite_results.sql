@@ -9,15 +9,22 @@ WITH listed AS (
            expectation_type = 'expect_column_values_to_not_be_null' AS counts_nulls,
            if(counts_rows, NULL, entry ->> '$.kwargs.column') AS column_name,
            entry -> '$.kwargs.value_set' AS value_set,
-           entry ->> '$.kwargs.min_value' AS lowest, entry ->> '$.kwargs.max_value' AS highest
-    FROM (SELECT suite_file, unnest(entries) AS entry, generate_subscripts(entries, 1) AS entry_no FROM listed)
+           entry ->> '$.kwargs.min_value' AS lowest, entry ->> '$.kwargs.max_value' AS highest,
+           list_has_all(['UBIGINT', 'BIGINT', 'DOUBLE', 'NULL'], [
+               json_type(entry, '$.kwargs.min_value'), json_type(entry, '$.kwargs.max_value')
+           ]) AS has_numbers,
+           list_has_all(['VARCHAR'], json_type(entry, '$.kwargs.value_set[*]')) AS has_strings
+    FROM (
+        SELECT suite_file, unnest(entries) AS entry, generate_subscripts(entries, 1) AS entry_no
+        FROM listed
+    )
 ), usable AS (
     SELECT entries.*
     FROM entries LEFT JOIN (DESCRIBE raw_breweries) USING (column_name)
     QUALIFY bool_and(coalesce(
-        counts_rows OR counts_nulls AND column_type IS NOT NULL
+        counts_rows AND has_numbers OR counts_nulls AND column_type IS NOT NULL
         OR expectation_type = 'expect_column_values_to_be_in_set' AND column_type = 'VARCHAR'
-           AND json_type(value_set) = 'ARRAY', false
+           AND json_type(value_set) = 'ARRAY' AND has_strings, false
     )) OVER (PARTITION BY suite_file)
 ), measured AS (
     SELECT usable.*,

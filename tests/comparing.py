@@ -24,14 +24,15 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same column names, types and rows; doubles may differ in their last digits."""
-    found = actual.toArrow()
-    assert _columns(found) == _columns(expected)
-    found_rows, expected_rows = _sorted_rows(found), _sorted_rows(expected)
-    for found_row, expected_row in zip(found_rows, expected_rows):
-        assert all(map(_same, found_row, expected_row)), f"{found_row} is not {expected_row}"
-    assert len(found_rows) == len(expected_rows)
+    actual, expected = (
+        side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)
+    )
+    assert _columns(actual) == _columns(expected), f"{actual.schema}\nis not\n{expected.schema}"
+    for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
+        assert all(map(_same, found, wanted)), f"{found} is not {wanted}"
+    assert len(actual) == len(expected), f"{len(actual)} rows are not {len(expected)}"
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
@@ -40,7 +41,7 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     def key(row: tuple) -> tuple:
-        exact = [str(value) if value is not None else "\0" for value in row if type(value) is not float]
+        exact = [(value is None, str(value)) for value in row if type(value) is not float]
         return exact, [f"{value + 0:.6g}" if type(value) is float else "" for value in row]
 
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=key)
