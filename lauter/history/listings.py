@@ -9,11 +9,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lauter.directory import TEXT_COLUMNS
 from lauter.functions.flags import raised_flags
+from lauter.functions.numbers import percent
 from lauter.history.loads import LOAD, numbered_loads
 from lauter.operators.columns import drop_nulls
 from lauter.operators.joins import attach
@@ -56,7 +57,7 @@ def versions(staged: DataFrame, tracked: Sequence[str] = TRACKED_COLUMNS) -> Dat
 
 def presence(raw: DataFrame) -> DataFrame:
     """When each id was first and last seen, and how many loads missed it in between and since."""
-    loads = numbered_loads(raw)
+    loads, load_count = numbered_loads(raw)
     seen = attach(drop_nulls(raw, "id").select("id", LOAD).distinct(), loads, [LOAD])
     previous = F.lag("load_no").over(Window.partitionBy("id").orderBy("load_no"))
     return (
@@ -68,7 +69,7 @@ def presence(raw: DataFrame) -> DataFrame:
             F.count("*").alias("loads_seen"),
             F.sum("gap").alias("loads_missed"),
             F.max("gap").alias("longest_gap"),
-            (loads.count() - 1 - F.max("load_no")).alias("loads_since"),
+            (load_count - 1 - F.max("load_no")).alias("loads_since"),
         )
     )
 
@@ -90,6 +91,36 @@ def type_transitions(staged: DataFrame) -> DataFrame:
     )
 
 
+def field_changes(raw: DataFrame, columns: Sequence[str] = TEXT_COLUMNS[1:]) -> DataFrame:
+    """Per load and column, how many listings changed, lost or gained a value since last seen.
+
+    A load that was upper-cased or lost its coordinates passes every check on row counts and null
+    ids, but stands out here. Where a load repeats an id, its smallest record counts.
+    """
+
+    def counts(name: str) -> Column:
+        old, new = f"before.`{name}`", f"`{name}`"
+        return F.expr(
+            f"""struct('{name}' AS column_name,
+                       count(*) AS compared_count,
+                       count_if({old} != {new}) AS changed_count,
+                       count_if({old} IS NOT NULL AND {new} IS NULL) AS lost_count,
+                       count_if({old} IS NULL AND {new} IS NOT NULL) AS gained_count)"""
+        )
+
+    records = first_per_key(drop_nulls(raw, "id"), ["id", LOAD], [*map(F.asc_nulls_last, columns)])
+    timeline = Window.partitionBy("id").orderBy(LOAD)
+    differing = F.expr("changed_count + lost_count + gained_count")
+    return (
+        records.withColumn("before", F.lag(F.struct(*columns)).over(timeline))
+        .where("before IS NOT NULL")
+        .groupBy(LOAD)
+        .agg(F.array(*map(counts, columns)).alias("columns"))
+        .select(LOAD, F.inline("columns"))
+        .withColumn("differing_percent", percent(differing, "compared_count"))
+    )
+
+
 def diff_snapshots(files: DataFrame, old: date, new: date) -> DataFrame:
     """The ids added, removed or changed between two run dates.
 

@@ -12,17 +12,19 @@ from lauter.operators.joins import attach
 from lauter.operators.ranking import with_total_before
 from lauter.operators.summaries import group_count, value_counts
 from lauter.plans.layers import SUMMARY_INPUTS, clean, stage, summarize
-from lauter.sources.scratch import materialize
+from lauter.sources.scratch import materialize_counting
 
 LOAD = "ingestion_timestamp"
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def numbered_loads(raw: DataFrame) -> DataFrame:
-    """One stored row per load, with its `row_count` and its `load_no` from 0 in time order."""
-    loads = group_count(raw, [LOAD]).withColumns({"micros": F.unix_micros(LOAD), "one": F.lit(1)})
+def numbered_loads(raw: DataFrame) -> tuple[DataFrame, int]:
+    """One stored row per load, with its `row_count` and its `load_no` from 0; and their number."""
+    # Derived from the count, so that both reads of the loads share one scan of the raw rows.
+    one = F.least("row_count", F.lit(1))
+    loads = group_count(raw, [LOAD]).withColumns({"micros": F.unix_micros(LOAD), "one": one})
     numbered = with_total_before(loads, [], "micros", "one", "load_no", block_size=_MICROS_PER_DAY)
-    return materialize(numbered.select(LOAD, "load_no", "row_count"))
+    return materialize_counting(numbered.select(LOAD, "load_no", "row_count"))
 
 
 def volume_anomalies(
@@ -31,9 +33,9 @@ def volume_anomalies(
     """Each load's row count against the median of the loads just before, and against `bounds`."""
     own_load = F.col("loads_later") == 0
     baseline, deviation = F.col("baseline"), F.col("deviation_percent")
+    loads, _ = numbered_loads(raw)
     return (
-        numbered_loads(raw)
-        .withColumn("loads_later", F.explode(F.lit(list(range(recent_loads + 1)))))
+        loads.withColumn("loads_later", F.explode(F.lit(list(range(recent_loads + 1)))))
         .groupBy(F.col("load_no") + F.col("loads_later"))
         .agg(
             F.max(F.when(own_load, F.col(LOAD))).alias(LOAD),
@@ -59,7 +61,7 @@ def mix_drift(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Each value's share counts once for its own load and once, negated, for the next.
     """
-    loads = numbered_loads(raw)
+    loads, _ = numbered_loads(raw)
     sizes = loads.withColumnRenamed("row_count", "load_rows")
     shares = attach(value_counts(raw, columns, by=[LOAD]), sizes, [LOAD]).selectExpr(
         "column_name",
@@ -85,13 +87,14 @@ def mix_drift(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def state_trend(raw: DataFrame) -> DataFrame:
     """Every state's total and coverage in every load, with a total of 0 where the load lacks it."""
-    loads = numbered_loads(raw).drop("row_count")
+    loads, load_count = numbered_loads(raw)
     summaries = summarize(clean(stage(raw), SUMMARY_INPUTS, [LOAD]), [LOAD])
     figures = ["total_breweries", "pct_with_websites", "pct_with_coordinates"]
     timeline = Window.partitionBy("state").orderBy("load_no")
     # Each summary row also stands for the gap that follows it, and the first for the gap before.
     first = F.when(F.lag("load_no").over(timeline).isNull(), 0).otherwise(F.col("load_no"))
-    last = F.lead("load_no", 1, loads.count()).over(timeline) - 1
+    last = F.lead("load_no", 1, load_count).over(timeline) - 1
+    total = F.col("total_breweries")
     return (
         attach(summaries, loads, [LOAD])
         .withColumn("covers", F.sequence(first, last))
@@ -102,7 +105,7 @@ def state_trend(raw: DataFrame) -> DataFrame:
             *(f"if(covered = load_no, {name}, NULL) AS {name}" for name in figures),
         )
         .fillna({"total_breweries": 0})
-        .withColumn("total_change", F.col("total_breweries") - F.lag("total_breweries").over(timeline))
+        .withColumn("total_change", total - F.lag(total).over(timeline))
         .join(loads, "load_no")
         .select(LOAD, "state", *figures, "total_change")
     )

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lauter.history import listings, loads
+from lauter.history import arrivals, listings, loads
 from lauter.plans.checks import raw_suite, row_bounds
 from lauter.plans.data_folder import read_staged
 from lauter.sources.inputs import read_input, read_raw
@@ -47,3 +47,19 @@ def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the mix of categories, countries and states shifts from one load to the next."""
     return loads.mix_drift(read_raw(spark, data_dir), ["brewery_type", "country", "state_province"])
+
+
+def field_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many listings changed, lost or gained each field with each load.
+
+    One row per load and column. A jump shows a fault of the load rather than of single records.
+    """
+    return listings.field_changes(read_raw(spark, data_dir))
+
+
+def arrival_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each arrived raw row as a replay, a new listing, an update, a tie or a late row.
+
+    Shows what a batch is worth before it is merged, and how far behind its senders run.
+    """
+    return arrivals.triage(read_input(spark, data_dir, "raw_arrivals"), read_raw(spark, data_dir))

@@ -2,8 +2,8 @@
 
 A record is described by *traits*: the shape of each field, and values in the context of another
 field, such as the state given the city. A trait's surprise is how many times rarer it is than the
-commonest one in its context, in bits, so a field that varies everywhere surprises nowhere. A record's
-score is the sum of its surprises.
+commonest one in its context, in bits, so a field that varies everywhere surprises nowhere. A
+record's score is the sum of its surprises.
 """
 
 from __future__ import annotations
@@ -19,31 +19,31 @@ from lauter.functions.text import text_key
 from lauter.operators.joins import attach
 from lauter.operators.ranking import with_total_before
 from lauter.operators.summaries import group_count
-from lauter.sources.scratch import materialize
+from lauter.sources.scratch import materialize, materialize_counting
 
 # Traits less than this many bits rarer than the commonest are ordinary and add nothing.
 MIN_SURPRISE_BITS = 3
 # Scores are summed in thousandths of a bit, which is exact in any order.
 _UNITS_PER_BIT = 1000
 
-# Pattern and replacement, applied in this order: "12 N Main St" has the shape "9 Aa", and
-# all UUIDs have one shape.
-_SHAPE_RULES = (
-    (r"\A[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}\z", "#-#-#-#-#"),
-    (r"\p{Lu}+", "A"),
-    (r"[\p{Ll}\p{M}]+", "a"),
-    (r"\p{Lo}+", "x"),
-    (r"\p{N}+", "9"),
-    (r"(?:Aa? (?=A))++", ""),
-)
+# Longer than any real name or address.
+_OVERLONG = 200
+
+_UUID = r"\A[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}\z"
+# In masked text: capitalized words before the last of a run, and all but the first of a run of
+# letters or digits. Scripts without case are left out.
+_REPETITION = r"(?:A++a*+ (?=A))++|(?<=A)A++|(?<=a)a++|(?<=9)9++|[\p{M}\p{Lo}]++"
 
 
 def _shape(name: str) -> Column:
-    """A field's character classes, and a note if it is longer than any name or address."""
-    shape = f"`{name}`"
-    for pattern, symbol in _SHAPE_RULES:
-        shape = f"regexp_replace({shape}, r'{pattern}', '{symbol}')"
-    return F.expr(f"coalesce('<' || {shape} || if(length(`{name}`) > 200, '> overlong', '>'), 'null')")
+    """A field's character classes: "12 N Main St" has the shape "<9 Aa>"."""
+    classes = f"regexp_replace(mask(`{name}`, 'A', 'a', '9'), r'{_REPETITION}', '')"
+    return F.expr(
+        f"""CASE WHEN `{name}` IS NULL THEN 'null'
+                 WHEN length(`{name}`) > {_OVERLONG} THEN 'overlong'
+                 WHEN octet_length(`{name}`) = 36 AND `{name}` RLIKE r'{_UUID}' THEN 'UUID'
+                 ELSE '<' || {classes} || '>' END"""
+    )
 
 
 def _traits() -> Column:
@@ -94,14 +94,15 @@ def rank_records(raw: DataFrame) -> DataFrame:
     findings = attach(traits, materialize(_surprises(traits)), ["trait", "context", "value"])
     worst_first = F.sort_array(F.collect_list(F.struct("surprise", "trait", "value")), asc=False)
     reasons = F.transform(worst_first, lambda found: F.concat_ws(": ", found.trait, found.value))
-    scored = materialize(
+    scored, unusual_records = materialize_counting(
         findings.groupBy("record").agg(
             (-F.sum("surprise")).alias("position"), F.array_join(reasons, "; ").alias("reasons")
         )
     )
-    places = with_total_before(group_count(scored, ["position"], "tied"), [], "position", "tied", "ahead")
+    ties = group_count(scored, ["position"], "tied")
+    places = with_total_before(ties, [], "position", "tied", "ahead")
     return records.join(attach(scored, places, ["position"]), "record", "left").selectExpr(
-        f"coalesce(ahead, {scored.count()}) + 1 AS anomaly_rank",
+        f"coalesce(ahead, {unusual_records}) + 1 AS anomaly_rank",
         f"coalesce(-position, 0) / {_UNITS_PER_BIT} AS score",
         "reasons",
         *records.drop("record", "traits").columns,

@@ -6,11 +6,11 @@ import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauter.functions.geo import distance_km, position_km, usable_point
-from lauter.sources.scratch import cached
+from lauter.sources.scratch import cached, materialize
 
 _CELL_KM = 25
 
@@ -32,28 +32,31 @@ def learn_centres(points: DataFrame, count: int, seed: int = 0) -> list[tuple[fl
         if not cells.count():
             return []
         model = KMeans(k=count, weightCol="weight", seed=seed, maxIter=20, tol=5.0).fit(cells)
-    angles = {(math.atan2(y, x), math.atan2(z, math.hypot(x, y))) for x, y, z in model.clusterCenters()}
+    angles = {
+        (math.atan2(y, x), math.atan2(z, math.hypot(x, y))) for x, y, z in model.clusterCenters()
+    }
     return [(math.degrees(north), math.degrees(east)) for east, north in sorted(angles)]
 
 
 def assign_regions(cleaned: DataFrame, count: int = 20, seed: int = 0) -> DataFrame:
     """Each brewery that can be mapped, with its nearest learned centre and the distance to it."""
-    points = cleaned.where(usable_point()).select("brewery_id", "latitude", "longitude")
+    point = ["latitude", "longitude"]
+    points = materialize(cleaned.where(usable_point()).select("brewery_id", *point))
     centres = learn_centres(points, count, seed) or [(0.0, 0.0)]
-    # The nearest centre is the one with the greatest dot product, which needs no trigonometry.
-    closeness = ", ".join(
-        f"x * cos(radians({north}D)) * cos(radians({east}D))"
-        f" + y * (cos(radians({north}D)) * sin(radians({east}D))) + z * sin(radians({north}D))"
-        for north, east in centres
-    )
-    latitudes, longitudes = (F.lit(list(angles)) for angles in zip(*centres))
+    latitudes, longitudes = (F.lit(list(angles)) for angles in zip(*centres, strict=True))
+    nearest = F.array_position("closeness", F.array_max("closeness")).cast("int")
     return (
         points.withColumns(position_km())
-        .withColumn("closeness", F.expr(f"array({closeness})"))
-        .selectExpr(*points.columns, "int(array_position(closeness, array_max(closeness))) AS region_no")
+        .withColumn("closeness", F.array(*(_closeness(*centre) for centre in centres)))
+        .select(*points.columns, nearest.alias("region_no"))
         .withColumn("centre_latitude", F.element_at(latitudes, F.col("region_no")))
         .withColumn("centre_longitude", F.element_at(longitudes, F.col("region_no")))
-        .withColumn(
-            "distance_km", distance_km("latitude", "longitude", "centre_latitude", "centre_longitude")
-        )
+        .withColumn("distance_km", distance_km(*point, "centre_latitude", "centre_longitude"))
     )
+
+
+def _closeness(latitude: float, longitude: float) -> Column:
+    """The dot product of a row's position with a centre's direction, greatest for the nearest."""
+    north, east = math.radians(latitude), math.radians(longitude)
+    x, y, z = math.cos(north) * math.cos(east), math.cos(north) * math.sin(east), math.sin(north)
+    return F.expr(f"x * {x!r}D + y * {y!r}D + z * {z!r}D")

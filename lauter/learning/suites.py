@@ -7,20 +7,21 @@ import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from lauter.directory import TEXT_COLUMNS
 from lauter.functions.text import text_key
 from lauter.functions.times import in_utc
-from lauter.history.loads import LOAD, numbered_loads
+from lauter.history.loads import LOAD
 from lauter.operators.expectations import InSet, NotNull, RowCountBetween, Suite, evaluate_suite
 from lauter.operators.ranking import first_per_key
-from lauter.operators.summaries import value_counts
 from lauter.plans.checks import raw_suite
 from lauter.plans.warehouse import Warehouse
+from lauter.quality.estimates import frequent_values
 from lauter.sources.files import Folder
 from lauter.sources.inputs import literal_frame
+from lauter.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -51,58 +52,65 @@ def learn_suite(
     The rules say what should hold, not what happens to: medians keep a broken load from widening
     them, and rare values and wrongly cased or padded spellings are not learned as legal.
     """
-    loads = past.groupBy(LOAD).agg(
-        F.count("*").alias("row_count"), *(F.count(column).alias(column) for column in columns)
-    )
-    middle = loads.agg(F.median("row_count")).scalar()
-    typical = (
-        loads.withColumn("deviation", F.abs(F.col("row_count") - middle))
-        .agg(
-            F.sum("row_count").alias("all_rows"),
-            F.median("row_count").alias("rows"),
-            F.median("deviation").alias("deviation"),
-            F.array(*map(F.sum, columns)).alias("filled"),
-            F.array(*(F.expr(f"median(1 - `{c}` / row_count)") for c in columns)).alias("null_shares"),
-        )
-        .first()
-    )
-    if not typical.all_rows:
+    typical = _typical_load(past, columns)
+    if not typical.loads:
         return Suite(name, [RowCountBetween(min_value=1)])
 
     margin = max(strictness.row_count_margin * typical.rows, 4 * typical.deviation)
-    bounds = RowCountBetween(max(1, math.floor(typical.rows - margin)), math.ceil(typical.rows + margin))
+    lowest, highest = math.floor(typical.rows - margin), math.ceil(typical.rows + margin)
     required = [
         NotNull(column)
-        for column, null_share in zip(columns, typical.null_shares, strict=True)
-        if null_share <= strictness.max_null_share
+        for column in columns
+        if typical.null_shares[column] <= strictness.max_null_share
     ]
-    filled = dict(zip(columns, typical.filled, strict=True))
     sets = [
         InSet(column, values)
-        for column, values, covered in _common_values(past, columns, typical.all_rows, strictness)
+        for column, values, covered in _common_values(past, columns, typical.loads, strictness)
         if len(values) <= strictness.max_set_size
-        and covered >= strictness.min_set_coverage * filled[column]
+        and covered >= strictness.min_set_coverage * typical.filled[column]
     ]
-    return Suite(name, [bounds, *required, *sets])
+    return Suite(name, [RowCountBetween(max(1, lowest), highest), *required, *sets])
+
+
+def _typical_load(past: DataFrame, columns: Sequence[str]) -> Row:
+    """The number of `loads`, their median size and null shares, and each column's `filled` rows."""
+    filled = (F.count(column).alias(column) for column in columns)
+    loads = materialize(past.groupBy(LOAD).agg(F.count("*").alias("row_count"), *filled))
+    middle = loads.agg(F.median("row_count")).scalar()
+    null_shares = (F.expr(f"median(1 - `{name}` / row_count) AS `{name}`") for name in columns)
+    return (
+        loads.withColumn("deviation", F.abs(F.col("row_count") - middle))
+        .agg(
+            F.count("*").alias("loads"),
+            F.median("row_count").alias("rows"),
+            F.median("deviation").alias("deviation"),
+            F.struct(*(F.expr(f"sum(`{name}`) AS `{name}`") for name in columns)).alias("filled"),
+            F.struct(*null_shares).alias("null_shares"),
+        )
+        .first()
+    )
 
 
 def _common_values(
-    past: DataFrame, columns: Sequence[str], all_rows: int, strictness: Strictness
+    past: DataFrame, columns: Sequence[str], loads: int, strictness: Strictness
 ) -> list[tuple[str, list[str], int]]:
-    """Per column, its common values and how many rows hold them: 1 / `min_value_share` at most."""
+    """Per column, its common values and how many rows hold them: 1 / `min_value_share` at most.
+
+    They come from a sketch, so the columns in which nearly every value differs shuffle nothing.
+    """
+    share, rows = strictness.min_value_share, F.col("count_estimate")
     # Each load repeats every listing, so a value that only one listing holds must not pass.
-    listings = 2 * past.select(LOAD).distinct().groupBy().count().scalar()
-    common = value_counts(past, columns).where(
-        F.col("row_count") >= F.greatest(listings, F.lit(strictness.min_value_share * all_rows))
+    common = frequent_values(past, columns, share).where(
+        (rows >= 2 * loads) & (rows >= share * F.col("total_rows"))
     )
-    spelled = common.withColumn("form", text_key("value")).where("form IS NOT NULL")
-    preferred = first_per_key(spelled, ["column_name", "form"], [F.desc("row_count"), "value"])
-    commonest = F.max("row_count").over(Window.partitionBy("column_name"))
+    spelled = common.withColumn("form", text_key("frequent_value")).where("form IS NOT NULL")
+    preferred = first_per_key(spelled, ["column_name", "form"], [rows.desc(), "frequent_value"])
+    commonest = F.max(rows).over(Window.partitionBy("column_name"))
     sets = (
-        preferred.withColumn("relative_share", F.col("row_count") / commonest)
+        preferred.withColumn("relative_share", rows / commonest)
         .where(F.col("relative_share") >= strictness.min_share_of_commonest)
         .groupBy("column_name")
-        .agg(F.array_sort(F.collect_list("value")), F.sum("row_count"))
+        .agg(F.array_sort(F.collect_list("frequent_value")), F.sum(rows))
     )
     return sorted(sets.collect())
 
@@ -113,9 +121,9 @@ def suggest_suite(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     One row per entry: its `kwargs`, its result on the latest load, and the whole `suite_document`.
     With a single load, that load serves both ends.
     """
-    loads = numbered_loads(raw)
-    latest = F.col(LOAD) == loads.agg(F.max(LOAD)).scalar()
-    suite = learn_suite(raw.where(~latest) if loads.count() > 1 else raw)
+    first, last = raw.agg(F.unix_micros(F.min(LOAD)), F.unix_micros(F.max(LOAD))).first()
+    latest = F.col(LOAD) == F.timestamp_micros(F.lit(last))
+    suite = learn_suite(raw if first == last else raw.where(~latest))
     document = suite.to_json()
     name = f"{suite.name}-{in_utc():%Y%m%dT%H%M%S.%fZ}.json"
     Folder(warehouse.spark, warehouse.path("suites")).create_text(name, document)

@@ -26,6 +26,11 @@ MERGE_INPUTS = (
 )
 
 
+def place_key(*parts: str) -> Column:
+    """A key that ignores the case and padding of a place's parts; null if any of them is blank."""
+    return F.when(all_of(map(non_blank, parts)), digest(*map(normalized, parts)))
+
+
 def similar_names(cleaned: DataFrame, max_edits: int = 2) -> DataFrame:
     """The pairs of listings in one city whose normalized names are at most `max_edits` apart."""
     texts = ["brewery_name", "city", "state_province"]
@@ -44,8 +49,7 @@ def with_clusters(cleaned: DataFrame) -> DataFrame:
     Each is linked only to the smallest id with the same key, so a shared number makes no pairs.
     """
     listings = materialize(drop_nulls(cleaned, "brewery_id"))
-    address = F.when(all_of(map(non_blank, ADDRESS)), digest(*map(normalized, ADDRESS)))
-    keys = F.array_compact(F.array(phone_key("phone").cast("binary"), address))
+    keys = F.array_compact(F.array(phone_key("phone").cast("binary"), place_key(*ADDRESS)))
     holders = listings.select("brewery_id", F.explode(keys).alias("key"))
     anchors = (
         holders.groupBy("key")

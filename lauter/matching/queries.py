@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lauter.matching import duplicates
+from lauter.matching import duplicates, labels
 from lauter.plans.data_folder import read_cleaned
 from lauter.plans.warehouse import Warehouse
+from lauter.sources.inputs import read_input, read_raw
 
 
 def near_duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +25,21 @@ def merged_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return one best record per real brewery."""
     cleaned = read_cleaned(spark, data_dir, *duplicates.MERGE_INPUTS)
     return duplicates.publish_merged(cleaned, Warehouse.scratch(spark))
+
+
+def match_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each labelled pair as sound, disputed, contradicted by other pairs, implied by them or open.
+
+    Says which verdicts to ask for again before a model learns from them, and which need no asking.
+    """
+    pairs = read_input(spark, data_dir, "match_labels")
+    return labels.audit_verdicts(pairs, read_raw(spark, data_dir))
+
+
+def match_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of each rule for duplicates against people's verdicts.
+
+    One row per rule, to decide which of them may merge listings unattended.
+    """
+    cleaned = read_cleaned(spark, data_dir, *labels.RULE_INPUTS)
+    return labels.rule_accuracy(read_input(spark, data_dir, "match_labels"), cleaned)

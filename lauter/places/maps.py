@@ -8,13 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lauter.functions.geo import at_origin, distance_km, on_globe, usable_point
+from lauter.operators.columns import drop_nulls
 from lauter.operators.joins import attach
 from lauter.operators.medians import exact_median
+from lauter.operators.ranking import first_per_key
 from lauter.operators.summaries import category_counts, commonest, coverage_percent
 from lauter.plans.layers import with_state
 from lauter.sources.scratch import materialize
 
 AXES = ("latitude", "longitude")
+CENTRE = ("median_latitude", "median_longitude")
+
+# Common mistakes in entering a point, each with the latitude and longitude that undo it.
+SLIPS = {
+    "latitude_sign": ("-latitude", "longitude"),
+    "longitude_sign": ("latitude", "-longitude"),
+    "both_signs": ("-latitude", "-longitude"),
+    "swapped": ("longitude", "latitude"),
+}
 
 
 def coordinate_grades(cleaned: DataFrame) -> DataFrame:
@@ -40,20 +51,41 @@ def coordinate_grades(cleaned: DataFrame) -> DataFrame:
 
 def far_from_state(cleaned: DataFrame, limit_km: float = 800) -> DataFrame:
     """The breweries beyond `limit_km` from their state's median point, as after a lost sign."""
-    points = materialize(
-        with_state(cleaned).where(usable_point()).select("brewery_id", "state", *AXES)
+    return (
+        _with_state_centre(cleaned.where(usable_point()))
+        .withColumn("distance_km", distance_km(*AXES, *CENTRE))
+        .where(F.col("distance_km") > limit_km)
+    )
+
+
+def repair_points(cleaned: DataFrame, limit_km: float = 800) -> DataFrame:
+    """The misplaced points that undoing one of `SLIPS` brings within reach of their state's centre.
+
+    A point is misplaced if it is off the globe or beyond `limit_km`. The closest repair is given.
+    """
+    in_place = on_globe() & (distance_km(*AXES, *CENTRE) <= limit_km)
+    undone = ", ".join(f"'{slip}', {north}, {east}" for slip, (north, east) in SLIPS.items())
+    repaired = [f"repaired_{axis}" for axis in AXES]
+    candidates = (
+        _with_state_centre(drop_nulls(cleaned, *AXES))
+        .where(~in_place)
+        .select("*", F.expr(f"stack({len(SLIPS)}, {undone})").alias("slip", *repaired))
+        .withColumn("distance_km", distance_km(*repaired, *CENTRE))
+        .where(usable_point(*repaired) & (F.col("distance_km") <= limit_km))
     )
-    values = points.unpivot("state", list(AXES), "axis", "degrees")
+    return first_per_key(candidates.drop(*CENTRE), ["brewery_id"], ["distance_km", "slip"])
+
+
+def _with_state_centre(cleaned: DataFrame) -> DataFrame:
+    """Each brewery's id, state and point, beside the median of the state's usable points."""
+    points = materialize(with_state(cleaned).select("brewery_id", "state", *AXES))
+    values = points.where(usable_point()).unpivot("state", list(AXES), "axis", "degrees")
     centres = (
         exact_median(values, ["state", "axis"], "degrees")
         .groupBy("state")
         .agg(*(F.expr(f"max(if(axis = '{axis}', median, NULL)) AS median_{axis}") for axis in AXES))
     )
-    return (
-        attach(points, centres, ["state"])
-        .withColumn("distance_km", distance_km(*AXES, "median_latitude", "median_longitude"))
-        .where(F.col("distance_km") > limit_km)
-    )
+    return attach(points, centres, ["state"])
 
 
 def density_grid(cleaned: DataFrame, zoom_levels: Sequence[int] = (1, 4, 16)) -> DataFrame:

@@ -55,6 +55,15 @@ def coordinate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.far_from_state(read_cleaned(spark, data_dir, *columns))
 
 
+def coordinate_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrected coordinates for the breweries that a lost sign or swapped axes has misplaced.
+
+    One row per brewery that such a correction brings back to within 800 km of its state's middle.
+    """
+    columns = ["brewery_id", "state_province", *maps.AXES]
+    return maps.repair_points(read_cleaned(spark, data_dir, *columns))
+
+
 def brewery_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breweries per map cell at three zoom levels."""
     return maps.density_grid(read_cleaned(spark, data_dir, "brewery_type", *maps.AXES))

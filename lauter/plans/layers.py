@@ -1,4 +1,4 @@
-"""The three layers above the raw table: staged rows, one cleaned row per brewery, state summary."""
+"""The layers above the raw table: staged rows, one cleaned row per brewery, state summary."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lauter.directory import COUNTED_TYPES, HOME_COUNTRY, TEXT_COLUMNS
 from lauter.functions import ColumnOrName
-from lauter.functions.flags import all_present, non_blank
+from lauter.functions.flags import all_present, digest, non_blank
 from lauter.functions.numbers import NUMBER_PATTERN, rounded_percent, safe_double
 from lauter.functions.text import WHITE_SPACE, trimmed
 from lauter.functions.times import in_utc
@@ -39,6 +39,11 @@ COUNTERS = (*BREWERY_COUNTS, "with_websites", "with_coordinates")
 MEASURES = (*BREWERY_COUNTS, "pct_with_websites", "pct_with_coordinates")
 
 
+def raw_digest() -> Column:
+    """32 bytes that are equal for two raw rows only if all their columns are."""
+    return digest(*TEXT_COLUMNS, F.unix_micros("ingestion_timestamp").cast("string"))
+
+
 def stage(raw: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
     """Type and rename raw rows and drop the nameless ones. Further columns pass through."""
     typed = cast_rename(drop_nulls(raw, "name"), CASTS, RENAMES)
@@ -145,7 +150,7 @@ def cleaned_view(staged_table: str) -> str:
     """`clean` as a query on the staged view."""
     white_space = sql_string(WHITE_SPACE)
     values = {"brewery_type": f"btrim(brewery_type, {white_space}) AS brewery_type"}
-    ties = ", ".join(f"{name} NULLS LAST" for name in TIE_BREAKERS)
+    order = ", ".join(["ingestion_timestamp DESC", *(f"{one} NULLS LAST" for one in TIE_BREAKERS)])
     return f"""
         SELECT {", ".join(values.get(name, name) for name in STAGED_COLUMNS)},
                isnotnull(latitude) AND isnotnull(longitude) AS has_coordinates
@@ -153,6 +158,6 @@ def cleaned_view(staged_table: str) -> str:
             SELECT *, row_number() OVER newest_first AS place
             FROM {staged_table}
             WHERE lower(btrim(country, {white_space})) = {sql_string(HOME_COUNTRY)}
-            WINDOW newest_first AS (PARTITION BY brewery_id ORDER BY ingestion_timestamp DESC, {ties})
+            WINDOW newest_first AS (PARTITION BY brewery_id ORDER BY {order})
         )
         WHERE place = 1"""

@@ -1,4 +1,4 @@
-"""Cheap estimates for tables too large to profile exactly. Only fixed-size sketches are shuffled."""
+"""Cheap estimates for tables too large to profile exactly. Only bounded sketches are shuffled."""
 
 from __future__ import annotations
 
@@ -17,6 +17,12 @@ from lauter.quality.violations import fault_counts
 
 # Sketches keep 2**14 entries, for a standard error below 0.8 percent.
 SKETCH_SIZE_LOG2 = 14
+_TASKS_PER_LANE = 1024
+
+
+def _lane() -> Column:
+    """An extra key for a first merge, so that no task receives a sketch from every other one."""
+    return F.floor(F.spark_partition_id() / _TASKS_PER_LANE).alias("lane")
 
 
 def distinct_profile(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -28,15 +34,20 @@ def distinct_profile(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     def measures(name: str) -> Column:
         # Sketches pass over empty text, but not over its hash.
         hashed = F.when(F.isnotnull(name), F.xxhash64(name))
-        estimate = F.theta_sketch_estimate(F.theta_sketch_agg(hashed, SKETCH_SIZE_LOG2))
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count(name).alias("filled_count"),
-            estimate.alias("distinct_estimate"),
+            F.theta_sketch_agg(hashed, SKETCH_SIZE_LOG2).alias("sketch"),
         )
 
-    loads = raw.groupBy("ingestion_timestamp").agg(F.array(*map(measures, columns)).alias("columns"))
-    return loads.select("ingestion_timestamp", F.inline("columns"))
+    estimate = F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_SIZE_LOG2))
+    return (
+        raw.groupBy("ingestion_timestamp", _lane())
+        .agg(F.array(*map(measures, columns)).alias("columns"))
+        .select("ingestion_timestamp", F.inline("columns"))
+        .groupBy("ingestion_timestamp", "column_name")
+        .agg(F.sum("filled_count").alias("filled_count"), estimate.alias("distinct_estimate"))
+    )
 
 
 def store_daily_sketches(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -44,9 +55,10 @@ def store_daily_sketches(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     Days that `raw` covers are replaced and earlier days stay, so old rows need never be read again.
     """
+    load_date = utc_date("ingestion_timestamp").alias("load_date")
     sketches = (
         drop_nulls(raw, "id", "state_province")
-        .groupBy(F.col("state_province").alias("state"), utc_date("ingestion_timestamp").alias("load_date"))
+        .groupBy(F.col("state_province").alias("state"), load_date)
         .agg(
             F.count("*").alias("row_count"),
             F.hll_sketch_agg(F.xxhash64("id"), SKETCH_SIZE_LOG2).alias("ids"),
@@ -101,16 +113,20 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.00
     sketches = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.expr(f"approx_top_k(`{name}`, {candidates}, {counters})").alias("top"),
+            F.expr(f"approx_top_k_accumulate(`{name}`, {counters})").alias("sketch"),
         )
         for name in columns
     ]
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {candidates})")
     return (
-        rows.agg(F.count("*").alias("total_rows"), F.array(*sketches).alias("columns"))
-        .select("total_rows", F.inline("columns"))
-        .select("total_rows", "column_name", F.inline("top"))
-        .where(F.isnotnull("item") & (F.col("count") >= 0.75 * share * F.col("total_rows")))
-        .selectExpr("column_name", "item AS frequent_value", "count AS count_estimate", "total_rows")
+        rows.groupBy(_lane())
+        .agg(F.count("*").alias("row_count"), F.array(*sketches).alias("columns"))
+        .select("row_count", F.inline("columns"))
+        .groupBy("column_name")
+        .agg(F.sum("row_count").alias("total_rows"), top.alias("top"))
+        .selectExpr("column_name", "inline(top) AS (frequent_value, count_estimate)", "total_rows")
+        .where(F.isnotnull("frequent_value"))
+        .where(F.col("count_estimate") >= 0.75 * share * F.col("total_rows"))
     )
 
 

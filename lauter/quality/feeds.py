@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from lauter.directory import PAGE_SIZE, TEXT_COLUMNS
 from lauter.functions import json_text
+from lauter.functions.flags import digest
 from lauter.functions.numbers import percent
 from lauter.functions.times import safe_timestamp
-from lauter.operators.paging import classify_pages, landed_pages, page_facts, scan_outcomes
-from lauter.operators.records import conform_records, split_elements
+from lauter.operators.columns import drop_nulls
+from lauter.operators.paging import FEED, classify_pages, landed_pages, page_facts, scan_outcomes
+from lauter.operators.records import check_files, conform_records, is_accepted, split_elements
 from lauter.operators.summaries import group_count
 from lauter.sources.scratch import materialize
 
@@ -41,16 +43,16 @@ def field_census(files: DataFrame) -> DataFrame:
     objects = files.select(*origin, F.explode(json_text.field_kinds("content")).alias("fields"))
     # The outer explode leaves an object without fields one row, so that every object has a first.
     fields = objects.select(*origin, F.posexplode_outer("fields").alias("at", "field"))
+    field = [F.col("field.name").alias("field_name"), F.col("field.kind").alias("json_kind")]
     counts = materialize(
-        fields.groupBy(
-            "run_date", F.col("field.name").alias("field_name"), F.col("field.kind").alias("json_kind")
-        ).agg(
+        fields.groupBy("run_date", *field).agg(
             F.count("*").alias("record_count"),
             F.count_distinct("feed_id").alias("feed_count"),
             F.expr("count_if(coalesce(at, 0) = 0)").alias("first_fields"),
         )
     )
     totals = counts.groupBy("run_date").agg(F.sum("first_fields").alias("objects"))
+    all_dates = Window.partitionBy("field_name", "json_kind")
     return (
         counts.where("field_name IS NOT NULL")
         .join(totals, "run_date")
@@ -58,7 +60,7 @@ def field_census(files: DataFrame) -> DataFrame:
             *counts.columns[:-1],
             percent("record_count", "objects").alias("record_percent"),
             F.col("field_name").isin(*TEXT_COLUMNS).alias("is_loaded"),
-            F.min("run_date").over(Window.partitionBy("field_name", "json_kind")).alias("first_seen"),
+            F.min("run_date").over(all_dates).alias("first_seen"),
         )
     )
 
@@ -75,3 +77,50 @@ def update_times(files: DataFrame) -> DataFrame:
         F.min("instant").alias("oldest_update"),
         F.max("instant").alias("newest_update"),
     )
+
+
+def delivery_record(responses: DataFrame, files: DataFrame) -> DataFrame:
+    """Per feed, how many of its tries and run dates failed, and whether its latest date did.
+
+    A try is a scan of the API or a snapshot file. A date is delivered if any of its tries worked.
+    `last_fault` is why the latest failed try failed.
+    """
+    outcomes = scan_outcomes(materialize(page_facts(classify_pages(responses))), PAGE_SIZE)
+    scans = outcomes.selectExpr(*FEED, "attempt", "nullif(outcome, 'complete') AS fault")
+    rejection = F.when(~is_accepted(), F.col("verdict"))
+    landed = check_files(files).select(*FEED, F.lit(1).alias("attempt"), rejection.alias("fault"))
+    failure = F.when(F.isnotnull("fault"), F.struct("run_date", "attempt", "fault"))
+    delivered = F.col("failed_tries") < F.col("tries")
+    return (
+        scans.unionByName(landed)
+        .groupBy(*FEED)
+        .agg(
+            F.count("*").alias("tries"),
+            F.count("fault").alias("failed_tries"),
+            F.max(failure).alias("failure"),
+        )
+        .groupBy("feed_id")
+        .agg(
+            F.count("*").alias("run_dates"),
+            F.count_if(~delivered).alias("failed_dates"),
+            F.sum("tries").alias("tries"),
+            F.sum("failed_tries").alias("failed_tries"),
+            F.max("failure")["fault"].alias("last_fault"),
+            F.max(F.when(delivered, F.col("run_date"))).alias("last_delivered"),
+            F.max_by(~delivered, "run_date").alias("is_failing"),
+        )
+    )
+
+
+def shared_listings(files: DataFrame) -> DataFrame:
+    """The ids that several feeds deliver for one run date, and in how many different records."""
+    records = drop_nulls(conform_records(files, TEXT_COLUMNS, FEED), "id")
+    return (
+        records.withColumn("variant", digest(*TEXT_COLUMNS))
+        .groupBy("run_date", "id")
+        .agg(
+            F.count_distinct("feed_id").alias("feed_count"),
+            F.count_distinct("variant").alias("variant_count"),
+        )
+        .where("feed_count > 1")
+    )

@@ -11,7 +11,7 @@ from lauter.operators.records import check_files
 from lauter.plans.data_folder import read_cleaned, read_staged
 from lauter.plans.layers import all_layers
 from lauter.plans.warehouse import Warehouse
-from lauter.quality import declared, estimates, feeds, losses, profile, violations
+from lauter.quality import declared, estimates, feeds, losses, profile, repairs, violations
 from lauter.sources.inputs import read_input, read_raw
 from lauter.sources.scratch import materialize
 
@@ -44,6 +44,23 @@ def source_update_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.update_times(read_input(spark, data_dir, "snapshot_files"))
 
 
+def feed_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's record of failed scans and broken files, to see whose owner needs a call.
+
+    One row per feed, with its last good date, its last fault and whether it is failing now.
+    """
+    responses = read_input(spark, data_dir, "api_pages")
+    return feeds.delivery_record(responses, read_input(spark, data_dir, "snapshot_files"))
+
+
+def cross_feed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that several feeds deliver on one date, which no check of a single feed can see.
+
+    With more than one variant the feeds disagree, and only the tie rule decides what is published.
+    """
+    return feeds.shared_listings(read_input(spark, data_dir, "snapshot_files"))
+
+
 def null_violation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that break the not-null assertions, layer by layer."""
     return violations.rows_with_nulls(read_raw(spark, data_dir))
@@ -114,6 +131,14 @@ def country_filter_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses.country_losses(read_staged(spark, data_dir))
 
 
+def repaired_state_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state summary after repairing country aliases, state gaps and state spellings.
+
+    One row per state, beside its published total: what changing the cleaning rules would gain.
+    """
+    return repairs.summary_after_repairs(read_staged(spark, data_dir))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, padding, variety and length of every text column of the raw table."""
     return profile.profile_columns(read_raw(spark, data_dir), TEXT_COLUMNS)

@@ -7,14 +7,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lauter.directory import ACCEPTED_TYPES, RAW_COLUMNS
+from lauter.directory import ACCEPTED_TYPES
 from lauter.functions.flags import any_of, outside, raised_flags
 from lauter.functions.numbers import percent, safe_double
 from lauter.functions.text import normalized
 from lauter.operators import assertions
 from lauter.operators.joins import union_all
 from lauter.operators.summaries import group_count
-from lauter.plans.layers import RENAMES, clean, stage
+from lauter.plans.layers import RENAMES, clean, raw_digest, stage
 from lauter.plans.warehouse import Warehouse
 
 SHOWN_COLUMNS = (
@@ -41,7 +41,8 @@ def fault_counts() -> list[Column]:
 
 
 def _by_layer(findings: Mapping[str, DataFrame]) -> DataFrame:
-    return union_all(rows.select(F.lit(name).alias("layer"), "*") for name, rows in findings.items())
+    named = (rows.select(F.lit(name).alias("layer"), "*") for name, rows in findings.items())
+    return union_all(named)
 
 
 def rows_with_nulls(raw: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def unaccepted_types(raw: DataFrame) -> DataFrame:
 def duplicates_within_loads(raw: DataFrame) -> DataFrame:
     """The ids that one load delivered several times. One variant means plain repeats."""
     return (
-        group_count(raw, RAW_COLUMNS)
+        group_count(raw, ["ingestion_timestamp", "id", raw_digest().alias("variant")])
         .groupBy("ingestion_timestamp", F.col("id").alias("brewery_id"))
         .agg(F.sum("row_count").alias("brewery_count"), F.count("*").alias("variant_count"))
         .where("brewery_count > 1")

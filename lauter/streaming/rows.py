@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lauter.directory import RAW_SCHEMA, TEXT_COLUMNS
-from lauter.functions.flags import digest
+from lauter.directory import RAW_SCHEMA
 from lauter.functions.times import utc_date
 from lauter.operators.expectations import RowCountBetween
 from lauter.operators.ranking import first_per_key
 from lauter.plans.checks import raw_suite, row_bounds
 from lauter.plans.incremental import CleanedTable, LiveSummary
-from lauter.plans.layers import STAGED_COLUMNS, stage
+from lauter.plans.layers import STAGED_COLUMNS, raw_digest, stage
 from lauter.plans.warehouse import Warehouse
 from lauter.quality.violations import fault_counts
 from lauter.sources.files import Folder
@@ -55,9 +54,8 @@ class DistinctRows:
             self._append(rows.join(known, "digest", "left_anti"))
 
     def _staged(self, raw: DataFrame) -> DataFrame:
-        identity = digest(*TEXT_COLUMNS, F.unix_micros("ingestion_timestamp").cast("string"))
-        marked = raw.withColumns({"digest": identity, "load_date": utc_date("ingestion_timestamp")})
-        return first_per_key(stage(marked, self.loaded_at), ["digest"], ["digest"])
+        marks = {"digest": raw_digest(), "load_date": utc_date("ingestion_timestamp")}
+        return first_per_key(stage(raw.withColumns(marks), self.loaded_at), ["digest"], ["digest"])
 
     def _append(self, rows: DataFrame) -> None:
         rows.write.mode("append").partitionBy("load_date").parquet(self.path)
