@@ -7,7 +7,9 @@ it could not start, as with an invalid suite or a snapshot that was never landed
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
+import textwrap
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -20,13 +22,13 @@ from lauter.learning import categories, matches, states, suites
 from lauter.matching import duplicates
 from lauter.operators.expectations import InvalidSuite, Suite
 from lauter.plans import checks, fallback, load
-from lauter.plans.build import build_layers
+from lauter.plans.build import build_layers, summary_staleness
 from lauter.plans.daily import STAGES, DailyRun
 from lauter.plans.extract import extract
 from lauter.plans.incremental import LiveSummary
 from lauter.plans.layers import clean, stage
 from lauter.plans.warehouse import Warehouse
-from lauter.quality import estimates, violations
+from lauter.quality import declared, estimates, violations
 from lauter.reports import all_queries
 from lauter.session import build_session
 from lauter.sources.api import LivePages, PageSource, RecordedPages, http_fetcher
@@ -59,6 +61,9 @@ _STREAMS = {
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, in the given session or a new one, and return the exit status."""
     options = _parser().parse_args(argv)
+    if options.command == "queries":
+        _list_queries()
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lauter").setLevel(logging.INFO)
     try:
@@ -84,16 +89,27 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=_run_job)
 
     report = commands.add_parser("report", help=_report.__doc__, description=_report.__doc__)
-    report.add_argument("query", choices=all_queries(), metavar="query", help="one of %(choices)s")
-    report.add_argument("--data", required=True, help="a folder with the input tables")
+    report.add_argument("query", choices=all_queries(), metavar="query", help="see `queries`")
+    report.add_argument(
+        "--data", required=True, help="a folder of input tables, or a warehouse's table of raw rows"
+    )
     report.add_argument("--output", help="a new folder for all rows; else the first are printed")
+    _date("--dates", "the run dates, for a query that takes some", nargs="+", default=[])(report)
     report.set_defaults(run=_report)
+
+    commands.add_parser("queries", help=_list_queries.__doc__)
     return parser
 
 
+def _list_queries() -> None:
+    """Print the name and purpose of every query that `report` can run."""
+    for name, query in all_queries().items():
+        print(f"{name}\n{textwrap.indent(inspect.getdoc(query), '    ')}\n")
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query on a data folder."""
-    result = all_queries()[options.query](spark, options.data)
+    result = all_queries()[options.query](spark, options.data, *options.dates)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -218,10 +234,14 @@ def _build(warehouse: Warehouse, options: argparse.Namespace) -> None:
     build_layers(warehouse)
 
 
-@_job("assert", _RAW)
+@_job("assert", _RAW, _option("--declared", "a Parquet table of assertions to run instead"))
 def _assert(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Run the twelve assertions on the published layers and save their results."""
-    checks.assert_layers(warehouse)
+    assertions = checks.ASSERTIONS
+    if options.declared:
+        table = _parquet(warehouse, options.declared, SCHEMAS["declared_assertions"])
+        assertions = list(declared.declared_assertions(table).values())
+    checks.assert_layers(warehouse, assertions)
 
 
 @_job("validate", _RAW, _SUITE)
@@ -295,6 +315,14 @@ def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
 # Tables derived from the raw table
 
 
+@_job("stale", _RAW)
+def _stale(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Fail if the stored summary no longer agrees with the cleaned view, and store where."""
+    totals = warehouse.table("summary_staleness").replace(summary_staleness(warehouse))
+    if stale := totals.where("is_stale").count():
+        raise JobFailed(f"The summary is out of date for {stale} states", stale)
+
+
 @_job("validate-loads", _RAW, _SUITE)
 def _validate_loads(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Validate each load that the validation log does not hold yet."""
@@ -343,6 +371,6 @@ def _suggest_suite(warehouse: Warehouse, options: argparse.Namespace) -> None:
 @_job("unused")
 def _unused(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Print the folders that no table needs any more. Nothing is deleted."""
-    for name in Folder(warehouse.spark, warehouse.root).names():
+    for name in warehouse.folder().names():
         for folder in warehouse.table(name).unused_folders():
             print(folder)

@@ -32,6 +32,11 @@ def text_key(text: ColumnOrName) -> Column:
     return _empty_to_null(normalized(text))
 
 
+def words_of(text: ColumnOrName) -> Column:
+    """The runs of letters and digits in the text, in lower case."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
 def website_host(url: ColumnOrName) -> Column:
     """The lower-case host of a web address without `www.`, or null if the text has none."""
     return _empty_to_null(F.regexp_extract(normalized(url), _HOST, 1))

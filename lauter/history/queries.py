@@ -15,37 +15,58 @@ from lauter.sources.inputs import read_input, read_raw
 def snapshot_diff(
     spark: SparkSession, data_dir: str, old: date = date(2026, 5, 4), new: date = date(2026, 5, 5)
 ) -> DataFrame:
-    """The listings added, removed or changed between two dated snapshots."""
+    """The listings added, removed or changed between two dated snapshots.
+
+    One row per id that differs, with the changed columns: a change feed from full snapshots.
+    """
     return listings.diff_snapshots(read_input(spark, data_dir, "snapshot_files"), old, new)
 
 
 def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each brewery's versions with their validity periods."""
+    """Each brewery's versions with their validity periods.
+
+    One row per id and version. Periods follow on without gaps, so any past time has one answer.
+    """
     return listings.versions(read_staged(spark, data_dir))
 
 
 def listing_presence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each listing appeared and how often loads missed it: delisted, or a paging glitch?"""
+    """When each listing appeared and how often loads missed it: delisted, or a paging glitch?
+
+    One row per id. Gaps are counted in loads, so a day without a load counts against nobody.
+    """
     return listings.presence(read_raw(spark, data_dir))
 
 
 def category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per state, how breweries moved between categories."""
+    """Per state, how breweries moved between categories.
+
+    One row per state and pair of categories. Openings and closures show here as moves.
+    """
     return listings.type_transitions(read_staged(spark, data_dir))
 
 
 def state_stats_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's total and coverage from load to load."""
+    """Each state's total and coverage from load to load.
+
+    One row per load and state, with a total of 0 where a load lacks the state, so that losses show.
+    """
     return loads.state_trend(read_raw(spark, data_dir))
 
 
 def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each load's size against recent loads and against the raw suite's fixed bounds."""
+    """Each load's size against recent loads and against the raw suite's fixed bounds.
+
+    The baseline moves with the directory, so a load that was cut short shows at any size.
+    """
     return loads.volume_anomalies(read_raw(spark, data_dir), row_bounds(raw_suite()))
 
 
 def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the mix of categories, countries and states shifts from one load to the next."""
+    """How far the mix of categories, countries and states shifts from one load to the next.
+
+    One row per load and column, from 0 for the same mix to 1 for nothing in common.
+    """
     return loads.mix_drift(read_raw(spark, data_dir), ["brewery_type", "country", "state_province"])
 
 

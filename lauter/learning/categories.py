@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lauter.directory import ACCEPTED_TYPES
 from lauter.functions.flags import non_blank
+from lauter.functions.text import words_of
 from lauter.learning.holdout import held_out, publish_predictions, share_where, training_rows
 from lauter.operators.summaries import group_count
 from lauter.plans.warehouse import Warehouse
@@ -25,10 +26,16 @@ _MIN_WORD_SHARE = 0.002
 
 
 def _evidence() -> Column:
-    words = F.regexp_extract_all(F.lower("brewery_name"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     gaps = [F.concat(F.lit(f"{name}:"), non_blank(name).cast("string")) for name in _TELLING_GAPS]
     mapped = F.concat(F.lit("mapped:"), F.col("has_coordinates").cast("string"))
-    return F.concat(words, F.array(*gaps, mapped, F.lit("listed:")))
+    return F.concat(words_of("brewery_name"), F.array(*gaps, mapped, F.lit("listed:")))
+
+
+def _classifier(examples: int) -> Pipeline:
+    """The vocabulary is bounded by `_MIN_WORD_SHARE`, so the model does not grow with the data."""
+    rarest = min(examples, max(5, _MIN_WORD_SHARE * examples))
+    words = CountVectorizer(inputCol="evidence", outputCol="features", minDF=rarest, binary=True)
+    return Pipeline(stages=[words, NaiveBayes(smoothing=0.5)])
 
 
 def suggest_types(cleaned: DataFrame, warehouse: Warehouse, seed: int = 0) -> DataFrame:
@@ -46,11 +53,8 @@ def suggest_types(cleaned: DataFrame, warehouse: Warehouse, seed: int = 0) -> Da
     types = sorted(sizes, key=lambda name: (-sizes[name], name)) or [ACCEPTED_TYPES[0]]
 
     if len(types) > 1:
-        examples = sum(sizes.values())
-        rarest = min(examples, max(5, _MIN_WORD_SHARE * examples))
-        words = CountVectorizer(inputCol="evidence", outputCol="features", minDF=rarest, binary=True)
         label = F.array_position(F.lit(types), F.col("known_type")) - 1
-        model = Pipeline(stages=[words, NaiveBayes(smoothing=0.5)]).fit(training.withColumn("label", label))
+        model = _classifier(sum(sizes.values())).fit(training.withColumn("label", label))
         rows = model.transform(rows).withColumn("chances", vector_to_array(F.col("probability")))
     else:
         rows = rows.withColumn("chances", F.lit([1.0 if sizes else 0.0]))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
 
 from pyspark.ml.functions import array_to_vector
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lauter.functions.geo import distance_km, usable_point
 from lauter.functions.numbers import safe_ratio
-from lauter.functions.text import phone_key, text_key, website_host
+from lauter.functions.text import phone_key, text_key, website_host, words_of
 from lauter.learning.holdout import held_out, publish_predictions, share_where, training_rows
 from lauter.operators.columns import drop_nulls
 from lauter.operators.joins import attach, with_prefix
@@ -24,20 +25,16 @@ INPUTS = (
 )
 
 
-def _words(text: str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-
-
 def _comparable(cleaned: DataFrame) -> DataFrame:
     """Each listing with its fields in the form in which they are compared."""
-    name_words = F.array_remove(_words("brewery_name"), "the")
+    name_words = F.array_remove(words_of("brewery_name"), "the")
     return drop_nulls(cleaned, "brewery_id").select(
         F.col("brewery_id").alias("id"),
         "brewery_type",
         name_words.alias("name_words"),
         F.array_join(name_words, "").alias("name"),
         F.get(name_words, 0).alias("first_word"),
-        _words("address_1").alias("address_words"),
+        words_of("address_1").alias("address_words"),
         *(text_key(name).alias(name) for name in ("city", "state_province")),
         F.substring_index(text_key("postal_code"), "-", 1).alias("postal_area"),
         phone_key("phone").alias("phone"),
@@ -46,10 +43,6 @@ def _comparable(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def _equal(a: Column, b: Column) -> Column:
-    return a == b
-
-
 def _spelled_alike(a: Column, b: Column) -> Column:
     return 1 - safe_ratio(F.levenshtein(a, b), F.greatest(F.length(a), F.length(b)))
 
@@ -64,7 +57,12 @@ _COMPARISONS: dict[str, Callable[[Column, Column], Column]] = {
     "first_word": _spelled_alike,
     "name_words": _words_shared,
     "address_words": _words_shared,
-    **dict.fromkeys(("brewery_type", "city", "state_province", "postal_area", "phone", "host"), _equal),
+    "brewery_type": operator.eq,
+    "city": operator.eq,
+    "state_province": operator.eq,
+    "postal_area": operator.eq,
+    "phone": operator.eq,
+    "host": operator.eq,
 }
 
 
@@ -90,20 +88,20 @@ def score_pairs(
     for side in ("a_", "b_"):
         rows = attach(rows, with_prefix(listings, side), [f"{side}id"])
     is_held_out = held_out("same_brewery", seed, "a_id", "b_id").alias("held_out")
-    rows = materialize(rows.select("pair_id", "same_brewery", is_held_out, _likeness().alias("likeness")))
-    rows = rows.withColumn("features", array_to_vector(F.col("likeness")))
+    rows = rows.select("pair_id", "same_brewery", is_held_out, _likeness().alias("likeness"))
+    rows = materialize(rows).withColumn("features", array_to_vector(F.col("likeness")))
 
-    training = training_rows(rows, "same_brewery").withColumn("label", F.col("same_brewery").cast("double"))
+    same, predicted = F.col("same_brewery"), F.col("predicted_same")
+    training = training_rows(rows, "same_brewery").withColumn("label", same.cast("double"))
     (match_share,) = training.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()
     score = F.lit(match_share)
     if 0 < match_share < 1:
-        # On labels of 0 and 1, regression trees split as classifiers do and predict the probability.
+        # On labels of 0 and 1, regression trees split as classifiers do and give a probability.
         forest = RandomForestRegressor(numTrees=40, maxDepth=6, minInstancesPerNode=2, seed=seed)
         rows = forest.fit(training).transform(rows)
         score = F.col("prediction")
 
     predictions = rows.select("pair_id", "same_brewery", "held_out", score.alias("match_score"))
-    same, predicted = F.col("same_brewery"), F.col("predicted_same")
     return publish_predictions(
         predictions.withColumn("predicted_same", F.col("match_score") >= 0.5),
         warehouse,

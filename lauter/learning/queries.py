@@ -11,35 +11,53 @@ from lauter.sources.inputs import read_input, read_raw
 
 
 def market_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each brewery's region among twenty learned from all locations."""
+    """Each brewery's region among twenty learned from all locations.
+
+    Regions follow where breweries gather, so they compare better than states of very unequal size.
+    """
     points = read_cleaned(spark, data_dir, "brewery_id", "latitude", "longitude")
     return regions.assign_regions(points)
 
 
 def predict_brewery_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A suggested category for every listing, with a fifth of the known ones held out."""
+    """A suggested category for every listing, with a fifth of the known ones held out.
+
+    Fills in for missing and unaccepted categories; `confidence` says which suggestions to check.
+    """
     cleaned = read_cleaned(spark, data_dir, *categories.INPUTS)
     return categories.suggest_types(cleaned, Warehouse.scratch(spark))
 
 
 def predict_missing_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A predicted state for every listing, with a fifth of the known ones held out."""
+    """A predicted state for every listing, with a fifth of the known ones held out.
+
+    The summary leaves out breweries without a state; with this they can be counted.
+    """
     cleaned = read_cleaned(spark, data_dir, *states.INPUTS)
     return states.recover_states(cleaned, Warehouse.scratch(spark))
 
 
 def learned_listing_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A match score for every pair of listings, learned from the pairs that have a verdict."""
+    """A match score for every pair of listings, learned from the pairs that have a verdict.
+
+    People then need to look only at the open pairs whose score is in doubt.
+    """
     pairs = read_input(spark, data_dir, "match_labels")
     cleaned = read_cleaned(spark, data_dir, *matches.INPUTS)
     return matches.score_pairs(pairs, cleaned, Warehouse.scratch(spark))
 
 
 def suggest_expectation_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A runnable suite learned from past loads, with each entry's result on the latest load."""
+    """A runnable suite learned from past loads, with each entry's result on the latest load.
+
+    One row per entry. The stored document is a draft to edit and then pass to `validate --suite`.
+    """
     return suites.suggest_suite(read_raw(spark, data_dir), Warehouse.scratch(spark))
 
 
 def record_anomaly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All distinct raw records, ranked by how unusual their values are, with the reasons."""
+    """All distinct raw records, ranked by how unusual their values are, with the reasons.
+
+    The top of the list holds the kinds of fault that nobody has written a check for yet.
+    """
     return anomalies.rank_records(read_raw(spark, data_dir))

@@ -19,7 +19,6 @@ from lauter.operators.ranking import first_per_key
 from lauter.plans.checks import raw_suite
 from lauter.plans.warehouse import Warehouse
 from lauter.quality.estimates import frequent_values
-from lauter.sources.files import Folder
 from lauter.sources.inputs import literal_frame
 from lauter.sources.scratch import materialize
 
@@ -34,9 +33,11 @@ class Strictness:
     # not dwarfed by the commonest value, as its aliases and misspellings are.
     min_value_share: float = 0.002
     min_share_of_commonest: float = 0.015
-    # A column gets a set if no more values than this cover that share of its filled rows.
+    # A column gets a set if no more values than this cover that share of its filled rows, unless
+    # it is so seldom filled that new values must be expected.
     max_set_size: int = 100
     min_set_coverage: float = 0.9
+    max_set_null_share: float = 0.5
     # The row count may stray from the median by this share, or by four median deviations.
     row_count_margin: float = 0.2
 
@@ -63,9 +64,11 @@ def learn_suite(
         for column in columns
         if typical.null_shares[column] <= strictness.max_null_share
     ]
+    dense = [one for one in columns if typical.null_shares[one] <= strictness.max_set_null_share]
+    common = _common_values(past, dense, typical.loads, strictness) if dense else []
     sets = [
         InSet(column, values)
-        for column, values, covered in _common_values(past, columns, typical.loads, strictness)
+        for column, values, covered in common
         if len(values) <= strictness.max_set_size
         and covered >= strictness.min_set_coverage * typical.filled[column]
     ]
@@ -116,7 +119,7 @@ def _common_values(
 
 
 def suggest_suite(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Learn a suite from all loads but the latest, store it under `suites/`, and try it on that one.
+    """Learn a suite from all loads but the latest, store it under `suites/`, and try it there.
 
     One row per entry: its `kwargs`, its result on the latest load, and the whole `suite_document`.
     With a single load, that load serves both ends.
@@ -126,7 +129,7 @@ def suggest_suite(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     suite = learn_suite(raw if first == last else raw.where(~latest))
     document = suite.to_json()
     name = f"{suite.name}-{in_utc():%Y%m%dT%H%M%S.%fZ}.json"
-    Folder(warehouse.spark, warehouse.path("suites")).create_text(name, document)
+    warehouse.folder("suites").create_text(name, document)
 
     arguments = [(at, json.dumps(asdict(entry))) for at, entry in enumerate(suite.expectations, 1)]
     entries = literal_frame(warehouse.spark, arguments, "entry_no int, kwargs string")

@@ -11,18 +11,28 @@ from lauter.sources.inputs import read_input, read_raw
 
 
 def near_duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of listings in one city whose names are at most two edits apart."""
+    """The pairs of listings in one city whose names are at most two edits apart.
+
+    Such pairs are mostly one brewery entered twice, which its two ids hide from the cleaned layer.
+    """
     return duplicates.similar_names(read_cleaned(spark, data_dir, *duplicates.NAME_INPUTS))
 
 
 def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings that chains of shared phone numbers or addresses mark as one brewery."""
+    """The listings that chains of shared phone numbers or addresses mark as one brewery.
+
+    One row per listing with its cluster. Counting clusters counts breweries rather than ids.
+    """
     clustered = duplicates.with_clusters(read_cleaned(spark, data_dir, *duplicates.CLUSTER_INPUTS))
     return clustered.select("brewery_id", "cluster_id", "cluster_size")
 
 
 def merged_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return one best record per real brewery."""
+    """Store and return one best record per real brewery.
+
+    One row per cluster of duplicates, each field from the newest listing that has it. The map from
+    listings to clusters is stored too.
+    """
     cleaned = read_cleaned(spark, data_dir, *duplicates.MERGE_INPUTS)
     return duplicates.publish_merged(cleaned, Warehouse.scratch(spark))
 

@@ -62,8 +62,9 @@ class Assertion:
         if self.check_name == "accepted_values":
             accepted = [value for value in self.accepted if value is not None]
             return F.count_if(own & outside("value", accepted))
-        repeated = own & (F.col("row_count") > 1)
-        return F.count_if(repeated & F.isnotnull("value") if self.check_name == "unique" else repeated)
+        if self.check_name == "unique":
+            own &= F.isnotnull("value")
+        return F.count_if(own & (F.col("row_count") > 1))
 
 
 def evaluate_assertions(
@@ -71,14 +72,17 @@ def evaluate_assertions(
 ) -> DataFrame:
     """Count the `failures` of each assertion, reading every layer once however many it has.
 
-    `status` is passed, failed, or invalid for an assertion that does not fit its layer. Failures are
-    null rows for `not_null` and distinct offending values for the other checks.
+    `status` is passed, failed, or invalid for an assertion that does not fit its layer. Failures
+    are null rows for `not_null` and distinct offending values for the other checks.
     """
     spark = next(iter(layers.values())).sparkSession
     counted = [literal_frame(spark, [], "assertion_id bigint, failures bigint")]
     for layer, rows in layers.items():
-        types = dict(rows.dtypes)
-        own = {key: one for key, one in assertions.items() if one.layer == layer and one.fits(types)}
+        own = {
+            key: assertion
+            for key, assertion in assertions.items()
+            if assertion.layer == layer and assertion.fits(dict(rows.dtypes))
+        }
         if own:
             counted.append(_count_failures(rows, own))
     declared = literal_frame(
@@ -101,6 +105,9 @@ def _count_failures(rows: DataFrame, assertions: Mapping[int, Assertion]) -> Dat
         if name not in compared:
             # Only the nulls matter, so all other values become one and next to nothing is shuffled.
             return F.when(F.isnotnull(name), "")
+        if types[name] == "timestamp":
+            # As text in a zone with summer time, two instants an hour apart can read alike.
+            return F.unix_micros(name).cast("string")
         # Adding zero turns -0.0 into 0.0, so that equal numbers have equal text.
         return (F.col(name) + 0 if types[name] == "double" else F.col(name)).cast("string")
 

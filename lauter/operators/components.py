@@ -76,7 +76,8 @@ def _collapse_locally(links: DataFrame, edges_in_memory: int) -> DataFrame:
             ends = root[ends]
             ends = ends[:, ends[0] != ends[1]]
         members = np.flatnonzero(root != np.arange(len(nodes)))
-        return pa.record_batch([nodes.take(members), nodes.take(root[members])], schema=chunk.schema)
+        stars = [nodes.take(members), nodes.take(root[members])]
+        return pa.record_batch(stars, schema=chunk.schema)
 
     def collapse_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk: list[pa.RecordBatch] = []

@@ -24,7 +24,12 @@ _SLICE_ROWS = 1024
 
 
 def edit_pairs(
-    rows: DataFrame, key: str, text: str, within: Sequence[str], max_edits: int, block_side: int = 32
+    rows: DataFrame,
+    key: str,
+    text: str,
+    within: Sequence[str],
+    max_edits: int,
+    block_side: int = 32,
 ) -> DataFrame:
     """Each pair `id_a` < `id_b` of rows that agree on `within`, with its `edit_distance`.
 
@@ -48,7 +53,7 @@ def _similar_texts(texts: DataFrame, max_edits: int, block_side: int) -> DataFra
     """Pairs of different texts, the shorter or smaller first.
 
     A text enters once as the `shorter` side, and once for every `width` that a shorter partner can
-    have. Blocks are hashes; a collision only adds candidates, which are checked on their full texts.
+    have. Blocks are hashes; a collision only adds candidates, whose full texts are then compared.
     """
     surplus = F.col("surplus")
     entries = (
@@ -117,14 +122,17 @@ def _compare(entries: DataFrame, max_edits: int) -> DataFrame:
 
 def _row_pairs(text_pairs: DataFrame, members: DataFrame) -> DataFrame:
     """From pairs of texts to the pairs of rows that hold them."""
-    partners = attach(members.toDF("other_id", "scope", "other_text"), text_pairs, ["scope", "other_text"])
-    seekers = attach(members, text_pairs, ["scope", "text"])
-    slices = F.ceil(F.col("other_copies") / _SLICE_ROWS)
     pair = ["scope", "text", "other_text"]
-    partners = partners.select(*pair, "other_id", F.pmod(F.xxhash64("other_id"), slices).alias("slice"))
-    seekers = seekers.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    slices = F.ceil(F.col("other_copies") / _SLICE_ROWS)
+    others = members.toDF("other_id", "scope", "other_text")
+    partners = attach(others, text_pairs, ["scope", "other_text"]).select(
+        *pair, "other_id", F.pmod(F.xxhash64("other_id"), slices).alias("slice")
+    )
     return (
-        seekers.join(partners, [*pair, "slice"])
+        attach(members, text_pairs, ["scope", "text"])
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+        .join(partners, [*pair, "slice"])
         .where("edit_distance > 0 OR id < other_id")
-        .selectExpr("least(id, other_id) AS id_a", "greatest(id, other_id) AS id_b", "edit_distance")
+        .select(F.least("id", "other_id"), F.greatest("id", "other_id"), "edit_distance")
+        .toDF("id_a", "id_b", "edit_distance")
     )

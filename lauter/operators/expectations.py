@@ -183,7 +183,7 @@ def evaluate_suites(
     """Evaluate every entry of one or more suites in a single aggregation.
 
     The result has a row per group of `by`, `suite_key` and entry, holding `RESULT_COLUMNS` and the
-    suite's name and overall verdict. Rows for which `counted` is false only make their group appear.
+    suite's name and overall verdict. Rows that are not `counted` only make their group appear.
     """
     counted = F.lit(True) if counted is None else counted
     evaluated = [

@@ -21,10 +21,10 @@ def exact_median(
 ) -> DataFrame:
     """The `median` of a non-null numeric column per key; the mean of the middle two if even.
 
-    Spark's `median` holds a whole group in one task's memory. Here a quantile sketch bounds a narrow
-    band around the middle, rows below the band are only counted, and just the band is sorted. While
-    a band has more than `sortable_rows` distinct values, it is narrowed again. `rows` is read twice
-    for the first band, so it should be stored.
+    Spark's `median` holds a whole group in one task's memory. Here a quantile sketch bounds a
+    narrow band around the middle, rows below the band are only counted, and just the band is
+    sorted. While a band has more than `sortable_rows` distinct values, it is narrowed again. `rows`
+    is read twice for the first band, so it should be stored.
     """
     rows = rows.select(*keys, F.col(value).alias("value"))
     sketch = F.percentile_approx("value", [0.5 - _MARGIN, 0.5 + _MARGIN], _ACCURACY)

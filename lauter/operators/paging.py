@@ -22,7 +22,7 @@ PAGE = [*SCAN, "page"]
 
 
 def classify_pages(responses: DataFrame) -> DataFrame:
-    """Add `fault` (no_response, http_error, not_array or null) and a good page's `element_count`."""
+    """Add a bad page's `fault` (no_response, http_error, not_array), else its `element_count`."""
     status = F.col("http_status")
     length = F.when(status < 400, json_text.array_length("body"))
     return with_costly_column(responses, "element_count", length).withColumn(

@@ -23,7 +23,7 @@ _AXES = ("x", "y", "z")
 _SITE = ("site", "latitude", "longitude", *_AXES)
 # A crowded cell is cut into this many parts along its longest edge.
 _CUTS = 4
-# One micrometre, far more than the rounding error of a distance. Closer calls are never made by cell.
+# One micrometre, far more than the rounding error of a distance. No closer call is made by cell.
 _SLACK_KM = 1e-9
 
 
@@ -65,8 +65,10 @@ def dense_groups(
     """
     members, sites = _sites(points, key)
     # A cell is taken whole only if that makes all its points core, so one link to it is enough.
-    contacts = materialize(_contacts(sites, radius_km, cell_sites, lightest_whole=min_neighbours + 1))
-    counts = materialize(contacts.groupBy("site").agg((F.sum("weight") - 1).alias("neighbour_count")))
+    contacts = materialize(
+        _contacts(sites, radius_km, cell_sites, lightest_whole=min_neighbours + 1).drop("km")
+    )
+    counts = materialize(contacts.groupBy("site").agg(F.expr("sum(weight) - 1 AS neighbour_count")))
     is_core = F.col("neighbour_count") >= min_neighbours
     cores = counts.where(is_core).selectExpr("site AS other_site")
     to_cores = attach(contacts, cores, ["other_site"], "left_semi").join(counts, "site")
@@ -85,9 +87,10 @@ def dense_groups(
 
 def _sites(points: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Each point's `site`, which is the smallest key at its place, and the sites with `weight`."""
-    one_spelling = "CASE WHEN abs(latitude) = 90 THEN 0 WHEN longitude = -180 THEN 180 ELSE longitude END"
-    place = ["latitude", "longitude"]
-    located = materialize(points.selectExpr(f"`{key}` AS id", "latitude", f"{one_spelling} AS longitude"))
+    place, east = ["latitude", "longitude"], F.col("longitude")
+    # At the poles and on the date line, one place has several longitudes.
+    one_longitude = F.when(F.abs("latitude") == 90, 0).when(east == -180, 180).otherwise(east)
+    located = materialize(points.select(key, "latitude", one_longitude).toDF("id", *place))
     sites = located.groupBy(*place).agg(F.min("id").alias("site"), F.count("*").alias("weight"))
     sites = materialize(sites.withColumns(position_km()))
     return attach(located, sites, place).select("id", "site"), sites
@@ -125,10 +128,11 @@ def _contacts(
 
 
 def _starting_cells(sites: DataFrame, side: float) -> DataFrame:
-    """Each site once for each of the eight top cells that a ball half a side in radius can touch."""
+    """Each site with each of the eight top cells that a ball half a side in radius can touch."""
     corners = ", ".join(f"({x}, {y}, {z})" for x in (0, 1) for y in (0, 1) for z in (0, 1))
     cell = ", ".join(f"floor({axis} / {side!r}D - 0.5D) + step_{axis}" for axis in _AXES)
-    return sites.selectExpr("*", f"inline(array({corners})) AS (step_x, step_y, step_z)").selectExpr(
+    steps = sites.selectExpr("*", f"inline(array({corners})) AS (step_x, step_y, step_z)")
+    return steps.selectExpr(
         *_SITE, f"xxhash64({cell}) AS parent", "false AS counted", "double('inf') AS bound"
     )
 
@@ -136,7 +140,7 @@ def _starting_cells(sites: DataFrame, side: float) -> DataFrame:
 def _levels(
     sites: DataFrame, side: float, cell_sites: int
 ) -> Iterator[tuple[DataFrame, DataFrame, bool]]:
-    """Per level: the sites with their `cell`, the cells with their bounding box, and if it is last."""
+    """Per level: the sites with their `cell`, the cells with their bounds, and if it is last."""
     top = F.xxhash64(*(F.floor(F.col(axis) / side) for axis in _AXES))
     members = sites.withColumns({"parent": top, "cell": top})
     box = [f"{end}({axis}) AS {end}_{axis}" for axis in _AXES for end in ("min", "max")]
@@ -166,7 +170,7 @@ def _levels(
 def _meet(
     probes: DataFrame, cells: DataFrame, reach: float, lightest_whole: int, with_nearest: bool
 ) -> DataFrame:
-    """Hold each probe against the cells within its parent: take one `whole`, `descend`, or neither."""
+    """Hold each probe against its parent's cells: take one `whole`, `descend`, or neither."""
     near = _length("greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0)")
     far = _length("greatest({axis} - min_{axis}, max_{axis} - {axis})")
     span = F.greatest(far, _length("max_{axis} - min_{axis}"))

@@ -61,7 +61,8 @@ def conform_or_reject(files: DataFrame, columns: Sequence[str], keep: Sequence[s
 
     The added `reason` is the verdict of a rejected file and null for an accepted one.
     """
-    fault = F.when(F.isnull(json_text.array_length("content")), "not_array").otherwise("bad_element")
+    is_array = F.isnotnull(json_text.array_length("content"))
+    fault = F.when(is_array, "bad_element").otherwise("not_array")
     parsed = with_costly_column(files, "records", json_text.objects("content", columns))
     judged = parsed.withColumn("reason", F.when(F.isnull("records"), fault))
     keep = [*keep, "reason"]

@@ -11,12 +11,16 @@ from lauter.functions import ColumnOrName, as_column
 from lauter.functions.numbers import percent, rounded_percent
 
 
-def group_count(rows: DataFrame, keys: Sequence[ColumnOrName], name: str = "row_count") -> DataFrame:
+def group_count(
+    rows: DataFrame, keys: Sequence[ColumnOrName], name: str = "row_count"
+) -> DataFrame:
     """Rows per group. Keys compare as stored, and null is a group."""
     return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
 
-def category_counts(column: ColumnOrName, categories: Iterable[str], suffix: str = "") -> list[Column]:
+def category_counts(
+    column: ColumnOrName, categories: Iterable[str], suffix: str = ""
+) -> list[Column]:
     """One aggregate per category, named `<category><suffix>`, that is 0 where it is absent."""
     column = as_column(column)
     return [F.count_if(column == category).alias(category + suffix) for category in categories]

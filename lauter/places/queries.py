@@ -13,44 +13,65 @@ from lauter.plans.layers import SUMMARY_INPUTS
 
 
 def country_state_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The state summary for all countries."""
+    """The state summary for all countries.
+
+    One row per country and state. Each brewery counts once, where its newest record puts it.
+    """
     return states.summarize_all_countries(read_staged(spark, data_dir))
 
 
 def place_rollup_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary's measures for each city, each state and the nation, in one table."""
+    """The summary's measures for each city, each state and the nation, in one table.
+
+    Percentages cannot be added up afterwards, so each level has its own for a dashboard to read.
+    """
     return states.place_rollup(read_cleaned(spark, data_dir, "city", *SUMMARY_INPUTS))
 
 
 def category_mix_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's full category mix against the national one."""
+    """Each state's full category mix against the national one.
+
+    One row per state and category, including those that the summary counts only in its total.
+    """
     return states.category_mix(read_cleaned(spark, data_dir, "state_province", "brewery_type"))
 
 
 def top_cities_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's five cities with the most breweries."""
+    """Each state's five cities with the most breweries, and their share of the state."""
     return states.top_cities(read_cleaned(spark, data_dir, "state_province", "city"))
 
 
 def website_host_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Breweries per website host: how much coverage is shared pages, chains or no address at all."""
+    """Breweries per website host: how much coverage is shared pages, chains or no address.
+
+    The summary counts any text as a website; this shows what that text is.
+    """
     return states.website_hosts(read_cleaned(spark, data_dir, "state_province", "website_url"))
 
 
 def review_sample_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable, weighted sample of up to twenty breweries per state, to be checked by hand."""
+    """A repeatable sample of up to twenty breweries per state, to be checked by hand.
+
+    Small states get as much attention as large ones, and `weight` scales the findings back up.
+    """
     shown = ["brewery_id", "state_province", "brewery_name", "brewery_type", "website_url"]
     return states.sample_by_state(read_cleaned(spark, data_dir, *shown))
 
 
 def coordinate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per state, how much of the reported coordinate coverage is usable on a map."""
+    """Per state, how much of the reported coordinate coverage is usable on a map.
+
+    The summary also counts points that are off the globe or at 0/0; here they are told apart.
+    """
     columns = ["state_province", "has_coordinates", *maps.AXES]
     return maps.coordinate_grades(read_cleaned(spark, data_dir, *columns))
 
 
 def coordinate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The breweries that lie more than 800 km from the middle of their state."""
+    """The breweries that lie more than 800 km from the middle of their state.
+
+    The middle is the exact median point, which the outliers themselves hardly move.
+    """
     columns = ["brewery_id", "state_province", *maps.AXES]
     return maps.far_from_state(read_cleaned(spark, data_dir, *columns))
 
@@ -65,7 +86,10 @@ def coordinate_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brewery_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Breweries per map cell at three zoom levels."""
+    """Breweries per map cell at three zoom levels.
+
+    One row per occupied cell with its mean point and top category, ready to be drawn.
+    """
     return maps.density_grid(read_cleaned(spark, data_dir, "brewery_type", *maps.AXES))
 
 
@@ -75,12 +99,18 @@ def _mapped_breweries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_brewery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each brewery's nearest neighbour, and how many others lie within ten kilometres."""
+    """Each brewery's nearest neighbour, and how many others lie within ten kilometres.
+
+    A measure of local competition that pays no heed to state borders.
+    """
     return nearest_neighbours(_mapped_breweries(spark, data_dir), "brewery_id", radius_km=10)
 
 
 def brewery_districts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Districts: chains of breweries that each have three others within half a kilometre."""
+    """Districts: chains of breweries that each have three others within half a kilometre.
+
+    One row per mapped brewery, as the core of a district, on its border or alone.
+    """
     points = _mapped_breweries(spark, data_dir)
     districts = dense_groups(points, "brewery_id", radius_km=0.5, min_neighbours=3)
     return districts.withColumnsRenamed({"role": "district_role", "group_id": "district_id"})

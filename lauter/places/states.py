@@ -44,7 +44,7 @@ def place_rollup(cleaned: DataFrame) -> DataFrame:
 
 
 def category_mix(cleaned: DataFrame) -> DataFrame:
-    """Every state's count of every category, `missing` and `other` included, beside the nation's."""
+    """Each state's count of every category, `missing` and `other` too, beside the nation's."""
     categories = [*ACCEPTED_TYPES, "missing", "other"]
     category = F.when(outside("brewery_type", ACCEPTED_TYPES), "other").otherwise(
         F.coalesce("brewery_type", F.lit("missing"))
@@ -55,8 +55,8 @@ def category_mix(cleaned: DataFrame) -> DataFrame:
         .groupBy("state")
         .agg(F.count("*").alias("state_total"), *category_counts("category", categories))
     )
-    shares = ", ".join(f"'{name}', 100.0D * sum(`{name}`) / sum(state_total)" for name in categories)
-    national = states.selectExpr(f"map({shares})").scalar()
+    shares = (f"'{name}', 100.0D * sum(`{name}`) / sum(state_total)" for name in categories)
+    national = states.selectExpr(f"map({', '.join(shares)})").scalar()
     return states.unpivot(["state", "state_total"], categories, "category", "brewery_count").select(
         "state",
         "category",

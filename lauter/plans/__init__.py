@@ -1 +1 @@
-"""The directory's batch jobs: extract, load, build the layers, check them, and keep them current."""
+"""The directory's batch jobs: extract, load, build the layers, check them, keep them current."""

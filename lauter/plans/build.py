@@ -12,7 +12,7 @@ from lauter.plans.warehouse import Warehouse
 
 
 def build_layers(warehouse: Warehouse, loaded_at: datetime | None = None) -> DataFrame:
-    """Publish both views, then store and return the summary, which is frozen until the next build."""
+    """Publish both views, then store and return the summary, frozen until the next build."""
     warehouse.publish_views(loaded_at)
     return warehouse.publish_table("summary", summarize(warehouse.layer("cleaned")))
 

@@ -17,8 +17,7 @@ from lauter.functions.times import in_utc, utc_text
 from lauter.operators.assertions import Assertion, evaluate_assertions
 from lauter.operators.expectations import RowCountBetween, Suite, evaluate_suite, parse_suite
 from lauter.plans.validation_report import render_report
-from lauter.plans.warehouse import Warehouse
-from lauter.sources.files import Folder
+from lauter.plans.warehouse import RELATIONS, Warehouse
 from lauter.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -84,7 +83,8 @@ def assert_layers(
     run_at: datetime | None = None,
 ) -> None:
     """Check the published layers, save to `assertion_results`, then fail if any assertion did."""
-    layers = {layer: warehouse.layer(layer) for layer in sorted({one.layer for one in assertions})}
+    named = {"raw", *(one.layer for one in assertions)}
+    layers = {layer: warehouse.layer(layer) for layer in RELATIONS if layer in named}
     results = assertion_results(layers, assertions)
     saved = _save_run(warehouse.table("assertion_results"), results, in_utc(run_at))
     _gate(
@@ -111,12 +111,10 @@ def validate(
     results = evaluate_suite(rows, suite).withColumn("validation_target", F.lit(target))
     saved = _save_run(warehouse.table("validation_results"), results, run_at)
     name = f"validation-{in_utc():%Y%m%dT%H%M%S.%fZ}.html"
-    report = Folder(warehouse.spark, warehouse.path("reports")).create_text(name, render_report(saved))
+    report = warehouse.folder("reports").create_text(name, render_report(saved))
     log.info("Validation report: %s", report)
-    _gate(
-        "expectations",
-        [f"{row.expectation_type}({row.column_name or target})" for row in saved if not row.success],
-    )
+    unmet = (row for row in saved if not row.success)
+    _gate("expectations", [f"{row.expectation_type}({row.column_name or target})" for row in unmet])
 
 
 def _save_run(table: Table, results: DataFrame, run_at: datetime) -> list[Row]:

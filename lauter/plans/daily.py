@@ -18,7 +18,6 @@ from lauter.plans.extract import extract
 from lauter.plans.load import load_raw
 from lauter.plans.warehouse import Warehouse
 from lauter.sources.api import PageSource
-from lauter.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +47,7 @@ class Ledger:
 
     def __init__(self, warehouse: Warehouse, run_date: date):
         self.spark = warehouse.spark
-        self.folder = Folder(self.spark, warehouse.path(f"runs/{run_date}"))
+        self.folder = warehouse.folder(f"runs/{run_date}")
 
     def load(self) -> list[StageResult]:
         """The stages of the latest run, in order."""
@@ -69,8 +68,9 @@ class Ledger:
     def run_status(self) -> str:
         """The latest run in one word: unfinished, passed, or which stage failed."""
         stages = self.load()
-        for stage in (stage.stage for stage in stages if stage.status == "failed"):
-            return _RUN_STATUS.get(stage, f"{stage}_failed")
+        failed = next((result.stage for result in stages if result.status == "failed"), None)
+        if failed:
+            return _RUN_STATUS.get(failed, f"{failed}_failed")
         return "passed" if len(stages) == len(STAGES) else "unfinished"
 
 

@@ -1,7 +1,7 @@
 """Keeping the cleaned rows and the summary current from new raw rows, without a full refresh.
 
-The winner of an id among all rows is the winner among its stored row and its new rows. So merges can
-come in any order, late or twice, and still end at what a full refresh would give.
+The winner of an id among all rows is the winner among its stored row and its new rows. So merges
+can come in any order, late or twice, and still end at what a full refresh would give.
 """
 
 from __future__ import annotations
@@ -74,7 +74,8 @@ def _winning_arrivals(contenders: DataFrame) -> DataFrame:
     record, beaten = F.struct(*CLEANED_COLUMNS), F.col("beaten")
     return (
         standardize(contenders.withColumn("staged_type", F.col("brewery_type")))
-        .withColumns({"place": F.row_number().over(contest), "beaten": F.lead(record).over(contest)})
+        .withColumn("place", F.row_number().over(contest))
+        .withColumn("beaten", F.lead(record).over(contest))
         .where("place = 1 AND arrived")
         .select(
             *CLEANED_COLUMNS,
@@ -91,8 +92,8 @@ def _winning_arrivals(contenders: DataFrame) -> DataFrame:
 class LiveSummary:
     """The state summary as the stored table `summary_current`, following a `CleanedTable`.
 
-    Each version notes which revision of the cleaned table it reflects. A stop between the two writes
-    therefore shows at the next start, and no change is counted twice.
+    Each version notes which revision of the cleaned table it reflects. A stop between the two
+    writes therefore shows at the next start, and no change is counted twice.
     """
 
     def __init__(self, warehouse: Warehouse):

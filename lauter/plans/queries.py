@@ -32,7 +32,11 @@ from lauter.sources.inputs import literal_frame, read_input, read_raw
 
 
 def extract_snapshot(spark: SparkSession, data_dir: str, run_date: date = API_DATE) -> DataFrame:
-    """Land one date's recorded API pages and return the snapshot's records."""
+    """Land one date's recorded API pages and return the snapshot's records.
+
+    One row per record, read back from the landed files and numbered within its feed. The snapshot
+    keeps every field, so that a day can be loaded again without asking the API.
+    """
     warehouse = Warehouse.scratch(spark)
     try:
         extract(RecordedPages(read_input(spark, data_dir, "api_pages")), warehouse, run_date)
@@ -43,7 +47,11 @@ def extract_snapshot(spark: SparkSession, data_dir: str, run_date: date = API_DA
 
 
 def load_raw_table(spark: SparkSession, data_dir: str, run_date: date = SNAPSHOT_DATE) -> DataFrame:
-    """Load one date's snapshot files and return the raw table."""
+    """Load one date's snapshot files and return the raw table.
+
+    One row of text columns per record, all with one ingestion time. A broken file is set aside
+    whole and the others still load. Nothing is typed yet, so no value can fail a load.
+    """
     warehouse, files = Warehouse.scratch(spark), read_input(spark, data_dir, "snapshot_files")
     try:
         load.load_raw(files, warehouse, run_date, INGESTED_AT)
@@ -53,12 +61,18 @@ def load_raw_table(spark: SparkSession, data_dir: str, run_date: date = SNAPSHOT
 
 
 def staged_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw rows that have a name, typed and renamed."""
+    """The raw rows that have a name, typed and renamed: the staged layer.
+
+    Categories are lower-cased, and a coordinate that is no number becomes null. Repeats stay.
+    """
     return read_staged(spark, data_dir)
 
 
 def cleaned_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each brewery's newest United States row."""
+    """Each brewery's newest United States row: the cleaned layer, on which most reports rest.
+
+    One row per id. Rows of one time are ordered by their values, so the winner is never by chance.
+    """
     return layers.clean(read_staged(spark, data_dir))
 
 
@@ -68,12 +82,20 @@ def state_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_state_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the three layers and return the stored summary."""
+    """Publish the two views and the summary table, and return the stored summary.
+
+    One row per state: its breweries by category, and the shares with a website and with
+    coordinates. This is the table that the pipeline exists to deliver.
+    """
     return build_layers(warehouse_over(spark, data_dir), LOADED_AT)
 
 
 def run_assertions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the layers, run the twelve assertions and return their saved results."""
+    """Publish the layers, run the twelve assertions and return their saved results.
+
+    One row per assertion with its failures, which tells at which layer a fault gets in or is
+    removed. The rows are returned even though the job would fail the run.
+    """
     warehouse = warehouse_over(spark, data_dir)
     build_layers(warehouse, LOADED_AT)
     with suppress(JobFailed):
@@ -82,7 +104,11 @@ def run_assertions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the raw table against its suite and return the saved results."""
+    """Validate the raw table against its suite and return the saved results.
+
+    One row per expectation, with how many rows miss it: is this load whole and plausible? The job
+    also writes an HTML report.
+    """
     warehouse = warehouse_over(spark, data_dir)
     with suppress(JobFailed):
         checks.validate_raw(warehouse)
@@ -91,7 +117,10 @@ def validate_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validation_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate each load as its own run and return the log of all runs."""
+    """Validate each load as its own run and return the log of all runs.
+
+    One row per load and expectation. Failed runs stay, so the log shows when a fault began.
+    """
     logged = checks.log_load_validations(read_raw(spark, data_dir), Warehouse.scratch(spark))
     return logged.select(
         "run_id", *RESULT_COLUMNS, "suite_success", "expectation_suite_name", "validation_target"
@@ -104,7 +133,11 @@ def _replayed_run(warehouse: Warehouse, data_dir: str, run_date: date) -> DailyR
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, run_date: date = API_DATE) -> DataFrame:
-    """Run the whole daily job and return the summary that it published, with the run's status."""
+    """Run the whole daily job and return the summary that it published, with the run's status.
+
+    The stages are extract, load, build, assert and validate. The summary is published whatever the
+    checks say; `run_status` tells its readers whether to trust it.
+    """
     warehouse = Warehouse.scratch(spark)
     job = _replayed_run(warehouse, data_dir, run_date)
     with suppress(JobFailed):
@@ -122,7 +155,11 @@ def daily_refresh_resume(
     earlier: date = date(2026, 5, 6),
     later: date = date(2026, 5, 7),
 ) -> DataFrame:
-    """Run one date, stop the next after its load, restart it, and return its stages."""
+    """Run one date, stop the next after its load, restart it, and return its stages.
+
+    One row per stage with its status and count. `reused` marks the stages that the restart took
+    over instead of fetching and loading again.
+    """
     warehouse = Warehouse.scratch(spark)
     for run_date, until in [(earlier, "validate"), (later, "load"), (later, "validate")]:
         job = _replayed_run(warehouse, data_dir, run_date)
@@ -132,18 +169,28 @@ def daily_refresh_resume(
 
 
 def backfill_state_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize every landed run date and return the stored summaries."""
+    """Summarize every landed run date and return the stored summaries.
+
+    One row per run date and state, from that date's files alone. Run after a rule has changed.
+    """
     files = read_input(spark, data_dir, "snapshot_files")
     return load.backfill_summaries(files, Warehouse.scratch(spark))
 
 
 def load_row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each run date in turn and compare the records read with the rows stored."""
+    """Load each run date in turn and compare the records read with the rows stored.
+
+    One row per date. Counts that differ mean that a load lost rows or left the old table in place.
+    """
     return load.audit_loads(read_input(spark, data_dir, "snapshot_files"), Warehouse.scratch(spark))
 
 
 def raw_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all run dates into one history table, reload the earliest, and return the table."""
+    """Load all run dates into one history table, reload the earliest, and return the table.
+
+    The raw table holds one day only; the history keeps all, and a reload replaces just its own
+    date.
+    """
     warehouse, files = Warehouse.scratch(spark), read_input(spark, data_dir, "snapshot_files")
     dates = load.load_history(files, warehouse, at_utc_hour("run_date", INGESTED_AT.hour))
     if dates:
@@ -153,19 +200,28 @@ def raw_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def last_good_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the records of each feed's latest loadable file."""
+    """Store and return the records of each feed's latest loadable file.
+
+    A feed whose file is broken or missing goes on serving its earlier records instead of vanishing.
+    """
     files = read_input(spark, data_dir, "snapshot_files")
     return fallback.load_last_good(files, Warehouse.scratch(spark))
 
 
 def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each feed's newest file that passes the raw suite, and say what each feed serves."""
+    """Publish each feed's newest file that passes the raw suite, and say what each feed serves.
+
+    One row per feed. Unlike the daily job this checks first, so readers never see a failing file.
+    """
     files = read_input(spark, data_dir, "snapshot_files")
     return fallback.publish_through_gate(files, Warehouse.scratch(spark), checks.file_suite())
 
 
 def stale_summary_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the layers, let the arrivals into the raw table, and show which states are stale."""
+    """Build the layers, let the arrivals into the raw table, and show which states are stale.
+
+    The views follow the raw table but the summary is frozen. One row per state with both totals.
+    """
     warehouse = Warehouse.scratch(spark)
     warehouse.replace_raw(read_raw(spark, data_dir))
     build_layers(warehouse, LOADED_AT)
@@ -174,7 +230,11 @@ def stale_summary_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the cleaned rows, merge the arrivals, and return the table with what the merge did."""
+    """Store the cleaned rows, merge the arrivals, and return the table with what the merge did.
+
+    The result is that of a full refresh, but old raw rows are not read and only changes are
+    written.
+    """
     cleaned = CleanedTable(Warehouse.scratch(spark))
     cleaned.merge(read_raw(spark, data_dir), LOADED_AT)
     cleaned.merge(read_input(spark, data_dir, "raw_arrivals"), LOADED_AT)
@@ -182,7 +242,10 @@ def cleaned_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_state_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the cleaned rows and the summary, apply the arrivals, and return the summary."""
+    """Store the cleaned rows and the summary, apply the arrivals, and return the summary.
+
+    A changed brewery is taken off its old counts and added to its new ones; nothing is recounted.
+    """
     summary = LiveSummary(Warehouse.scratch(spark))
     summary.apply(read_raw(spark, data_dir), LOADED_AT)
     summary.apply(read_input(spark, data_dir, "raw_arrivals"), LOADED_AT)

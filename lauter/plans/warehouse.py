@@ -13,6 +13,7 @@ from lauter.directory import RAW_COLUMNS, RAW_SCHEMA
 from lauter.operators.columns import fail_on_null
 from lauter.plans.layers import cleaned_view, staged_view
 from lauter.sources.catalog import create_namespace, register_table, register_view
+from lauter.sources.files import Folder
 from lauter.sources.scratch import scratch_folder
 from lauter.sources.snapshots import Snapshots
 from lauter.sources.tables import Table
@@ -48,9 +49,13 @@ class Warehouse:
         return cls(spark, scratch_folder(spark), f"scratch_{uuid4().hex[:12]}")
 
     def path(self, name: str) -> str:
-        """The folder of that name."""
+        """Where the folder or table of that name lies."""
         return f"{self.root}/{name}"
 
+    def folder(self, name: str = "") -> Folder:
+        """The folder of small files of that name, or the root."""
+        return Folder(self.spark, self.path(name))
+
     def table(self, name: str) -> Table:
         """The Parquet table of that name."""
         return Table(self.spark, self.path(name))
@@ -75,8 +80,11 @@ class Warehouse:
         return self.publish_table("raw", _complete_raw(rows))
 
     def append_raw(self, rows: DataFrame) -> None:
-        """Add raw rows to the raw table. The views show them at once; the summary does not."""
-        self._register("raw")
+        """Add raw rows to the raw table. The views show them at once; the summary does not.
+
+        Adopted files are somebody else's, so the warehouse must have a raw table of its own.
+        """
+        self._point("raw", *self.table("raw").location())
         _complete_raw(rows).write.insertInto(self.name("raw"))
 
     def adopt_raw(self, path: str) -> None:

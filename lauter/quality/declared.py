@@ -6,6 +6,7 @@ import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lauter.operators.assertions import Assertion, evaluate_assertions
 from lauter.operators.expectations import (
@@ -22,13 +23,17 @@ from lauter.sources.inputs import settings_rows
 log = logging.getLogger(__name__)
 
 
-def run_declared_assertions(declared: DataFrame, layers: Mapping[str, DataFrame]) -> DataFrame:
-    """One result per declaration. An invalid or failed one does not stop the others."""
-    assertions = {
+def declared_assertions(declared: DataFrame) -> dict[int, Assertion]:
+    """The rows of a table of declarations by their `assertion_id`, valid or not."""
+    return {
         row.assertion_id: Assertion(row.layer, row.check_name, row.column_name, row.accepted)
         for row in settings_rows(declared)
     }
-    return evaluate_assertions(layers, assertions)
+
+
+def run_declared_assertions(declared: DataFrame, layers: Mapping[str, DataFrame]) -> DataFrame:
+    """One result per declaration. An invalid or failed one does not stop the others."""
+    return evaluate_assertions(layers, declared_assertions(declared))
 
 
 def run_stored_suites(documents: DataFrame, rows: DataFrame) -> DataFrame:
@@ -44,6 +49,7 @@ def run_stored_suites(documents: DataFrame, rows: DataFrame) -> DataFrame:
     if suites:
         results = evaluate_suites(rows, suites)
     else:
+        # No rows, but the usual columns.
         results = evaluate_suites(rows, {"": Suite("", [RowCountBetween()])}).where("false")
     return results.withColumnRenamed("suite_key", "suite_file")
 
@@ -52,8 +58,8 @@ def stored_suite_verdicts(documents: DataFrame, rows: DataFrame) -> DataFrame:
     """One row per document: passed, failed or invalid, with the counts of a valid one."""
     results = run_stored_suites(documents, rows)
     statistics = suite_statistics(results, by=["suite_file", "expectation_suite_name"])
-    return documents.join(statistics, "suite_file", "left").selectExpr(
-        "suite_file",
-        "CASE WHEN success THEN 'passed' WHEN NOT success THEN 'failed' ELSE 'invalid' END AS status",
-        *statistics.drop("suite_file", "success").columns,
+    success = F.col("success")
+    status = F.when(success, "passed").when(~success, "failed").otherwise("invalid")
+    return documents.join(statistics, "suite_file", "left").select(
+        "suite_file", status.alias("status"), *statistics.drop("suite_file", "success").columns
     )

@@ -17,12 +17,10 @@ from lauter.quality.violations import fault_counts
 
 # Sketches keep 2**14 entries, for a standard error below 0.8 percent.
 SKETCH_SIZE_LOG2 = 14
-_TASKS_PER_LANE = 1024
 
-
-def _lane() -> Column:
-    """An extra key for a first merge, so that no task receives a sketch from every other one."""
-    return F.floor(F.spark_partition_id() / _TASKS_PER_LANE).alias("lane")
+# Every task hands one sketch per group to the task that merges them. A scan of more splits than
+# this is coalesced, so that the merge does not grow with the table.
+_SKETCH_TASKS = 4096
 
 
 def distinct_profile(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -34,19 +32,18 @@ def distinct_profile(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     def measures(name: str) -> Column:
         # Sketches pass over empty text, but not over its hash.
         hashed = F.when(F.isnotnull(name), F.xxhash64(name))
+        estimate = F.theta_sketch_estimate(F.theta_sketch_agg(hashed, SKETCH_SIZE_LOG2))
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count(name).alias("filled_count"),
-            F.theta_sketch_agg(hashed, SKETCH_SIZE_LOG2).alias("sketch"),
+            estimate.alias("distinct_estimate"),
         )
 
-    estimate = F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_SIZE_LOG2))
     return (
-        raw.groupBy("ingestion_timestamp", _lane())
+        raw.coalesce(_SKETCH_TASKS)
+        .groupBy("ingestion_timestamp")
         .agg(F.array(*map(measures, columns)).alias("columns"))
         .select("ingestion_timestamp", F.inline("columns"))
-        .groupBy("ingestion_timestamp", "column_name")
-        .agg(F.sum("filled_count").alias("filled_count"), estimate.alias("distinct_estimate"))
     )
 
 
@@ -58,6 +55,7 @@ def store_daily_sketches(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     load_date = utc_date("ingestion_timestamp").alias("load_date")
     sketches = (
         drop_nulls(raw, "id", "state_province")
+        .coalesce(_SKETCH_TASKS)
         .groupBy(F.col("state_province").alias("state"), load_date)
         .agg(
             F.count("*").alias("row_count"),
@@ -92,6 +90,7 @@ def coordinate_quantiles(
     fractions = [point / 100 for point in percent_points]
     return (
         values.where(is_finite("value"))
+        .coalesce(_SKETCH_TASKS)
         .groupBy("state", "axis")
         .agg(
             F.count("*").alias("value_count"),
@@ -113,17 +112,14 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.00
     sketches = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.expr(f"approx_top_k_accumulate(`{name}`, {counters})").alias("sketch"),
+            F.expr(f"approx_top_k(`{name}`, {candidates}, {counters})").alias("top"),
         )
         for name in columns
     ]
-    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {candidates})")
     return (
-        rows.groupBy(_lane())
-        .agg(F.count("*").alias("row_count"), F.array(*sketches).alias("columns"))
-        .select("row_count", F.inline("columns"))
-        .groupBy("column_name")
-        .agg(F.sum("row_count").alias("total_rows"), top.alias("top"))
+        rows.coalesce(_SKETCH_TASKS)
+        .agg(F.count("*").alias("total_rows"), F.array(*sketches).alias("columns"))
+        .select("total_rows", F.inline("columns"))
         .selectExpr("column_name", "inline(top) AS (frequent_value, count_estimate)", "total_rows")
         .where(F.isnotnull("frequent_value"))
         .where(F.col("count_estimate") >= 0.75 * share * F.col("total_rows"))

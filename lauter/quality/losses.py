@@ -54,7 +54,8 @@ def tie_conflicts(staged: DataFrame) -> DataFrame:
     newest = candidates.groupBy("brewery_id").agg(
         F.max("ingestion_timestamp").alias("ingestion_timestamp")
     )
-    variants = group_count(attach(candidates, newest, moment, "left_semi"), [*moment, *TIE_BREAKERS])
+    tied = attach(candidates, newest, moment, "left_semi")
+    variants = group_count(tied, [*moment, *TIE_BREAKERS])
     differs = {
         name: F.expr(f"min({name}) != max({name}) OR count({name}) BETWEEN 1 AND count(*) - 1")
         for name in TIE_BREAKERS

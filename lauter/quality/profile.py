@@ -49,13 +49,9 @@ def competing_spellings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
         .where("normalized != ''")
     )
-    preferred = (
-        spellings.groupBy(*form)
-        .agg(commonest("spelling", "row_count").alias("preferred_spelling"), F.count("*").alias("n"))
-        .where("n > 1")
-        .drop("n")
-    )
-    return attach(spellings, preferred, form)
+    contested = F.when(F.count("*") > 1, commonest("spelling", "row_count"))
+    preferred = spellings.groupBy(*form).agg(contested.alias("preferred_spelling"))
+    return attach(spellings, preferred.where("preferred_spelling IS NOT NULL"), form)
 
 
 def field_agreement(rows: DataFrame, successors: Mapping[str, str]) -> DataFrame:

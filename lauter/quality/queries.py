@@ -17,30 +17,47 @@ from lauter.sources.scratch import materialize
 
 
 def page_scan_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where and why each extraction attempt ended, and whether it is the one to land."""
+    """Where and why each extraction attempt ended, and whether it is the one to land.
+
+    One row per feed, date and attempt: the first place to look when a feed is missing from a
+    snapshot.
+    """
     facts = page_facts(classify_pages(read_input(spark, data_dir, "api_pages")))
     return scan_outcomes(materialize(facts), PAGE_SIZE).drop("feed_failed")
 
 
 def page_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that the API served on several pages of one scan."""
+    """The ids that the API served on several pages of one scan.
+
+    Listings that shift between requests come twice, which explains duplicates in the raw table.
+    """
     return feeds.overlapping_ids(read_input(spark, data_dir, "api_pages"))
 
 
 def snapshot_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each snapshot file's verdict: whether it would load, and if not, why."""
+    """Each snapshot file's verdict: whether it would load, and if not, why.
+
+    Cheaper than a load, so broken files can be sent back before one starts.
+    """
     return check_files(read_input(spark, data_dir, "snapshot_files")).select(
         "file_path", "run_date", "feed_id", "verdict", "size_bytes", "element_count", "bad_elements"
     )
 
 
 def snapshot_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and JSON kinds of each snapshot date, with those that the raw schema drops."""
+    """The fields and JSON kinds of each snapshot date, with those that the raw schema drops.
+
+    One row per date, field and kind. The load ignores what it does not know, so a renamed or
+    retyped field shows only here.
+    """
     return feeds.field_census(read_input(spark, data_dir, "snapshot_files"))
 
 
 def source_update_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fresh each feed's snapshot is, by its records' own update times."""
+    """How fresh each feed's snapshot is, by its records' own update times.
+
+    One row per date and feed. A feed that delivers daily but no longer updates stands out.
+    """
     return feeds.update_times(read_input(spark, data_dir, "snapshot_files"))
 
 
@@ -62,22 +79,36 @@ def cross_feed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_violation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that break the not-null assertions, layer by layer."""
+    """The rows that break the not-null assertions, layer by layer.
+
+    An assertion gives only a count; this gives enough of each row to find and mend it at its
+    source.
+    """
     return violations.rows_with_nulls(read_raw(spark, data_dir))
 
 
 def repeated_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every value that repeats in a candidate key, with its count."""
+    """Every value that repeats in a candidate key, with its count.
+
+    Tells whether ids, names, phone numbers or websites can identify a brewery, and what stops them.
+    """
     return violations.repeated_keys(read_raw(spark, data_dir))
 
 
 def unaccepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The categories outside the accepted set in each layer."""
+    """The categories outside the accepted set in each layer.
+
+    `repairable` separates bad case or padding from categories that are really unknown.
+    """
     return violations.unaccepted_types(read_raw(spark, data_dir))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that one load delivered more than once, as plain repeats or in conflict."""
+    """The ids that one load delivered more than once, as plain repeats or in conflict.
+
+    One row per load and id. Repeats are harmless, while variants mean that the source disagrees
+    with itself.
+    """
     return violations.duplicates_within_loads(read_raw(spark, data_dir))
 
 
@@ -87,47 +118,73 @@ def expectations_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store passing and faulty raw rows apart and return the faulty ones with their reasons."""
+    """Store passing and faulty raw rows apart and return the faulty ones with their reasons.
+
+    Every row ends in exactly one of the two tables, so a few bad rows need not hold up the rest.
+    """
     return violations.quarantine(read_raw(spark, data_dir), Warehouse.scratch(spark))
 
 
 def declared_assertion_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The results of the assertions that users declared on the four layers."""
+    """The results of the assertions that users declared on the four layers.
+
+    One row per declaration. A new check is a new row in a table, and needs no change of code.
+    """
     return declared.run_declared_assertions(
         read_input(spark, data_dir, "declared_assertions"), all_layers(read_raw(spark, data_dir))
     )
 
 
 def suite_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One result for each entry of each valid stored suite."""
+    """One result for each entry of each valid stored suite.
+
+    All suites share one scan of the raw table. Invalid documents are logged and give no rows.
+    """
     documents = read_input(spark, data_dir, "expectation_suites")
     results = declared.run_stored_suites(documents, read_raw(spark, data_dir))
     return results.select("suite_file", *RESULT_COLUMNS)
 
 
 def suite_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored suite's verdict and counts, or that it cannot be run."""
+    """Each stored suite's verdict and counts, or that it cannot be run.
+
+    One row per document, so that a broken suite is not mistaken for one that found nothing.
+    """
     documents = read_input(spark, data_dir, "expectation_suites")
     return declared.stored_suite_verdicts(documents, read_raw(spark, data_dir))
 
 
 def layer_row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which rule dropped how many raw rows on the way to the summary, load by load."""
+    """Which rule dropped how many raw rows on the way to the summary, load by load.
+
+    The counts of a load add up to its rows, which answers why a total is lower than expected.
+    """
     return losses.row_funnel(read_raw(spark, data_dir))
 
 
 def dedup_tie_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The breweries whose newest records tie in time yet disagree."""
+    """The breweries whose newest records tie in time yet disagree.
+
+    One row per id with the columns in dispute. For these the published row is repeatable but
+    arbitrary.
+    """
     return losses.tie_conflicts(read_staged(spark, data_dir))
 
 
 def stale_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned breweries whose newer records were nameless or not in the United States."""
+    """The cleaned breweries whose newer records were nameless or not in the United States.
+
+    The filters run before deduplication, so these are published from a record that is out of date.
+    """
     return losses.outdated_winners(read_raw(spark, data_dir))
 
 
 def country_filter_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the United States filter keeps and loses for each country value."""
+    """What the United States filter keeps and loses for each country value.
+
+    One row per normalized country. Lost ids under an alias such as USA are missing from every
+    report.
+    """
     return losses.country_losses(read_staged(spark, data_dir))
 
 
@@ -140,42 +197,63 @@ def repaired_state_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gaps, padding, variety and length of every text column of the raw table."""
+    """Gaps, padding, variety and length of every text column of the raw table.
+
+    One row of exact figures per column, from which to choose new checks.
+    """
     return profile.profile_columns(read_raw(spark, data_dir), TEXT_COLUMNS)
 
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """State and city spellings that split one place across several summary rows."""
+    """State and city spellings that split one place across several summary rows.
+
+    One row per spelling beside the commonest of its kind, which can serve as a correction table.
+    """
     columns = ["state_province", "city"]
     return profile.competing_spellings(read_cleaned(spark, data_dir, *columns), columns)
 
 
 def deprecated_field_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the deprecated state and street agree with their successors."""
+    """How the deprecated state and street agree with their successors.
+
+    One row per field and verdict: can the old field be dropped, or does it still fill gaps?
+    """
     successors = {"deprecated_state": "state_province", "deprecated_street": "address_1"}
     cleaned = read_cleaned(spark, data_dir, *successors, *successors.values())
     return profile.field_agreement(cleaned, successors)
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of the distinct values in each load's identifying columns."""
+    """An estimate of the distinct values in each load's identifying columns.
+
+    One row per load and column. Far fewer values than filled rows warn of a duplicated load.
+    """
     columns = ["id", "name", "city", "postal_code", "phone", "website_url"]
     return estimates.distinct_profile(read_raw(spark, data_dir), columns)
 
 
 def approx_rolling_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct listings per state for each day and its trailing week, from stored sketches."""
+    """Distinct listings per state for each day and its trailing week, from stored sketches.
+
+    Distinct counts cannot be added, but sketches can be merged, so a week needs no raw rows.
+    """
     sketches = estimates.store_daily_sketches(read_raw(spark, data_dir), Warehouse.scratch(spark))
     return estimates.rolling_listings(sketches)
 
 
 def approx_coordinate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's coordinate quantiles, as bounds for range checks."""
+    """Each state's coordinate quantiles, as bounds for range checks.
+
+    One row per state, axis and percent point, estimated without sorting the table.
+    """
     return estimates.coordinate_quantiles(read_staged(spark, data_dir))
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Placeholder values and hot keys: those in half a percent of the raw rows or more."""
+    """Placeholder values and hot keys: those in half a percent of the raw rows or more.
+
+    Found in one pass with a sketch. Worth a look before joining or matching on a column.
+    """
     columns = ["id", "name", "phone", "website_url", "postal_code", "state_province"]
     return estimates.frequent_values(read_raw(spark, data_dir), columns)
 

@@ -14,6 +14,12 @@ SETTINGS = {
     # Split a hot join key even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One value can be a whole snapshot file, and the usual 4,096 of those would not fit a task.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Sketches per state and day are some hundred groups; from 128 on Spark would sort their input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # A job or micro-batch generates more than the usual 100 classes, and would compile all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

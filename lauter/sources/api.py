@@ -1,6 +1,6 @@
 """Sources of API responses: a recording, or the live directory, fetched by the executors.
 
-Both give one row per request with the columns of `PAGE_SCHEMA`, so the extraction treats them alike.
+Both give one row of `PAGE_SCHEMA` per request, so the extraction treats them alike.
 """
 
 from __future__ import annotations

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lauter.directory import FILE_SCHEMA, PAGE_SCHEMA, RAW_SCHEMA
+from lauter.directory import FILE_SCHEMA, PAGE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from lauter.sources.tables import Table
 
 # Each table is `<name>.parquet` in the data folder: one file or a folder of files.
 SCHEMAS = {
@@ -40,7 +41,10 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table of a data folder."""
+    """The raw table of a data folder, or the rows of a warehouse's `raw` or `raw_history`."""
+    published = Table(spark, data_dir)
+    if published.exists():
+        return published.read().select(*RAW_COLUMNS)
     return read_input(spark, data_dir, "raw_breweries")
 
 

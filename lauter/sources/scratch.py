@@ -45,7 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """`materialize`, also counting the rows, or those that meet a condition, as they are written."""
+    """`materialize`, counting on the way all rows or those that meet a condition."""
     seen = Observation()
     count = F.count("*") if condition is None else F.count_if(condition)
     stored = materialize(rows.observe(seen, count.alias("rows")))

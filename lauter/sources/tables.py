@@ -1,8 +1,8 @@
 """Tables whose readers never see a half-finished write.
 
 Spark's overwrite mode empties a folder before it writes, so a failed job loses the table. Here each
-write is an ordinary Spark write to a new folder, and a small numbered file, created last, says which
-folders are current:
+write is an ordinary Spark write to a new folder, and a small numbered file, created last, says
+which folders are current:
 
     <table>/data/write=<id>/...        what one Spark write produced
     <table>/versions/0000000007.json   the folders, schema and notes of version 7

@@ -30,7 +30,8 @@ def snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         extract(RecordedPages(read_input(spark, data_dir, "api_pages")), warehouse, API_DATE)
     except JobFailed:
-        return literal_frame(spark, [], "feed_id long, page int, records_before long, content string")
+        schema = "feed_id bigint, page int, records_before bigint, content string"
+        return literal_frame(spark, [], schema)
     lines = warehouse.snapshots().read(API_DATE)
     return lines.select("feed_id", "page", "records_before", "content")
 
@@ -202,7 +203,8 @@ def assertion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _expect(spark: SparkSession, data_dir: str, *entries: expectations.Expectation) -> DataFrame:
-    results = expectations.evaluate_suite(read_raw(spark, data_dir), expectations.Suite("", entries))
+    suite = expectations.Suite("single_check", entries)
+    results = expectations.evaluate_suite(read_raw(spark, data_dir), suite)
     return results.select(*expectations.RESULT_COLUMNS[1:])
 
 
@@ -222,7 +224,7 @@ def expect_in_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the raw rows only if they pass the suite; return the verdict and whether they were."""
+    """Publish the raw rows only if they pass the suite; return the verdict and if they were."""
     warehouse, raw = Warehouse.scratch(spark), read_raw(spark, data_dir)
     with suppress(JobFailed):
         checks.validate(raw, checks.VALIDATION_TARGET, checks.raw_suite(), warehouse)

@@ -42,7 +42,8 @@ def loaded_history(warehouse: Warehouse) -> DataFrame:
 
 def quarantined_files(warehouse: Warehouse) -> DataFrame:
     """The files set aside so far, each with its `reason`."""
-    return _destination(warehouse, "quarantine").select("file_path", "run_date", "feed_id", "reason")
+    rows = _destination(warehouse, "quarantine")
+    return rows.select("file_path", "run_date", "feed_id", "reason")
 
 
 def _destination(warehouse: Warehouse, name: str) -> DataFrame:

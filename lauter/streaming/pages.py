@@ -15,6 +15,7 @@ from lauter.operators.joins import attach
 from lauter.operators.paging import (
     FEED,
     PAGE,
+    SCAN,
     classify_pages,
     landed_pages,
     page_facts,
@@ -24,7 +25,7 @@ from lauter.plans.warehouse import Warehouse
 from lauter.sources.keyed_tables import KeyedTable
 from lauter.sources.scratch import cached
 from lauter.sources.snapshots import feed_as_file
-from lauter.streaming.running import read_appended, start, to_function
+from lauter.streaming.running import read_days, start, to_function
 
 _PAGE_KEY = "feed_id bigint, run_date date, attempt int, page int, batch string, body string"
 _RECEIVED = f"{_PAGE_KEY}, fault string, element_count int"
@@ -36,8 +37,8 @@ class PageAssembly:
     """Collects pages in any order and lands a feed as soon as one of its attempts is complete.
 
     Waiting pages are kept in a table by run date rather than in per-feed state, which one long feed
-    would outgrow. Landed pages count only once `assembled_feeds` names the batch that wrote them, so
-    a batch that is cut short or taken twice leaves nothing visible behind.
+    would outgrow. Landed pages count only once `assembled_feeds` names the batch that wrote them,
+    so a batch that is cut short or taken twice leaves nothing visible behind.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -52,12 +53,10 @@ class PageAssembly:
 
     def snapshot(self, run_date: date) -> DataFrame:
         """A date's landed pages in the form of `Snapshots.read`, ready to be loaded."""
-        pages = read_appended(self.spark, self.landed_path, _LANDED)
+        pages = read_days(self.spark, self.landed_path, _LANDED, "run_date", [run_date])
         current = attach(pages, self.feeds.read(), [*FEED, "batch"], "left_semi")
         return feed_as_file(
-            current.where(F.col("run_date") == run_date).selectExpr(
-                "run_date", "feed_id", "page", "records_before", "body AS content"
-            )
+            current.selectExpr("run_date", "feed_id", "page", "records_before", "body AS content")
         )
 
     def add(self, responses: DataFrame) -> None:
@@ -70,8 +69,9 @@ class PageAssembly:
             cached(scan_outcomes(facts, PAGE_SIZE)) as outcomes,
         ):
             status = self._with_known_batch(_feed_status(outcomes), outcomes.count())
-            unlanded = outcomes.join(status.where("batch IS NULL"), FEED, "left_semi")
-            pages = landed_pages(received, facts, unlanded).withColumn("batch", batch)
+            due = outcomes.where("landed").join(status.where("batch IS NULL"), FEED, "left_semi")
+            bodies = _batches_holding(received, due)
+            pages = landed_pages(bodies, facts, due).withColumn("batch", batch)
             pages.write.mode("append").partitionBy("run_date").parquet(self.landed_path)
             self.feeds.upsert(status.withColumn("batch", F.coalesce("batch", batch)))
 
@@ -81,8 +81,7 @@ class PageAssembly:
         pages = classify_pages(responses).drop("fetched_at", "http_status")
         pages = pages.observe(seen, F.collect_set("run_date").alias("dates"))
         pages.write.mode("append").partitionBy("run_date").parquet(self.received_path)
-        stored = read_appended(self.spark, self.received_path, _RECEIVED)
-        return stored.where(F.col("run_date").isin(seen.get["dates"]))
+        return read_days(self.spark, self.received_path, _RECEIVED, "run_date", seen.get["dates"])
 
     def _with_known_batch(self, status: DataFrame, most_rows: int) -> DataFrame:
         """Add the `batch` that has landed a feed's attempt already, or null."""
@@ -93,6 +92,12 @@ class PageAssembly:
         return attach(status, known, landing, "left")
 
 
+def _batches_holding(received: DataFrame, scans: DataFrame) -> DataFrame:
+    """The micro-batches that brought pages of these scans. The bodies of others are not read."""
+    batches = attach(received, scans, SCAN, "left_semi").select("batch").distinct().collect()
+    return received.where(F.col("batch").isin([name for (name,) in batches]))
+
+
 def _feed_status(outcomes: DataFrame) -> DataFrame:
     return outcomes.groupBy(*FEED).agg(
         F.count("*").alias("attempt_count"),

@@ -1,4 +1,4 @@
-"""The streaming jobs as queries: each takes in a data folder's tables and returns what it stored."""
+"""The streaming jobs as queries: each takes in a data folder and returns what it stored."""
 
 from __future__ import annotations
 
@@ -16,53 +16,76 @@ _ALL_RAW = ("raw_breweries", "raw_arrivals")
 
 
 def _stream(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    return union_all(read_stream(spark, input_path(data_dir, name), SCHEMAS[name]) for name in names)
+    return union_all(
+        read_stream(spark, input_path(data_dir, name), SCHEMAS[name]) for name in names
+    )
 
 
 def stream_page_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land feeds from a stream of API pages, and say what each feed and date has landed."""
+    """Land feeds from a stream of API pages, and say what each feed and date has landed.
+
+    A feed can be loaded as soon as its last page is in, without waiting for slower feeds.
+    """
     warehouse = Warehouse.scratch(spark)
     pages.assemble_pages(_stream(spark, data_dir, "api_pages"), warehouse).awaitTermination()
     return pages.PageAssembly(warehouse).status()
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests, retries, failures and records per hour of the extraction."""
+    """Requests, retries, failures and records per hour of the extraction.
+
+    Kept current while responses stream in, so that trouble at the API shows before a run fails.
+    """
     warehouse = Warehouse.scratch(spark)
     pages.watch_fetching(_stream(spark, data_dir, "api_pages"), warehouse).awaitTermination()
     return warehouse.table("fetch_health").read()
 
 
 def stream_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each snapshot file exactly once, setting broken ones aside, and return the history."""
+    """Load each snapshot file exactly once, setting broken ones aside, and return the history.
+
+    Files load when they land, however late, rather than with the next daily run.
+    """
     warehouse = Warehouse.scratch(spark)
     files.load_files(_stream(spark, data_dir, "snapshot_files"), warehouse).awaitTermination()
     return files.loaded_history(warehouse)
 
 
 def stream_staged_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage a stream of raw rows without its redelivered copies."""
+    """Stage a stream of raw rows without its redelivered copies.
+
+    Senders may deliver a row many times, at any delay; readers of the table get it once.
+    """
     warehouse, raw = Warehouse.scratch(spark), _stream(spark, data_dir, *_ALL_RAW)
     rows.stage_distinct(raw, warehouse, loaded_at=LOADED_AT).awaitTermination()
     return rows.DistinctRows(warehouse).read()
 
 
 def stream_cleaned_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the cleaned table current from a stream of raw rows."""
+    """Keep the cleaned table current from a stream of raw rows.
+
+    One row per id at all times, and in the end the rows of a full refresh, in any order of arrival.
+    """
     warehouse, raw = Warehouse.scratch(spark), _stream(spark, data_dir, *_ALL_RAW)
     rows.keep_cleaned(raw, warehouse, loaded_at=LOADED_AT).awaitTermination()
     return CleanedTable(warehouse).read().drop("merge_action")
 
 
 def stream_state_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the state summary live, taking counts back when a brewery changes."""
+    """Keep the state summary live, taking counts back when a brewery changes.
+
+    Each micro-batch moves only the counts of the breweries that it changed.
+    """
     warehouse, raw = Warehouse.scratch(spark), _stream(spark, data_dir, "raw_breweries")
     rows.keep_summary(raw, warehouse, loaded_at=LOADED_AT).awaitTermination()
     return LiveSummary(warehouse).read().drop("total_change")
 
 
 def stream_daily_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw suite's verdict per ingestion day, which late rows can still correct."""
+    """The raw suite's verdict per ingestion day, which late rows can still correct.
+
+    One row per day, rewritten as rows come in. A failing day does not stop the stream.
+    """
     warehouse, raw = Warehouse.scratch(spark), _stream(spark, data_dir, *_ALL_RAW)
     rows.watch_expectations(raw, warehouse).awaitTermination()
     return warehouse.table("daily_verdicts").read()

@@ -21,16 +21,16 @@ from lauter.quality.violations import fault_counts
 from lauter.sources.files import Folder
 from lauter.sources.inputs import literal_frame
 from lauter.sources.scratch import cached
-from lauter.streaming.running import read_appended, start, to_function
+from lauter.streaming.running import read_appended, read_days, start, to_function
 
 
 class DistinctRows:
     """The `staged_distinct` table: each distinct raw row once, staged, beside a digest of it.
 
     A copy must be dropped however late it comes, so the table itself is the memory. Unlike the
-    state of `dropDuplicates`, it need not fit on the executors, and a row that comes a billion times
-    is thinned out before the shuffle. Copies share their ingestion time, so only the digests of the
-    days that a batch touches are read.
+    state of `dropDuplicates`, it need not fit on the executors, and a row that comes a billion
+    times is thinned out before the shuffle. Copies share their ingestion time, so only the digests
+    of the days that a batch touches are read.
     """
 
     def __init__(self, warehouse: Warehouse, loaded_at: datetime | None = None):
@@ -40,33 +40,30 @@ class DistinctRows:
 
     def read(self) -> DataFrame:
         """The staged rows stored so far."""
-        return self._stored().select(*STAGED_COLUMNS)
+        schema = stage(literal_frame(self.spark, [], RAW_SCHEMA)).schema
+        return read_appended(self.spark, self.path, schema).select(*STAGED_COLUMNS)
 
     def add(self, raw: DataFrame) -> None:
         """Append the rows that are not stored yet, which makes a repeated or resumed batch safe."""
-        rows = self._staged(raw)
+        marks = {"digest": raw_digest(), "load_date": utc_date("ingestion_timestamp")}
+        rows = first_per_key(stage(raw.withColumns(marks), self.loaded_at), ["digest"], ["digest"])
         if not Folder(self.spark, self.path).names():
             self._append(rows)
             return
         with cached(rows):
             days = [day for (day,) in rows.select("load_date").distinct().collect()]
-            known = self._stored().where(F.col("load_date").isin(days))
+            known = read_days(self.spark, self.path, rows.schema, "load_date", days)
             self._append(rows.join(known, "digest", "left_anti"))
 
-    def _staged(self, raw: DataFrame) -> DataFrame:
-        marks = {"digest": raw_digest(), "load_date": utc_date("ingestion_timestamp")}
-        return first_per_key(stage(raw.withColumns(marks), self.loaded_at), ["digest"], ["digest"])
-
     def _append(self, rows: DataFrame) -> None:
         rows.write.mode("append").partitionBy("load_date").parquet(self.path)
 
-    def _stored(self) -> DataFrame:
-        empty = self._staged(literal_frame(self.spark, [], RAW_SCHEMA))
-        return read_appended(self.spark, self.path, empty.schema)
-
 
 def stage_distinct(
-    raw: DataFrame, warehouse: Warehouse, every: str | None = None, loaded_at: datetime | None = None
+    raw: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = None,
+    loaded_at: datetime | None = None,
 ) -> StreamingQuery:
     """Feed a stream of raw rows into the warehouse's `DistinctRows`."""
     writer = to_function(raw, DistinctRows(warehouse, loaded_at).add)
@@ -74,15 +71,21 @@ def stage_distinct(
 
 
 def keep_cleaned(
-    raw: DataFrame, warehouse: Warehouse, every: str | None = None, loaded_at: datetime | None = None
+    raw: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = None,
+    loaded_at: datetime | None = None,
 ) -> StreamingQuery:
-    """Merge each micro-batch into the warehouse's `CleanedTable`, which is all the state there is."""
+    """Merge each micro-batch into the warehouse's `CleanedTable`, which is the only state."""
     merge = partial(CleanedTable(warehouse).merge, loaded_at=loaded_at)
     return start(to_function(raw, merge), warehouse, "cleaned_current", every)
 
 
 def keep_summary(
-    raw: DataFrame, warehouse: Warehouse, every: str | None = None, loaded_at: datetime | None = None
+    raw: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = None,
+    loaded_at: datetime | None = None,
 ) -> StreamingQuery:
     """Like `keep_cleaned`, and move the counts of the `LiveSummary` too. Run one or the other."""
     apply = partial(LiveSummary(warehouse).apply, loaded_at=loaded_at)
@@ -91,11 +94,12 @@ def keep_summary(
 
 def daily_verdicts(raw: DataFrame, bounds: RowCountBetween) -> DataFrame:
     """The raw suite's counts and verdict per UTC day of ingestion, for a batch or a stream."""
+    faultless = F.expr("null_ids + null_names + unexpected_types = 0")
     return (
         raw.groupBy(utc_date("ingestion_timestamp").alias("load_date"))
         .agg(*fault_counts())
         .withColumn("row_count_ok", bounds.holds(F.col("element_count")))
-        .withColumn("success", F.expr("row_count_ok AND null_ids + null_names + unexpected_types = 0"))
+        .withColumn("success", F.col("row_count_ok") & faultless)
     )
 
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -57,9 +58,18 @@ def to_files(rows: DataFrame, path: str, *partition_by: str) -> DataStreamWriter
 
 def read_appended(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """What a stream has appended to a Parquet folder so far; no rows before its first batch."""
-    return spark.read.schema(schema).format("parquet").load(
-        [path] if Folder(spark, path).has("") else []
-    )
+    present = [path] if Folder(spark, path).has("") else []
+    return spark.read.schema(schema).parquet(*present)
+
+
+def read_days(
+    spark: SparkSession, path: str, schema: StructType | str, column: str, days: Iterable[date]
+) -> DataFrame:
+    """`read_appended` for some values of a date partition, without listing the ever more others."""
+    folder = Folder(spark, path)
+    present = [f"{path}/{column}={day}" for day in days if folder.has(f"{column}={day}")]
+    reader = spark.read.schema(schema)
+    return (reader.option("basePath", path) if present else reader).parquet(*present)
 
 
 def to_function(

@@ -77,9 +77,10 @@ def test_a_suite_on_an_empty_table(spark):
         '[{"expectation_type": "expect_miracles"}]',
         '[{"expectation_type": "expect_column_values_to_not_be_null"}]',
         '[{"expectation_type": "expect_column_values_to_not_be_null", "kwargs": {"column": []}}]',
-        '[{"expectation_type": "expect_table_row_count_to_be_between", "kwargs": []}]',
-        '[{"expectation_type": "expect_table_row_count_to_be_between", "kwargs": {"min_value": NaN}}]',
-        '[{"expectation_type": "expect_table_row_count_to_be_between", "kwargs": {"min_value": true}}]',
+        *(
+            f'[{{"expectation_type": "expect_table_row_count_to_be_between", "kwargs": {kwargs}}}]'
+            for kwargs in ("[]", '{"min_value": NaN}', '{"min_value": true}')
+        ),
     ],
 )
 def test_an_unusable_suite_is_rejected(entries):

@@ -10,8 +10,8 @@ import pytest
 from lauter.cli import main
 from lauter.functions.times import in_utc
 from lauter.plans import checks
-from lauter.sources.inputs import input_path
-from tests.samples import listings, rows_of
+from lauter.sources.inputs import SCHEMAS, input_path
+from tests.samples import listings, raw_frame, raw_row, rows_of, write_table
 
 
 @pytest.fixture
@@ -97,3 +97,36 @@ def test_a_report_is_printed_or_written(spark, odd_dir, tmp_path, capsys):
     assert "state_province" in capsys.readouterr().out
     assert main([*report, "--output", str(tmp_path / "profile")], spark) == 0
     assert spark.read.parquet(str(tmp_path / "profile")).count() == 16
+
+
+def test_a_report_runs_on_a_warehouses_raw_table(spark, warehouse, capsys):
+    warehouse.replace_raw(raw_frame(spark, [raw_row("a", state_province="Maine")]))
+    assert main(["report", "state_stats", "--data", warehouse.path("raw")], spark) == 0
+    assert "Maine" in capsys.readouterr().out
+
+
+def test_a_report_takes_other_dates(spark, odd_dir, tmp_path):
+    report = ["report", "load_raw_table", "--data", odd_dir, "--output", str(tmp_path / "rows")]
+    assert main([*report, "--dates", "2020-01-01"], spark) == 0
+    assert spark.read.parquet(str(tmp_path / "rows")).count() == 0
+
+
+def test_the_queries_are_listed_with_their_purposes(capsys):
+    assert main(["queries"]) == 0
+    assert "cleaned_records\n    Each brewery's newest" in capsys.readouterr().out
+
+
+def test_a_stale_summary_fails_the_check_until_it_is_rebuilt(run, spark, warehouse):
+    warehouse.replace_raw(raw_frame(spark, [raw_row("a")]))
+    assert run("build") == 0
+    warehouse.append_raw(raw_frame(spark, [raw_row("b")]))
+    assert [run("stale"), run("build"), run("stale")] == [1, 0, 0]
+
+
+def test_a_declared_assertion_that_cannot_run_fails_the_run(run, spark, warehouse, tmp_path):
+    warehouse.replace_raw(raw_frame(spark, [raw_row("a")]))
+    declared = [(1, "cleaned", "phone", "unique", None), (2, "archive", "id", "not_null", None)]
+    write_table(tmp_path / "declared", declared, SCHEMAS["declared_assertions"])
+    assert run("assert", "--declared", tmp_path / "declared") == 1
+    results = warehouse.table("assertion_results").read()
+    assert rows_of(results, "layer", "passed") == [("archive", False), ("cleaned", True)]

@@ -32,7 +32,11 @@ def unreachable(run_date):
     ("record", "status", "endings"),
     [
         (listing(None), "assertions_failed", [("failed", 3), ("skipped", None)]),
-        (listing("a", brewery_type="NANO"), "expectations_failed", [("succeeded", 0), ("failed", 1)]),
+        (
+            listing("a", brewery_type="NANO"),
+            "expectations_failed",
+            [("succeeded", 0), ("failed", 1)],
+        ),
     ],
 )
 def test_a_failed_check_fails_the_run_and_rolls_nothing_back(warehouse, record, status, endings):

@@ -116,7 +116,9 @@ def test_the_live_source_follows_long_feeds_and_retries_failed_ones(spark, wareh
     extract(RecordedPages(responses), warehouse, DAY)
 
     assert landed_ids(warehouse) == [
-        (feed, page, f"{page}/200") for feed, last in [(1, 7), (2, 2)] for page in range(1, last + 1)
+        (feed, page, f"{page}/200")
+        for feed, last in [(1, 7), (2, 2)]
+        for page in range(1, last + 1)
     ]
     requests = rows_of(responses.groupBy("feed_id", "attempt").count())
     assert requests == [(0, 1, 1), (1, 1, 8), (2, 1, 2), (2, 2, 3), (3, 1, 2), (3, 2, 1)]

@@ -35,7 +35,8 @@ def test_trimming_removes_all_unicode_white_space_and_nothing_else(spark):
 def test_safe_double(spark):
     readable = {"1": 1.0, " -1.5\t": -1.5, "+.5": 0.5, "2.": 2.0, "1E3": 1000.0, "999": 999.0}
     infinite = {"inf": math.inf, "-Infinity": -math.inf, "+INF": math.inf}
-    unreadable = ["", " ", "n/a", "1,5", "1.5d", "0x1p3", "1_0", "-nan", "\x011", "\xa01", "١", None]
+    unreadable = ["", " ", "n/a", "1,5", "1.5d", "0x1p3", "1_0", "-nan"]
+    unreadable += ["\x011", "\xa01", "١", None]
     check(spark, numbers.safe_double, readable | infinite | dict.fromkeys(unreadable))
     assert all(map(math.isnan, applied(spark, numbers.safe_double, ["NaN", " nan "])))
 

@@ -58,7 +58,9 @@ def test_batches_in_any_order_and_twice_equal_a_full_refresh(spark, warehouse):
 def test_a_stop_between_the_two_tables_is_made_good_once(spark, warehouse, merges_missed):
     summary = LiveSummary(warehouse)
     summary.apply(raw_frame(spark, [raw_row("a", at=OLD), raw_row("b", at=OLD)]))
-    moves = raw_frame(spark, [raw_row("a", state_province="Maine"), raw_row("b", state_province=None)])
+    moves = raw_frame(
+        spark, [raw_row("a", state_province="Maine"), raw_row("b", state_province=None)]
+    )
     for _ in range(merges_missed):
         summary.cleaned.merge(moves)
 

@@ -67,14 +67,19 @@ def test_recovered_states_are_mostly_right(spark, warehouse, data_dir):
     assert len(rows) == cleaned.count() and 0.15 < held_out_share(rows, "known_state") < 0.25
     trained = {row.known_state for row in rows if row.known_state and not row.held_out}
     assert {row.predicted_state for row in rows} <= trained
-    accuracy = statistics.mean(row.known_state == row.predicted_state for row in rows if row.held_out)
+    hidden = [row for row in rows if row.held_out]
+    accuracy = statistics.mean(row.known_state == row.predicted_state for row in hidden)
     assert accuracy >= 0.75
-    assert warehouse.table("recovered_states_quality").read().first().accuracy == pytest.approx(accuracy)
+    reported = warehouse.table("recovered_states_quality").read().first()
+    assert reported.accuracy == pytest.approx(accuracy)
 
 
 @pytest.mark.parametrize(
     ("learn", "label", "decoy"),
-    [(categories.suggest_types, "brewery_type", "bar"), (states.recover_states, "state_province", "x")],
+    [
+        (categories.suggest_types, "brewery_type", "bar"),
+        (states.recover_states, "state_province", "x"),
+    ],
 )
 def test_held_out_labels_have_no_say(spark, warehouse, odd_dir, learn, label, decoy):
     cleaned = read_cleaned(spark, odd_dir, *{*categories.INPUTS, *states.INPUTS})
@@ -120,6 +125,8 @@ def test_a_suggested_suite_describes_the_usual_load_and_catches_a_bad_one(spark,
         return [raw_row(f"b{n}", f"Ales {n}", at, **own) for n, own in enumerate(usual)]
 
     past = [*load(4, 300), *load(3, 300), *load(2, 300), *load(1, 20, brewery_type="MICRO")]
+    for row in past[::10]:
+        row["address_3"] = "Rear"
     latest = load(0, 100, brewery_type="winery", country=None)
     trial = suites.suggest_suite(raw_frame(spark, past + latest), warehouse)
 
@@ -128,7 +135,8 @@ def test_a_suggested_suite_describes_the_usual_load_and_catches_a_bad_one(spark,
     assert RowCountBetween(240, 360) in learned and NotNull("id") in learned
     assert InSet("brewery_type", ["bar", "micro"]) in learned
     assert NotNull("phone") not in learned
-    assert not {"id", "name"} & {one.column for one in learned if isinstance(one, InSet)}
+    with_sets = {one.column for one in learned if isinstance(one, InSet)}
+    assert not with_sets & {"id", "name", "address_3"}
     assert rows_of(trial.where("NOT success"), "column_name") == [None, "brewery_type", "country"]
 
 
@@ -144,7 +152,8 @@ def test_planted_faults_rank_above_all_ordinary_records(spark):
         record(902, longitude="-70.5"),
         record(904, phone="ask at the bar"),
     ]
-    ranked = anomalies.rank_records(raw_frame(spark, [*map(record, range(200)), *planted, *planted]))
+    raw = raw_frame(spark, [*map(record, range(200)), *planted, *planted])
+    ranked = anomalies.rank_records(raw)
     assert ranked.count() == 203
     top = rows_of(ranked.where("anomaly_rank <= 3"), "id", "row_count", "reasons")
     assert [(id, count, reasons.partition(":")[0]) for id, count, reasons in top] == [

@@ -1,4 +1,4 @@
-"""Loading snapshots: into the raw table, a history, and with fallbacks. Broken files are made up."""
+"""Loading snapshots into the raw table, a history and with fallbacks. Broken files are made up."""
 
 from __future__ import annotations
 
@@ -114,7 +114,8 @@ def test_each_feed_serves_its_last_good_file(spark, warehouse, caplog):
     today = [file_row(1, listings(1, "new")), file_row(2, "["), file_row(3, []), file_row(5, "")]
     records = fallback.load_last_good(file_frame(spark, yesterday + today), warehouse)
     assert rows_of(records, "feed_id", "id") == [(1, "new0"), (2, "old0"), (4, "old0")]
-    assert rows_of(warehouse.table("last_good_feeds").read().where("fell_back"), "feed_id") == [2, 4]
+    feeds = warehouse.table("last_good_feeds").read()
+    assert rows_of(feeds.where("fell_back"), "feed_id") == [2, 4]
     assert "2 feeds fell back" in caplog.text
 
 

@@ -57,7 +57,8 @@ def levenshtein(a: str, b: str) -> int:
     for i, left in enumerate(a, 1):
         diagonal, costs[0] = costs[0], i
         for j, right in enumerate(b, 1):
-            diagonal, costs[j] = costs[j], min(costs[j] + 1, costs[j - 1] + 1, diagonal + (left != right))
+            least = min(costs[j] + 1, costs[j - 1] + 1, diagonal + (left != right))
+            diagonal, costs[j] = costs[j], least
     return costs[-1]
 
 
@@ -68,7 +69,8 @@ def test_edit_pairs_finds_every_close_pair_once(spark, max_edits, block_side):
         "".join(random.choices("abé🍺", k=random.randrange(6))) + random.choice(["", " co", " ales"])
         for _ in range(260)
     ]
-    rows = [(f"{at:03}", random.choice(["x", "x", "y", None]), name) for at, name in enumerate(names)]
+    cities = ["x", "x", "y", None]
+    rows = [(f"{at:03}", random.choice(cities), name) for at, name in enumerate(names)]
     listings = frame(spark, [*rows, ("none", "x", None)], "id string, city string, name string")
     assert rows_of(edit_pairs(listings, "id", "name", ["city"], max_edits, block_side)) == [
         (a[0], b[0], distance)
@@ -105,7 +107,10 @@ def points() -> dict[str, tuple[float, float]]:
     places = [
         (random.gauss(north, spread), (random.gauss(east, spread) + 180) % 360 - 180)
         for north, east, spread, count in [
-            (44, -121, 0.0002, 60), (44, -121, 0.012, 150), (44, -121, 0.1, 80), (-10, 180, 0.004, 25),
+            (44, -121, 0.0002, 60),
+            (44, -121, 0.012, 150),
+            (44, -121, 0.1, 80),
+            (-10, 180, 0.004, 25),
         ]
         for _ in range(count)
     ]
@@ -163,6 +168,7 @@ def test_running_totals_carry_across_blocks(spark):
 
 def test_null_is_a_key_like_any_other(spark):
     rows = frame(spark, [(None, 3), (None, 1), (None, 2), ("", 9)], "key string, x bigint")
-    assert rows_of(top_per_key(rows, ["key"], ["x"], 2, "rank")) == [(None, 1, 1), (None, 2, 2), ("", 9, 1)]
+    top = top_per_key(rows, ["key"], ["x"], 2, "rank")
+    assert rows_of(top) == [(None, 1, 1), (None, 2, 2), ("", 9, 1)]
     labels = frame(spark, [(None, "none")], "key string, label string")
     assert rows_of(attach(rows, labels, ["key"], "left"), "label") == [None, "none", "none", "none"]

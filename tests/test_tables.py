@@ -16,7 +16,7 @@ from lauter.sources.files import Folder
 from lauter.sources.inputs import MAX_SETTINGS_ROWS, settings_rows
 from lauter.sources.keyed_tables import KeyedTable
 from lauter.sources.tables import NotPublished, Table
-from tests.samples import frame, rows_of
+from tests.samples import frame, raw_frame, raw_row, rows_of
 
 SCHEMA = "key string, value bigint"
 
@@ -126,3 +126,12 @@ def test_a_cluster_must_name_its_shared_folder(master):
 def test_a_table_too_large_for_settings_is_refused_rather_than_cut(spark):
     with pytest.raises(ValueError, match="at most"):
         settings_rows(spark.range(MAX_SETTINGS_ROWS + 1))
+
+
+def test_adopted_files_are_never_added_to(spark, warehouse, tmp_path):
+    theirs, rows = str(tmp_path / "theirs"), raw_frame(spark, [raw_row("a")])
+    rows.write.parquet(theirs)
+    warehouse.adopt_raw(theirs)
+    with pytest.raises(NotPublished):
+        warehouse.append_raw(rows)
+    assert spark.read.parquet(theirs).count() == 1
