@@ -29,14 +29,16 @@ _STRICT = {
     "columnNameOfCorruptRecord": "fault",
 }
 
-_NEXT_NUMBER_AT_RISK = r"""(?sx) \G
-    ( (?: " [^"\\]* (?: \\. [^"\\]* )*+ "                # 1: strings,
-        | [\s\[\]{}:,a-z]+                               #    punctuation, literals, and numbers
-        | -? [1-9][0-9]{0,2}+ (?: \.[0-9]{1,9}+ (?<!0) )?+ (?![.eE0-9])    # that are spelled back
-      )*+ )
-    ( -? (?:0|[1-9][0-9]*+) (?:\.[0-9]++)? (?:[eE][+-]?[0-9]++)? )         # 2: any other number
-    (?= \s*+ [,\]}] )
-"""
+# Group 1 passes over strings, short numbers, which `from_json` spells back as they were, and all
+# that lies between them. Group 2 is the next other number. Java matches listed digits faster than
+# a range, and this pattern sees every character of every snapshot.
+_BETWEEN = r'[^"0123456789-]*'
+_STRING = r'"[^"\\]*"|"[^"\\]*(?:\\.[^"\\]*)*+"'
+_SHORT_NUMBER = r"-?[1-9](?:[0-9]{0,2}+\.[0-9]{1,9}+(?<!0)|[0-9]{0,17}+)(?![.eE0-9])"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_NEXT_NUMBER_AT_RISK = (
+    rf"(?s)\G({_BETWEEN}(?:(?:{_STRING}|{_SHORT_NUMBER}){_BETWEEN})*+)({_NUMBER})(?=\s*+[,\]}}])"
+)
 
 
 def array_length(text: ColumnOrName) -> Column:

@@ -30,49 +30,48 @@ _UNITS_PER_BIT = 1000
 _OVERLONG = 200
 
 _UUID = r"\A[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}\z"
-# In masked text: capitalized words before the last of a run, and all but the first of a run of
-# letters or digits. Scripts without case are left out.
-_REPETITION = r"(?:A++a*+ (?=A))++|(?<=A)A++|(?<=a)a++|(?<=9)9++|[\p{M}\p{Lo}]++"
+_CASELESS_LETTERS = r"[\p{M}\p{Lo}]+"
+_RUN = r"(.)\1++"
 
 
 def _shape(name: str) -> Column:
-    """A field's character classes: "12 N Main St" has the shape "<9 Aa>"."""
-    classes = f"regexp_replace(mask(`{name}`, 'A', 'a', '9'), r'{_REPETITION}', '')"
+    """A field's runs of character classes, less its leading words: "12 Main St" is "<9 Aa>"."""
+    text = f"`{name}`"
+    cased = f"regexp_replace({text}, r'{_CASELESS_LETTERS}', 'a')"
+    classes = f"mask(if(octet_length({text}) = length({text}), {text}, {cased}), 'A', 'a', '9')"
+    runs = f"regexp_replace({classes}, r'{_RUN}', '$1')"
     return F.expr(
-        f"""CASE WHEN `{name}` IS NULL THEN 'null'
-                 WHEN length(`{name}`) > {_OVERLONG} THEN 'overlong'
-                 WHEN octet_length(`{name}`) = 36 AND `{name}` RLIKE r'{_UUID}' THEN 'UUID'
-                 ELSE '<' || {classes} || '>' END"""
+        f"""CASE WHEN {text} IS NULL THEN 'null'
+                 WHEN length({text}) > {_OVERLONG} THEN 'overlong'
+                 WHEN octet_length({text}) = 36 AND {text} RLIKE r'{_UUID}' THEN 'UUID'
+                 ELSE '<' || replace({runs}, 'Aa ') || '>' END"""
     )
 
 
-def _traits() -> Column:
-    """An array of (trait, context, value); an entry with a null does not apply to the record."""
-    state, anywhere = text_key("state_province"), F.lit("")
-    latitude, longitude = safe_double("latitude"), safe_double("longitude")
-    area = F.when(
-        on_globe(latitude, longitude),
-        F.format_string("%.0f/%.0f", F.round(latitude, -1), F.round(longitude, -1)),
-    ).when(~on_globe(latitude, longitude), "off the globe")
-
-    def agreement(deprecated: str, current: str) -> Column:
-        return (text_key(deprecated) == text_key(current)).cast("string")
-
+def _with_traits(records: DataFrame) -> DataFrame:
+    """Add `traits`, an array of (trait, context, value). One with a null does not apply."""
+    keys = {
+        "state_key": text_key("state_province"),
+        "north": safe_double("latitude"),
+        "east": safe_double("longitude"),
+    }
+    state, anywhere, mapped = F.col("state_key"), F.lit(""), on_globe("north", "east")
+    tens_of_degrees = F.expr("10 * int(rint(north / 10)) || '/' || 10 * int(rint(east / 10))")
+    area = F.when(mapped, tens_of_degrees).when(~mapped, "off the globe")
     traits = {f"shape of {name}": (anywhere, _shape(name)) for name in TEXT_COLUMNS} | {
         "category": (anywhere, text_key("brewery_type")),
         "country in this state": (state, text_key("country")),
         "map area in this state": (state, area),
         "state of this city": (text_key("city"), state),
         "state of this postal area": (F.substring(text_key("postal_code"), 1, 3), state),
-        "old and new state agree": (anywhere, agreement("state", "state_province")),
-        "old and new street agree": (anywhere, agreement("street", "address_1")),
+        "old and new state agree": (anywhere, text_key("state") == state),
+        "old and new street agree": (anywhere, text_key("street") == text_key("address_1")),
     }
-    return F.array(
-        *(
-            F.struct(F.lit(trait).alias("trait"), context.alias("context"), value.alias("value"))
-            for trait, (context, value) in traits.items()
-        )
-    )
+    entries = [
+        F.struct(F.lit(trait), *parts).cast("struct<trait: string, context: string, value: string>")
+        for trait, parts in traits.items()
+    ]
+    return records.withColumns(keys).withColumn("traits", F.array(*entries)).drop(*keys)
 
 
 def rank_records(raw: DataFrame) -> DataFrame:
@@ -88,7 +87,8 @@ def rank_records(raw: DataFrame) -> DataFrame:
             F.min("ingestion_timestamp").alias("first_seen"),
             F.max("ingestion_timestamp").alias("last_seen"),
         )
-        .withColumns({"record": digest(*TEXT_COLUMNS), "traits": _traits()})
+        .withColumn("record", digest(*TEXT_COLUMNS))
+        .transform(_with_traits)
     )
     traits = records.select("record", F.inline("traits")).dropna()
     findings = attach(traits, materialize(_surprises(traits)), ["trait", "context", "value"])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,18 @@ from lauter.operators.joins import union_all
 from lauter.operators.summaries import column_values, group_count, value_counts
 from lauter.sources.inputs import literal_frame
 
-CHECKS = ("not_null", "unique", "no_duplicate_keys", "accepted_values")
+# For each kind of check, the failures that one `value` held by `row_count` rows counts for.
+CHECKS = {
+    "not_null": "if(value IS NULL, row_count, 0)",
+    "unique": "int(value IS NOT NULL AND row_count > 1)",
+    "no_duplicate_keys": "int(row_count > 1)",
+    "accepted_values": "int(value IS NOT NULL AND array_contains(accepted, value) IS NOT TRUE)",
+}
+
+_DECLARED_SCHEMA = (
+    "assertion_id bigint, valid boolean, layer string, check_name string, column_name string, "
+    "accepted array<string>"
+)
 
 
 def null_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -53,19 +64,6 @@ class Assertion:
             return self.accepted is not None and column_types.get(self.column_name) == "string"
         return self.check_name in CHECKS and self.column_name in column_types
 
-    def failures(self) -> Column:
-        """The aggregate that counts the failures among a layer's `value_counts`."""
-        own = F.col("column_name") == self.column_name
-        if self.check_name == "not_null":
-            nulls = F.sum(F.when(own & F.isnull("value"), F.col("row_count")))
-            return F.coalesce(nulls, F.lit(0))
-        if self.check_name == "accepted_values":
-            accepted = [value for value in self.accepted if value is not None]
-            return F.count_if(own & outside("value", accepted))
-        if self.check_name == "unique":
-            own &= F.isnotnull("value")
-        return F.count_if(own & (F.col("row_count") > 1))
-
 
 def evaluate_assertions(
     layers: Mapping[str, DataFrame], assertions: Mapping[int, Assertion]
@@ -76,29 +74,34 @@ def evaluate_assertions(
     are null rows for `not_null` and distinct offending values for the other checks.
     """
     spark = next(iter(layers.values())).sparkSession
-    counted = [literal_frame(spark, [], "assertion_id bigint, failures bigint")]
-    for layer, rows in layers.items():
-        own = {
-            key: assertion
-            for key, assertion in assertions.items()
-            if assertion.layer == layer and assertion.fits(dict(rows.dtypes))
-        }
-        if own:
-            counted.append(_count_failures(rows, own))
+    types = {layer: dict(rows.dtypes) for layer, rows in layers.items()}
+    valid = {key: one for key, one in assertions.items() if one.fits(types.get(one.layer, {}))}
     declared = literal_frame(
         spark,
-        [(key, one.layer, one.column_name, one.check_name) for key, one in assertions.items()],
-        "assertion_id bigint, layer string, column_name string, check_name string",
+        [(key, key in valid, *astuple(one)) for key, one in assertions.items()],
+        _DECLARED_SCHEMA,
     )
-    failures = F.col("failures")
-    return declared.join(union_all(counted), "assertion_id", "left").withColumn(
-        "status", F.when(failures == 0, "passed").when(failures > 0, "failed").otherwise("invalid")
-    )
-
-
-def _count_failures(rows: DataFrame, assertions: Mapping[int, Assertion]) -> DataFrame:
-    columns = sorted({one.column_name for one in assertions.values()})
-    compared = {one.column_name for one in assertions.values() if one.check_name != "not_null"}
+    identity = ["assertion_id", "layer", "column_name", "check_name"]
+    # Every assertion starts from a row of its own, so that it has a result on an empty layer too.
+    findings = declared.selectExpr(*identity, "if(valid, 0L, NULL) AS failures")
+    if valid:
+        counts = union_all(
+            _checked_values(rows, own).withColumn("layer", F.lit(layer))
+            for layer, rows in layers.items()
+            if (own := [one for one in valid.values() if one.layer == layer])
+        )
+        cases = " ".join(f"WHEN '{check}' THEN {failures}" for check, failures in CHECKS.items())
+        met = counts.join(declared.where("valid"), ["layer", "column_name"])
+        findings = findings.union(met.selectExpr(*identity, f"CASE check_name {cases} END"))
+    failures = F.sum("failures")
+    status = F.when(failures == 0, "passed").when(failures > 0, "failed").otherwise("invalid")
+    return findings.groupBy(*identity).agg(failures.alias("failures"), status.alias("status"))
+
+
+def _checked_values(rows: DataFrame, assertions: Sequence[Assertion]) -> DataFrame:
+    """The `value_counts`, as text, of the columns that the assertions name."""
+    columns = sorted({one.column_name for one in assertions})
+    compared = {one.column_name for one in assertions if one.check_name != "not_null"}
     types = dict(rows.dtypes)
 
     def comparable(name: str) -> Column:
@@ -111,9 +114,4 @@ def _count_failures(rows: DataFrame, assertions: Mapping[int, Assertion]) -> Dat
         # Adding zero turns -0.0 into 0.0, so that equal numbers have equal text.
         return (F.col(name) + 0 if types[name] == "double" else F.col(name)).cast("string")
 
-    counts = value_counts(rows.select(*(comparable(name).alias(name) for name in columns)), columns)
-    results = [
-        F.struct(F.lit(key).cast("long").alias("assertion_id"), one.failures().alias("failures"))
-        for key, one in assertions.items()
-    ]
-    return counts.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    return value_counts(rows.select(*map(comparable, columns)).toDF(*columns), columns)

@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from lauter.functions.flags import all_present
 from lauter.functions.text import normalized
@@ -22,12 +22,17 @@ def conform_strings(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]
     """
     types = {field.name: field.dataType for field in rows.schema}
 
-    def as_string(name: str) -> Column:
-        if isinstance(types.get(name), ArrayType | MapType | StructType):
-            return F.to_json(name, {"ignoreNullFields": "false"})
-        return (F.col(name) if name in types else F.lit(None)).cast("string")
-
-    return rows.select(*(as_string(name).alias(name) for name in columns), *keep)
+    def as_string(name: str) -> Column | str:
+        match types.get(name):
+            case StringType():
+                return name
+            case ArrayType() | MapType() | StructType():
+                return F.to_json(name, {"ignoreNullFields": "false"})
+            case None:
+                return F.lit(None).cast("string")
+        return F.col(name).cast("string")
+
+    return rows.select(*map(as_string, columns), *keep).toDF(*columns, *keep)
 
 
 def cast_rename(

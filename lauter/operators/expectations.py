@@ -23,6 +23,10 @@ RESULT_COLUMNS = (
     "entry_no", "expectation_type", "column_name", "success",
     "element_count", "unexpected_count", "unexpected_percent",
 )
+_RESULT_TYPE = (
+    "struct<expectation_type: string, column_name: string, success: boolean, "
+    "unexpected_count: bigint, judged_count: bigint>"
+)
 
 
 class InvalidSuite(ValueError):
@@ -39,25 +43,13 @@ class Expectation(ABC):
         """Whether the arguments make sense for a table with these columns."""
 
     @abstractmethod
+    def measure(self, counted: Column) -> tuple[Column, Column | None, Column | None]:
+        """Aggregates over the `counted` rows: success, the unexpected rows and the rows judged."""
+
     def result(self, counted: Column) -> Column:
-        """The aggregate result over the rows for which `counted` holds."""
-
-    def _result(
-        self,
-        counted: Column,
-        success: Column,
-        column: str | None = None,
-        unexpected: Column | None = None,
-        unexpected_percent: Column | None = None,
-    ) -> Column:
-        return F.struct(
-            F.lit(self.expectation_type).alias("expectation_type"),
-            F.lit(column).cast("string").alias("column_name"),
-            success.alias("success"),
-            F.count_if(counted).alias("element_count"),
-            F.lit(unexpected).cast("long").alias("unexpected_count"),
-            F.lit(unexpected_percent).cast("double").alias("unexpected_percent"),
-        )
+        """The entry's type, column and measures as one struct."""
+        parts = (self.expectation_type, getattr(self, "column", None), *self.measure(counted))
+        return F.struct(*map(F.lit, parts)).cast(_RESULT_TYPE)
 
 
 @dataclass(frozen=True)
@@ -70,10 +62,9 @@ class NotNull(Expectation):
     def fits(self, column_types: Mapping[str, str]) -> bool:
         return isinstance(self.column, str) and self.column in column_types
 
-    def result(self, counted: Column) -> Column:
+    def measure(self, counted: Column) -> tuple[Column, Column, Column]:
         nulls = F.count_if(counted & F.isnull(self.column))
-        share = percent(nulls, F.count_if(counted))
-        return self._result(counted, nulls == 0, self.column, nulls, share)
+        return nulls == 0, nulls, F.count_if(counted)
 
 
 @dataclass(frozen=True)
@@ -92,10 +83,9 @@ class InSet(Expectation):
             and all(isinstance(value, str) for value in self.value_set)
         )
 
-    def result(self, counted: Column) -> Column:
+    def measure(self, counted: Column) -> tuple[Column, Column, Column]:
         strays = F.count_if(counted & outside(self.column, self.value_set))
-        share = percent(strays, F.count_if(counted & F.isnotnull(self.column)))
-        return self._result(counted, strays == 0, self.column, strays, share)
+        return strays == 0, strays, F.count_if(counted & F.isnotnull(self.column))
 
 
 @dataclass(frozen=True)
@@ -116,8 +106,8 @@ class RowCountBetween(Expectation):
         highest = float("inf") if self.max_value is None else self.max_value
         return row_count.between(lowest, highest)
 
-    def result(self, counted: Column) -> Column:
-        return self._result(counted, self.holds(F.count_if(counted)))
+    def measure(self, counted: Column) -> tuple[Column, None, None]:
+        return self.holds(F.count_if(counted)), None, None
 
 
 EXPECTATION_TYPES = {kind.expectation_type: kind for kind in (NotNull, InSet, RowCountBetween)}
@@ -194,18 +184,19 @@ def evaluate_suites(
         )
         for key, suite in suites.items()
     ]
-    groups = rows.groupBy(*by).agg(F.array(*evaluated).alias("suites"))
-    kept = [*groups.columns[:-1], "suite_key", "expectation_suite_name"]
+    groups = rows.groupBy(*by).agg(
+        F.count_if(counted).alias("element_count"), F.array(*evaluated).alias("suites")
+    )
     passed, total = F.expr("size(filter(results, result -> result.success))"), F.size("results")
+    verdict = {"suite_success": passed == total, "success_percent": percent(passed, total)}
+    identity = [*groups.columns[:-2], "suite_key", "expectation_suite_name"]
     return (
         groups.select("*", F.inline("suites"))
-        .select(
-            *kept,
-            (passed == total).alias("suite_success"),
-            percent(passed, total).alias("success_percent"),
-            F.posexplode("results").alias("index", "result"),
-        )
-        .selectExpr(*kept, "index + 1 AS entry_no", "result.*", "suite_success", "success_percent")
+        .withColumns(verdict)
+        .selectExpr("*", "posexplode(results) AS (index, result)")
+        .selectExpr("*", "index + 1 AS entry_no", "result.*")
+        .withColumn("unexpected_percent", percent("unexpected_count", "judged_count"))
+        .select(*identity, *RESULT_COLUMNS, *verdict)
     )
 
 

@@ -64,9 +64,11 @@ def dense_groups(
     touches, or else alone.
     """
     members, sites = _sites(points, key)
-    # A cell is taken whole only if that makes all its points core, so one link to it is enough.
+    # One site stands in for a cell only if all its points are core, so one link to it is enough.
     contacts = materialize(
-        _contacts(sites, radius_km, cell_sites, lightest_whole=min_neighbours + 1).drop("km")
+        _contacts(sites, radius_km, cell_sites, lightest_whole=min_neighbours + 1)
+        .groupBy("site", "other_site")
+        .agg(F.sum("weight").alias("weight"))
     )
     counts = materialize(contacts.groupBy("site").agg(F.expr("sum(weight) - 1 AS neighbour_count")))
     is_core = F.col("neighbour_count") >= min_neighbours
@@ -106,9 +108,10 @@ def _contacts(
 ) -> DataFrame:
     """Rows (`site`, `other_site`, `km`, `weight`) whose weights add up to the points in reach.
 
-    The site's own points are included. A row stands for the other site alone, or for its whole cell
-    if all of that is in reach of the site and of one another. `with_nearest` also searches inside
-    such cells, so that the nearest other site has a row, if need be of weight 0.
+    The site's own points are included. A cell is *solid* if it has at least `lightest_whole` points
+    and all are in reach of one another. One of its sites then stands in for the others, and a solid
+    cell that is wholly in reach gives a single row. `with_nearest` also searches inside such cells,
+    so that the nearest other site has a row under its own name, if need be of weight 0.
     """
     reach = chord_km(radius_km)
     side = 2 * (reach + _SLACK_KM)
@@ -116,11 +119,12 @@ def _contacts(
     found = []
     for level, (members, cells, is_last) in enumerate(_levels(sites, side, cell_sites)):
         if level == 0 and is_last:
-            return _compare(probes.withColumnRenamed("parent", "cell"), members, radius_km)
+            probes = probes.selectExpr("*", "parent AS cell", "NULL AS stand_in")
+            return _compare(probes, members, radius_km)
         met = materialize(_meet(probes, cells, reach, lightest_whole, with_nearest))
         found.append(met.where("whole").select("site", "other_site", "km", "weight"))
         deeper = met.where("descend").selectExpr(
-            *_SITE, "cell", "crowded", "counted OR whole AS counted", "bound"
+            *_SITE, "cell", "crowded", "counted OR whole AS counted", "bound", "stand_in"
         )
         found.append(_compare(deeper.where("NOT crowded"), members, radius_km))
         probes = deeper.where("crowded").drop("crowded").withColumnRenamed("cell", "parent")
@@ -173,14 +177,15 @@ def _meet(
     """Hold each probe against its parent's cells: take one `whole`, `descend`, or neither."""
     near = _length("greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0)")
     far = _length("greatest({axis} - min_{axis}, max_{axis} - {axis})")
-    span = F.greatest(far, _length("max_{axis} - min_{axis}"))
-    whole = ~F.col("counted") & (span < reach - _SLACK_KM) & (F.col("weight") >= lightest_whole)
+    across = _length("max_{axis} - min_{axis}")
+    solid = (across < reach - _SLACK_KM) & (F.col("weight") >= lightest_whole)
     met = (
         attach(probes, cells, ["parent"])
         .where(near <= reach + _SLACK_KM)
         .withColumns(
             {
-                "whole": whole,
+                "whole": solid & (far < reach - _SLACK_KM) & ~F.col("counted"),
+                "stand_in": F.when(solid & F.lit(not with_nearest), F.col("sample.site")),
                 "other_site": F.col("sample.site"),
                 "km": distance_km("latitude", "longitude", "sample.latitude", "sample.longitude"),
             }
@@ -192,8 +197,8 @@ def _meet(
         seen = F.min(F.when(F.col("other_site") != F.col("site"), F.col("km")))
         met = met.withColumn("bound", F.least("bound", seen.over(Window.partitionBy("site"))))
         descend |= near <= F.col("bound") + _SLACK_KM
-    kept = ["cell", "crowded", "counted", "whole", "bound", "other_site", "km", "weight"]
-    return met.select(*_SITE, *kept, descend.alias("descend")).where("whole OR descend")
+    walk = ["cell", "crowded", "counted", "whole", "bound", "stand_in", descend.alias("descend")]
+    return met.select(*_SITE, *walk, "other_site", "km", "weight").where("whole OR descend")
 
 
 def _compare(probes: DataFrame, members: DataFrame, radius_km: float) -> DataFrame:
@@ -204,6 +209,7 @@ def _compare(probes: DataFrame, members: DataFrame, radius_km: float) -> DataFra
         .where(_length("{axis} - other_{axis}") <= chord_km(radius_km) + _SLACK_KM)
         .withColumn("km", distance_km("latitude", "longitude", "other_latitude", "other_longitude"))
         .where(F.col("km") <= radius_km)
+        .withColumn("other_site", F.coalesce("stand_in", "other_site"))
         .selectExpr("site", "other_site", "km", "if(counted, 0, other_weight) AS weight")
     )
 

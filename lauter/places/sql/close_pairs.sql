@@ -1,4 +1,4 @@
--- Each pair of breweries at most 10 km apart, both ways round. A tenth of a degree north is 11 km.
+-- Each pair of breweries at most 10 km apart, in both orders. A tenth of a degree north is 11 km.
 -- uses: usable_points
 SELECT a.brewery_id, b.brewery_id AS other_id,
        2 * 6371 * asin(least(1, sqrt(

@@ -9,8 +9,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lauter.directory import RAW_COLUMNS, RAW_SCHEMA
-from lauter.operators.columns import fail_on_null
+from lauter.directory import RAW_SCHEMA, TEXT_COLUMNS
+from lauter.operators.columns import conform_strings, fail_on_null
 from lauter.plans.layers import cleaned_view, staged_view
 from lauter.sources.catalog import create_namespace, register_table, register_view
 from lauter.sources.files import Folder
@@ -123,4 +123,6 @@ class Warehouse:
 
 
 def _complete_raw(rows: DataFrame) -> DataFrame:
-    return fail_on_null(rows.select(*RAW_COLUMNS), "ingestion_timestamp")
+    """The rows under the raw table's fixed schema, whatever types a caller gave them."""
+    conformed = conform_strings(rows, TEXT_COLUMNS, keep=["ingestion_timestamp"])
+    return fail_on_null(conformed, "ingestion_timestamp")

@@ -102,7 +102,7 @@ def great_circle_km(a, b) -> float:
 
 @pytest.fixture(scope="module")
 def points() -> dict[str, tuple[float, float]]:
-    """Crowds of several sizes, across the date line, round a pole, at one spot and alone."""
+    """Crowds of several sizes, across the date line, around a pole, at one spot and alone."""
     random = Random(11)
     places = [
         (random.gauss(north, spread), (random.gauss(east, spread) + 180) % 360 - 180)
