@@ -75,9 +75,10 @@ def fields(element: ColumnOrName, names: Sequence[str]) -> Column:
 
 def as_written(value: ColumnOrName) -> Column:
     """A protected value as plain text: a string unchanged, anything else as compact JSON."""
-    value = as_column(value)
-    restored = F.regexp_replace(value, f'"?{_MARK}([^"]*)"?', "$1")
-    return F.when(value.contains(_MARK), restored).otherwise(value)
+    # Inside an array or object, a marked number still has its quotes.
+    for mark in (f'"{_MARK}', f'{_MARK}"', _MARK):
+        value = F.replace(value, F.lit(mark))
+    return value
 
 
 def element_kinds(text: ColumnOrName) -> Column:
@@ -133,7 +134,7 @@ def _without_nulls(parsed: Column) -> Column:
 
 
 def _protected(text: ColumnOrName) -> Column:
-    return F.regexp_replace(text, _NEXT_NUMBER_AT_RISK, f'$1"{_MARK}$2"')
+    return F.regexp_replace(text, _NEXT_NUMBER_AT_RISK, f'$1"{_MARK}$2{_MARK}"')
 
 
 def _spaced(text: ColumnOrName) -> Column:

@@ -34,20 +34,24 @@ _CASELESS_LETTERS = r"[\p{M}\p{Lo}]+"
 _RUN = r"(.)\1++"
 
 
-def _shape(name: str) -> Column:
-    """A field's runs of character classes, less its leading words: "12 Main St" is "<9 Aa>"."""
-    text = f"`{name}`"
-    cased = f"regexp_replace({text}, r'{_CASELESS_LETTERS}', 'a')"
-    classes = f"mask(if(octet_length({text}) = length({text}), {text}, {cased}), 'A', 'a', '9')"
-    runs = f"regexp_replace({classes}, r'{_RUN}', '$1')"
-    return F.expr(
-        f"""CASE WHEN {text} IS NULL THEN 'null'
-                 WHEN length({text}) > {_OVERLONG} THEN 'overlong'
-                 WHEN octet_length({text}) = 36 AND {text} RLIKE r'{_UUID}' THEN 'UUID'
-                 ELSE '<' || replace({runs}, 'Aa ') || '>' END"""
+def _shape(text: Column) -> Column:
+    """A text's runs of character classes, less its leading words: "12 Main St" is "<9 Aa>"."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    cased = F.when(is_ascii, text).otherwise(F.regexp_replace(text, _CASELESS_LETTERS, "a"))
+    runs = F.regexp_replace(F.mask(cased, *map(F.lit, "Aa9")), _RUN, "$1")
+    return (
+        F.when(text.isNull(), "null")
+        .when(F.length(text) > _OVERLONG, "overlong")
+        .when(text.rlike(_UUID), "UUID")
+        .otherwise(F.concat(F.lit("<"), F.replace(runs, F.lit("Aa ")), F.lit(">")))
     )
 
 
+def _trait(name: Column | str, context: Column, value: Column) -> Column:
+    parts = F.struct(F.lit(name), context, value)
+    return parts.cast("struct<trait: string, context: string, value: string>")
+
+
 def _with_traits(records: DataFrame) -> DataFrame:
     """Add `traits`, an array of (trait, context, value). One with a null does not apply."""
     keys = {
@@ -58,20 +62,22 @@ def _with_traits(records: DataFrame) -> DataFrame:
     state, anywhere, mapped = F.col("state_key"), F.lit(""), on_globe("north", "east")
     tens_of_degrees = F.expr("10 * int(rint(north / 10)) || '/' || 10 * int(rint(east / 10))")
     area = F.when(mapped, tens_of_degrees).when(~mapped, "off the globe")
-    traits = {f"shape of {name}": (anywhere, _shape(name)) for name in TEXT_COLUMNS} | {
-        "category": (anywhere, text_key("brewery_type")),
-        "country in this state": (state, text_key("country")),
-        "map area in this state": (state, area),
-        "state of this city": (text_key("city"), state),
-        "state of this postal area": (F.substring(text_key("postal_code"), 1, 3), state),
-        "old and new state agree": (anywhere, text_key("state") == state),
-        "old and new street agree": (anywhere, text_key("street") == text_key("address_1")),
-    }
-    entries = [
-        F.struct(F.lit(trait), *parts).cast("struct<trait: string, context: string, value: string>")
-        for trait, parts in traits.items()
-    ]
-    return records.withColumns(keys).withColumn("traits", F.array(*entries)).drop(*keys)
+    # One expression applied to all fields: sixteen copies would be too much code for the JIT.
+    shapes = F.zip_with(
+        F.lit([f"shape of {name}" for name in TEXT_COLUMNS]),
+        F.array(*TEXT_COLUMNS),
+        lambda name, text: _trait(name, anywhere, _shape(text)),
+    )
+    relations = F.array(
+        _trait("category", anywhere, text_key("brewery_type")),
+        _trait("country in this state", state, text_key("country")),
+        _trait("map area in this state", state, area),
+        _trait("state of this city", text_key("city"), state),
+        _trait("state of this postal area", F.substring(text_key("postal_code"), 1, 3), state),
+        _trait("old and new state agree", anywhere, text_key("state") == state),
+        _trait("old and new street agree", anywhere, text_key("street") == text_key("address_1")),
+    )
+    return records.withColumns(keys).withColumn("traits", F.concat(shapes, relations)).drop(*keys)
 
 
 def rank_records(raw: DataFrame) -> DataFrame:

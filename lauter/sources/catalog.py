@@ -1,10 +1,15 @@
-"""Names in the session's catalog, through which SQL users reach published data."""
+"""Names in the session's catalog, through which SQL users reach published data.
+
+Locations are made absolute first, or the catalog would look for a relative one in its own folder.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from lauter.sources.files import Folder
+
 
 def sql_string(text: str) -> str:
     """The text as a Spark SQL literal."""
@@ -13,6 +18,7 @@ def sql_string(text: str) -> str:
 
 def create_namespace(spark: SparkSession, name: str, location: str) -> None:
     """Create a namespace unless it exists."""
+    location = Folder(spark, location).absolute()
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {sql_string(location)}")
 
 
@@ -22,6 +28,7 @@ def register_table(spark: SparkSession, name: str, location: str, schema: Struct
     Moving the pointer is one catalog operation, and views over the table follow it. A view or a
     managed table of that name is somebody else's, and is refused rather than replaced.
     """
+    location = Folder(spark, location).absolute()
     if spark.catalog.tableExists(name):
         kind = spark.catalog.getTable(name).tableType
         if kind != "EXTERNAL":

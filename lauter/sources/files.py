@@ -15,6 +15,10 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """The path with its file system and from its root, so that it means the same anywhere."""
+        return self._fs.makeQualified(self._at("")).toString()
+
     def names(self, child: str = "") -> list[str]:
         """The visible entries of the folder or of a child folder, sorted; none if it is absent."""
         folder = self._at(child)

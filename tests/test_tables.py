@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -11,6 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lauter.operators import joins
+from lauter.plans.warehouse import Warehouse
 from lauter.sources import catalog, scratch
 from lauter.sources.files import Folder
 from lauter.sources.inputs import MAX_SETTINGS_ROWS, settings_rows
@@ -102,6 +104,13 @@ def test_a_catalog_name_follows_a_change_of_schema(spark, warehouse):
     assert rows_of(spark.table(warehouse.name("summary"))) == [("a", 1)]
 
 
+def test_a_warehouse_may_be_named_by_a_relative_path(spark, warehouse):
+    nearby = Warehouse(spark, os.path.relpath(f"{warehouse.root} 50% full"), warehouse.prefix)
+    for id in ("first", "second"):
+        nearby.replace_raw(raw_frame(spark, [raw_row(id)]))
+        assert rows_of(nearby.layer("cleaned"), "brewery_id") == [id]
+
+
 def test_a_managed_table_is_not_taken_over(spark, warehouse, tmp_path):
     catalog.create_namespace(spark, f"{warehouse.prefix}_summary", str(tmp_path / "it's theirs"))
     spark.range(2).write.saveAsTable(warehouse.name("summary"))
