@@ -16,11 +16,15 @@ from lauter.sources.inputs import SCHEMAS
 from tests.odd_tables import odd_tables
 from tests.samples import write_table
 
+# No job here runs long enough for the JVM's optimizing compiler to pay off.
+_SHORT_JOBS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.extraJavaOptions": _SHORT_JOBS,
         "spark.driver.memory": "4g",
         "spark.log.level": "OFF",
         "spark.sql.shuffle.partitions": "8",

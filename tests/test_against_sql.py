@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
@@ -33,12 +35,31 @@ def with_json_respelled(table: pa.Table) -> pa.Table:
     return table.drop_columns("record_json").append_column("record_json", [pa.array(texts, "utf8")])
 
 
+@pytest.fixture(scope="module")
+def results(spark, request) -> Iterator[dict[tuple[str, str], Future[pa.Table]]]:
+    """The rows of every selected query. Small Spark jobs mostly wait, so several run at once."""
+
+    def run(name: str, data_dir: str) -> pa.Table:
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    selected = [
+        (test.callspec.params["name"], test.callspec.params["data"])
+        for test in request.session.items
+        if test.function is test_query_matches_its_statement
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, data): pool.submit(run, name, request.getfixturevalue(data))
+        for name, data in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", EXACT)
 @pytest.mark.parametrize("data", ["small_dir", "odd_dir", "empty_dir"])
-def test_query_matches_its_statement(spark, request, data, name):
-    data_dir = request.getfixturevalue(data)
-    actual = QUERIES[name](spark, data_dir).toArrow()
-    expected = run_sql(statement(SHARED_STATEMENTS.get(name, name)), data_dir)
+def test_query_matches_its_statement(results, request, data, name):
+    expected = run_sql(statement(SHARED_STATEMENTS.get(name, name)), request.getfixturevalue(data))
+    actual = results[name, data].result()
     assert_same_rows(with_json_respelled(actual), with_json_respelled(expected))
 
 
