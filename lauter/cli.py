@@ -370,7 +370,7 @@ def _suggest_suite(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 @_job("unused")
 def _unused(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Print the folders that no table needs any more. Nothing is deleted."""
+    """Print, without deleting, the folders that no table needs. Run it while no job is writing."""
     for name in warehouse.folder().names():
         for folder in warehouse.table(name).unused_folders():
             print(folder)

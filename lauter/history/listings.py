@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from lauter.directory import TEXT_COLUMNS
 from lauter.functions.flags import raised_flags
 from lauter.functions.numbers import percent
-from lauter.history.loads import LOAD, numbered_loads
+from lauter.history.loads import LOAD, numbered_loads, with_load
 from lauter.operators.columns import drop_nulls
-from lauter.operators.joins import attach
 from lauter.operators.ranking import first_per_key
 from lauter.operators.records import check_files, conform_records, is_accepted
 from lauter.plans.layers import clean
@@ -58,7 +57,7 @@ def versions(staged: DataFrame, tracked: Sequence[str] = TRACKED_COLUMNS) -> Dat
 def presence(raw: DataFrame) -> DataFrame:
     """When each id was first and last seen, and how many loads missed it in between and since."""
     loads, load_count = numbered_loads(raw)
-    seen = attach(drop_nulls(raw, "id").select("id", LOAD).distinct(), loads, [LOAD])
+    seen = with_load(drop_nulls(raw, "id").select("id", LOAD).distinct(), loads, load_count)
     previous = F.lag("load_no").over(Window.partitionBy("id").orderBy("load_no"))
     return (
         seen.withColumn("gap", F.coalesce(F.col("load_no") - previous - 1, F.lit(0)))

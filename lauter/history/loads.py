@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lauter.operators.expectations import RowCountBetween
-from lauter.operators.joins import attach
+from lauter.operators.joins import attach, broadcast_if_small
 from lauter.operators.ranking import with_total_before
 from lauter.operators.summaries import group_count, value_counts
 from lauter.plans.layers import SUMMARY_INPUTS, clean, stage, summarize
@@ -27,6 +27,11 @@ def numbered_loads(raw: DataFrame) -> tuple[DataFrame, int]:
     return materialize_counting(numbered.select(LOAD, "load_no", "row_count"))
 
 
+def with_load(rows: DataFrame, loads: DataFrame, load_count: int) -> DataFrame:
+    """Add each row's load. Loads are few and large, so a shuffle by load is the last resort."""
+    return attach(rows, broadcast_if_small(loads, 8 * len(loads.columns) * load_count), [LOAD])
+
+
 def volume_anomalies(
     raw: DataFrame, bounds: RowCountBetween, recent_loads: int = 5, tolerance_percent: float = 20
 ) -> DataFrame:
@@ -61,9 +66,9 @@ def mix_drift(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Each value's share counts once for its own load and once, negated, for the next.
     """
-    loads, _ = numbered_loads(raw)
+    loads, load_count = numbered_loads(raw)
     sizes = loads.withColumnRenamed("row_count", "load_rows")
-    shares = attach(value_counts(raw, columns, by=[LOAD]), sizes, [LOAD]).selectExpr(
+    shares = with_load(value_counts(raw, columns, by=[LOAD]), sizes, load_count).selectExpr(
         "column_name",
         "value",
         """stack(2, load_no, row_count / load_rows,
@@ -96,7 +101,7 @@ def state_trend(raw: DataFrame) -> DataFrame:
     last = F.lead("load_no", 1, load_count).over(timeline) - 1
     total = F.col("total_breweries")
     return (
-        attach(summaries, loads, [LOAD])
+        with_load(summaries, loads, load_count)
         .withColumn("covers", F.sequence(first, last))
         .withColumn("covered", F.explode("covers"))
         .selectExpr(

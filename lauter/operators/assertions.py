@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauter.functions.flags import all_present, outside
-from lauter.operators.joins import union_all
+from lauter.operators.joins import broadcast_if_small, union_all
 from lauter.operators.summaries import column_values, group_count, value_counts
 from lauter.sources.inputs import literal_frame
 
@@ -91,7 +91,8 @@ def evaluate_assertions(
             if (own := [one for one in valid.values() if one.layer == layer])
         )
         cases = " ".join(f"WHEN '{check}' THEN {failures}" for check, failures in CHECKS.items())
-        met = counts.join(declared.where("valid"), ["layer", "column_name"])
+        runnable = broadcast_if_small(declared.where("valid"), len(repr(valid).encode()))
+        met = counts.join(runnable, ["layer", "column_name"])
         findings = findings.union(met.selectExpr(*identity, f"CASE check_name {cases} END"))
     failures = F.sum("failures")
     status = F.when(failures == 0, "passed").when(failures > 0, "failed").otherwise("invalid")

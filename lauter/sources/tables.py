@@ -109,7 +109,7 @@ class Table:
         return self._publish(before, kept, added, rows.schema, {})
 
     def unused_folders(self) -> list[str]:
-        """The folders of failed and fully superseded writes."""
+        """The folders of failed and fully superseded writes, and of any that is still running."""
         used = {folder.split("/")[0] for folder in self.version().folders}
         return [self._data_path(name) for name in self._folder.names("data") if name not in used]
 

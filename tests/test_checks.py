@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -36,6 +37,17 @@ def test_similar_checks_treat_null_differently(spark):
     assert rows_of(assertions.unaccepted_values(rows, "key", ["a"])) == [("", 2), ("A", 1)]
 
 
+def test_instants_that_read_alike_when_summer_time_ends_are_still_unique(spark):
+    instants = [(datetime(2026, 10, 25, hour, 30, tzinfo=UTC),) for hour in (0, 1)]
+    layers = {"raw": frame(spark, instants, "at timestamp")}
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        results = assertions.evaluate_assertions(layers, {1: Assertion("raw", "unique", "at")})
+        assert rows_of(results, "status") == ["passed"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_an_invalid_or_failed_assertion_does_not_stop_the_others(spark):
     values = [0.0, -0.0, float("nan"), float("nan"), None, None]
     layers = {"points": frame(spark, zip(values), "x double")}
