@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lauter.operators.joins import attach
-from lauter.sources.scratch import materialize
+from lauter.sources.scratch import materialize, materialize_counting
 
 
 def connected_components(
@@ -31,9 +31,14 @@ def connected_components(
         F.greatest(left, right).alias("node"), F.least(left, right).alias("root")
     )
     while True:
-        links = materialize(_collapse_locally(links, edges_in_memory))
+        # Rebalancing brings a root's edges together, but splits those of a root that has too many.
+        gathered = links.hint("rebalance", "root")
+        links, link_count = materialize_counting(_collapse_locally(gathered, edges_in_memory))
         if _is_settled(links):
             return links
+        if link_count <= edges_in_memory:
+            # What is left is a single chunk, and collapsing that settles it.
+            return materialize(_collapse_locally(links.coalesce(1), edges_in_memory))
         links = _small_star(_large_star(links))
 
 
@@ -89,5 +94,4 @@ def _collapse_locally(links: DataFrame, edges_in_memory: int) -> DataFrame:
         if chunk:
             yield collapse(pa.Table.from_batches(chunk))
 
-    # Rebalancing brings a root's edges together, but splits those of a root that has too many.
-    return links.hint("rebalance", "root").mapInArrow(collapse_chunks, links.schema)
+    return links.mapInArrow(collapse_chunks, links.schema)

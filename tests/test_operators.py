@@ -43,12 +43,14 @@ def scattered(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
-def test_components_of_a_long_chain_a_hub_and_loose_ends(spark, scattered):
+@pytest.mark.parametrize("edges_in_memory", [1_000_000, 50])
+def test_components_of_a_long_chain_a_hub_and_loose_ends(spark, scattered, edges_in_memory):
     random = Random(5)
     chain = [f"n{number}" for number in random.sample(range(1000), 200)]
     edges = [*zip(chain, chain[1:]), *(("🍺", f"leaf{number}") for number in range(100))]
     edges += [("", "é"), ("é", ""), ("self", "self"), ("\N{FULLWIDTH DIGIT ONE}", "🍻")]
-    found = connected_components(frame(spark, edges, "a string, b string"), "a", "b")
+    graph = frame(spark, edges, "a string, b string")
+    found = connected_components(graph, "a", "b", edges_in_memory)
     assert rows_of(found) == sorted(pair for pair in roots_of(edges).items() if pair[0] != pair[1])
 
 
