@@ -8,16 +8,21 @@ hold, which saves most of the passes.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lauter.operators.joins import attach
-from lauter.sources.scratch import materialize, materialize_counting
+from lauter.sources.scratch import materialize
+
+# Tasks carry this module's code with them, so that executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def connected_components(
@@ -33,15 +38,24 @@ def connected_components(
     while True:
         # Rebalancing brings a root's edges together, but splits those of a root that has too many.
         gathered = links.hint("rebalance", "root")
-        links, link_count = materialize_counting(_collapse_locally(gathered, edges_in_memory))
+        links = materialize(_collapse_locally(gathered, edges_in_memory))
         if _is_settled(links):
             return links
-        if link_count <= edges_in_memory:
-            # What is left is a single chunk, and collapsing that settles it.
-            return materialize(_collapse_locally(links.coalesce(1), edges_in_memory))
         links = _small_star(_large_star(links))
 
 
+def smallest_connected(ends: np.ndarray, size: int) -> np.ndarray:
+    """For nodes 0 to `size - 1`, the smallest node that the edges, a column each, connect it to."""
+    root = np.arange(size, dtype=ends.dtype)
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(onward := root[root], root):
+            root = onward
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return root
+
+
 def _is_settled(links: DataFrame) -> bool:
     """Whether every node has one root, and no root has a root of its own."""
     roles = links.selectExpr("stack(2, node, true, root, false) AS (node, is_member)")
@@ -73,13 +87,7 @@ def _collapse_locally(links: DataFrame, edges_in_memory: int) -> DataFrame:
     def collapse(chunk: pa.Table) -> pa.RecordBatch:
         nodes = pc.unique(pa.chunked_array(chunk["node"].chunks + chunk["root"].chunks)).sort()
         ends = np.stack([pc.index_in(column, nodes).to_numpy() for column in chunk.columns])
-        root = np.arange(len(nodes))
-        while ends.size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(onward := root[root], root):
-                root = onward
-            ends = root[ends]
-            ends = ends[:, ends[0] != ends[1]]
+        root = smallest_connected(ends, len(nodes))
         members = np.flatnonzero(root != np.arange(len(nodes)))
         stars = [nodes.take(members), nodes.take(root[members])]
         return pa.record_batch(stars, schema=chunk.schema)
