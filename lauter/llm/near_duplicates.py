@@ -1,9 +1,12 @@
 """Classes of near-duplicate documents, by the probability Jaccard similarity of their shingles.
 
-Documents that agree in a band of their ProbMinHash signatures share a bucket. The classes are those
-that comparing all pairs of every bucket exactly would give, but few of the pairs are compared.
-Members are compared with their bucket's pivots only: first one, then ever more. A bucket is done
-once it holds a single class, and a document once too little of it occurs in other classes.
+Documents that agree in a band of their ProbMinHash signatures share a bucket, and each is verified
+against its bucket's first document. That settles a group of copies of any size at linear cost.
+
+Buckets that still hold several classes are neither cut short nor paired up. Their documents are
+dealt anew by their rarest shingles, as in the prefix filter of Xiao et al., "Efficient Similarity
+Joins for Near Duplicate Detection" (2008), which loses no link but parts documents that only share
+a template. They meet ever more pivots of their buckets, until no bucket can give another link.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lauter.llm.arrays import (
@@ -21,13 +24,13 @@ from lauter.llm.arrays import (
     flat_bytes,
     list_array,
     offsets_of,
-    row_numbers,
     struct_array,
 )
 from lauter.llm.frames import (
     fingerprint,
     lookup_table,
     per_text,
+    row_keys,
     unused_name,
     valid_text,
     whole_text,
@@ -35,10 +38,12 @@ from lauter.llm.frames import (
 from lauter.llm.probminhash import band_keys, probability_jaccard, signatures
 from lauter.llm.words import shingle_bags
 from lauter.operators.components import connected_components
-from lauter.operators.joins import attach
+from lauter.operators.joins import attach, with_prefix
 from lauter.sources.scratch import materialize, materialize_counting
 
-_PIVOT_GROWTH = 32
+_MEMBER = ("bucket", "doc_id", "class_id", "total", "rest", "repeats")
+_PIVOT_GROWTH = 64
+_ROUNDING = 1e-9
 
 
 def near_duplicate_classes(
@@ -98,53 +103,85 @@ def _roots(docs: DataFrame, threshold: float, width: int, bands: int, band_size:
     sketches = materialize(texts.select("doc_id", content, sketch))
 
     # Only the first of a text's exact copies enters the buckets.
-    firsts = sketches.groupBy("content").agg(F.min("doc_id").alias("root"), F.count("*").alias("n"))
-    copies = attach(sketches, lookup_table(firsts.where("n > 1"), 96), ["content"], "left")
-    is_copy = F.coalesce(F.col("doc_id") > F.col("root"), F.lit(False))
-    links = copies.where(is_copy).select(F.col("doc_id").alias("node"), "root")
-    members = copies.where(~is_copy).select(
-        F.explode("buckets").alias("bucket"), "doc_id", F.col("doc_id").alias("class_id")
-    )
-
-    pivots = 1
-    members, _ = _open_buckets(members)
-    texts = materialize(_texts_of(texts, members).distinct())
-    while True:
+    firsts = materialize(sketches.groupBy("content", "buckets").agg(F.min("doc_id").alias("root")))
+    links = attach(sketches, firsts, ["content"]).select(F.col("doc_id").alias("node"), "root")
+    # A band says nothing of what its members lack, so each enters as one shingle that all have.
+    members = firsts.selectExpr("explode(buckets) AS bucket", "root AS doc_id", "root AS class_id")
+    members = members.selectExpr("*", "1L AS total", "1L AS rest", "0L AS repeats")
+
+    def settle(members: DataFrame, links: DataFrame, pivots: int) -> tuple[DataFrame, DataFrame]:
+        """Link members to about so many pivots per bucket, which have then met all and leave."""
         draw = F.pmod(F.xxhash64("doc_id", F.lit(pivots)), 2**30) / 2**30
-        is_pivot = (F.col("doc_id") == F.col("first")) | (draw * F.col("size") < pivots - 1)
-        similar = _similar(_pairs(members.withColumn("is_pivot", is_pivot)), texts, threshold, width)
+        is_pivot = (F.col("doc_id") == F.col("first")) | (draw * F.col("peers") < pivots - 1)
+        members = members.withColumn("is_pivot", is_pivot)
+        similar = _similar(_pairs(members, threshold), texts, threshold, width)
         links = connected_components(links.union(similar), "node", "root")
+        rest = attach(members.where("NOT is_pivot"), links.toDF("doc_id", "root"), ["doc_id"], "left")
+        return rest.withColumn("class_id", F.coalesce("root", "doc_id")), links
+
+    members = materialize(_open_buckets(members, threshold))
+    texts = materialize(_texts_of(texts, members).distinct())
+    members, links = settle(members, links, pivots=1)
 
-        members = attach(members.where(~is_pivot), links.toDF("doc_id", "root"), ["doc_id"], "left")
-        members, left = _open_buckets(members.withColumn("class_id", F.coalesce("root", "doc_id")))
-        if left:
-            members, left = _open_buckets(_linkable(members, texts, threshold, width))
+    members = _prefix_buckets(_open_buckets(members, threshold), texts, threshold, width)
+    pivots = 1
+    while True:
+        members, left = materialize_counting(_open_buckets(members, threshold))
         if not left:
             return links
-        pivots *= _PIVOT_GROWTH
+        members, links = settle(members, links, pivots := pivots * _PIVOT_GROWTH)
 
 
-def _open_buckets(members: DataFrame) -> tuple[DataFrame, int]:
-    """The members of buckets with several classes, with the bucket's `size` and `first` id."""
-    members = members.select("bucket", "doc_id", "class_id")
-    buckets = members.groupBy("bucket").agg(
-        F.count("*").alias("size"),
-        F.min("doc_id").alias("first"),
-        (F.min("class_id") < F.max("class_id")).alias("is_open"),
+def _could_link(threshold: float) -> Column:
+    """Whether a member could be similar enough to an `other_` member of its bucket.
+
+    A member has a `total` weight, of which `rest` distinct shingles and `repeats` further
+    occurrences of these may be common ones. If two documents have 1/a and 1/b of their weight in
+    common shingles, their similarity is at most 1 / (a + b - 1).
+    """
+    common = F.least("rest", "other_rest")
+    a, b = (F.col(f"{side}total") / (common + F.col(f"{side}repeats")) for side in ("", "other_"))
+    return a + b - 1 <= 1 / threshold + _ROUNDING
+
+
+def _open_buckets(members: DataFrame, threshold: float) -> DataFrame:
+    """The members that could be linked to another class, with their bucket's `first` document.
+
+    Pivots are drawn from the members that head a class and from the others apart; `peers` is the
+    number to draw from. So a few loners beside a huge class all become pivots at once.
+    """
+    members = members.select(*_MEMBER)
+    best_case = {"total": F.min, "rest": F.max, "repeats": F.max}
+    buckets = (
+        members.groupBy("bucket")
+        .agg(
+            F.count("*").alias("size"),
+            F.min("doc_id").alias("first"),
+            F.min("class_id").alias("oldest"),
+            F.max("class_id").alias("newest"),
+            F.count_if(F.col("doc_id") == F.col("class_id")).alias("classes"),
+            *(best(name).alias(f"other_{name}") for name, best in best_case.items()),
+        )
+        .where("oldest < newest")
     )
-    return materialize_counting(attach(members, lookup_table(buckets.where("is_open")), ["bucket"]))
+    hopeful = attach(members, buckets, ["bucket"]).where(_could_link(threshold))
+    return hopeful.selectExpr(*_MEMBER, "first", "if(doc_id = class_id, classes, size) AS peers")
 
 
 def _texts_of(texts: DataFrame, members: DataFrame) -> DataFrame:
     return texts.join(lookup_table(members.select("doc_id").distinct(), 32), "doc_id", "left_semi")
 
 
-def _pairs(members: DataFrame) -> DataFrame:
-    """Each pivot with the members of other classes in its buckets, once per pair."""
-    pivots = members.where("is_pivot").select("bucket", "doc_id", "class_id")
-    met = attach(members, pivots.toDF("bucket", "pivot", "pivot_class").distinct(), ["bucket"])
-    ends = F.greatest("doc_id", "pivot").alias("node"), F.least("doc_id", "pivot").alias("root")
-    return met.where(F.col("class_id") != F.col("pivot_class")).select(*ends).distinct()
+def _pairs(members: DataFrame, threshold: float) -> DataFrame:
+    """Each pivot with the members of its buckets that it could be linked to, once per pair."""
+    pivots = with_prefix(members.where("is_pivot").select(*_MEMBER), "other_", keep=["bucket"])
+    return (
+        attach(members, pivots, ["bucket"])
+        .where((F.col("class_id") != F.col("other_class_id")) & _could_link(threshold))
+        .select(F.greatest("doc_id", "other_doc_id"), F.least("doc_id", "other_doc_id"))
+        .toDF("node", "root")
+        .distinct()
+    )
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, threshold: float, width: int) -> DataFrame:
@@ -164,24 +201,28 @@ def _similar(pairs: DataFrame, texts: DataFrame, threshold: float, width: int) -
     return pairs.mapInArrow(verify, pairs.select("node", "root").schema)
 
 
-def _linkable(members: DataFrame, texts: DataFrame, threshold: float, width: int) -> DataFrame:
-    """The members that could still be linked to another class.
+def _prefix_buckets(members: DataFrame, texts: DataFrame, threshold: float, width: int) -> DataFrame:
+    """The members' documents, in a bucket for each shingle that could be a link's rarest one."""
 
-    A similarity never exceeds the share of either document's weight that the other one has too. So
-    documents that merely have a passage in common leave here, without being compared in pairs.
-    """
-
-    def shares(texts: pa.Array) -> pa.Array:
+    def counted(texts: pa.Array) -> pa.Array:
         bags = shingle_bags(texts, width)
-        rows = row_numbers(bags.offsets)
-        share = bags.counts / np.bincount(rows, bags.counts)[rows]
-        return list_array(struct_array(shingle=bags.terms, share=share), bags.offsets)
+        return list_array(struct_array(bucket=bags.terms, weight=bags.counts), bags.offsets)
 
-    weighted = per_text(shares, "array<struct<shingle: long, share: double>>")(F.col("text"))
+    weighted = per_text(counted, "array<struct<bucket: long, weight: long>>")(F.col("text"))
     classes = lookup_table(members.select("doc_id", "class_id").distinct())
-    shingles = texts.join(classes, "doc_id").select("doc_id", "class_id", F.inline(weighted))
-    in_several = (F.min("class_id") < F.max("class_id")).alias("in_several")
-    common = shingles.groupBy("shingle").agg(in_several).where("in_several")
-    bounds = attach(shingles, common, ["shingle"]).groupBy("doc_id").agg(F.sum("share").alias("bound"))
-    hopeful = bounds.where(F.round("bound", 9) >= threshold).select("doc_id")
-    return members.join(lookup_table(hopeful, 32), "doc_id", "left_semi")
+    keys = row_keys()
+    owned = texts.join(classes, "doc_id").withColumns(keys)
+    shingles = materialize(owned.select(*keys, "class_id", F.inline(weighted)))
+    # A shingle of a single class links nothing new, however often that class has it.
+    holders = F.when(F.min("class_id") < F.max("class_id"), F.count("*")).alias("holders")
+    shared = shingles.groupBy("bucket").agg(holders).where("holders IS NOT NULL")
+
+    document = Window.partitionBy(*keys)
+    no_rarer = document.orderBy(F.desc_nulls_last("holders"), "bucket")
+    rest, rest_weight = F.row_number().over(no_rarer), F.sum("weight").over(no_rarer)
+    return materialize(
+        attach(shingles, shared, ["bucket"], "left")
+        .withColumns({"total": F.sum("weight").over(document), "rest": rest, "repeats": rest_weight - rest})
+        .where(F.col("holders").isNotNull() & (F.expr("(rest + repeats) / total") >= threshold - _ROUNDING))
+        .select(*_MEMBER)
+    )
