@@ -5,18 +5,29 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from lauter.sources.scratch import materialize
+
 # The most data that is ever sent to every executor on this library's say-so.
 BROADCAST_BYTES = 32 * 2**20
 
 
-def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, measured_bytes: float) -> DataFrame:
     """Mark a join side for broadcast if its measured size allows; else the join is a shuffle."""
     return F.broadcast(rows) if measured_bytes <= BROADCAST_BYTES else rows
 
 
+def measured_lookup(rows: DataFrame) -> DataFrame:
+    """Store a join side of flat columns, and mark it for broadcast if it turns out small."""
+    names = (name for name, kind in rows.dtypes if kind == "string")
+    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name in names)
+    row_bytes, seen = sum(texts, F.lit(32 + 8 * len(rows.columns))), Observation()
+    stored = materialize(rows.observe(seen, F.sum(row_bytes).alias("bytes")))
+    return broadcast_if_small(stored, seen.get["bytes"] or 0)
+
+
 def attach(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

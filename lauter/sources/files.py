@@ -14,6 +14,7 @@ class Folder:
         self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made = []
 
     def absolute(self) -> str:
         """The path with its file system and from its root, so that it means the same anywhere."""
@@ -65,7 +66,13 @@ class Folder:
         made = self._at(name)
         self._fs.mkdirs(made)
         self._fs.deleteOnExit(made)
+        self._made.append(made)
         return f"{self.path}/{name}"
 
+    def remove_temporary_folders(self, keep: int) -> None:
+        """Remove the temporary folders that this very object has made, but for the last `keep`."""
+        while len(self._made) > keep:
+            self._fs.delete(self._made.pop(0), True)
+
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -38,10 +38,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and later joins are planned from the real size instead of an estimate.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession))
 
 
 def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
@@ -52,6 +49,24 @@ def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tu
     return stored, seen.get["rows"]
 
 
+class LoopState:
+    """`materialize` for the state of a loop. Storing a state removes the one before."""
+
+    def __init__(self, spark: SparkSession):
+        self._shared = Folder(spark, shared_folder(spark))
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write the next state, which may be derived from the last."""
+        stored = _store(rows, self._shared.create_temporary_folder("lauter"))
+        self._shared.remove_temporary_folders(keep=1)
+        return stored
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(path := f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the length of a block. Lost parts are recomputed."""
