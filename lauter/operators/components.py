@@ -15,11 +15,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lauter.operators.joins import attach
-from lauter.sources.scratch import materialize
+from lauter.operators.joins import attach, broadcast_if_small
+from lauter.sources.scratch import LoopState
 
 # Tasks carry this module's code with them, so that executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -35,13 +35,17 @@ def connected_components(
     links = edges.where(F.col(left) != F.col(right)).select(
         F.greatest(left, right).alias("node"), F.least(left, right).alias("root")
     )
+    # Rebalancing brings a root's edges together, but splits those of a root that has too many.
+    links, state = links.hint("rebalance", "root"), LoopState(edges.sparkSession)
+    row_bytes = F.expr("48 + octet_length(string(node)) + octet_length(string(root))")
     while True:
-        # Rebalancing brings a root's edges together, but splits those of a root that has too many.
-        gathered = links.hint("rebalance", "root")
-        links = materialize(_collapse_locally(gathered, edges_in_memory))
-        if _is_settled(links):
-            return links
-        links = _small_star(_large_star(links))
+        seen = Observation()
+        collapsed = _collapse_locally(links, edges_in_memory)
+        links = state.store(collapsed.observe(seen, F.sum(row_bytes).alias("bytes")))
+        tangled, repeated = _flaws(links)
+        if not tangled:
+            return links.distinct() if repeated else links
+        links = _small_star(_large_star(links, seen.get["bytes"]), seen.get["bytes"])
 
 
 def smallest_connected(ends: np.ndarray, size: int) -> np.ndarray:
@@ -56,28 +60,32 @@ def smallest_connected(ends: np.ndarray, size: int) -> np.ndarray:
     return root
 
 
-def _is_settled(links: DataFrame) -> bool:
-    """Whether every node has one root, and no root has a root of its own."""
-    roles = links.selectExpr("stack(2, node, true, root, false) AS (node, is_member)")
-    tangled = F.expr("bool_or(is_member) AND count(*) > 1").alias("tangled")
-    return roles.groupBy("node").agg(tangled).where("tangled").count() == 0
+def _flaws(links: DataFrame) -> tuple[int, int]:
+    """How many nodes have two roots or both are and have one, and how many have several links."""
+    claims = links.selectExpr("stack(2, node, root, root, root) AS (node, root)")
+    nodes = claims.groupBy("node").agg(
+        F.expr("min(root) < max(root) AS tangled"), F.expr("count_if(node != root) > 1 AS repeated")
+    )
+    return nodes.agg(F.count_if("tangled"), F.count_if("repeated")).first()
 
 
-def _smallest_roots(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("smallest"))
+def _smallest_roots(links: DataFrame, link_bytes: int) -> DataFrame:
+    """One link per node, which is no more than the measured size of all links."""
+    smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
+    return broadcast_if_small(smallest, link_bytes)
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, link_bytes: int) -> DataFrame:
     """Point each node past its root, to that root's smallest root."""
-    onward = _smallest_roots(links).withColumnRenamed("node", "root")
+    onward = _smallest_roots(links, link_bytes).withColumnRenamed("node", "root")
     moved = attach(links, onward, ["root"], "left")
-    return moved.select("node", F.coalesce("smallest", "root").alias("root")).distinct()
+    return moved.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, link_bytes: int) -> DataFrame:
     """Leave each node with its smallest root only, and point its other roots there too."""
     mover = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    joined = attach(links, _smallest_roots(links), ["node"])
+    joined = attach(links, _smallest_roots(links, link_bytes), ["node"])
     return joined.select(mover.alias("node"), F.col("smallest").alias("root"))
 
 
