@@ -22,7 +22,7 @@ from lauter.llm.frames import fingerprint, lookup_table, row_keys, whole_text, w
 from lauter.operators.joins import attach
 from lauter.sources.scratch import materialize
 
-# Bytes `start` to `stop` of a passage are covered by windows that first occur in `earliest`.
+# Bytes `start` to `stop` of a passage are covered by windows that all occur by `earliest`.
 _COVERS = "passage struct<high: long, low: long>, start int, stop int, earliest long"
 
 # Groups are packed into blocks of this size, whose arrays still fit the processor's cache.
@@ -136,10 +136,14 @@ def _covers_by_window(passages: DataFrame, width: int) -> DataFrame:
         .agg(F.min("first").alias("earliest"), F.max("first").alias("latest"))
         .where(F.col("earliest") < F.col("latest"))
     )
+    span = F.struct("start", (F.col("start") + width).alias("stop"))
     found_earlier = (
         attach(windows, lookup_table(shared), ["high", "low"])
         .where(F.col("earliest") < F.col("first"))
-        .select("passage", "start", (F.col("start") + width).alias("stop"), "earliest")
+        .groupBy("passage")
+        .agg(F.collect_set(span).alias("spans"), F.max("earliest").alias("earliest"))
+        .transform(_united)
+        .select("passage", F.inline("repeated_spans"), "earliest")
     )
     return found_earlier.union(passages.select("passage", F.lit(0), F.length("content"), "first"))
 
@@ -172,5 +176,8 @@ def _cut(docs: DataFrame) -> DataFrame:
         F.array_append(spans["start"], F.length(data)),
         lambda start, stop: F.substring(data, start + 1, stop - start).cast("string"),
     )
-    whole = {"repeated_spans": F.coalesce(spans, F.array()), "kept_bytes": whole_text().cast("binary")}
-    return docs.withColumns(whole).withColumn("kept_bytes", F.array_join(between, "").cast("binary"))
+    return (
+        docs.withColumn("repeated_spans", F.coalesce(spans, F.array()))
+        .withColumn("kept_bytes", whole_text().cast("binary"))
+        .withColumn("kept_bytes", F.array_join(between, "").cast("binary"))
+    )
