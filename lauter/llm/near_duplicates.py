@@ -11,6 +11,7 @@ a template. They meet ever more pivots of their buckets, until no bucket can giv
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,7 +39,7 @@ from lauter.llm.frames import (
 from lauter.llm.probminhash import band_keys, probability_jaccard, signatures
 from lauter.llm.words import shingle_bags
 from lauter.operators.components import connected_components
-from lauter.operators.joins import attach, with_prefix
+from lauter.operators.joins import attach, broadcast_if_small, with_prefix
 from lauter.sources.scratch import materialize, materialize_counting
 
 _MEMBER = ("bucket", "doc_id", "class_id", "total", "rest", "repeats")
@@ -109,27 +110,53 @@ def _roots(docs: DataFrame, threshold: float, width: int, bands: int, band_size:
     members = firsts.selectExpr("explode(buckets) AS bucket", "root AS doc_id", "root AS class_id")
     members = members.selectExpr("*", "1L AS total", "1L AS rest", "0L AS repeats")
 
-    def settle(members: DataFrame, links: DataFrame, pivots: int) -> tuple[DataFrame, DataFrame]:
-        """Link members to about so many pivots per bucket, which have then met all and leave."""
-        draw = F.pmod(F.xxhash64("doc_id", F.lit(pivots)), 2**30) / 2**30
-        is_pivot = (F.col("doc_id") == F.col("first")) | (draw * F.col("peers") < pivots - 1)
-        members = members.withColumn("is_pivot", is_pivot)
-        similar = _similar(_pairs(members, threshold), texts, threshold, width)
-        links = connected_components(links.union(similar), "node", "root")
-        rest = attach(members.where("NOT is_pivot"), links.toDF("doc_id", "root"), ["doc_id"], "left")
-        return rest.withColumn("class_id", F.coalesce("root", "doc_id")), links
-
-    members = materialize(_open_buckets(members, threshold))
-    texts = materialize(_texts_of(texts, members).distinct())
-    members, links = settle(members, links, pivots=1)
-
-    members = _prefix_buckets(_open_buckets(members, threshold), texts, threshold, width)
+    members, count = materialize_counting(_open_buckets(members, math.inf, threshold))
+    in_bucket = _sized(members.select("doc_id"), count)
+    texts = materialize(texts.join(in_bucket, "doc_id", "left_semi").distinct())
+    members, links = _settled(members, count, 1, texts, links, threshold, width)
+
+    undecided = _open_buckets(members, count, threshold).select("doc_id", "class_id").distinct()
+    texts = texts.join(_sized(undecided, count), "doc_id")
+    texts = lookup_table(texts, 64 + F.octet_length("text"))
+    members, count = materialize_counting(_prefix_buckets(texts, threshold, width))
     pivots = 1
     while True:
-        members, left = materialize_counting(_open_buckets(members, threshold))
-        if not left:
+        members, count = materialize_counting(_open_buckets(members, count, threshold))
+        if not count:
             return links
-        members, links = settle(members, links, pivots := pivots * _PIVOT_GROWTH)
+        pivots *= _PIVOT_GROWTH
+        members, links = _settled(members, count, pivots, texts, links, threshold, width)
+
+
+def _sized(rows: DataFrame, members: float) -> DataFrame:
+    """A join side with no more rows than the counted members, to broadcast if these are few."""
+    return broadcast_if_small(rows, 128 * members)
+
+
+def _settled(
+    members: DataFrame,
+    count: int,
+    pivots: int,
+    texts: DataFrame,
+    links: DataFrame,
+    threshold: float,
+    width: int,
+) -> tuple[DataFrame, DataFrame]:
+    """Link members to about so many pivots per bucket. Returns the other members, and all links."""
+    draw = F.pmod(F.xxhash64("doc_id", F.lit(pivots)), 2**30) / 2**30
+    is_pivot = (F.col("doc_id") == F.col("first")) | (draw * F.col("peers") < pivots - 1)
+    others = with_prefix(members.where(is_pivot).select(*_MEMBER), "other_", keep=["bucket"])
+    pairs = (
+        attach(members, _sized(others, count), ["bucket"])
+        .where((F.col("class_id") != F.col("other_class_id")) & _could_link(threshold))
+        .select(F.greatest("doc_id", "other_doc_id"), F.least("doc_id", "other_doc_id"))
+        .toDF("node", "root")
+        .distinct()
+    )
+    similar = _similar(pairs, texts.select("doc_id", "text"), threshold, width)
+    links = connected_components(links.union(similar), "node", "root")
+    rest = attach(members.where(~is_pivot), links.toDF("doc_id", "root"), ["doc_id"], "left")
+    return rest.withColumn("class_id", F.coalesce("root", "doc_id")), links
 
 
 def _could_link(threshold: float) -> Column:
@@ -144,7 +171,7 @@ def _could_link(threshold: float) -> Column:
     return a + b - 1 <= 1 / threshold + _ROUNDING
 
 
-def _open_buckets(members: DataFrame, threshold: float) -> DataFrame:
+def _open_buckets(members: DataFrame, count: float, threshold: float) -> DataFrame:
     """The members that could be linked to another class, with their bucket's `first` document.
 
     Pivots are drawn from the members that head a class and from the others apart; `peers` is the
@@ -164,26 +191,10 @@ def _open_buckets(members: DataFrame, threshold: float) -> DataFrame:
         )
         .where("oldest < newest")
     )
-    hopeful = attach(members, buckets, ["bucket"]).where(_could_link(threshold))
+    hopeful = attach(members, _sized(buckets, count), ["bucket"]).where(_could_link(threshold))
     return hopeful.selectExpr(*_MEMBER, "first", "if(doc_id = class_id, classes, size) AS peers")
 
 
-def _texts_of(texts: DataFrame, members: DataFrame) -> DataFrame:
-    return texts.join(lookup_table(members.select("doc_id").distinct(), 32), "doc_id", "left_semi")
-
-
-def _pairs(members: DataFrame, threshold: float) -> DataFrame:
-    """Each pivot with the members of its buckets that it could be linked to, once per pair."""
-    pivots = with_prefix(members.where("is_pivot").select(*_MEMBER), "other_", keep=["bucket"])
-    return (
-        attach(members, pivots, ["bucket"])
-        .where((F.col("class_id") != F.col("other_class_id")) & _could_link(threshold))
-        .select(F.greatest("doc_id", "other_doc_id"), F.least("doc_id", "other_doc_id"))
-        .toDF("node", "root")
-        .distinct()
-    )
-
-
 def _similar(pairs: DataFrame, texts: DataFrame, threshold: float, width: int) -> DataFrame:
     """The pairs whose exact similarity reaches the threshold."""
 
@@ -192,7 +203,8 @@ def _similar(pairs: DataFrame, texts: DataFrame, threshold: float, width: int) -
             offsets = flat_bytes(batch["node_text"])[1] + flat_bytes(batch["root_text"])[1]
             for rows in bounded_slices(offsets, SLICE_BYTES):
                 some = batch[rows]
-                left, right = (shingle_bags(some[side], width) for side in ("node_text", "root_text"))
+                left = shingle_bags(some["node_text"], width)
+                right = shingle_bags(some["root_text"], width)
                 found = [probability_jaccard(left.row(n), right.row(n)) for n in range(len(some))]
                 yield some.select(["node", "root"]).filter(np.array(found) >= threshold)
 
@@ -201,18 +213,16 @@ def _similar(pairs: DataFrame, texts: DataFrame, threshold: float, width: int) -
     return pairs.mapInArrow(verify, pairs.select("node", "root").schema)
 
 
-def _prefix_buckets(members: DataFrame, texts: DataFrame, threshold: float, width: int) -> DataFrame:
-    """The members' documents, in a bucket for each shingle that could be a link's rarest one."""
+def _prefix_buckets(texts: DataFrame, threshold: float, width: int) -> DataFrame:
+    """Each text as a member of a bucket for each shingle that could be a link's rarest one."""
 
     def counted(texts: pa.Array) -> pa.Array:
         bags = shingle_bags(texts, width)
         return list_array(struct_array(bucket=bags.terms, weight=bags.counts), bags.offsets)
 
     weighted = per_text(counted, "array<struct<bucket: long, weight: long>>")(F.col("text"))
-    classes = lookup_table(members.select("doc_id", "class_id").distinct())
     keys = row_keys()
-    owned = texts.join(classes, "doc_id").withColumns(keys)
-    shingles = materialize(owned.select(*keys, "class_id", F.inline(weighted)))
+    shingles = materialize(texts.withColumns(keys).select(*keys, "class_id", F.inline(weighted)))
     # A shingle of a single class links nothing new, however often that class has it.
     holders = F.when(F.min("class_id") < F.max("class_id"), F.count("*")).alias("holders")
     shared = shingles.groupBy("bucket").agg(holders).where("holders IS NOT NULL")
@@ -220,9 +230,11 @@ def _prefix_buckets(members: DataFrame, texts: DataFrame, threshold: float, widt
     document = Window.partitionBy(*keys)
     no_rarer = document.orderBy(F.desc_nulls_last("holders"), "bucket")
     rest, rest_weight = F.row_number().over(no_rarer), F.sum("weight").over(no_rarer)
-    return materialize(
+    sizes = {"total": F.sum("weight").over(document), "rest": rest, "repeats": rest_weight - rest}
+    return (
         attach(shingles, shared, ["bucket"], "left")
-        .withColumns({"total": F.sum("weight").over(document), "rest": rest, "repeats": rest_weight - rest})
-        .where(F.col("holders").isNotNull() & (F.expr("(rest + repeats) / total") >= threshold - _ROUNDING))
+        .withColumns(sizes)
+        .where(F.expr("(rest + repeats) / total") >= threshold - _ROUNDING)
+        .where("holders IS NOT NULL")
         .select(*_MEMBER)
     )
