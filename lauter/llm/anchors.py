@@ -166,7 +166,8 @@ def _spans(records: np.ndarray) -> pa.RecordBatch:
     windows = np.maximum.reduceat(stops, firsts) - starts[firsts]
     spans = struct_array(start=starts[firsts], windows=windows, group=groups[firsts])
     offsets = run_offsets(docs[firsts])
-    return pa.record_batch({"doc_id": docs[firsts[offsets[:-1]]], "spans": list_array(spans, offsets)})
+    ids = docs[firsts[offsets[:-1]]]
+    return pa.record_batch({"doc_id": ids, "spans": list_array(spans, offsets)})
 
 
 def _pack(records: np.ndarray, field: str, shards: int) -> pa.RecordBatch:

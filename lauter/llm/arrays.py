@@ -78,7 +78,7 @@ def struct_array(**fields: np.ndarray | pa.Array) -> pa.Array:
 
 
 def eight_bytes_at(data: np.ndarray) -> np.ndarray:
-    """For each position, the eight bytes from there on as one number, the first being the lowest."""
+    """For each position, the eight bytes from there on as one little-endian number."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     return np.ndarray(len(data), "<u8", padded, strides=(1,))
 
@@ -93,6 +93,8 @@ def bounded_slices(offsets: np.ndarray, size: int, rows: int = SLICE_ROWS) -> It
         start = stop
 
 
-def text_slices(texts: pa.Array, size: int = SLICE_BYTES, rows: int = SLICE_ROWS) -> Iterator[slice]:
+def text_slices(
+    texts: pa.Array, size: int = SLICE_BYTES, rows: int = SLICE_ROWS
+) -> Iterator[slice]:
     """`bounded_slices` by the bytes of texts."""
     return bounded_slices(flat_bytes(texts)[1], size, rows)

@@ -57,7 +57,7 @@ class _Field:
         self._tokens = re.compile(f"{self._escaped.pattern}|{marker}")
 
     def write(self, content: str, level: int) -> str:
-        """Level 0 escapes nothing, 1 the markers, and 2 backslashes too, which always reads back."""
+        """Level 0 escapes nothing, 1 the markers, and 2 also backslashes, which always works."""
         pattern = self._levels[level]
         return pattern.sub(lambda found: ESCAPE + found[0], content) if pattern else content
 
@@ -89,7 +89,9 @@ def parse(rendered: str) -> Iterator[Turn]:
         yield Turn(role, text)
 
 
-def render(turns: Sequence[Turn], loss_role: str = "assistant") -> tuple[str, list[tuple[int, int]]]:
+def render(
+    turns: Sequence[Turn], loss_role: str = "assistant"
+) -> tuple[str, list[tuple[int, int]]]:
     """Text that parses back to the turns, and the character spans of what `loss_role` says."""
     levels = [0] * len(turns)
     while True:

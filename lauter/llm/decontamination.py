@@ -62,9 +62,9 @@ def with_leaks(
 ) -> DataFrame:
     """Add the items of `benchmark` (`item_id`, `text`) that each row's `text` holds, by rising id.
 
-    Each has its `item_id`, and the `similarity` and `first_word` (from 0) of its best window. A text
-    shorter than an item is compared whole. A benchmark too large for one index is cut into several
-    by its measured size, and the documents are read once for each.
+    Each has its `item_id`, and the `similarity` and `first_word` (from 0) of its best window. A
+    text shorter than an item is compared whole. A benchmark too large for one index is cut into
+    several by its measured size, and the documents are read once for each.
 
     Every row comes back, whether or not its id is null or repeated. Null and empty texts hold no
     items. Items with fewer words than a shingle would match by chance and are left out.
@@ -84,7 +84,9 @@ def with_leaks(
     return marked.withColumn(name, F.coalesce(name, F.array()))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+) -> DataFrame:
     """The rows in which `with_leaks` finds nothing, unchanged."""
     name = unused_name(docs, "leaks")
     return with_leaks(docs, benchmark, matching, name).where(F.size(name) == 0).drop(name)
@@ -189,7 +191,8 @@ class _Index:
                 step = _PAIRS_AT_A_TIME // len(numbers) + 1
                 for skipped in range(0, len(prints), step):
                     window, found = index.within_radius(prints[skipped : skipped + step])
-                    yield from zip(numbers[found], starts[window + skipped], stops[window + skipped])
+                    window += skipped
+                    yield from zip(numbers[found], starts[window], stops[window])
 
     def _item(self, number: int) -> tuple[np.ndarray, np.ndarray]:
         own = slice(self._offsets[number], self._offsets[number + 1])
@@ -211,4 +214,5 @@ def _cosine(window: tuple[np.ndarray, np.ndarray], item: tuple[np.ndarray, np.nd
         for shingle, weight in zip(shingles.tolist(), weights.tolist()):
             vector[shingle] += weight
     squares = math.prod(sum(weight**2 for weight in vector.values()) for vector in (left, right))
-    return sum(left[shingle] * right[shingle] for shingle in left.keys() & right) / math.sqrt(squares)
+    product = sum(left[shingle] * right[shingle] for shingle in left.keys() & right)
+    return product / math.sqrt(squares)

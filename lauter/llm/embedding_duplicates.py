@@ -34,8 +34,8 @@ def embedding_components(
     The component's id is its smallest `vec_id`, and that vector is kept.
 
     A vector that is null, empty or zero, or has a null or non-finite element, links with nothing;
-    nor do vectors of different lengths. Rows that share an id are separate vectors in one component.
-    A row without an id links with nothing, has a null component and is kept.
+    nor do vectors of different lengths. Rows that share an id are separate vectors in one
+    component. A row without an id links with nothing, has a null component and is kept.
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), "embedding")
     rows = rows.withColumn("content", F.when(_is_usable(), fingerprint(F.col("embedding"))))
@@ -53,7 +53,8 @@ def embedding_components(
     found = materialize(tiles.applyInArrow(link, _FOUND))
 
     own = vectors.select("content", (F.col("copies") - 1).alias("links"), "node")
-    totals = own.union(found.drop("root")).groupBy("content", "node").agg(F.sum("links").alias("links"))
+    counted = own.union(found.drop("root"))
+    totals = counted.groupBy("content", "node").agg(F.sum("links").alias("links"))
     rows = materialize(attach(rows.drop("embedding"), totals, ["content"], "left").drop("content"))
     edges = found.select("node", "root").union(rows.select("vec_id", "node"))
     roots = connected_components(edges, "node", "root").withColumnRenamed("node", "vec_id")
@@ -93,7 +94,7 @@ def _tiles(vectors: DataFrame, projections: Projections, slice_size: int) -> Dat
 
     coded = vectors.withColumn("codes", F.arrow_udf(cells, "array<long>")("embedding"))
     placed = materialize(coded).select("*", F.posexplode("codes").alias("table", "code"))
-    placed = placed.withColumn("cell", F.struct("table", "code", F.size("embedding").alias("length")))
+    placed = placed.withColumn("cell", F.struct("table", "code", F.size("embedding")))
     sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / slice_size).alias("slices"))
     slices = F.coalesce("slices", F.lit(1))
     return (
@@ -112,7 +113,7 @@ def _tiles(vectors: DataFrame, projections: Projections, slice_size: int) -> Dat
 
 
 def _link_tile(tile: pa.Table, projections: Projections, threshold: float) -> pa.Table:
-    """`_FOUND` for the links within one slice or between two, unless an earlier table has the pair."""
+    """`_FOUND` for the links in one slice or between two, but not those of earlier tables."""
     values, norms = _matrix(tile["embedding"].combine_chunks())
     low, high, own = tile["low"][0].as_py(), tile["high"][0].as_py(), tile["slice"].to_numpy()
     queries, points = np.flatnonzero(own == low), np.flatnonzero(own == high)

@@ -19,7 +19,7 @@ FEATURES = "array<struct<feature: int, value: float>>"
 
 
 class Training(NamedTuple):
-    """How a model is fitted. The penalties are priors: they weigh less the more examples there are."""
+    """How a model is fitted. The penalties are priors, which more examples outweigh."""
 
     rank: int = 8
     weight_penalty: float = 0.2
@@ -33,7 +33,7 @@ class Training(NamedTuple):
 
 
 class FactorizationMachine(NamedTuple):
-    """A row of `parameters` per feature: its weight, then its factors. A last row holds the bias."""
+    """A row of `parameters` per feature, its weight and then its factors, and one for the bias."""
 
     parameters: np.ndarray
 
@@ -59,10 +59,11 @@ class FactorizationMachine(NamedTuple):
         return dense
 
     def _predict(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        bias, weights, factors = self.parameters[-1, 0], self.parameters[:-1, 0], self.parameters[:-1, 1:]
+        bias = self.parameters[-1, 0]
+        weights, factors = self.parameters[:-1, 0].copy(), self.parameters[:-1, 1:]
         sums = values @ factors
         pairs = np.square(sums).sum(1) - np.square(values) @ np.square(factors).sum(1)
-        logits = (bias + values @ weights.copy() + pairs / 2).astype(np.float64)
+        logits = (bias + values @ weights + pairs / 2).astype(np.float64)
         return np.exp(-np.logaddexp(0, -logits)), sums
 
 
@@ -105,7 +106,7 @@ def _mixed(
 def descend(
     parameters: np.ndarray, examples: pa.Table, count: int, training: Training, number: int
 ) -> np.ndarray:
-    """Pass `number` of Adam steps on some of `count` examples, with L1 on weights and L2 on factors."""
+    """Pass `number` of Adam on some of `count` examples, with L1 on weights and L2 on factors."""
     rows, labels = examples["features"].combine_chunks(), examples["label"].to_numpy()
     random = np.random.default_rng([training.seed, number])
     steps = max(training.steps, -(-len(rows) // training.batch_rows))

@@ -1,7 +1,8 @@
 """A hidden Markov model over symbols, trained by Baum-Welch on sequences spread over a cluster.
 
 Scaling follows Rabiner, "A Tutorial on Hidden Markov Models" (1989). A sequence is a binary value
-of one or more 16-bit symbols, and is never cut. A task advances many sequences of like length together.
+of one or more 16-bit symbols, and is never cut. A task advances many sequences of like length
+together.
 """
 
 from __future__ import annotations

@@ -66,7 +66,7 @@ def score_corpus(docs: DataFrame, held_out: Column, states: int = 8, passes: int
 
 
 def count_tokens(docs: DataFrame, max_symbols: int = 2**15, max_head: int = 2**18) -> Vocabulary:
-    """Count all tokens. At most `max_head` counts go to every task; the rest are found by a join."""
+    """Count all tokens. At most `max_head` counts go to every task; the rest need a join."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,7 +97,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def to_symbols(texts: pa.Array) -> pa.Array:
         tokens, offsets = _tokens(texts)
         ranks = pc.index_in(tokens, head).fill_null(len(head)).to_numpy()
-        in_tail, is_pooled, token_logs = np.flatnonzero(ranks == len(head)), ranks >= pool, logs[ranks]
+        in_tail = np.flatnonzero(ranks == len(head))
+        is_pooled, token_logs = ranks >= pool, logs[ranks]
         return struct_array(
             symbols=binary_array(np.minimum(ranks, pool).astype(SYMBOL), offsets),
             n_tokens=np.diff(offsets),
@@ -110,8 +111,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     encoded = per_text(to_symbols, _ENCODED, *_SLICE.values())(whole_text())
     document = F.struct("*").dropFields("text")
     rows = docs.select(document.alias("document"), encoded.alias("encoded"))
-    # The row numbers are only used after they have been written, so a rerun task cannot mix them up.
-    return materialize(rows.select("document", "encoded.*", F.monotonically_increasing_id().alias("row")))
+    # The numbers are only used after they have been written, so a rerun task cannot mix them up.
+    number = F.monotonically_increasing_id().alias("row")
+    return materialize(rows.select("document", "encoded.*", number))
 
 
 def fit(
@@ -130,11 +132,12 @@ def score(encoded: DataFrame, vocabulary: Vocabulary, model: HiddenMarkovModel)
     These are `n_tokens`, `n_known` (seen in training), `train_tokens`, and the log10 probability of
     the text under the add-one unigram model, `base_score`, and under the model, `score`.
 
-    A null or empty text is its end token alone. Each row counts and is scored by itself, whether
-    or not its id is null or repeated. Without training rows all tokens are unseen and both scores 0.
+    A null or empty text is its end token alone. Each row counts and is scored by itself, whether or
+    not its id is null or repeated. Without training rows all tokens are unseen and both scores 0.
     """
+    tokens = encoded.select("row", F.explode("tail").alias("token"))
     tail = (
-        attach(encoded.select("row", F.explode("tail").alias("token")), vocabulary.counts, ["token"])
+        attach(tokens, vocabulary.counts, ["token"])
         .groupBy("row")
         .agg(F.count("*").alias("tail_known"), F.sum(F.log10(F.col("n") + 1)).alias("tail_log"))
     )

@@ -33,8 +33,8 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 3, min_chars: int =
     stay only in the document with the largest id, so that the corpus still has them.
 
     Every row comes back. A null or empty text is one empty line and stays as it is; a text that
-    loses all lines becomes empty. Rows that share an id count as one document, and each is rewritten
-    by itself. Rows without an id are not counted, and lose every common line.
+    loses all lines becomes empty. Rows that share an id count as one document, and each is
+    rewritten by itself. Rows without an id are not counted, and lose every common line.
     """
     dropped = _dropped_lines(docs, min_documents, min_chars)
     marked = with_lookup(docs, dropped, row_keys())

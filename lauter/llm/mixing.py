@@ -18,7 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauter.llm.arrays import row_numbers, struct_array
-from lauter.llm.frames import per_text, unused_name, valid_text, whole_text, with_fields, with_lookup
+from lauter.llm.frames import (
+    per_text,
+    unused_name,
+    valid_text,
+    whole_text,
+    with_fields,
+    with_lookup,
+)
 from lauter.llm.words import Words, count_terms
 from lauter.operators.joins import broadcast_if_small
 from lauter.sources.scratch import materialize
@@ -73,12 +80,12 @@ def with_mixture(
     """Add each row's `probability` and whether it is `selected`, for `fraction` of all tokens.
 
     `targets` maps columns to their target shares. A level with fewer tokens than its share asks for
-    gives all it has, and the others make up the rest. Targets that cannot all be met are approached,
-    and the gap is logged.
+    gives all it has, and the others make up the rest. Targets that cannot all be met are
+    approached, and the gap is logged.
 
-    Every row comes back. Null or negative tokens count as none, and a cell with none is never drawn.
-    The draw depends on `doc_id`, `text` and the seed alone, so repeated rows stay or go together,
-    and a rerun or a lost executor changes nothing.
+    Every row comes back. Null or negative tokens count as none, and a cell with none is never
+    drawn. The draw depends on `doc_id`, `text` and the seed alone, so repeated rows stay or go
+    together, and a rerun or a lost executor changes nothing.
     """
     if not targets or not 0 < fraction <= 1:
         raise ValueError("Mixing needs a target, and a fraction above 0 and at most 1")
@@ -111,7 +118,9 @@ def with_mixture(
     )
 
 
-def sample_mixture(docs: DataFrame, targets: Mapping[str, Target], fraction: float = 0.5) -> DataFrame:
+def sample_mixture(
+    docs: DataFrame, targets: Mapping[str, Target], fraction: float = 0.5
+) -> DataFrame:
     """The rows that `with_mixture` selects by their `with_text_profile`, unchanged."""
     name = unused_name(docs, "row")
     needed = dict.fromkeys(["doc_id", "text", *(column for column in targets if column != "topic")])
@@ -120,7 +129,10 @@ def sample_mixture(docs: DataFrame, targets: Mapping[str, Target], fraction: flo
 
 
 def rake(
-    available: np.ndarray, members: Sequence[np.ndarray], weights: Sequence[np.ndarray], budget: float
+    available: np.ndarray,
+    members: Sequence[np.ndarray],
+    weights: Sequence[np.ndarray],
+    budget: float,
 ) -> np.ndarray:
     """The share of each cell's available tokens to take, so that all marginals follow the weights.
 
@@ -151,7 +163,7 @@ def rake(
 
 
 def _levels(totals: DataFrame, name: str, target: Target) -> list[str | None]:
-    """The values that have a target of their own. They are levels 1, 2, ...; the rest is level 0."""
+    """The values with a target of their own, which are levels 1, 2, ...; the rest is level 0."""
     if not isinstance(target, Flattened):
         return [None if value is None else str(value) for value in target]
     sizes = totals.groupBy(name).agg(F.sum("tokens").alias("tokens"))

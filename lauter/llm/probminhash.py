@@ -18,9 +18,9 @@ _ARRIVALS_AT_A_TIME = 2**17
 def signatures(bags: Bags, size: int) -> np.ndarray:
     """`size` registers per bag. Two bags agree in a register as often as they are similar.
 
-    Each term is a Poisson process, seeded by the term alone and as fast as its weight. Every arrival
-    falls on a random register, which keeps the term that came first. A term stops as soon as it is
-    later than all of its bag's registers, so in a large bag most terms arrive only once.
+    Each term is a Poisson process, seeded by the term alone and as fast as its weight. Every
+    arrival falls on a random register, which keeps the term that came first. A term stops as soon
+    as it is later than all of its bag's registers, so in a large bag most terms arrive only once.
     """
     # A register holds the time, whose bits order like the number itself, above 32 bits of the term.
     registers = np.full((len(bags.offsets) - 1, size), _NEVER)

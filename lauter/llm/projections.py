@@ -20,7 +20,7 @@ _REACH = 1.5
 
 
 class Projections(NamedTuple):
-    """`tables` ways to cut space into cells of `signs` signs, and the count that a pair must reach."""
+    """`tables` ways to cut space into cells of `signs` signs, and the collisions needed."""
 
     tables: int
     signs: int
@@ -52,7 +52,9 @@ class Projections(NamedTuple):
         return units @ random.standard_normal((units.shape[1], count))
 
 
-def calibrate(threshold: float, recall: float, vectors: int, cell_size: int, seed: int = 0) -> Projections:
+def calibrate(
+    threshold: float, recall: float, vectors: int, cell_size: int, seed: int = 0
+) -> Projections:
     """The cheapest settings that pass a pair of cosine `threshold` with probability `recall`."""
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1")

@@ -1,4 +1,4 @@
-"""Each corpus operator applied to a whole table of a data folder, giving one short row per input."""
+"""Each corpus operator applied to a whole table of a data folder, with a row per input."""
 
 from __future__ import annotations
 
@@ -35,7 +35,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir, "documents"), _fold(5) == 0
     model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
-    return with_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    scored = with_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ BITS = 64
 
 
 def running_votes(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Row i has, for each bit, the weight for it less the weight against it in the first i hashes."""
+    """Row i has, per bit, the weight for it less that against it in the first i hashes."""
     signs = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).view(np.int8) * 2 - 1
     votes = np.zeros((len(hashes) + 1, BITS), np.int32)
     np.cumsum(signs * weights.astype(np.int8)[:, None], axis=0, dtype=np.int32, out=votes[1:])
@@ -29,8 +29,8 @@ def fingerprints(votes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np
 class HammingIndex:
     """Finds every stored fingerprint within `radius` bits of a query.
 
-    The bits are cut into blocks. Fingerprints within the radius differ in at most `radius // blocks`
-    bits of some block, so each is listed under all values that close to each of its blocks.
+    The bits are cut into blocks. Fingerprints within the radius differ in at most `radius //
+    blocks` bits of some block, so each is listed under all values that close to each of its blocks.
     """
 
     def __init__(self, stored: np.ndarray, radius: int, blocks: int = 6):
@@ -50,7 +50,8 @@ class HammingIndex:
         for shift, size, offsets, entries in self._tables:
             values = _block(queries, shift, size)
             counts = offsets[values + 1] - offsets[values]
-            query, found = np.repeat(np.arange(len(queries)), counts), entries[ranges(offsets[values], counts)]
+            query = np.repeat(np.arange(len(queries)), counts)
+            found = entries[ranges(offsets[values], counts)]
             close = np.bitwise_count(queries[query] ^ self._stored[found]) <= self._radius
             pairs.append(query[close] * len(self._stored) + found[close])
         return np.divmod(np.unique(np.concatenate(pairs)), len(self._stored))

@@ -193,7 +193,9 @@ class _Merges:
             counts.append(counts[stop - self._length[token]] + 1)
         return counts[1:]
 
-    def _count_together(self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    def _count_together(
+        self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray
+    ) -> np.ndarray:
         length = self._arrays[2]
         last, counts = data.astype(np.int64), np.ones(len(data), np.int32)
         for place in range(1, (stops - starts).max(initial=0)):

@@ -57,7 +57,7 @@ def fit_toxicity(
     Copies of a text count once per label, so a text with both labels is an example of each. Labels
     with a null or unknown id are ignored. With no labels at all, every text scores 0.
     """
-    known = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where("label IN (0, 1)")
+    known = labels.selectExpr("doc_id", "int(toxic) AS label").where("label IN (0, 1)")
     labelled = docs.select("doc_id", "text").join(lookup_table(known.distinct(), 32), "doc_id")
     seen = Observation()
     sizes = (F.count_if(F.col("label") == label).alias(str(label)) for label in (0, 1))
@@ -101,7 +101,9 @@ def _features(texts: pa.Array, chosen: np.ndarray) -> pa.Array:
     return list_array(struct_array(feature=bags.terms.astype(np.int32), value=values), bags.offsets)
 
 
-def _choose_terms(examples: DataFrame, clean: int, toxic: int, telling: int, frequent: int) -> np.ndarray:
+def _choose_terms(
+    examples: DataFrame, clean: int, toxic: int, telling: int, frequent: int
+) -> np.ndarray:
     """The terms with most evidence of going with toxic texts, and those that most texts have."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -27,7 +27,8 @@ CLASHING = (
 def prose(seed: int, words: int) -> str:
     """Words that texts of another seed share only by chance."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(_SYLLABLES, k=chance.randint(1, 4))) for _ in range(words))
+    syllables = (chance.choices(_SYLLABLES, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, syllables))
 
 
 def edited(text: str, places: Iterable[int], mark: object = "") -> str:

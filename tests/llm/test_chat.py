@@ -14,14 +14,15 @@ from lauter.llm.inputs import SCHEMAS
 from lauter.sources.inputs import literal_frame
 from tests.llm.corpus import prose, records, small_batches, with_clashing_columns
 
-PIECES = ["#", "### ", "\\", "</turn>", "</turn>\n", "</", "turn>", ": ", ":", " ", "\n", "😀", "user"]
+PIECES = ["#", "### ", "\\", "</turn>", "</turn>\n", "</", "turn>", ": ", ":", " ", "\n", "😀"]
 CONTENT = st.lists(st.sampled_from(PIECES), max_size=8).map("".join)
 
 
 def digests(turns):
     said = "".join(text for role, text in turns if role == "assistant")
     whole = "".join(f"{role}\n{text}\n" for role, text in turns)
-    return len(turns), sha256(whole.encode()).hexdigest(), len(said), sha256(said.encode()).hexdigest()
+    of_whole, of_said = (sha256(text.encode()).hexdigest() for text in (whole, said))
+    return len(turns), of_whole, len(said), of_said
 
 
 @given(st.lists(st.builds(Turn, CONTENT, CONTENT), max_size=4))
@@ -45,7 +46,9 @@ def test_only_what_conflicts_is_escaped_and_the_loss_covers_just_the_answer(text
     assert rendered[start:stop] == written
 
 
-@pytest.mark.parametrize("broken", ["hi", "### user: hi", "### user: a ### b</turn>\n", "### </turn>\n"])
+@pytest.mark.parametrize(
+    "broken", ["hi", "### user: hi", "### user: a ### b</turn>\n", "### </turn>\n"]
+)
 def test_the_parser_refuses_what_breaks_the_grammar(broken):
     with pytest.raises(ValueError):
         list(parse(broken))

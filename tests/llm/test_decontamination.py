@@ -48,7 +48,8 @@ def best_windows(text):
             size, item = bag.total() + 4, unit(bag)
             starts = range(max(len(words) - size, 0) + 1)
             windows = (unit(shingles_of(words[start : start + size])) for start in starts)
-            yield item_id, max(sum(item[one] * seen.get(one, 0) for one in item) for seen in windows)
+            cosines = (sum(item[one] * seen.get(one, 0) for one in item) for seen in windows)
+            yield item_id, max(cosines)
 
 
 @pytest.mark.parametrize("radius", [0, 5, 6, 17, 20])
@@ -61,7 +62,7 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     queries = [value ^ flip for value, flip in zip(stored, [spread, *flips])]
     found = HammingIndex(np.array(stored, "u8"), radius).within_radius(np.array(queries, "u8"))
     assert list(zip(*found)) == [
-        (q, s) for q in range(300) for s in range(300) if (queries[q] ^ stored[s]).bit_count() <= radius
+        (q, s) for q, s in np.ndindex(300, 300) if (queries[q] ^ stored[s]).bit_count() <= radius
     ]
 
 
@@ -78,9 +79,14 @@ def test_leaks_are_those_of_comparing_every_window(spark, matching):
         words = item.split()
         forms = [item, item.upper().replace(" ", ",\n"), edited(item, [0]), edited(item, [6])]
         forms += [" ".join(words[: len(words) // 2]), " ".join([*words[:8], "extra", *words[8:]])]
-        texts += [f"{prose(500 + number, 30)} {form} {prose(600 + number, n)}" for n, form in enumerate(forms)]
+        texts += [
+            f"{prose(500 + number, 30)} {form} {prose(600 + number, n)}"
+            for n, form in enumerate(forms)
+        ]
         texts += [" ".join(words[1:])]
-    expected = {(id, item): best for id, text in enumerate(texts) for item, best in best_windows(text)}
+    expected = {
+        (id, item): best for id, text in enumerate(texts) for item, best in best_windows(text)
+    }
 
     leaks = with_leaks(documents(spark, enumerate(texts)), benchmark(spark), matching)
     rows = records(leaks.selectExpr("doc_id", "inline(leaks)"))

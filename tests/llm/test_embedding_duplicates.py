@@ -50,19 +50,24 @@ def test_links_and_components_are_those_of_all_pairs(spark, recall, cell_size):
     for _ in range(12):
         chain.append(at_cosine(chain[-1], 0.93, chance))
     close, apart = at_cosine(alone[2:60], 0.9001, chance), at_cosine(alone[60:99], 0.8999, chance)
-    vectors = chance.permutation(np.vstack([alone, crowd, *chain, close, apart, crowd[:30], 7 * close[:5]]))
+    vectors = chance.permutation(
+        np.vstack([alone, crowd, *chain, close, apart, crowd[:30], 7 * close[:5]])
+    )
     linked = units(vectors) @ units(vectors).T >= 0.9
     expected = smallest_linked(range(len(vectors)), zip(*np.nonzero(linked)))
 
     rows = embeddings(spark, enumerate(vectors.tolist()))
-    ids, links, components, kept = np.array(sorted(records(embedding_components(rows, 0.9, recall, cell_size)))).T
+    found = records(embedding_components(rows, 0.9, recall, cell_size))
+    ids, links, components, kept = np.array(sorted(found)).T
     assert (links <= linked.sum(axis=1) - 1).all() and (kept == (ids == components)).all()
     assert links.sum() >= recall * (linked.sum() - len(vectors))
     assert np.mean(components == list(expected.values())) >= recall
 
 
 def test_odd_vectors_link_with_nothing(spark):
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]]
+    unusable = [
+        None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]
+    ]
     rows = list(enumerate(unusable * 2)) + [
         (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0]), (22, [1.0, 1.0]),
         (23, [1.0, 1.0, 0.0]), (24, [-1.0, -1.0]), (None, [1.0, 1.0]),

@@ -14,7 +14,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from lauter.llm import language_model
-from lauter.llm.hidden_markov import SYMBOL, HiddenMarkovModel, expected_counts, log10_likelihood, train
+from lauter.llm.hidden_markov import (
+    SYMBOL,
+    HiddenMarkovModel,
+    expected_counts,
+    log10_likelihood,
+    train,
+)
 from lauter.sources.inputs import literal_frame
 from tests.llm.corpus import documents, odd_rows, prose, records, with_clashing_columns
 
@@ -66,18 +72,24 @@ def test_one_state_is_the_unigram_model_even_if_most_words_miss_the_head(spark):
     is_training = F.coalesce(F.col("doc_id") % 3 != 0, F.lit(True))
     vocabulary = language_model.count_tokens(docs.where(is_training), max_symbols=10, max_head=40)
     assert vocabulary.symbols == 10 < len(vocabulary.head) <= 40
-    encoded = language_model.encode(docs.withColumns({"own": F.col("text"), "used": is_training}), vocabulary)
+    encoded = language_model.encode(
+        docs.withColumns({"own": F.col("text"), "used": is_training}), vocabulary
+    )
     model = language_model.fit(encoded.where("document.used"), vocabulary, states=1, passes=1)
     scores = language_model.score(encoded, vocabulary, model).collect()
 
-    counts = Counter(token for id, text in rows if id is None or id % 3 for token in tokens_of(text))
+    counts = Counter(
+        token for id, text in rows if id is None or id % 3 for token in tokens_of(text)
+    )
     shares = counts.total() + len(counts) + 1
     assert Counter((row.doc_id, row.own) for row in scores) == Counter(rows)
     for row in scores:
         own = [counts[token] for token in tokens_of(row.own)]
         base = sum(math.log10((count + 1) / shares) for count in own)
         assert (row.n_tokens, row.n_known) == (len(own), np.count_nonzero(own))
-        assert (row.train_tokens, row.base_score, row.score) == pytest.approx((counts.total(), base, base))
+        assert (row.train_tokens, row.base_score, row.score) == pytest.approx(
+            (counts.total(), base, base)
+        )
 
 
 def test_states_beat_the_unigram_model_on_held_out_texts_and_notice_a_jumble(spark):
@@ -85,8 +97,12 @@ def test_states_beat_the_unigram_model_on_held_out_texts_and_notice_a_jumble(spa
     languages = [[f"{name}{number}" for number in range(40)] for name in "abc"]
     rows = [(n, " ".join(chance.choices(languages[n % 3], k=80))) for n in range(150)]
     jumble = (0, " ".join(chance.choices(sum(languages, []), k=80)))
-    scored = language_model.score_corpus(documents(spark, [jumble, *rows[1:]]), F.col("doc_id") < 20)
-    gains = dict(records(scored.where("held_out").selectExpr("doc_id", "(score - base_score) / n_tokens")))
+    scored = language_model.score_corpus(
+        documents(spark, [jumble, *rows[1:]]), F.col("doc_id") < 20
+    )
+    gains = dict(
+        records(scored.where("held_out").selectExpr("doc_id", "(score - base_score) / n_tokens"))
+    )
     assert gains.pop(0) < 0 and len(gains) == 19
     assert min(gains.values()) > 0.8 * math.log10(3)
 

@@ -32,20 +32,23 @@ def test_the_query_matches_its_statement_without_python(spark, small_dir, capsys
 @pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1])
 def test_common_lines_stay_only_in_the_last_document(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    last = f"{BANNER}\n{BANNER}\n{TWICE}\n{SHORT}"
     cases = [
         (1, f"{BANNER}\nown\n\t{BANNER.upper()} \r\n{SHORT}\n", f"own\n{SHORT}\n", 5, (0, 2)),
         (2, BANNER, "", 1, (0,)),
         (2, f"{TWICE}\n{BANNER}", TWICE, 2, (1,)),
         (2, f"{TWICE}\n{BANNER}", TWICE, 2, (1,)),
         (3, f"{BANNER.lower()}\n{SHORT}", f"{BANNER.lower()}\n{SHORT}", 2, ()),
-        (4, f"{BANNER}\n{BANNER}\n{TWICE}\n{SHORT}", f"{BANNER}\n{BANNER}\n{TWICE}\n{SHORT}", 4, ()),
+        (4, last, last, 4, ()),
         (None, f"{TWICE}\n{BANNER}", TWICE, 2, (1,)),
         (5, None, None, 1, ()),
         (6, "", "", 1, ()),
         (0, f"{BANNER}\nx\n" * 50_000, "x\n" * 50_000, 100_001, tuple(range(0, 100_000, 2))),
     ]
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
-        cut = drop_common_lines(with_clashing_columns(documents(spark, [case[:2] for case in cases])))
+        cut = drop_common_lines(
+            with_clashing_columns(documents(spark, [case[:2] for case in cases]))
+        )
         found = records(cut, "doc_id", "text", "n_lines", "dropped_lines")
     assert Counter((*row[:3], tuple(row[3])) for row in found) == Counter(
         (case[0], *case[2:]) for case in cases

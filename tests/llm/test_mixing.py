@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -20,9 +19,12 @@ GRID = [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])]
 
 def test_raking_meets_both_marginals_and_keeps_the_odds_ratio():
     available = np.array([800.0, 100, 60, 40])
-    taken = (available * rake(available, GRID, [np.array([1.0, 1]), np.array([3.0, 1])], 40)).reshape(2, 2)
-    assert (taken.sum(axis=1), taken.sum(axis=0)) == (pytest.approx([20, 20]), pytest.approx([30, 10]))
-    assert taken[0, 0] * taken[1, 1] / taken[0, 1] / taken[1, 0] == pytest.approx(800 * 40 / 100 / 60)
+    shares = rake(available, GRID, [np.array([1.0, 1]), np.array([3.0, 1])], 40)
+    taken = (available * shares).reshape(2, 2)
+    assert [*taken.sum(axis=1), *taken.sum(axis=0)] == pytest.approx([20, 20, 30, 10])
+    assert taken[0, 0] * taken[1, 1] / taken[0, 1] / taken[1, 0] == pytest.approx(
+        800 * 40 / 100 / 60
+    )
 
 
 def test_a_level_that_is_too_small_gives_all_it_has():
@@ -42,9 +44,14 @@ def test_the_sample_follows_source_language_and_topic_at_once(spark):
     for doc_id in range(20_000):
         source = chance.choices(["web", "books", "forum", "spam"], [70, 10, 15, 5])[0]
         lang = chance.choices(["en", "de", None], [8 if source == "web" else 2, 2, 1])[0]
-        rows.append((doc_id, "", source, lang, chance.choice([0, 0, 0, 0, 1]), chance.randint(1, 200)))
+        rows.append(
+            (doc_id, "", source, lang, chance.choice([0, 0, 0, 0, 1]), chance.randint(1, 200))
+        )
     docs = literal_frame(spark, rows, SCHEMA)
-    shares = {"source": {"web": 0.5, "books": 0.2, "forum": 0.3}, "lang": {"en": 0.5, "de": 0.4, None: 0.1}}
+    shares = {
+        "source": {"web": 0.5, "books": 0.2, "forum": 0.3},
+        "lang": {"en": 0.5, "de": 0.4, None: 0.1},
+    }
     targets = {**shares, "topic": Flattened(0.5)}
     mixed = with_mixture(docs, targets, fraction=0.25).toPandas().fillna({"lang": "None"})
 
@@ -69,7 +76,9 @@ def test_levels_beyond_the_largest_are_sampled_as_one(spark):
 
 def test_a_profile_counts_words_and_follows_the_commonest_long_word(spark):
     rows = [(1, "Brewing, barley and BREWING"), (2, "the the the brewing"), *odd_rows()]
-    found = records(with_text_profile(documents(spark, rows), topics=1000), "text", "n_tokens", "topic")
+    found = records(
+        with_text_profile(documents(spark, rows), topics=1000), "text", "n_tokens", "topic"
+    )
     assert [tokens for _, tokens, _ in found] == [len(words_of(text)) for _, text in rows]
     topics = {text: topic for text, _, topic in found}
     assert topics[rows[0][1]] == topics[rows[1][1]] is not None and topics[None] is None
@@ -77,6 +86,7 @@ def test_a_profile_counts_words_and_follows_the_commonest_long_word(spark):
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_taking_everything_keeps_every_row_with_words_unchanged(spark, rows):
-    docs = with_clashing_columns(documents(spark, rows)).withColumn("source", F.lit(None).cast("string"))
+    docs = with_clashing_columns(documents(spark, rows))
+    docs = docs.withColumn("source", F.lit(None).cast("string"))
     sample = sample_mixture(docs, {"source": Flattened(), "topic": Flattened()}, fraction=1)
     assert_same_rows(sample, docs.where(F.col("text").rlike("[a-z]")))

@@ -75,7 +75,9 @@ def test_registers_agree_as_often_as_the_bags_are_similar(x, y):
 def test_classes_are_those_of_comparing_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_PIVOT_GROWTH", 6)
     chance, base, template, drifting = random.Random(2), prose(1, 120), prose(2, 90), prose(3, 150)
-    texts = [edited(base, chance.sample(range(120), chance.randint(2, 5)), n % 3) for n in range(90)]
+    texts = [
+        edited(base, chance.sample(range(120), chance.randint(2, 5)), n % 3) for n in range(90)
+    ]
     texts += [f"{template} {prose(100 + n, chance.randint(5, 40))}" for n in range(40)]
     texts += [drifting := edited(drifting, [7 * n, 7 * n + 70]) for n in range(10)]
     texts += [prose(200 + n, 50) for n in range(20)] + [prose(200, 50).upper() + "!"]
@@ -83,7 +85,9 @@ def test_classes_are_those_of_comparing_all_pairs(spark, monkeypatch):
     rows = list(zip(chance.sample(range(1000), len(texts)), texts))
 
     bags = {doc_id: shingles_of(words_of(text)) for doc_id, text in rows}
-    links = [(a, b) for a, b in combinations(bags, 2) if by_definition(bags[a], bags[b]) > 0.8 - 1e-12]
+    links = [
+        (a, b) for a, b in combinations(bags, 2) if by_definition(bags[a], bags[b]) > 0.8 - 1e-12
+    ]
     expected = smallest_linked(bags, links)
     assert 60 < len(set(expected.values())) < 130
     found = records(near_duplicate_classes(documents(spark, rows)))
@@ -91,14 +95,24 @@ def test_classes_are_those_of_comparing_all_pairs(spark, monkeypatch):
 
 
 def test_odd_rows(spark):
-    rows = [*odd_rows(), (1, "Two words"), (2, "two, words"), (3, "…"), (950, edited(prose(905, 30_000), [9]))]
+    rows = [
+        *odd_rows(),
+        (1, "Two words"),
+        (2, "two, words"),
+        (3, "…"),
+        (950, edited(prose(905, 30_000), [9])),
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     classes = near_duplicate_classes(docs)
     moved = {901: -5, 2: 1, 950: 905}
-    assert Counter(records(classes)) == Counter((id, moved.get(id, id), id not in moved) for id, _ in rows)
+    assert Counter(records(classes)) == Counter(
+        (id, moved.get(id, id), id not in moved) for id, _ in rows
+    )
     kept = drop_near_duplicates(docs, classes)
     assert kept.dtypes == docs.dtypes
-    assert Counter(records(kept, "doc_id", "text")) == Counter({row for row in rows if row[0] not in moved})
+    assert Counter(records(kept, "doc_id", "text")) == Counter(
+        {row for row in rows if row[0] not in moved}
+    )
 
 
 def test_an_empty_table(spark):

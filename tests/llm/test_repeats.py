@@ -15,7 +15,14 @@ from hypothesis import strategies as st
 
 from lauter.llm import anchors, queries, repeats
 from lauter.llm.burrows_wheeler import common_prefixes, suffix_array
-from tests.llm.corpus import documents, odd_rows, prose, records, small_batches, with_clashing_columns
+from tests.llm.corpus import (
+    documents,
+    odd_rows,
+    prose,
+    records,
+    small_batches,
+    with_clashing_columns,
+)
 
 
 def brute_force(rows, width=50):
@@ -31,30 +38,36 @@ def brute_force(rows, width=50):
             if earliest[data[start : start + width]] < doc_id:
                 removed[start : start + width] = True
         edges = np.flatnonzero(np.diff(removed, prepend=False, append=False)).tolist()
-        yield doc_id, tuple(zip(edges[::2], edges[1::2])), np.frombuffer(data, "u1")[~removed].tobytes()
+        kept = np.frombuffer(data, np.uint8)[~removed].tobytes()
+        yield doc_id, tuple(zip(edges[::2], edges[1::2])), kept
 
 
 def removed(docs, **options):
-    found = records(repeats.remove_repeats(docs, **options), "doc_id", "repeated_spans", "kept_bytes")
-    return Counter((id, tuple(tuple(run.values()) for run in runs), kept) for id, runs, kept in found)
+    found = records(
+        repeats.remove_repeats(docs, **options), "doc_id", "repeated_spans", "kept_bytes"
+    )
+    return Counter(
+        (id, tuple(tuple(run.values()) for run in runs), kept) for id, runs, kept in found
+    )
 
 
 def patchwork():
     """Texts pieced together from a few sources, with repeats of every length around the limit."""
     chance, sources = random.Random(1), [prose(seed, 150) for seed in range(4)]
-    rows = []
+    rows, banner = [], "A banner on most of these pages."
     for doc_id in chance.sample(range(-20, 200), 80):
         pieces = []
         for _ in range(chance.randint(0, 5)):
             start = chance.randrange(600)
             pieces += [chance.choice(sources)[start : start + chance.choice([30, 45, 50, 55, 300])]]
-            pieces += [chance.choice(["", "|", prose(chance.random(), 4), "A banner on most of these pages."])]
+            pieces += [chance.choice(["", "|", prose(chance.random(), 4), banner])]
         rows.append((doc_id, "".join(pieces)))
     line = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
     return rows + [
         (300, line[:30]), (301, line[30:]), (302, line), (303, line[:49]), (304, line[5:55]),
         (310, "é" + line[::-1]), (311, "ĩ" + line[::-1]), (312, line[::-1] * 2),
-        (320, "-" * 3000), (321, "x" + "-" * 50), (322, "ab" * 900), (323, "ba" * 25), (324, "\0" * 60),
+        (320, "-" * 3000), (321, "x" + "-" * 50), (322, "ab" * 900), (323, "ba" * 25),
+        (324, "\0" * 60),
     ]
 
 

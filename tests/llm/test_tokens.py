@@ -26,13 +26,14 @@ PIECES = [
     "a", "the", "ing", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "'", "'s", "'re",
     "'ll", "'S", "l", "e", "1", "²", "!", "é", "東", "😀", "<|endoftext|>", "<|", "a" * 30, "=" * 30,
 ]
+TEXT = st.lists(st.sampled_from(PIECES) | st.text(max_size=3), max_size=9).map("".join)
 
 
 def count(text):
     return len(LIBRARY.encode(text or "", add_special_tokens=False))
 
 
-@given(st.lists(st.lists(st.sampled_from(PIECES) | st.text(max_size=3), max_size=9).map("".join), min_size=1))
+@given(st.lists(TEXT, min_size=1))
 @settings(deadline=None, database=None, max_examples=200)
 def test_every_prefix_of_any_text_is_counted_exactly(texts):
     expected = [[count(text[:chars]) for chars in range(len(text) + 1)] for text in texts]

@@ -48,14 +48,18 @@ def test_a_pairing_that_no_additive_model_can_tell_is_learned_across_shards(spar
         rows.append((doc_id, f"{INSULTS[insult]} {prose(doc_id, 20)} {GROUPS[group].upper()}!"))
         truth[doc_id] = int(insult == group)
     docs = documents(spark, rows)
-    model = fit_toxicity(docs, labels(spark, list(truth.items())[300:]), training=Training(shard_rows=600))
+    model = fit_toxicity(
+        docs, labels(spark, list(truth.items())[300:]), training=Training(shard_rows=600)
+    )
     scores = records(with_toxicity(docs.where("doc_id < 300"), model), "doc_id", "score")
     assert np.mean([(score >= 0.5) == truth[doc_id] for doc_id, score in scores]) > 0.95
 
 
 def test_odd_rows_are_scored_and_only_toxic_ones_dropped(spark):
     rows = [(n, prose(n, 40) + " snarf" * (n % 4 == 0)) for n in range(400)]
-    marks = [(n, int(n % 4 == 0)) for n in range(300)] + [(0, 1), (1, 1), (2, None), (None, 1), (-5, 0), (3, 7)]
+    marks = [(n, int(n % 4 == 0)) for n in range(300)] + [
+        (0, 1), (1, 1), (2, None), (None, 1), (-5, 0), (3, 7)
+    ]
     late = (999, prose(999, 3000) + " snarf" * 90)
     docs = with_clashing_columns(documents(spark, [*rows, *odd_rows(), late]))
     model = fit_toxicity(docs, labels(spark, marks))
