@@ -8,6 +8,9 @@ Left to itself, `from_json` does three things that a raw table cannot accept:
   marked strings, before the parser sees them. `as_written` takes the marks off again.
 - It returns the string `"{}"` and the object `{}` alike. Where that matters, the text is read with
   a space at the start of every string, so that a value's first character tells its kind.
+
+The parser's limits on numbers, strings and nesting are lifted. Two cannot be set: a field name has
+at most 50,000 characters, and a value that is returned as text at most 1,000 levels.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
 }
 
 # Group 1 passes over strings, short numbers, which `from_json` spells back as they were, and all

@@ -17,8 +17,9 @@ from lauter.functions.flags import raised_flags
 from lauter.functions.numbers import percent
 from lauter.history.loads import LOAD, numbered_loads, with_load
 from lauter.operators.columns import drop_nulls
+from lauter.operators.joins import attach
 from lauter.operators.ranking import first_per_key
-from lauter.operators.records import check_files, conform_records, is_accepted
+from lauter.operators.records import conform_or_reject, one_row_per_file
 from lauter.plans.layers import clean
 from lauter.sources.scratch import materialize
 
@@ -127,16 +128,15 @@ def diff_snapshots(files: DataFrame, old: date, new: date) -> DataFrame:
     removal. An id's record on a date is its smallest.
     """
     files = files.where(F.col("run_date").isin(old, new))
+    rows = materialize(conform_or_reject(files, TEXT_COLUMNS, ["feed_id", "run_date"]))
     comparable = (
-        check_files(files)
-        .where(is_accepted())
+        one_row_per_file(rows)
+        .where("reason IS NULL")
         .groupBy("feed_id")
         .agg((F.min("run_date") < F.max("run_date")).alias("has_both"))
         .where("has_both")
     )
-    # Stored first, so that the join knows how few feeds there are and need not move the files.
-    compared = files.join(materialize(comparable), "feed_id", "left_semi")
-    records = drop_nulls(conform_records(compared, TEXT_COLUMNS, ["run_date"]), "id")
+    records = attach(drop_nulls(rows, "id"), comparable, ["feed_id"], "left_semi")
     values = [name for name in TEXT_COLUMNS if name != "id"]
     chosen = first_per_key(records, ["id", "run_date"], [*map(F.asc_nulls_last, values)])
     paired = chosen.groupBy("id").agg(

@@ -15,30 +15,16 @@ from lauter.functions import json_text
 from lauter.operators.columns import with_costly_column
 
 
-def check_files(files: DataFrame) -> DataFrame:
-    """Replace each file's `content` by its `verdict` and the counts that explain it.
+def check_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace each file's `content` by the `verdict` of loading `columns`, and its counts.
 
     The verdict is `not_array` for anything but one well-formed array, `bad_element` if an element
     is no object, and otherwise `empty` or `ok`.
     """
     sized = files.withColumn("size_bytes", F.octet_length("content").cast("long"))
-    return (
-        with_costly_column(sized, "kinds", json_text.element_kinds("content"))
-        .withColumns(
-            {
-                "element_count": F.array_size("kinds").cast("long"),
-                "bad_elements": F.array_size(F.array_remove("kinds", "object")).cast("long"),
-            }
-        )
-        .drop("content", "kinds")
-        .withColumn(
-            "verdict",
-            F.when(F.isnull("element_count"), "not_array")
-            .when(F.col("element_count") == 0, "empty")
-            .when(F.col("bad_elements") > 0, "bad_element")
-            .otherwise("ok"),
-        )
-    )
+    accepted = F.when(F.col("element_count") == 0, "empty").otherwise("ok")
+    judged = _parsed(sized, columns).withColumn("verdict", F.coalesce("reason", accepted))
+    return judged.drop("records", "reason")
 
 
 def is_accepted() -> Column:
@@ -59,15 +45,16 @@ def conform_records(files: DataFrame, columns: Sequence[str], keep: Sequence[str
 def conform_or_reject(files: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Like `conform_records`, but a file without records keeps one row, with no `record_no`.
 
-    The added `reason` is the verdict of a rejected file and null for an accepted one.
+    The added `reason` is the verdict of a rejected file and null for an accepted one. `keep` may
+    name the file's `element_count` and `bad_elements`.
     """
-    is_array = F.isnotnull(json_text.array_length("content"))
-    fault = F.when(is_array, "bad_element").otherwise("not_array")
-    parsed = with_costly_column(files, "records", json_text.objects("content", columns))
-    judged = parsed.withColumn("reason", F.when(F.isnull("records"), fault))
-    keep = [*keep, "reason"]
-    records = F.posexplode_outer("records")
-    return _as_text(judged.select(*keep, records.alias("index", "record")), columns, keep)
+    keep, records = [*keep, "reason"], F.posexplode_outer("records").alias("index", "record")
+    return _as_text(_parsed(files, columns).select(*keep, records), columns, keep)
+
+
+def one_row_per_file(conformed: DataFrame) -> DataFrame:
+    """The first of the rows that `conform_or_reject` gave for each file."""
+    return conformed.where("record_no IS NULL OR record_no = 1")
 
 
 def split_elements(files: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
@@ -85,6 +72,22 @@ def split_elements(files: DataFrame, columns: Sequence[str], keep: Sequence[str]
     return _as_text(rows, columns, [*keep, "record_json"])
 
 
+def _parsed(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Verdict and records come from one parse. Only a rejected file is read again, to tell why."""
+    parsed = with_costly_column(files, "records", json_text.objects("content", columns))
+    is_rejected = F.isnull("records")
+    kinds = F.when(is_rejected, json_text.element_kinds("content"))
+    parsed = with_costly_column(parsed, "kinds", kinds)
+    bad = F.nullif(F.array_size(F.array_remove("kinds", "object")), F.lit(0))
+    count = F.when(bad > 0, F.array_size("kinds")).otherwise(F.array_size("records"))
+    explanation = {
+        "element_count": count.cast("long"),
+        "bad_elements": F.when(is_rejected, bad).otherwise(0).cast("long"),
+        "reason": F.when(bad > 0, "bad_element").when(is_rejected, "not_array"),
+    }
+    return parsed.withColumns(explanation).drop("content", "kinds")
+
+
 def _as_text(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
     texts = (json_text.as_written(F.col("record")[name]).alias(name) for name in columns)
     return rows.select(*keep, (F.col("index") + 1).cast("long").alias("record_no"), *texts)

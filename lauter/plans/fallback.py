@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from lauter.directory import TEXT_COLUMNS
 from lauter.operators.expectations import Suite, evaluate_suite
-from lauter.operators.records import check_files, conform_or_reject, conform_records, is_accepted
+from lauter.operators.records import conform_or_reject, one_row_per_file
 from lauter.operators.summaries import group_count
 from lauter.plans.warehouse import Warehouse
+from lauter.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+_FILE = ("file_path", "feed_id", "run_date")
+
 
 def load_last_good(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the `last_good_records` table by each feed's latest accepted file, and return it.
@@ -22,13 +25,14 @@ def load_last_good(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     The `last_good_feeds` table names each feed's file and says whether it `fell_back` behind the
     newest run date of any feed, because its own file for that date is broken or missing.
     """
-    chosen = _newest_usable(check_files(files).withColumn("usable", is_accepted()))
+    rows = _parse_once(files)
+    chosen = _newest_usable(one_row_per_file(rows).withColumn("usable", F.isnull("reason")))
     newest = chosen.agg(F.max("latest_date")).scalar()
     report = warehouse.table("last_good_feeds")
     feeds = report.replace(chosen.withColumn("fell_back", F.col("published_date") < newest))
     if behind := feeds.where("fell_back").count():
         log.warning("%d feeds fell back to an earlier date, see %s", behind, report.path)
-    return warehouse.table("last_good_records").replace(_records_of(feeds, files))
+    return warehouse.table("last_good_records").replace(_records_of(feeds, rows))
 
 
 def publish_through_gate(files: DataFrame, warehouse: Warehouse, suite: Suite) -> DataFrame:
@@ -37,10 +41,11 @@ def publish_through_gate(files: DataFrame, warehouse: Warehouse, suite: Suite) -
     The choice is made from the saved `gate_results`, so no row of a failing file is ever written to
     `gated_records`.
     """
-    results = warehouse.table("gate_results").replace(validate_files(files, suite))
+    rows = _parse_once(files)
+    results = warehouse.table("gate_results").replace(_validate_files(rows, suite))
     verdicts = results.where("entry_no = 1").withColumnRenamed("passes_gate", "usable")
     feeds = warehouse.table("gated_feeds").replace(_newest_usable(verdicts))
-    published = warehouse.table("gated_records").replace(_records_of(feeds, files))
+    published = warehouse.table("gated_records").replace(_records_of(feeds, rows))
     return feeds.join(group_count(published, ["feed_id"]), "feed_id", "left").selectExpr(
         "feed_id",
         "latest_date",
@@ -51,13 +56,15 @@ def publish_through_gate(files: DataFrame, warehouse: Warehouse, suite: Suite) -
     )
 
 
-def validate_files(files: DataFrame, suite: Suite) -> DataFrame:
-    """A suite's results for each file's raw rows alone. A rejected file has no rows and fails."""
-    identity = ["file_path", "feed_id", "run_date"]
+def _parse_once(files: DataFrame) -> DataFrame:
+    """Store the files' raw rows, parsed where the files are read, so that no file is shuffled."""
     stamped = files.withColumnRenamed("written_at", "ingestion_timestamp")
-    judged = [name for name in TEXT_COLUMNS if name in suite.columns()]
-    rows = conform_or_reject(stamped, judged, [*identity, "ingestion_timestamp"])
-    results = evaluate_suite(rows, suite, [*identity, "reason"], counted=F.isnotnull("record_no"))
+    return materialize(conform_or_reject(stamped, TEXT_COLUMNS, [*_FILE, "ingestion_timestamp"]))
+
+
+def _validate_files(rows: DataFrame, suite: Suite) -> DataFrame:
+    """A suite's results for each file's raw rows alone. A rejected file has no rows and fails."""
+    results = evaluate_suite(rows, suite, [*_FILE, "reason"], counted=F.isnotnull("record_no"))
     return results.withColumn("passes_gate", F.isnull("reason") & F.col("suite_success"))
 
 
@@ -71,8 +78,6 @@ def _newest_usable(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def _records_of(feeds: DataFrame, files: DataFrame) -> DataFrame:
-    """Only the chosen files are split into records."""
-    chosen = files.join(feeds, "file_path", "left_semi")
-    records = conform_records(chosen, TEXT_COLUMNS, ["feed_id", "run_date"])
-    return records.select("feed_id", "record_no", "run_date", *TEXT_COLUMNS)
+def _records_of(feeds: DataFrame, rows: DataFrame) -> DataFrame:
+    chosen = rows.where("record_no IS NOT NULL").join(feeds, "file_path", "left_semi")
+    return chosen.select("feed_id", "record_no", "run_date", *TEXT_COLUMNS)

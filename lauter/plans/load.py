@@ -14,10 +14,11 @@ from lauter.errors import JobFailed
 from lauter.functions.times import clock, in_utc
 from lauter.operators.columns import fail_on_null, stamp_once
 from lauter.operators.joins import broadcast_if_small
-from lauter.operators.records import check_files, conform_records, is_accepted
+from lauter.operators.records import conform_or_reject, one_row_per_file
 from lauter.plans.layers import SUMMARY_INPUTS, clean, stage, summarize
 from lauter.plans.warehouse import Warehouse
 from lauter.sources.inputs import literal_frame
+from lauter.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -46,16 +47,20 @@ def take_in(files: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, list[Fil
     """Check files and store their verdicts in `file_checks`, with a `reason` for each rejection.
 
     Returns the accepted files' records, with their `run_date`, and the counts of each date. Rows
-    that share a `file_path` are parts of one file, which is accepted or rejected whole.
+    that share a `file_path` are parts of one file, which is accepted or rejected whole. Each file
+    is read and parsed once.
     """
+    identity = ["file_path", "feed_id", "run_date"]
+    keep = [*identity, "element_count", "bad_elements"]
+    rows = materialize(conform_or_reject(files, TEXT_COLUMNS, keep))
     verdicts = (
-        check_files(files)
-        .groupBy("file_path", "feed_id", "run_date")
+        one_row_per_file(rows)
+        .groupBy(*identity)
         .agg(
-            F.max(F.when(~is_accepted(), F.col("verdict"))).alias("reason"),
+            F.max("reason").alias("reason"),
             F.sum("element_count").alias("element_count"),
             F.sum("bad_elements").alias("bad_elements"),
-            (F.bool_or(is_accepted()) & ~F.bool_and(is_accepted())).alias("partly_good"),
+            F.expr("count(reason) BETWEEN 1 AND count(*) - 1 AS partly_good"),
         )
     )
     report = warehouse.table("file_checks")
@@ -76,8 +81,8 @@ def take_in(files: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, list[Fil
     # A bad part gives no records by itself. Only the good parts of its file need keeping out.
     if path_bytes:
         spoiled = verdicts.where("partly_good").select("file_path")
-        files = files.join(broadcast_if_small(spoiled, path_bytes), "file_path", "left_anti")
-    return conform_records(files, TEXT_COLUMNS, ["run_date"]).drop("record_no"), dates
+        rows = rows.join(broadcast_if_small(spoiled, path_bytes), "file_path", "left_anti")
+    return rows.where("record_no IS NOT NULL").select("run_date", *TEXT_COLUMNS), dates
 
 
 def load_raw(

@@ -88,7 +88,8 @@ def delivery_record(responses: DataFrame, files: DataFrame) -> DataFrame:
     outcomes = scan_outcomes(materialize(page_facts(classify_pages(responses))), PAGE_SIZE)
     scans = outcomes.selectExpr(*FEED, "attempt", "nullif(outcome, 'complete') AS fault")
     rejection = F.when(~is_accepted(), F.col("verdict"))
-    landed = check_files(files).select(*FEED, F.lit(1).alias("attempt"), rejection.alias("fault"))
+    checked = check_files(files, TEXT_COLUMNS)
+    landed = checked.select(*FEED, F.lit(1).alias("attempt"), rejection.alias("fault"))
     failure = F.when(F.isnotnull("fault"), F.struct("run_date", "attempt", "fault"))
     delivered = F.col("failed_tries") < F.col("tries")
     return (

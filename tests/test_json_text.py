@@ -94,7 +94,7 @@ def test_verdicts_and_counts(spark, documents):
         strays = sum(kind(element) != "object" for element in elements)
         return "bad_element" if strays else "ok" if elements else "empty", len(elements), strays
 
-    checked = check_files(files_of(spark, documents))
+    checked = check_files(files_of(spark, documents), FIELDS)
     found = rows_of(checked, "file", "verdict", "element_count", "bad_elements")
     assert found == [(file, *verdict(text)) for file, text in enumerate(documents)]
     assert {row[1] for row in found} == {"not_array", "bad_element", "ok", "empty"}
@@ -123,7 +123,7 @@ def test_records_keep_their_written_form(spark, documents):
 
     judged = conform_or_reject(files, FIELDS, ["file"])
     assert rows_of(judged.where("record_no IS NOT NULL").drop("reason")) == expected
-    rejected = check_files(files).where("verdict NOT IN ('ok', 'empty')")
+    rejected = check_files(files, FIELDS).where("verdict NOT IN ('ok', 'empty')")
     reasons = rows_of(judged.where("reason IS NOT NULL"), "file", "reason")
     assert reasons == rows_of(rejected, "file", "verdict")
 

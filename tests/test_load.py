@@ -9,9 +9,10 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from lauter.directory import RAW_COLUMNS
+from lauter.directory import RAW_COLUMNS, TEXT_COLUMNS
 from lauter.errors import JobFailed
 from lauter.functions.times import clock
+from lauter.operators.records import check_files
 from lauter.plans import fallback, load
 from lauter.plans.checks import file_suite
 from lauter.sources.snapshots import read_array_files
@@ -151,3 +152,19 @@ def test_array_files_are_read_from_a_folder(spark, warehouse, tmp_path):
     assert rows_of(checks, "feed_id", "reason") == [(1, None), (2, "not_array"), (3, "not_array")]
     with pytest.raises(AnalysisException):
         read_array_files(spark, str(tmp_path / "absent"), DAY)
+
+
+def test_extreme_files_load_and_none_is_both_rejected_and_loaded(spark, warehouse):
+    number, deep = "9" * 1001, "[" * 1100 + "]" * 1100
+    fields = [f'"phone": {number}', f'"unused": {number}', f'"unused": {deep}']
+    fields += [f'"{"k" * 50_001}": 1', f'"phone": {deep}']
+    files = file_frame(
+        spark, [file_row(n, f'[{{"id": "{n}", {field}}}]') for n, field in enumerate(fields)]
+    )
+    load.load_raw(files, warehouse, DAY)
+
+    loaded = dict(rows_of(warehouse.layer("raw"), "id", "phone"))
+    assert loaded.items() >= {"0": number, "1": None, "2": None}.items()
+    accepted = rows_of(warehouse.table("file_checks").read().where("reason IS NULL"), "feed_id")
+    checked = rows_of(check_files(files, TEXT_COLUMNS).where("verdict = 'ok'"), "feed_id")
+    assert accepted == checked == list(map(int, loaded))
