@@ -26,8 +26,8 @@ MIN_SURPRISE_BITS = 3
 # Scores are summed in thousandths of a bit, which is exact in any order.
 _UNITS_PER_BIT = 1000
 
-# Longer than any real name or address.
-_OVERLONG = 200
+# Lengths are compared by the power of two above them. Up to this one they are all alike.
+_SHORT = 64
 
 _UUID = r"\A[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}\z"
 _CASELESS_LETTERS = r"[\p{M}\p{Lo}]+"
@@ -41,12 +41,16 @@ def _shape(text: Column) -> Column:
     runs = F.regexp_replace(F.mask(cased, *map(F.lit, "Aa9")), _RUN, "$1")
     return (
         F.when(text.isNull(), "null")
-        .when(F.length(text) > _OVERLONG, "overlong")
         .when(text.rlike(_UUID), "UUID")
         .otherwise(F.concat(F.lit("<"), F.replace(runs, F.lit("Aa ")), F.lit(">")))
     )
 
 
+def _length_class(length: Column) -> Column:
+    bound = F.pow(2, F.ceil(F.log2(F.greatest(length, F.lit(_SHORT))))).cast("long")
+    return F.concat(F.lit("up to "), bound.cast("string"))
+
+
 def _trait(name: Column | str, context: Column, value: Column) -> Column:
     parts = F.struct(F.lit(name), context, value)
     return parts.cast("struct<trait: string, context: string, value: string>")
@@ -68,7 +72,9 @@ def _with_traits(records: DataFrame) -> DataFrame:
         F.array(*TEXT_COLUMNS),
         lambda name, text: _trait(name, anywhere, _shape(text)),
     )
+    longest = F.greatest(*map(F.length, TEXT_COLUMNS))
     relations = F.array(
+        _trait("length of the longest field", anywhere, _length_class(longest)),
         _trait("category", anywhere, text_key("brewery_type")),
         _trait("country in this state", state, text_key("country")),
         _trait("map area in this state", state, area),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +21,8 @@ from lauter.sources.scratch import materialize
 _TELLING_GAPS = ("address_1", "phone", "website_url")
 INPUTS = ("brewery_id", "brewery_name", "brewery_type", "has_coordinates", *_TELLING_GAPS)
 
-# A word must occur in this share of the names, and in five at least. Rarer ones only add noise.
-_MIN_WORD_SHARE = 0.002
+# Every word counts. Words are hashed to this many features, so the model does not grow with them.
+_FEATURES = 2**14
 
 
 def _evidence() -> Column:
@@ -31,11 +31,9 @@ def _evidence() -> Column:
     return F.concat(words_of("brewery_name"), F.array(*gaps, mapped, F.lit("listed:")))
 
 
-def _classifier(examples: int) -> Pipeline:
-    """The vocabulary is bounded by `_MIN_WORD_SHARE`, so the model does not grow with the data."""
-    rarest = min(examples, max(5, _MIN_WORD_SHARE * examples))
-    words = CountVectorizer(inputCol="evidence", outputCol="features", minDF=rarest, binary=True)
-    return Pipeline(stages=[words, NaiveBayes(smoothing=0.5)])
+def _classifier() -> Pipeline:
+    words = HashingTF(inputCol="evidence", outputCol="features", numFeatures=_FEATURES, binary=True)
+    return Pipeline(stages=[words, NaiveBayes(smoothing=0.3)])
 
 
 def suggest_types(cleaned: DataFrame, warehouse: Warehouse, seed: int = 0) -> DataFrame:
@@ -54,7 +52,7 @@ def suggest_types(cleaned: DataFrame, warehouse: Warehouse, seed: int = 0) -> Da
 
     if len(types) > 1:
         label = F.array_position(F.lit(types), F.col("known_type")) - 1
-        model = _classifier(sum(sizes.values())).fit(training.withColumn("label", label))
+        model = _classifier().fit(training.withColumn("label", label))
         rows = model.transform(rows).withColumn("chances", vector_to_array(F.col("probability")))
     else:
         rows = rows.withColumn("chances", F.lit([1.0 if sizes else 0.0]))

@@ -12,26 +12,22 @@ from pyspark.sql import functions as F
 from lauter.functions.geo import distance_km, position_km, usable_point
 from lauter.sources.scratch import cached, materialize
 
-_CELL_KM = 25
+# K-means stops early once no centre moves farther than this.
+_SETTLED_KM = 0.01
 
 
 def learn_centres(points: DataFrame, count: int, seed: int = 0) -> list[tuple[float, float]]:
     """The latitude and longitude of at most `count` centres, from west to east.
 
-    K-means runs on the weighted means of 25 km cells. The globe has about a million of those, so
-    the points are read once, however many there are and however long it takes to converge.
+    K-means runs on the distinct places, each weighted by the points that it has.
     """
-    axes = position_km()
-    cells = (
-        points.withColumns(axes)
-        .groupBy(*(F.floor(F.col(axis) / _CELL_KM) for axis in axes))
-        .agg(F.array(*map(F.avg, axes)).alias("mean"), F.count("*").alias("weight"))
-        .select(array_to_vector(F.col("mean")).alias("features"), "weight")
-    )
-    with cached(cells):
-        if not cells.count():
+    position = array_to_vector(F.array(*position_km().values())).alias("features")
+    places = points.groupBy("latitude", "longitude").count().select(position, "count")
+    with cached(places):
+        if not places.count():
             return []
-        model = KMeans(k=count, weightCol="weight", seed=seed, maxIter=20, tol=5.0).fit(cells)
+        k_means = KMeans(k=count, weightCol="count", seed=seed, maxIter=20, tol=_SETTLED_KM)
+        model = k_means.fit(places)
     angles = {
         (math.atan2(y, x), math.atan2(z, math.hypot(x, y))) for x, y, z in model.clusterCenters()
     }

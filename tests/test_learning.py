@@ -6,12 +6,13 @@ import statistics
 from collections import Counter
 from datetime import timedelta
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from lauter.directory import ACCEPTED_TYPES
-from lauter.learning import anomalies, categories, matches, queries, states, suites
+from lauter.learning import anomalies, categories, matches, queries, regions, states, suites
 from lauter.operators.expectations import InSet, NotNull, RowCountBetween
 from lauter.plans.checks import raw_suite
 from lauter.plans.data_folder import read_cleaned
@@ -161,3 +162,43 @@ def test_planted_faults_rank_above_all_ordinary_records(spark):
         ("b902", 2, "map area in this state"),
         ("b904", 2, "shape of phone"),
     ]
+
+
+def test_held_out_verdicts_have_no_say(spark, warehouse, small_dir):
+    pairs = read_input(spark, small_dir, "match_labels")
+    cleaned = read_cleaned(spark, small_dir, *matches.INPUTS)
+    honest = matches.score_pairs(pairs, cleaned, warehouse)
+    hidden = rows_of(honest.where("held_out"), "pair_id")
+    flipped = F.col("same_brewery") != F.col("pair_id").isin(hidden)
+    misled = matches.score_pairs(pairs.withColumn("same_brewery", flipped), cleaned, warehouse)
+    assert hidden
+    assert_same_rows(misled.drop("same_brewery"), honest.drop("same_brewery"))
+
+
+def test_a_single_city_has_twenty_regions_too(spark):
+    random = Random(2)
+    city = [(str(n), 45 + 0.18 * random.random(), 9 + 0.25 * random.random()) for n in range(2000)]
+    points = frame(spark, city, "brewery_id string, latitude double, longitude double")
+    assert set(rows_of(regions.assign_regions(points), "region_no")) == set(range(1, 21))
+
+
+def test_a_word_counts_however_small_its_share_of_the_names(spark, warehouse):
+    rows = spark.range(60_000).selectExpr(
+        "string(id) AS brewery_id",
+        "if(id % 2000 = 0, 'Kitchen', 'Ales') AS brewery_name",
+        "if(id % 5 < 2, 'brewpub', 'micro') AS brewery_type",
+        "true AS has_coordinates",
+        *(f"'x' AS {name}" for name in ("address_1", "phone", "website_url")),
+    )
+    kitchens = categories.suggest_types(rows, warehouse).where("brewery_id % 2000 = 0")
+    assert rows_of(kitchens, "predicted_type") == ["brewpub"] * 30
+
+
+def test_a_long_text_keeps_its_shape_and_its_length_is_a_trait_of_its_own(spark):
+    rows = [*(raw_row(f"b{n}") for n in range(20)), raw_row("b99", "#" * 300)]
+    (reasons,) = rows_of(
+        anomalies.rank_records(raw_frame(spark, rows)).where("score > 0"), "reasons"
+    )
+    assert set(reasons.split("; ")) == {
+        "shape of name: <#>", "length of the longest field: up to 512"
+    }
