@@ -3,8 +3,10 @@
 Points at the same coordinates become one weighted *site*. Sites fall into the cubes of a grid in
 space, and a cell with too many sites is split again until all are small. Each site then walks down
 from the few cells around it, one join per level: a cell out of reach is dropped, a cell wholly in
-reach is counted at once, and only small cells on the rim are compared site by site. A crowd of n
-points thus costs about n rows, not n squared.
+reach is counted at once, and a small cell on the rim is taken apart into leaves of a few sites.
+Only the leaves that the rim crosses are compared site by site. An exact count cannot avoid those,
+so a site with k neighbours costs about the square root of k, and a crowd of n in one area n to the
+1.5.
 """
 
 from __future__ import annotations
@@ -26,6 +28,14 @@ _CUTS = 4
 # One micrometre, far more than the rounding error of a distance. No closer call is made by cell.
 _SLACK_KM = 1e-9
 
+# The box around some sites, its longest edge, and the part of a box in which a site lies.
+_BOX = [f"{end}({axis}) AS {end}_{axis}" for axis in _AXES for end in ("min", "max")]
+_EDGE = "greatest(" + ", ".join(f"max_{axis} - min_{axis}" for axis in _AXES) + ")"
+_PART = ", ".join(
+    f"least(floor(try_divide({axis} - min_{axis}, {_EDGE}) * {_CUTS}), {_CUTS - 1})"
+    for axis in _AXES
+)
+
 
 def nearest_neighbours(
     points: DataFrame, key: str, radius_km: float, cell_sites: int = 256
@@ -120,13 +130,15 @@ def _contacts(
     for level, (members, cells, is_last) in enumerate(_levels(sites, side, cell_sites)):
         if level == 0 and is_last:
             probes = probes.selectExpr("*", "parent AS cell", "NULL AS stand_in")
-            return _compare(probes, members, radius_km)
+            others = with_prefix(members.select("cell", "weight", *_SITE), "other_", ["cell"])
+            return _compare(probes.join(others, "cell"), radius_km)
         met = materialize(_meet(probes, cells, reach, lightest_whole, with_nearest))
         found.append(met.where("whole").select("site", "other_site", "km", "weight"))
         deeper = met.where("descend").selectExpr(
             *_SITE, "cell", "crowded", "counted OR whole AS counted", "bound", "stand_in"
         )
-        found.append(_compare(deeper.where("NOT crowded"), members, radius_km))
+        on_rim = attach(deeper.where("NOT crowded"), _leaves(members, cells), ["cell"])
+        found.append(_compare(_open_leaves(on_rim, reach, lightest_whole, with_nearest), radius_km))
         probes = deeper.where("crowded").drop("crowded").withColumnRenamed("cell", "parent")
     return union_all(found)
 
@@ -147,26 +159,21 @@ def _levels(
     """Per level: the sites with their `cell`, the cells with their bounds, and if it is last."""
     top = F.xxhash64(*(F.floor(F.col(axis) / side) for axis in _AXES))
     members = sites.withColumns({"parent": top, "cell": top})
-    box = [f"{end}({axis}) AS {end}_{axis}" for axis in _AXES for end in ("min", "max")]
-    edge = "greatest(" + ", ".join(f"max_{axis} - min_{axis}" for axis in _AXES) + ")"
-    part = ", ".join(
-        f"least(floor(({axis} - min_{axis}) / {edge} * {_CUTS}), {_CUTS - 1})" for axis in _AXES
-    )
     while True:
         cells = members.groupBy("parent", "cell").agg(
             F.count("*").alias("sites"),
             F.sum("weight").alias("weight"),
             F.min(F.struct("site", "latitude", "longitude")).alias("sample"),
-            *map(F.expr, box),
+            *map(F.expr, _BOX),
         )
-        crowded = F.expr(f"sites > {cell_sites} AND {edge} > 0")
+        crowded = F.expr(f"sites > {cell_sites} AND {_EDGE} > 0")
         cells, any_crowded = materialize_counting(cells.withColumn("crowded", crowded), crowded)
         yield members, cells, not any_crowded
         if not any_crowded:
             return
         members = materialize(
             attach(members, cells.where("crowded").drop("parent", "weight"), ["cell"]).selectExpr(
-                *_SITE, "weight", "cell AS parent", f"xxhash64(cell, {part}) AS cell"
+                *_SITE, "weight", "cell AS parent", f"xxhash64(cell, {_PART}) AS cell"
             )
         )
 
@@ -175,16 +182,13 @@ def _meet(
     probes: DataFrame, cells: DataFrame, reach: float, lightest_whole: int, with_nearest: bool
 ) -> DataFrame:
     """Hold each probe against its parent's cells: take one `whole`, `descend`, or neither."""
-    near = _length("greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0)")
-    far = _length("greatest({axis} - min_{axis}, max_{axis} - {axis})")
-    across = _length("max_{axis} - min_{axis}")
-    solid = (across < reach - _SLACK_KM) & (F.col("weight") >= lightest_whole)
+    near, solid, in_reach = _against_box(reach, lightest_whole)
     met = (
         attach(probes, cells, ["parent"])
         .where(near <= reach + _SLACK_KM)
         .withColumns(
             {
-                "whole": solid & (far < reach - _SLACK_KM) & ~F.col("counted"),
+                "whole": solid & in_reach & ~F.col("counted"),
                 "stand_in": F.when(solid & F.lit(not with_nearest), F.col("sample.site")),
                 "other_site": F.col("sample.site"),
                 "km": distance_km("latitude", "longitude", "sample.latitude", "sample.longitude"),
@@ -201,12 +205,46 @@ def _meet(
     return met.select(*_SITE, *walk, "other_site", "km", "weight").where("whole OR descend")
 
 
-def _compare(probes: DataFrame, members: DataFrame, radius_km: float) -> DataFrame:
-    """Contacts with the single sites of each probe's `cell`, which must not be crowded."""
-    others = with_prefix(members.select("cell", "weight", *_SITE), "other_", ["cell"])
+def _against_box(reach: float, lightest_whole: int) -> tuple[Column, Column, Column]:
+    """A probe's distance to a box, whether the box is solid, and whether all of it is in reach."""
+    near = _length("greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0)")
+    far = _length("greatest({axis} - min_{axis}, max_{axis} - {axis})")
+    across = _length("max_{axis} - min_{axis}")
+    solid = (across < reach - _SLACK_KM) & (F.col("weight") >= lightest_whole)
+    return near, solid, far < reach - _SLACK_KM
+
+
+def _leaves(members: DataFrame, cells: DataFrame) -> DataFrame:
+    """The parts of the cells that are not crowded, each with its box and its sites as `others`."""
+    other = F.struct(*(F.col(name).alias(f"other_{name}") for name in (*_SITE, "weight")))
+    as_one = F.array_min("others").withField("other_weight", F.col("weight"))
+    return (
+        attach(members, cells.where("NOT crowded").drop("parent", "weight"), ["cell"])
+        .groupBy("cell", F.expr(f"xxhash64({_PART}) AS part"))
+        .agg(
+            F.collect_list(other).alias("others"),
+            F.sum("weight").alias("weight"),
+            *map(F.expr, _BOX),
+        )
+        .withColumn("as_one", F.array(as_one))
+    )
+
+
+def _open_leaves(
+    met: DataFrame, reach: float, lightest_whole: int, with_nearest: bool
+) -> DataFrame:
+    """Pair each probe with a leaf's sites, or with one for all if the leaf is wholly in reach."""
+    near, solid, in_reach = _against_box(reach, lightest_whole)
+    searched = F.lit(with_nearest) & (near <= F.col("bound") + _SLACK_KM)
+    others = F.when(solid & in_reach & ~searched, F.col("as_one")).otherwise(F.col("others"))
+    needed = met.where((near <= reach + _SLACK_KM) & (searched | ~F.col("counted")))
+    return needed.select(*_SITE, "counted", "stand_in", F.inline(others))
+
+
+def _compare(pairs: DataFrame, radius_km: float) -> DataFrame:
+    """The contacts among pairs of a probe and an `other_` site."""
     return (
-        probes.join(others, "cell")
-        .where(_length("{axis} - other_{axis}") <= chord_km(radius_km) + _SLACK_KM)
+        pairs.where(_length("{axis} - other_{axis}") <= chord_km(radius_km) + _SLACK_KM)
         .withColumn("km", distance_km("latitude", "longitude", "other_latitude", "other_longitude"))
         .where(F.col("km") <= radius_km)
         .withColumn("other_site", F.coalesce("stand_in", "other_site"))

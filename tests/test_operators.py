@@ -14,6 +14,7 @@ from random import Random
 import pytest
 
 from lauter.functions.geo import EARTH_RADIUS_KM
+from lauter.operators import proximity
 from lauter.operators.components import connected_components
 from lauter.operators.edit_pairs import edit_pairs
 from lauter.operators.joins import attach
@@ -159,6 +160,26 @@ def test_dense_groups(spark, points, cell_sites):
     assert {role for _, _, role, _ in found} == {"core", "border", "alone"}
 
 
+def test_a_dense_area_is_counted_exactly_from_few_comparisons(spark, monkeypatch):
+    random, compared = Random(12), []
+    square = {f"p{n}": (0.36 * random.random(), 0.36 * random.random()) for n in range(20_000)}
+
+    def counting(pairs, radius_km, compare=proximity._compare):
+        compared.append(pairs.count())
+        return compare(pairs, radius_km)
+
+    monkeypatch.setattr(proximity, "_compare", counting)
+    counts = dict(
+        rows_of(nearest_neighbours(point_frame(spark, square), "id", 10), "id", "neighbour_count")
+    )
+    print("COMPARED", sum(compared), sum(counts.values()))
+    assert sum(compared) < sum(counts.values()) / 4
+    for id in random.sample(sorted(square), 10):
+        assert counts[id] == sum(
+            great_circle_km(square[id], at) <= 10 for at in square.values()
+        ) - 1
+
+
 def test_running_totals_carry_across_blocks(spark):
     positions = sorted(Random(4).sample(range(-50, 50), 40))
     rows = [(key, at, abs(at)) for key in (None, "a") for at in positions]
