@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lauter.plans.layers import clean, stage
 from lauter.plans.warehouse import Warehouse
 from lauter.sources.inputs import input_path, read_raw
+from lauter.sources.tables import Table
 
 # Fixed, so that a query gives the same rows whenever it runs. The jobs themselves take any.
 API_DATE = date(2026, 5, 8)
@@ -28,7 +29,8 @@ def read_cleaned(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
 
 
 def warehouse_over(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A scratch warehouse whose raw layer is the folder's raw table."""
+    """A scratch warehouse whose raw layer has the rows of `read_raw`."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.adopt_raw(input_path(data_dir, "raw_breweries"))
+    is_published = Table(spark, data_dir).exists()
+    warehouse.adopt_raw(data_dir if is_published else input_path(data_dir, "raw_breweries"))
     return warehouse

@@ -6,17 +6,18 @@ import re
 from datetime import datetime
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lauter.directory import RAW_SCHEMA, TEXT_COLUMNS
+from lauter.directory import RAW_COLUMNS, RAW_SCHEMA, TEXT_COLUMNS
 from lauter.operators.columns import conform_strings, fail_on_null
 from lauter.plans.layers import cleaned_view, staged_view
 from lauter.sources.catalog import create_namespace, register_table, register_view
 from lauter.sources.files import Folder
 from lauter.sources.scratch import scratch_folder
 from lauter.sources.snapshots import Snapshots
-from lauter.sources.tables import Table
+from lauter.sources.tables import NotPublished, Table
 
 # Each layer's relation within its namespace.
 RELATIONS = {
@@ -82,20 +83,38 @@ class Warehouse:
     def append_raw(self, rows: DataFrame) -> None:
         """Add raw rows to the raw table. The views show them at once; the summary does not.
 
-        Adopted files are somebody else's, so the warehouse must have a raw table of its own.
+        They are published as a new version, so a failed write adds none. Adopted files are
+        somebody else's, so the warehouse must have a raw table of its own.
         """
-        self._point("raw", *self.table("raw").location())
-        _complete_raw(rows).write.insertInto(self.name("raw"))
+        table = self.table("raw")
+        if not table.exists():
+            raise NotPublished(f"{self.root} has no raw table of its own to add to")
+        table.append(_complete_raw(rows))
+        self._register("raw")
 
     def adopt_raw(self, path: str) -> None:
-        """Serve Parquet files that were loaded elsewhere as the raw layer, until the first load."""
+        """Serve raw rows that were loaded elsewhere as the raw layer, until the first load.
+
+        The path is that of Parquet files or of another warehouse's table. If it holds no raw rows,
+        `NotPublished` is raised: an absent table would read as empty, and pass every assertion.
+        """
         if self.table("raw").exists():
             raise ValueError(f"{self.root} has a raw table of its own")
+        published = Table(self.spark, path)
+        if published.exists():
+            path, found = published.location()
+        else:
+            try:
+                found = self.spark.read.parquet(path).schema
+            except AnalysisException as error:
+                raise NotPublished(f"There is no raw table at {path}") from error
+        if missing := [name for name in RAW_COLUMNS if name not in found.names]:
+            raise NotPublished(f"{path} is no raw table: it lacks {', '.join(missing)}")
         self._point("raw", path, StructType.fromDDL(RAW_SCHEMA))
 
-    def publish_table(self, layer: str, rows: DataFrame) -> DataFrame:
+    def publish_table(self, layer: str, rows: DataFrame, **notes: object) -> DataFrame:
         """Replace a stored layer. Its name moves to the new rows only once all are written."""
-        stored = self.table(layer).replace(rows)
+        stored = self.table(layer).replace(rows, **notes)
         self._register(layer)
         return stored
 

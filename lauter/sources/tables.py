@@ -63,7 +63,13 @@ class Table:
         first_absent = bisect_left(
             range(beyond), True, lo=beyond // 2 + 1, key=lambda at: not self._has_version(at)
         )
-        return Version(**json.loads(self._folder.read_text(_version_file(first_absent - 1))))
+        return self.version_at(first_absent - 1)
+
+    def version_at(self, number: int) -> Version:
+        """The version of that number, or an empty one if it has not been published."""
+        if not self._has_version(number):
+            return Version()
+        return Version(**json.loads(self._folder.read_text(_version_file(number))))
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned frame."""
@@ -79,10 +85,11 @@ class Table:
         return self._read(version, folders)
 
     def location(self) -> tuple[str, StructType]:
-        """The one folder and the schema of a table written by `replace`, for use in a catalog."""
+        """The schema and one path, a glob if need be, for the current folders; for a catalog."""
         version = self._published()
-        (folder,) = version.folders
-        return self._data_path(folder), StructType.fromJson(version.schema)
+        folders = ",".join(version.folders)
+        path = self._data_path(folders if len(version.folders) == 1 else f"{{{folders or 'none'}}}")
+        return path, StructType.fromJson(version.schema)
 
     def replace(self, rows: DataFrame, **notes: object) -> DataFrame:
         """Make `rows` the whole table. `notes` are published together with them."""
@@ -95,7 +102,7 @@ class Table:
         return self._publish(before, before.folders, [self._write(rows)], rows.schema, {})
 
     def replace_partitions(
-        self, rows: DataFrame, column: str, covered: Iterable[object] = ()
+        self, rows: DataFrame, column: str, covered: Iterable[object] = (), **notes: object
     ) -> DataFrame:
         """Replace the partitions that `rows` has values for, and keep the others.
 
@@ -106,7 +113,7 @@ class Table:
         added = [f"{written}/{name}" for name in self._folder.names(f"data/{written}")]
         replaced = {*map(str, covered), *map(_partition_of, added)}
         kept = [folder for folder in before.folders if _partition_of(folder) not in replaced]
-        return self._publish(before, kept, added, rows.schema, {})
+        return self._publish(before, kept, added, rows.schema, notes)
 
     def unused_folders(self) -> list[str]:
         """The folders of failed and fully superseded writes, and of any that is still running."""
@@ -139,6 +146,8 @@ class Table:
 
     def _read(self, version: Version, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.format(self.file_format).schema(schema)
         if any("/" in folder for folder in folders):
             reader = reader.option("basePath", self._data_path())

@@ -11,6 +11,7 @@ from lauter.plans import layers
 from lauter.plans.build import build_layers, summary_staleness
 from lauter.plans.checks import assertion_results, raw_suite
 from lauter.plans.warehouse import Warehouse
+from lauter.reports import all_queries
 from lauter.sources.inputs import input_path, read_raw
 from tests.comparing import assert_same_rows
 from tests.samples import NEW, OLD, frame, raw_frame, raw_row, rows_of
@@ -143,3 +144,14 @@ def test_another_application_finds_the_layers_in_the_folder(spark, warehouse):
     assert [other.layer(layer).count() for layer in ("cleaned", "summary")] == [1, 1]
     warehouse.replace_raw(frame(spark, [], RAW_SCHEMA))
     assert other.layer("cleaned").count() == 0
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["table_scan", "materialize_view", "build_state_stats", "run_assertions", "validate_raw_table"],
+)
+def test_a_warehouses_raw_table_serves_like_a_data_folder(spark, warehouse, odd_dir, name):
+    raw, query = read_raw(spark, odd_dir), all_queries()[name]
+    warehouse.replace_raw(raw.where("id IS NULL"))
+    warehouse.append_raw(raw.where("id IS NOT NULL"))
+    assert_same_rows(query(spark, warehouse.path("raw")), query(spark, odd_dir))
