@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+import logging
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,8 @@ from lauter.operators.joins import broadcast_if_small, union_all
 from lauter.operators.summaries import column_values, group_count, value_counts
 from lauter.sources.inputs import literal_frame
 
+log = logging.getLogger(__name__)
+
 # For each kind of check, the failures that one `value` held by `row_count` rows counts for.
 CHECKS = {
     "not_null": "if(value IS NULL, row_count, 0)",
@@ -21,6 +24,10 @@ CHECKS = {
     "accepted_values": "int(value IS NOT NULL AND array_contains(accepted, value) IS NOT TRUE)",
 }
 
+# A hand-written assertion: a query whose rows are violations. It is SQL in which each layer's name
+# is a relation, or a function of the layers by name.
+Violations = str | Callable[[Mapping[str, DataFrame]], DataFrame]
+
 _DECLARED_SCHEMA = (
     "assertion_id bigint, valid boolean, layer string, check_name string, column_name string, "
     "accepted array<string>"
@@ -99,6 +106,33 @@ def evaluate_assertions(
     return findings.groupBy(*identity).agg(failures.alias("failures"), status.alias("status"))
 
 
+def count_violations(
+    layers: Mapping[str, DataFrame], queries: Mapping[str, Violations]
+) -> DataFrame:
+    """Run each query and return its `assertion_name` with its `failures`.
+
+    Each is a job of its own. One that cannot be planned or breaks midway is logged and has null
+    failures, and the others still run.
+    """
+    spark, results = next(iter(layers.values())).sparkSession, []
+    for name, query in queries.items():
+        try:
+            violations = _select(query, layers) if isinstance(query, str) else query(layers)
+            results.append((name, violations.count()))
+        except Exception as error:
+            log.error("Assertion %s cannot run: %s", name, str(error).strip().partition("\n")[0])
+            results.append((name, None))
+    return literal_frame(spark, results, "assertion_name string, failures bigint")
+
+
+def _select(sql: str, layers: Mapping[str, DataFrame]) -> DataFrame:
+    """The statement runs as a subquery, where a command such as DROP TABLE is a syntax error."""
+    relations = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in layers)
+    query = sql.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+    spark = next(iter(layers.values())).sparkSession
+    return spark.sql(f"WITH {relations} SELECT * FROM (\n{query}\n)", **layers)
+
+
 def _checked_values(rows: DataFrame, assertions: Sequence[Assertion]) -> DataFrame:
     """The `value_counts`, as text, of the columns that the assertions name."""
     columns = sorted({one.column_name for one in assertions})

@@ -7,27 +7,34 @@ A suite document is `{"expectation_suite_name": ..., "expectations": [{"expectat
 from __future__ import annotations
 
 import json
+import math
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, fields
+from dataclasses import MISSING, asdict, dataclass, field, fields
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.functions import ColumnOrName
 from lauter.functions.flags import outside
-from lauter.functions.numbers import percent
+from lauter.functions.numbers import percent, safe_double
 
 RESULT_COLUMNS = (
     "entry_no", "expectation_type", "column_name", "success",
     "element_count", "unexpected_count", "unexpected_percent",
 )
+TOLERANCE_COLUMNS = ("checked_count", "mostly")
 _RESULT_TYPE = (
     "struct<expectation_type: string, column_name: string, success: boolean, "
-    "unexpected_count: bigint, judged_count: bigint>"
+    "unexpected_count: bigint, checked_count: bigint, mostly: double>"
 )
 
+# JSON can spell half a character, as in "\ud83c". No stored text holds one.
+_HALF_CHARACTER = re.compile("[\ud800-\udfff]")
+
 
 class InvalidSuite(ValueError):
     """A suite document cannot be run against the table."""
@@ -48,7 +55,8 @@ class Expectation(ABC):
 
     def result(self, counted: Column) -> Column:
         """The entry's type, column and measures as one struct."""
-        parts = (self.expectation_type, getattr(self, "column", None), *self.measure(counted))
+        column, mostly = getattr(self, "column", None), getattr(self, "mostly", None)
+        parts = (self.expectation_type, column, *self.measure(counted), mostly)
         return F.struct(*map(F.lit, parts)).cast(_RESULT_TYPE)
 
 
@@ -84,7 +92,8 @@ class InSet(Expectation):
         )
 
     def measure(self, counted: Column) -> tuple[Column, Column, Column]:
-        strays = F.count_if(counted & outside(self.column, self.value_set))
+        possible = [value for value in self.value_set if not _HALF_CHARACTER.search(value)]
+        strays = F.count_if(counted & outside(self.column, possible))
         return strays == 0, strays, F.count_if(counted & F.isnotnull(self.column))
 
 
@@ -97,20 +106,98 @@ class RowCountBetween(Expectation):
     max_value: float | None = None
 
     def fits(self, column_types: Mapping[str, str]) -> bool:
-        bounds = (self.min_value, self.max_value)
-        return all(bound is None or type(bound) in (int, float) for bound in bounds)
+        return all(bound is None or _is_number(bound) for bound in (self.min_value, self.max_value))
 
     def holds(self, row_count: Column) -> Column:
         """True if a row count is within the bounds."""
-        lowest = float("-inf") if self.min_value is None else self.min_value
-        highest = float("inf") if self.max_value is None else self.max_value
-        return row_count.between(lowest, highest)
+        return _within(row_count, self.min_value, self.max_value)
 
     def measure(self, counted: Column) -> tuple[Column, None, None]:
         return self.holds(F.count_if(counted)), None, None
 
 
-EXPECTATION_TYPES = {kind.expectation_type: kind for kind in (NotNull, InSet, RowCountBetween)}
+@dataclass(frozen=True)
+class ValueRule(Expectation):
+    """At least the share `mostly` of a text column's non-null values keeps a rule."""
+
+    column: str
+    mostly: float = field(default=1.0, kw_only=True)
+
+    @abstractmethod
+    def is_kept_by(self, value: Column) -> Column:
+        """True for a value that keeps the rule; false or null for any other."""
+
+    def fits(self, column_types: Mapping[str, str]) -> bool:
+        is_text = isinstance(self.column, str) and column_types.get(self.column) == "string"
+        return is_text and _is_number(self.mostly) and 0 <= self.mostly <= 1
+
+    def measure(self, counted: Column) -> tuple[Column, Column, Column]:
+        checked = F.count_if(counted & F.isnotnull(self.column))
+        good = F.count_if(counted & self.is_kept_by(F.col(self.column)))
+        success = (checked == 0) | (F.try_divide(good, checked) >= self.mostly)
+        return success, checked - good, checked
+
+
+@dataclass(frozen=True)
+class Between(ValueRule):
+    """The text is a number within inclusive bounds, of which one may be open. NaN is in none."""
+
+    expectation_type: ClassVar[str] = "expect_column_values_to_be_between"
+    min_value: float | None = None
+    max_value: float | None = None
+
+    def fits(self, column_types: Mapping[str, str]) -> bool:
+        given = [bound for bound in (self.min_value, self.max_value) if bound is not None]
+        in_order = bool(given) and all(map(_is_number, given)) and given[0] <= given[-1]
+        return in_order and super().fits(column_types)
+
+    def is_kept_by(self, value: Column) -> Column:
+        return _within(safe_double(value), self.min_value, self.max_value)
+
+
+@dataclass(frozen=True)
+class LengthBetween(Between):
+    """The number of code points is within inclusive bounds, of which one may be open."""
+
+    expectation_type: ClassVar[str] = "expect_column_value_lengths_to_be_between"
+
+    def is_kept_by(self, value: Column) -> Column:
+        return _within(F.length(value), self.min_value, self.max_value)
+
+
+@dataclass(frozen=True)
+class MatchesRegex(ValueRule):
+    """A Java regular expression is found somewhere in the text."""
+
+    expectation_type: ClassVar[str] = "expect_column_values_to_match_regex"
+    regex: str
+
+    def fits(self, column_types: Mapping[str, str]) -> bool:
+        if not isinstance(self.regex, str) or _HALF_CHARACTER.search(self.regex):
+            return False
+        try:
+            getattr(SparkSession.active()._jvm, "java.util.regex.Pattern").compile(self.regex)
+        except IllegalArgumentException:
+            return False
+        return super().fits(column_types)
+
+    def is_kept_by(self, value: Column) -> Column:
+        return value.rlike(self.regex)
+
+
+EXPECTATION_TYPES = {
+    kind.expectation_type: kind
+    for kind in (NotNull, InSet, RowCountBetween, Between, LengthBetween, MatchesRegex)
+}
+
+
+def _is_number(value: object) -> bool:
+    return type(value) in (int, float)
+
+
+def _within(number: Column, lowest: float | None, highest: float | None) -> Column:
+    lowest = -math.inf if lowest is None else lowest
+    return number.between(lowest, math.inf if highest is None else highest)
 
 
 @dataclass(frozen=True)
@@ -147,7 +234,8 @@ def parse_suite(text: str, column_types: Mapping[str, str], default_name: str) -
         case {"expectations": [_, *_] as entries}:
             name = document.get("expectation_suite_name")
             expectations = [_parse_entry(entry, column_types) for entry in entries]
-            return Suite(name if isinstance(name, str) else default_name, expectations)
+            name = _HALF_CHARACTER.sub("\ufffd", name) if isinstance(name, str) else default_name
+            return Suite(name, expectations)
     raise InvalidSuite("the document has no list of expectations, or an empty one")
 
 
@@ -158,7 +246,12 @@ def _parse_entry(entry: object, column_types: Mapping[str, str]) -> Expectation:
         case _:
             raise InvalidSuite(f"unknown type of expectation in {entry!r}")
     if isinstance(arguments, dict):
-        expectation = kind(*(arguments.get(argument.name) for argument in fields(kind)))
+        given = {
+            one.name: arguments.get(one.name)
+            for one in fields(kind)
+            if one.default is MISSING or arguments.get(one.name) is not None
+        }
+        expectation = kind(**given)
         if expectation.fits(column_types):
             return expectation
     raise InvalidSuite(f"{name} cannot run on the table with the arguments {arguments!r}")
@@ -172,8 +265,9 @@ def evaluate_suites(
 ) -> DataFrame:
     """Evaluate every entry of one or more suites in a single aggregation.
 
-    The result has a row per group of `by`, `suite_key` and entry, holding `RESULT_COLUMNS` and the
-    suite's name and overall verdict. Rows that are not `counted` only make their group appear.
+    The result has a row per group of `by`, `suite_key` and entry, holding `RESULT_COLUMNS`, the
+    suite's name and overall verdict, and `TOLERANCE_COLUMNS`. Rows that are not `counted` only make
+    their group appear.
     """
     counted = F.lit(True) if counted is None else counted
     evaluated = [
@@ -195,8 +289,8 @@ def evaluate_suites(
         .withColumns(verdict)
         .selectExpr("*", "posexplode(results) AS (index, result)")
         .selectExpr("*", "index + 1 AS entry_no", "result.*")
-        .withColumn("unexpected_percent", percent("unexpected_count", "judged_count"))
-        .select(*identity, *RESULT_COLUMNS, *verdict)
+        .withColumn("unexpected_percent", percent("unexpected_count", "checked_count"))
+        .select(*identity, *RESULT_COLUMNS, *verdict, *TOLERANCE_COLUMNS)
     )
 
 

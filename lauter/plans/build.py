@@ -7,14 +7,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from lauter.operators.summaries import group_count
-from lauter.plans.layers import summarize, with_state
+from lauter.plans.layers import SUMMARY_INPUTS, clean, summarize, with_state
 from lauter.plans.warehouse import Warehouse
 
 
 def build_layers(warehouse: Warehouse, loaded_at: datetime | None = None) -> DataFrame:
     """Publish both views, then store and return the summary, frozen until the next build."""
     warehouse.publish_views(loaded_at)
-    return warehouse.publish_table("summary", summarize(warehouse.layer("cleaned")))
+    cleaned = clean(warehouse.layer("staged"), SUMMARY_INPUTS)
+    return warehouse.publish_table("summary", summarize(cleaned))
 
 
 def summary_staleness(warehouse: Warehouse) -> DataFrame:

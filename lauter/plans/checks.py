@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
 from importlib.resources import files
@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from lauter.directory import ACCEPTED_TYPES, TEXT_COLUMNS
 from lauter.errors import JobFailed
 from lauter.functions.times import in_utc, utc_text
-from lauter.operators.assertions import Assertion, evaluate_assertions
+from lauter.operators.assertions import Assertion, Violations, count_violations, evaluate_assertions
 from lauter.operators.expectations import RowCountBetween, Suite, evaluate_suite, parse_suite
+from lauter.operators.joins import broadcast_if_small
+from lauter.plans.layers import CLEANED_COLUMNS, clean
 from lauter.plans.validation_report import render_report
 from lauter.plans.warehouse import RELATIONS, Warehouse
+from lauter.sources.scratch import materialize_counting
 from lauter.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -49,6 +52,17 @@ def raw_suite(document: str | None = None) -> Suite:
     return parse_suite(document, RAW_TYPES, DEFAULT_SUITE_NAME)
 
 
+def value_suite() -> Suite:
+    """The ranges, patterns and lengths of `value_suite.json`, for raw values."""
+    return raw_suite((files(__package__) / "value_suite.json").read_text(encoding="utf-8"))
+
+
+def consistency_assertions() -> dict[str, Violations]:
+    """The hand-written assertions in `assertions/`, which compare columns and layers."""
+    statements = sorted((files(__package__) / "assertions").iterdir(), key=lambda file: file.name)
+    return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in statements}
+
+
 def row_bounds(suite: Suite) -> RowCountBetween:
     """The suite's first row-count expectation, or open bounds if it has none."""
     counts = (one for one in suite.expectations if isinstance(one, RowCountBetween))
@@ -68,11 +82,24 @@ def file_suite() -> Suite:
     return with_row_bounds(suite, 1, row_bounds(suite).max_value)
 
 
+def narrowed_to(
+    layers: Mapping[str, DataFrame], assertions: Iterable[Assertion]
+) -> dict[str, DataFrame]:
+    """The layers, with only the asserted columns in the cleaned one.
+
+    Catalyst cannot prune that layer by itself, because every column is one of its tie-breakers.
+    """
+    asserted = {"brewery_id", *(one.column_name for one in assertions if one.layer == "cleaned")}
+    columns = [name for name in CLEANED_COLUMNS if name in asserted]
+    return {**layers, "cleaned": clean(layers["staged"], columns)}
+
+
 def assertion_results(
     layers: Mapping[str, DataFrame], assertions: Sequence[Assertion] = ASSERTIONS
 ) -> DataFrame:
     """One row per assertion with its `failures`. One that cannot run has not `passed`."""
-    return evaluate_assertions(layers, dict(enumerate(assertions))).selectExpr(
+    results = evaluate_assertions(narrowed_to(layers, assertions), dict(enumerate(assertions)))
+    return results.selectExpr(
         "layer", "check_name", "column_name", "failures", "status = 'passed' AS passed"
     )
 
@@ -81,16 +108,26 @@ def assert_layers(
     warehouse: Warehouse,
     assertions: Sequence[Assertion] = ASSERTIONS,
     run_at: datetime | None = None,
+    handwritten: Mapping[str, Violations] | None = None,
 ) -> None:
-    """Check the published layers, save to `assertion_results`, then fail if any assertion did."""
-    named = {"raw", *(one.layer for one in assertions)}
+    """Check the published layers, save to `assertion_results`, then fail if any assertion did.
+
+    A hand-written assertion is saved with its name as `check_name`, and with no layer or column.
+    """
+    named = RELATIONS if handwritten else {"staged", *(one.layer for one in assertions)}
     layers = {layer: warehouse.layer(layer) for layer in RELATIONS if layer in named}
     results = assertion_results(layers, assertions)
+    if handwritten:
+        own = count_violations(layers, handwritten).selectExpr(
+            "assertion_name AS check_name", "failures", "failures <=> 0 AS passed"
+        )
+        results = results.unionByName(own, allowMissingColumns=True)
     saved = _save_run(warehouse.table("assertion_results"), results, in_utc(run_at))
-    _gate(
-        "assertions",
-        [f"{row.check_name}({row.layer}.{row.column_name})" for row in saved if not row.passed],
-    )
+    _gate("assertions", [_assertion_name(row) for row in saved if not row.passed])
+
+
+def _assertion_name(row: Row) -> str:
+    return f"{row.check_name}({row.layer}.{row.column_name})" if row.layer else row.check_name
 
 
 def validate_raw(
@@ -133,16 +170,30 @@ def log_load_validations(
 ) -> DataFrame:
     """Validate each load as its own run, append to `validation_log`, and return the log.
 
-    A run's id is its load's time. Runs that the log already holds are left as they are.
+    A run's id is its load's time. Runs that the log already holds are neither evaluated nor
+    changed.
     """
-    results = (
+    table = warehouse.table("validation_log")
+    if table.exists():
+        raw = unlogged_rows(raw, table.read())
+    table.append(
         evaluate_suite(raw, suite or raw_suite(), by=["ingestion_timestamp"])
         .withColumn("run_id", utc_text("ingestion_timestamp"))
         .withColumn("validation_target", F.lit(VALIDATION_TARGET))
         .drop("ingestion_timestamp")
     )
-    table = warehouse.table("validation_log")
-    if table.exists():
-        results = results.join(table.read(), "run_id", "left_anti").select(*results.columns)
-    table.append(results)
     return table.read()
+
+
+def unlogged_rows(raw: DataFrame, logged: DataFrame) -> DataFrame:
+    """The rows of the loads that have no `run_id` in a log.
+
+    These loads are found from the times alone. Their span is pushed into the scan of the other
+    columns, which thus skips the files of older loads.
+    """
+    time = "ingestion_timestamp"
+    loads = raw.select(time).distinct().withColumn("run_id", utc_text(time))
+    new, count = materialize_counting(loads.join(logged, "run_id", "left_anti").select(time))
+    first, last = new.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    in_span = F.col(time).between(*(F.timestamp_micros(F.lit(end)) for end in (first, last)))
+    return raw.where(in_span).join(broadcast_if_small(new, 32 * count), time, "left_semi")

@@ -7,7 +7,9 @@ from html import escape
 
 from pyspark.sql import Row
 
-from lauter.operators.expectations import RESULT_COLUMNS
+from lauter.operators.expectations import RESULT_COLUMNS, TOLERANCE_COLUMNS
+
+_COLUMNS = (*RESULT_COLUMNS, *TOLERANCE_COLUMNS)
 
 _PAGE = """<!DOCTYPE html>
 <html lang="en">
@@ -43,13 +45,14 @@ def render_report(results: Sequence[Row]) -> str:
         verdict=_cell(run.suite_success),
         successful=sum(row.success for row in results),
         evaluated=len(results),
-        header="".join(f"<th>{name.replace('_', ' ')}</th>" for name in RESULT_COLUMNS),
+        header="".join(f"<th>{name.replace('_', ' ')}</th>" for name in _COLUMNS),
         lines="\n".join(map(_line, sorted(results, key=lambda row: row.entry_no))),
     )
 
 
 def _line(row: Row) -> str:
-    cells = "".join(f"<td>{_cell(row[name])}</td>" for name in RESULT_COLUMNS)
+    values = row.asDict() | {"mostly": row.mostly and 100 * row.mostly}
+    cells = "".join(f"<td>{_cell(values[name])}</td>" for name in _COLUMNS)
     return f'<tr class="{_cell(row.success)}">{cells}</tr>'
 
 

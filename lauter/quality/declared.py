@@ -1,9 +1,11 @@
-"""Checks that users declare as data: a table of assertions, or a table of suite documents."""
+"""Checks that users declare as data: a table of assertions, or a table of suite documents.
+
+People write these tables, so they do not grow with the data. They are compiled into the plan.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +15,13 @@ from lauter.operators.expectations import (
     InvalidSuite,
     RowCountBetween,
     Suite,
+    ValueRule,
     evaluate_suites,
     parse_suite,
     suite_statistics,
 )
-from lauter.plans.checks import DEFAULT_SUITE_NAME
-from lauter.sources.inputs import settings_rows
+from lauter.plans.checks import DEFAULT_SUITE_NAME, narrowed_to
+from lauter.plans.layers import all_layers
 
 log = logging.getLogger(__name__)
 
@@ -27,21 +30,28 @@ def declared_assertions(declared: DataFrame) -> dict[int, Assertion]:
     """The rows of a table of declarations by their `assertion_id`, valid or not."""
     return {
         row.assertion_id: Assertion(row.layer, row.check_name, row.column_name, row.accepted)
-        for row in settings_rows(declared)
+        for row in declared.collect()
     }
 
 
-def run_declared_assertions(declared: DataFrame, layers: Mapping[str, DataFrame]) -> DataFrame:
+def run_declared_assertions(declared: DataFrame, raw: DataFrame) -> DataFrame:
     """One result per declaration. An invalid or failed one does not stop the others."""
-    return evaluate_assertions(layers, declared_assertions(declared))
+    assertions = declared_assertions(declared)
+    return evaluate_assertions(narrowed_to(all_layers(raw), assertions.values()), assertions)
 
 
 def run_stored_suites(documents: DataFrame, rows: DataFrame) -> DataFrame:
-    """The results of all valid suites, from one scan of `rows`. Invalid ones are logged."""
+    """The results of all valid suites, from one scan of `rows`. Invalid ones are logged.
+
+    Stored suites are all-or-nothing checks of nulls, sets and row counts. Value rules, which
+    tolerate some bad rows, are run by `validate`.
+    """
     suites = {}
-    for document in settings_rows(documents):
+    for document in documents.collect():
         try:
             suite = parse_suite(document.content, dict(rows.dtypes), DEFAULT_SUITE_NAME)
+            if any(isinstance(entry, ValueRule) for entry in suite.expectations):
+                raise InvalidSuite("a stored suite cannot hold value rules")
         except InvalidSuite as fault:
             log.warning("Suite %s is invalid: %s", document.suite_file, fault)
         else:

@@ -9,7 +9,6 @@ from lauter.operators.expectations import RESULT_COLUMNS
 from lauter.operators.paging import classify_pages, page_facts, scan_outcomes
 from lauter.operators.records import check_files
 from lauter.plans.data_folder import read_cleaned, read_staged
-from lauter.plans.layers import all_layers
 from lauter.plans.warehouse import Warehouse
 from lauter.quality import declared, estimates, feeds, losses, profile, repairs, violations
 from lauter.sources.inputs import read_input, read_raw
@@ -39,7 +38,7 @@ def snapshot_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Cheaper than a load, so broken files can be sent back before one starts.
     """
-    return check_files(read_input(spark, data_dir, "snapshot_files")).select(
+    return check_files(read_input(spark, data_dir, "snapshot_files"), TEXT_COLUMNS).select(
         "file_path", "run_date", "feed_id", "verdict", "size_bytes", "element_count", "bad_elements"
     )
 
@@ -131,7 +130,7 @@ def declared_assertion_results(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per declaration. A new check is a new row in a table, and needs no change of code.
     """
     return declared.run_declared_assertions(
-        read_input(spark, data_dir, "declared_assertions"), all_layers(read_raw(spark, data_dir))
+        read_input(spark, data_dir, "declared_assertions"), read_raw(spark, data_dir)
     )
 
 

@@ -22,6 +22,7 @@ SHOWN_COLUMNS = (
     "ingestion_timestamp",
 )
 CANDIDATE_KEYS = ("brewery_id", "brewery_name", "phone", "website_url")
+OUTCOMES = ("passing", "quarantine")
 
 
 def expectation_faults() -> dict[str, Column]:
@@ -108,12 +109,17 @@ def faults_by(raw: DataFrame, column: str) -> DataFrame:
 
 
 def quarantine(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Split raw rows into `raw_passing` and `raw_quarantine`; return the latter, with `reasons`."""
+    """Split raw rows into passing and quarantined ones; return the latter, with their `reasons`.
+
+    The two tables are the partitions of `raw_screened`. They are written by one scan and published
+    together, so they always stem from the same run.
+    """
     unparsable = any_of(
         F.isnotnull(name) & F.isnull(safe_double(name)) for name in ("longitude", "latitude")
     )
     judged = raw.withColumn(
         "reasons", raised_flags({**expectation_faults(), "bad_coordinate": unparsable})
     )
-    warehouse.table("raw_passing").replace(judged.where("reasons = ''").drop("reasons"))
-    return warehouse.table("raw_quarantine").replace(judged.where("reasons != ''"))
+    judged = judged.withColumn("outcome", F.expr("if(reasons = '', 'passing', 'quarantine')"))
+    stored = warehouse.table("raw_screened").replace_partitions(judged, "outcome", OUTCOMES)
+    return stored.where("outcome = 'quarantine'").drop("outcome")

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import json
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from lauter.errors import JobFailed
 from lauter.operators import assertions
 from lauter.operators.assertions import Assertion
 from lauter.operators.expectations import (
+    Between,
     InSet,
     InvalidSuite,
+    LengthBetween,
+    MatchesRegex,
     NotNull,
     RowCountBetween,
     Suite,
@@ -21,8 +27,10 @@ from lauter.operators.expectations import (
 )
 from lauter.plans import checks
 from lauter.plans.build import build_layers
+from lauter.quality.declared import stored_suite_verdicts
 from lauter.quality.violations import quarantine
-from lauter.sources.inputs import read_raw
+from lauter.sources.inputs import SCHEMAS, read_raw
+from lauter.sources.tables import NotPublished
 from tests.comparing import assert_same_rows
 from tests.samples import NEW, OLD, frame, raw_frame, raw_row, rows_of
 
@@ -146,4 +154,85 @@ def test_quarantined_and_passing_rows_together_are_the_input(spark, warehouse, o
     raw = read_raw(spark, odd_dir)
     quarantine(raw_frame(spark, [raw_row("earlier"), raw_row(None)]), warehouse)
     faulty = quarantine(raw, warehouse)
-    assert_same_rows(faulty.drop("reasons").union(warehouse.table("raw_passing").read()), raw)
+    screened = warehouse.table("raw_screened")
+    passing = screened.read_partition("passing").drop("outcome")
+    assert_same_rows(faulty.union(passing).drop("reasons"), raw)
+
+    breaks_on_faulty_rows = F.coalesce("name", F.raise_error("id"))
+    with pytest.raises(PySparkException):
+        quarantine(raw.withColumn("city", breaks_on_faulty_rows), warehouse)
+    assert screened.version().number == 2
+
+
+def test_hand_written_rules_are_saved_and_gate_the_run_even_if_some_break(spark, warehouse):
+    warehouse.replace_raw(raw_frame(spark, [raw_row("a", latitude="45", phone="555")] * 2))
+    rules = {
+        "paired": "SELECT * FROM staged WHERE isnull(latitude) != isnull(longitude);",
+        "no_phone": "WITH own AS (TABLE cleaned) SELECT * FROM own WHERE phone NOT RLIKE '5{3}'",
+        "lost": lambda layers: layers["raw"][["id"]].exceptAll(layers["cleaned"][["brewery_id"]]),
+        "breaks_midway": "SELECT * FROM raw WHERE assert_true(id = 'b') IS NOT NULL",
+        "no_query": f"DROP TABLE {warehouse.name('summary')}",
+    }
+    with pytest.raises(NotPublished):
+        checks.assert_layers(warehouse, handwritten=rules)
+    build_layers(warehouse)
+    with pytest.raises(
+        JobFailed, match="4 assertions failed: breaks_midway, lost, no_query, paired"
+    ):
+        checks.assert_layers(warehouse, handwritten=rules)
+    saved = warehouse.table("assertion_results").read()
+    assert dict(rows_of(saved.where("layer IS NULL"), "check_name", "failures")) == {
+        "paired": 2, "no_phone": 0, "lost": 1, "breaks_midway": None, "no_query": None,
+    }
+    assert saved.count() == 12 + len(rules) and spark.catalog.tableExists(warehouse.name("summary"))
+
+
+def test_half_a_character_in_one_suite_stops_no_suite(spark):
+    odd = Suite("\ud83c", [InSet("name", ["\ud83c", "🍺"])])
+    suites = [
+        ("odd", odd.to_json()),
+        ("plain", SMALL_SUITE.to_json()),
+        ("rules", checks.value_suite().to_json()),
+    ]
+    verdicts = stored_suite_verdicts(
+        frame(spark, suites, SCHEMAS["expectation_suites"]), raw_frame(spark, [raw_row("a", "🍺")])
+    )
+    assert rows_of(verdicts, "suite_file", "status") == [
+        ("odd", "passed"), ("plain", "passed"), ("rules", "invalid")
+    ]
+
+
+def test_value_rules_tolerate_their_share_of_bad_values(spark):
+    rows = raw_frame(
+        spark, [raw_row("a", latitude=text) for text in ("90", "-1e1", "NaN", "🍺🍺", None)]
+    )
+    rules = [
+        Between("latitude", -90, 90, mostly=0.5),
+        Between("latitude", 0, mostly=0.3),
+        LengthBetween("latitude", max_value=2),
+        MatchesRegex("latitude", "[0-9]", mostly=0.51),
+        MatchesRegex("phone", "x"),
+        NotNull("latitude"),
+    ]
+    results = evaluate_suite(rows, checks.raw_suite(Suite("mixed", rules).to_json()))
+    assert rows_of(results, "entry_no", "checked_count", "unexpected_count", "success") == [
+        (1, 4, 2, True), (2, 4, 3, False), (3, 4, 2, False), (4, 4, 2, False),
+        (5, 0, 0, True), (6, 5, 1, False),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("kind", "arguments"),
+    [
+        (Between, {}),
+        (Between, {"min_value": 2, "max_value": 1}),
+        (LengthBetween, {"min_value": "1"}),
+        (Between, {"min_value": 1, "mostly": 1.5}),
+        (MatchesRegex, {"regex": "("}),
+        (MatchesRegex, {}),
+    ],
+)
+def test_a_value_rule_with_unusable_arguments_is_refused(spark, kind, arguments):
+    entry = {"expectation_type": kind.expectation_type, "kwargs": {"column": "id", **arguments}}
+    with pytest.raises(InvalidSuite):
+        checks.raw_suite(json.dumps({"expectations": [entry]}))

@@ -6,6 +6,7 @@ import os
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -15,7 +16,6 @@ from lauter.operators import joins
 from lauter.plans.warehouse import Warehouse
 from lauter.sources import catalog, scratch
 from lauter.sources.files import Folder
-from lauter.sources.inputs import MAX_SETTINGS_ROWS, settings_rows
 from lauter.sources.keyed_tables import KeyedTable
 from lauter.sources.tables import NotPublished, Table
 from tests.samples import frame, raw_frame, raw_row, rows_of
@@ -132,9 +132,25 @@ def test_a_cluster_must_name_its_shared_folder(master):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_a_table_too_large_for_settings_is_refused_rather_than_cut(spark):
-    with pytest.raises(ValueError, match="at most"):
-        settings_rows(spark.range(MAX_SETTINGS_ROWS + 1))
+def test_a_loop_keeps_only_its_latest_state(spark):
+    state = scratch.LoopState(spark)
+    first = state.store(spark.range(3))
+    files = [Path(urlparse(uri).path) for uri in first.inputFiles()]
+    assert all(map(Path.exists, files))
+    assert rows_of(state.store(first.selectExpr("id + 1 AS id")), "id") == [1, 2, 3]
+    assert not any(map(Path.exists, files))
+
+
+def test_raw_rows_are_added_as_a_new_version_or_not_at_all(spark, warehouse):
+    before = warehouse.replace_raw(raw_frame(spark, [raw_row("a")]))
+    with pytest.raises(PySparkException):
+        warehouse.append_raw(raw_frame(spark, [raw_row("lost"), raw_row("timeless", at=None)]))
+    warehouse.append_raw(raw_frame(spark, [raw_row("b")]))
+    assert warehouse.table("raw").version().number == 2
+    assert rows_of(spark.read.parquet(before.inputFiles()[0].rpartition("/")[0]), "id") == ["a"]
+    elsewhere = Warehouse(spark, warehouse.root, f"{warehouse.prefix}_other")
+    for reader in (warehouse, elsewhere):
+        assert rows_of(reader.layer("raw"), "id") == ["a", "b"]
 
 
 def test_adopted_files_are_never_added_to(spark, warehouse, tmp_path):
