@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lauter.functions.times import in_utc
-from lauter.operators.joins import union_all
+from lauter.operators.joins import attach, union_all
 from lauter.operators.ranking import latest_first, latest_per_key
 from lauter.plans.layers import (
     CLEANED_COLUMNS,
@@ -30,7 +30,12 @@ from lauter.plans.layers import (
 )
 from lauter.plans.warehouse import Warehouse
 from lauter.sources.keyed_tables import KeyedTable
-from lauter.sources.scratch import cached
+from lauter.sources.scratch import cached, materialize_counting
+
+_REPLACED = (
+    "struct<state_province: string, brewery_type: string, website_url: string, "
+    "has_coordinates: boolean>"
+)
 
 
 class CleanedTable:
@@ -50,20 +55,60 @@ class CleanedTable:
         return self.table.read().select(*CLEANED_COLUMNS, action.alias("merge_action"))
 
     def merge(self, raw: DataFrame, loaded_at: datetime | None = None) -> None:
-        """Write the raw rows that beat their id's stored row. Only those rows are written."""
+        """Write the raw rows that beat their id's stored row. Only those rows are written.
+
+        Times decide nearly always. Whole stored rows are read only if some arrival ties with one.
+        """
         staged = at_home(stage(raw, in_utc(loaded_at))).select(*STAGED_COLUMNS)
         arrivals = latest_per_key(staged, ["brewery_id"], "ingestion_timestamp", TIE_BREAKERS)
-        arrivals = arrivals.withColumn("arrived", F.lit(True))
         if not self.table.exists():
-            self.table.upsert(_winning_arrivals(arrivals))
+            self.table.upsert(_as_changes(arrivals.withColumn("replaced", F.lit(None))))
             return
+        is_tie = F.expr("ingestion_timestamp <=> stored_at")
         with cached(arrivals):
+            arrivals, ties = materialize_counting(self.challengers(arrivals), is_tie)
+        changes = _as_changes(arrivals.where(~is_tie))
+        if ties:
+            tied = arrivals.where(is_tie).select(*STAGED_COLUMNS, F.lit(True).alias("arrived"))
             holders = (
-                self.table.lookup(arrivals, arrivals.count())
+                self.table.lookup(tied, ties)
                 .withColumn("brewery_type", F.col("staged_type"))
                 .select(*STAGED_COLUMNS, F.lit(False).alias("arrived"))
             )
-            self.table.upsert(_winning_arrivals(holders.unionByName(arrivals)))
+            changes = changes.unionByName(_winning_arrivals(holders.unionByName(tied)))
+        self.table.upsert(changes)
+
+    def challengers(self, arrivals: DataFrame) -> DataFrame:
+        """The staged rows that are not late, with their stored row's time and summary inputs."""
+        holders = self.table.lookup(arrivals, arrivals.count()).select(
+            "brewery_id",
+            F.col("ingestion_timestamp").alias("stored_at"),
+            F.struct(*SUMMARY_INPUTS).alias("replaced"),
+        )
+        met = attach(arrivals, holders, ["brewery_id"], "left")
+        return met.where("stored_at IS NULL OR ingestion_timestamp >= stored_at")
+
+    def take_winners(self, winners: DataFrame, batch_id: int) -> None:
+        """Write a micro-batch of staged rows that are known to win, without reading stored rows."""
+        version = self.table.version()
+        last_batch = version.notes.get("batch_id") if version.number else -1
+        if batch_id == last_batch:
+            # These rows are stored, but the stream's state has yet to see them.
+            winners.write.format("noop").mode("append").save()
+        elif batch_id - 1 == last_batch:
+            self.table.upsert(_as_changes(winners), batch_id=batch_id)
+        else:
+            raise ValueError(f"{self.table.path} was not written by this stream alone")
+
+
+def _as_changes(winners: DataFrame) -> DataFrame:
+    """The rows to store for winning staged rows, whose `replaced` is null for a new id."""
+    return standardize(winners.withColumn("staged_type", F.col("brewery_type"))).select(
+        *CLEANED_COLUMNS,
+        "staged_type",
+        F.col("replaced").cast(_REPLACED),
+        F.expr("if(replaced IS NULL, 'inserted', 'updated') AS merge_action"),
+    )
 
 
 def _winning_arrivals(contenders: DataFrame) -> DataFrame:

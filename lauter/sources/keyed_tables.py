@@ -1,4 +1,4 @@
-"""Tables with one row per key, where an upsert costs as much as the rows that changed."""
+"""Tables with one row per key. An upsert writes only its own rows; a lookup scans the table."""
 
 from __future__ import annotations
 
@@ -33,7 +33,8 @@ class KeyedTable(Table):
     def lookup(self, wanted: DataFrame, wanted_rows: int) -> DataFrame:
         """The current rows for the keys of `wanted`, a frame of at most `wanted_rows` rows.
 
-        Keys are matched by hash, so very rarely the row of another key comes along.
+        Only the columns that the caller goes on to use are read. Keys are matched by hash, so very
+        rarely the row of another key comes along.
         """
         version = self._published()
         key_hash = F.xxhash64(*self.keys)
@@ -46,11 +47,11 @@ class KeyedTable(Table):
         version = self._published()
         return self._read(version, version.folders[-1:])
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, **notes: object) -> None:
         """Insert or replace rows, of which there must be at most one per key."""
         before = self.version()
         rows = rows.withColumn("revision", F.lit(before.number + 1))
-        self._publish(before, self._folded(before), [self._write(rows)], rows.schema, {})
+        self._publish(before, self._folded(before), [self._write(rows)], rows.schema, notes)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.keys, [F.desc("revision")])

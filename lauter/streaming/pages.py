@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lauter.directory import PAGE_SIZE
 from lauter.functions.times import utc_hour
-from lauter.operators.joins import attach
+from lauter.operators.joins import attach, broadcast_if_small
 from lauter.operators.paging import (
     FEED,
     PAGE,
@@ -22,22 +24,23 @@ from lauter.operators.paging import (
     scan_outcomes,
 )
 from lauter.plans.warehouse import Warehouse
+from lauter.sources.files import Folder
 from lauter.sources.keyed_tables import KeyedTable
-from lauter.sources.scratch import cached
+from lauter.sources.scratch import materialize
 from lauter.sources.snapshots import feed_as_file
-from lauter.streaming.running import read_days, start, to_function
+from lauter.streaming.running import read_partitions, start, to_function
 
-_PAGE_KEY = "feed_id bigint, run_date date, attempt int, page int, batch string, body string"
-_RECEIVED = f"{_PAGE_KEY}, fault string, element_count int"
-_LANDED = f"{_PAGE_KEY}, records_before bigint"
-_SALTS = 1024
+_PAGE = "feed_id bigint, run_date date, attempt int, page int, body string"
+_RECEIVED = f"{_PAGE}, fault string, element_count int, batch bigint"
+_LANDED = f"{_PAGE}, records_before bigint, landing string"
 
 
 class PageAssembly:
     """Collects pages in any order and lands a feed as soon as one of its attempts is complete.
 
-    Waiting pages are kept in a table by run date rather than in per-feed state, which one long feed
-    would outgrow. Landed pages count only once `assembled_feeds` names the batch that wrote them,
+    Waiting pages are kept in a folder per micro-batch rather than in per-feed state, which one long
+    feed would outgrow. Each scan has a row in `scan_progress` that says in which batch it began, so
+    older folders are not read again. Landed pages count only once that row names their `landing`,
     so a batch that is cut short or taken twice leaves nothing visible behind.
     """
 
@@ -45,89 +48,89 @@ class PageAssembly:
         self.spark = warehouse.spark
         self.received_path = warehouse.path("received_pages")
         self.landed_path = warehouse.path("assembled_pages")
-        self.feeds = KeyedTable(self.spark, warehouse.path("assembled_feeds"), FEED)
+        self.scans = KeyedTable(self.spark, warehouse.path("scan_progress"), SCAN)
 
     def status(self) -> DataFrame:
         """Per feed and run date: its attempts, and the pages and records of the landed one."""
-        return self.feeds.read().drop("batch", "revision")
+        return self._feeds().drop("landing")
 
     def snapshot(self, run_date: date) -> DataFrame:
         """A date's landed pages in the form of `Snapshots.read`, ready to be loaded."""
-        pages = read_days(self.spark, self.landed_path, _LANDED, "run_date", [run_date])
-        current = attach(pages, self.feeds.read(), [*FEED, "batch"], "left_semi")
+        pages = read_partitions(self.spark, self.landed_path, _LANDED, "run_date", [run_date])
+        landed = self._feeds().withColumnRenamed("landed_attempt", "attempt")
+        current = attach(pages, landed, [*SCAN, "landing"], "left_semi")
         return feed_as_file(
             current.selectExpr("run_date", "feed_id", "page", "records_before", "body AS content")
         )
 
-    def add(self, responses: DataFrame) -> None:
-        """Store a batch of responses and judge again the feeds that it touches."""
-        batch = F.lit(uuid4().hex)
-        received = self._receive(responses.withColumn("batch", batch))
-        touched = received.where(F.col("batch") == batch).select(*FEED).distinct()
-        with (
-            cached(page_facts(attach(received, touched, FEED, "left_semi"))) as facts,
-            cached(scan_outcomes(facts, PAGE_SIZE)) as outcomes,
-        ):
-            status = self._with_known_batch(_feed_status(outcomes), outcomes.count())
-            due = outcomes.where("landed").join(status.where("batch IS NULL"), FEED, "left_semi")
-            bodies = _batches_holding(received, due)
-            pages = landed_pages(bodies, facts, due).withColumn("batch", batch)
-            pages.write.mode("append").partitionBy("run_date").parquet(self.landed_path)
-            self.feeds.upsert(status.withColumn("batch", F.coalesce("batch", batch)))
-
-    def _receive(self, responses: DataFrame) -> DataFrame:
-        """Append the responses, and return all pages received so far for their run dates."""
-        seen = Observation()
-        pages = classify_pages(responses).drop("fetched_at", "http_status")
-        pages = pages.observe(seen, F.collect_set("run_date").alias("dates"))
-        pages.write.mode("append").partitionBy("run_date").parquet(self.received_path)
-        return read_days(self.spark, self.received_path, _RECEIVED, "run_date", seen.get["dates"])
-
-    def _with_known_batch(self, status: DataFrame, most_rows: int) -> DataFrame:
-        """Add the `batch` that has landed a feed's attempt already, or null."""
-        if not self.feeds.exists():
-            return status.withColumn("batch", F.lit(None).cast("string"))
-        landing = [*FEED, "landed_attempt"]
-        known = self.feeds.lookup(status, most_rows).select(*landing, "batch")
-        return attach(status, known, landing, "left")
-
-
-def _batches_holding(received: DataFrame, scans: DataFrame) -> DataFrame:
-    """The micro-batches that brought pages of these scans. The bodies of others are not read."""
-    batches = attach(received, scans, SCAN, "left_semi").select("batch").distinct().collect()
-    return received.where(F.col("batch").isin([name for (name,) in batches]))
-
-
-def _feed_status(outcomes: DataFrame) -> DataFrame:
-    return outcomes.groupBy(*FEED).agg(
-        F.count("*").alias("attempt_count"),
-        F.expr("max(attempt) FILTER (WHERE landed)").alias("landed_attempt"),
-        F.expr("max(stop_page - 1L) FILTER (WHERE landed)").alias("page_count"),
-        F.expr("max(record_count) FILTER (WHERE landed)").alias("record_count"),
-    )
+    def add(self, responses: DataFrame, batch_id: int) -> None:
+        """Store a micro-batch, unless an earlier try has, and judge the scans that it adds to."""
+        folder = Folder(self.spark, f"{self.received_path}/batch={batch_id}")
+        if not folder.has("_SUCCESS"):
+            pages = classify_pages(responses).drop("fetched_at", "http_status")
+            pages.write.mode("append").parquet(folder.path)
+
+        unfinished = materialize(self._unfinished_scans(batch_id))
+        count, since = unfinished.agg(F.count("*"), F.min("first_batch")).first()
+        received = self._received(range(since, batch_id + 1) if count else [])
+
+        def pages_of(scans: DataFrame) -> DataFrame:
+            return attach(received, broadcast_if_small(scans, 64 * count), SCAN, "left_semi")
+
+        facts = materialize(page_facts(pages_of(unfinished)))
+        landing = F.lit(uuid4().hex)
+        outcomes = materialize(scan_outcomes(facts, PAGE_SIZE).join(unfinished, SCAN))
+        pages = landed_pages(pages_of(outcomes.where("landed")), facts, outcomes)
+        pages.withColumn("landing", landing).write.parquet(self.landed_path, "append", "run_date")
+        progress = outcomes.withColumn("landing", F.when(F.col("landed"), landing))
+        figures = ["first_batch", "stop_page", "record_count", "landing"]
+        self.scans.upsert(progress.select(*SCAN, *figures))
+
+    def _received(self, batches: Iterable[int]) -> DataFrame:
+        return read_partitions(self.spark, self.received_path, _RECEIVED, "batch", batches)
+
+    def _unfinished_scans(self, batch_id: int) -> DataFrame:
+        """The scans of a batch that have not landed, with the `first_batch` of their pages."""
+        touched = self._received([batch_id]).groupBy(*SCAN).agg(F.min("batch").alias("first_batch"))
+        if not self.scans.exists():
+            return touched
+        known = self.scans.lookup(touched, touched.count())
+        known = known.withColumnRenamed("first_batch", "began")
+        waiting = attach(touched, known, SCAN, "left").where("landing IS NULL")
+        return waiting.select(*SCAN, F.least("began", "first_batch").alias("first_batch"))
+
+    def _feeds(self) -> DataFrame:
+        figures = "attempt AS landed_attempt, stop_page - 1L AS page_count, record_count, landing"
+        landed = F.expr(f"max(struct({figures})) FILTER (WHERE landing IS NOT NULL) AS landed")
+        feeds = self.scans.read().groupBy(*FEED).agg(F.count("*").alias("attempt_count"), landed)
+        return feeds.select(*FEED, "attempt_count", "landed.*")
 
 
 def assemble_pages(
     responses: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Feed a stream of responses into the warehouse's `PageAssembly`."""
-    writer = to_function(responses, PageAssembly(warehouse).add)
-    return start(writer, warehouse, "assembled_feeds", every)
+    writer = responses.writeStream.foreachBatch(PageAssembly(warehouse).add)
+    return start(writer, warehouse, "scan_progress", every)
 
 
 def hourly_health(responses: DataFrame) -> DataFrame:
     """Requests, retries, faults and records per UTC hour, for a batch or a stream.
 
     Bodies are measured first, so what is shuffled and remembered per request is a few numbers. A
-    stream does not combine rows before a shuffle, so copies are dropped in two steps, of which the
-    first spreads a much repeated request over many tasks.
+    stream does not combine rows before a shuffle, so each task first drops the copies that it
+    holds at one time, which needs no state and thins out a much repeated request.
     """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from copies.aggregate([]).to_batches()
+
     fault = F.col("fault")
+    requests = classify_pages(responses).select(*PAGE, "fetched_at", "fault", "element_count")
     return (
-        classify_pages(responses)
-        .select(*PAGE, "fetched_at", "fault", "element_count")
-        .withColumn("salt", F.spark_partition_id() % _SALTS)
-        .dropDuplicates([*PAGE, "salt"])
+        requests.mapInArrow(thin_out, requests.schema)
         .dropDuplicates(PAGE)
         .groupBy(utc_hour("fetched_at").alias("hour_start"))
         .agg(

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,8 @@ from lauter.quality.violations import fault_counts
 from lauter.sources.files import Folder
 from lauter.sources.inputs import literal_frame
 from lauter.sources.scratch import cached
-from lauter.streaming.running import read_appended, read_days, start, to_function
+from lauter.streaming.running import read_appended, read_partitions, start, to_function
+from lauter.streaming.winners import winner_changes
 
 
 class DistinctRows:
@@ -52,7 +53,7 @@ class DistinctRows:
             return
         with cached(rows):
             days = [day for (day,) in rows.select("load_date").distinct().collect()]
-            known = read_days(self.spark, self.path, rows.schema, "load_date", days)
+            known = read_partitions(self.spark, self.path, rows.schema, "load_date", days)
             self._append(rows.join(known, "digest", "left_anti"))
 
     def _append(self, rows: DataFrame) -> None:
@@ -76,9 +77,8 @@ def keep_cleaned(
     every: str | None = None,
     loaded_at: datetime | None = None,
 ) -> StreamingQuery:
-    """Merge each micro-batch into the warehouse's `CleanedTable`, which is the only state."""
-    merge = partial(CleanedTable(warehouse).merge, loaded_at=loaded_at)
-    return start(to_function(raw, merge), warehouse, "cleaned_current", every)
+    """Keep the warehouse's `CleanedTable` current. The stream must be the table's only writer."""
+    return _follow_winners(raw, warehouse, CleanedTable(warehouse).take_winners, every, loaded_at)
 
 
 def keep_summary(
@@ -88,8 +88,24 @@ def keep_summary(
     loaded_at: datetime | None = None,
 ) -> StreamingQuery:
     """Like `keep_cleaned`, and move the counts of the `LiveSummary` too. Run one or the other."""
-    apply = partial(LiveSummary(warehouse).apply, loaded_at=loaded_at)
-    return start(to_function(raw, apply), warehouse, "summary_current", every)
+    summary = LiveSummary(warehouse)
+
+    def take(winners: DataFrame, batch_id: int) -> None:
+        summary.cleaned.take_winners(winners, batch_id)
+        summary.catch_up()
+
+    return _follow_winners(raw, warehouse, take, every, loaded_at)
+
+
+def _follow_winners(
+    raw: DataFrame,
+    warehouse: Warehouse,
+    take: Callable[[DataFrame, int], None],
+    every: str | None,
+    loaded_at: datetime | None,
+) -> StreamingQuery:
+    writer = winner_changes(raw, loaded_at).writeStream.outputMode("update").foreachBatch(take)
+    return start(writer, warehouse, "cleaned_winners", every)
 
 
 def daily_verdicts(raw: DataFrame, bounds: RowCountBetween) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -62,12 +61,12 @@ def read_appended(spark: SparkSession, path: str, schema: StructType | str) -> D
     return spark.read.schema(schema).parquet(*present)
 
 
-def read_days(
-    spark: SparkSession, path: str, schema: StructType | str, column: str, days: Iterable[date]
+def read_partitions(
+    spark: SparkSession, path: str, schema: StructType | str, column: str, values: Iterable[object]
 ) -> DataFrame:
-    """`read_appended` for some values of a date partition, without listing the ever more others."""
+    """`read_appended` for some values of a partition column, without listing the others."""
     folder = Folder(spark, path)
-    present = [f"{path}/{column}={day}" for day in days if folder.has(f"{column}={day}")]
+    present = [f"{path}/{column}={value}" for value in values if folder.has(f"{column}={value}")]
     reader = spark.read.schema(schema)
     return (reader.option("basePath", path) if present else reader).parquet(*present)
 

@@ -10,12 +10,13 @@ from lauter.directory import FILE_SCHEMA, PAGE_SCHEMA, RAW_SCHEMA
 from lauter.plans.data_folder import LOADED_AT
 from lauter.plans.incremental import CleanedTable, LiveSummary
 from lauter.plans.load import load_raw
+from lauter.sources.keyed_tables import KeyedTable
 from lauter.sql_text import statement
 from lauter.streaming import files, pages, rows
 from lauter.streaming.running import read_stream
 from tests.comparing import assert_same_rows, run_sql
 from tests.odd_tables import odd_tables
-from tests.samples import DAY, listings, page_frame, rows_of, scan, write_table
+from tests.samples import DAY, listings, page_frame, raw_frame, rows_of, scan, write_table
 
 TABLES = odd_tables()
 RAW = TABLES["raw_breweries"]
@@ -52,12 +53,16 @@ def test_staged_rows_come_once(feed, warehouse, odd_dir):
 def test_the_cleaned_table_stays_current(feed, warehouse, odd_dir):
     feed(rows.keep_cleaned, ALL_RAW, RAW_SCHEMA, loaded_at=LOADED_AT)
     cleaned = CleanedTable(warehouse)
-    assert cleaned.table.version().number == 4
+    assert cleaned.table.version().number == 3
     expected = run_sql(statement("cleaned_with_arrivals"), odd_dir)
     assert_same_rows(cleaned.read().drop("merge_action"), expected)
 
 
-def test_the_summary_stays_current(feed, warehouse, odd_dir):
+def test_the_summary_stays_current_without_reading_stored_rows(
+    feed, warehouse, odd_dir, monkeypatch
+):
+    for reader in ("read", "lookup"):
+        monkeypatch.setattr(KeyedTable, reader, None)
     feed(rows.keep_summary, RAW, RAW_SCHEMA)
     summary = LiveSummary(warehouse).read().drop("total_change")
     assert_same_rows(summary, run_sql(statement("state_stats"), odd_dir))
@@ -88,6 +93,7 @@ def test_each_request_counts_once(feed, warehouse, odd_dir):
 def test_pages_are_assembled_in_any_order(feed, warehouse, odd_dir):
     feed(pages.assemble_pages, TABLES["api_pages"], PAGE_SCHEMA)
     assembly = pages.PageAssembly(warehouse)
+    assert warehouse.spark.read.parquet(assembly.received_path).count() == len(TABLES["api_pages"])
     assert_same_rows(assembly.status(), run_sql(statement("stream_page_assembly"), odd_dir))
     expected = run_sql(statement("snapshot_write"), odd_dir)
     assert rows_of(assembly.snapshot(DAY), "feed_id", "page", "records_before") == sorted(
@@ -100,9 +106,24 @@ def test_a_feed_lands_only_when_complete_and_a_higher_attempt_replaces_it(spark,
     first = scan(1, listings(2, "first"), [])
     second = scan(1, listings(1, "second"), [], attempt=2)
 
-    assembly.add(page_frame(spark, first[1:], second[1:]))
+    assembly.add(page_frame(spark, first[1:], second[1:]), batch_id=0)
     assert assembly.snapshot(DAY).count() == 0
-    for page, ids in [(first[0], ["first0", "first1"]), (second[0], ["second0"])]:
-        assembly.add(page_frame(spark, [page]))
+    for batch_id, page, ids in [(1, first[0], ["first0", "first1"]), (2, second[0], ["second0"])]:
+        assembly.add(page_frame(spark, [page]), batch_id)
         load_raw(assembly.snapshot(DAY), warehouse, DAY)
         assert rows_of(warehouse.layer("raw"), "id") == ids
+
+
+def test_batches_from_before_a_scan_began_are_not_read_again(spark, warehouse):
+    assembly = pages.PageAssembly(warehouse)
+    assembly.add(page_frame(spark, scan(1, listings(1), [])), batch_id=0)
+    Path(assembly.received_path, "batch=0", "made-up-damage.parquet").write_text("no Parquet")
+    assembly.add(page_frame(spark, scan(1, listings(1)), scan(2, listings(2), [])), batch_id=1)
+    assert rows_of(assembly.status(), "feed_id", "record_count") == [(1, 1), (2, 2)]
+
+
+def test_a_stream_does_not_write_over_rows_that_its_state_has_never_seen(spark, warehouse):
+    cleaned = CleanedTable(warehouse)
+    cleaned.merge(raw_frame(spark, RAW))
+    with pytest.raises(ValueError, match="this stream alone"):
+        cleaned.take_winners(cleaned.table.read(), batch_id=0)
