@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lauter.history.loads import LOAD
-from lauter.operators.joins import attach
+from lauter.operators.joins import attach, measured_lookup
 from lauter.plans.layers import raw_digest
 
 
@@ -15,10 +15,14 @@ def triage(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
 
     The verdict is `replay` if the very same row is stored and `new_listing` if its id is not. Any
     other arrival is an `update`, a `tie` or `late`, as it is after, at or before `stored_at`. Null
-    is one id. Of the stored rows, only ids, times and digests are shuffled.
+    is one id. Only the stored rows of arriving ids are aggregated, and only those that also have an
+    arrival's time are hashed.
     """
-    newest = stored.groupBy("id").agg(F.max(LOAD).alias("stored_at"))
-    known = stored.select(raw_digest().alias("digest"), F.lit(True).alias("is_stored")).distinct()
+    arriving = measured_lookup(arrivals.select("id", LOAD).distinct())
+    of_same_id = attach(stored, arriving, ["id"], "left_semi")
+    newest = of_same_id.groupBy("id").agg(F.max(LOAD).alias("stored_at"))
+    twins = attach(stored, arriving, ["id", LOAD], "left_semi")
+    known = twins.select(raw_digest().alias("digest"), F.lit(True).alias("is_stored")).distinct()
     dated = attach(arrivals, newest, ["id"], "left").withColumn("digest", raw_digest())
     arrived_at, stored_at = F.col(LOAD), F.col("stored_at")
     verdict = (

@@ -18,9 +18,13 @@ from lauter.quality.violations import fault_counts
 # Sketches keep 2**14 entries, for a standard error below 0.8 percent.
 SKETCH_SIZE_LOG2 = 14
 
-# Every task hands one sketch per group to the task that merges them. A scan of more splits than
-# this is coalesced, so that the merge does not grow with the table.
-_SKETCH_TASKS = 4096
+
+def _on_bounded_tasks(rows: DataFrame) -> DataFrame:
+    """Coalesce a scan of more splits than `spark.lauter.sketchTasks`, 4,096 by default.
+
+    Every task hands one sketch per group to the task that merges them, which must not grow.
+    """
+    return rows.coalesce(int(rows.sparkSession.conf.get("spark.lauter.sketchTasks", "4096")))
 
 
 def distinct_profile(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -40,7 +44,7 @@ def distinct_profile(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
 
     return (
-        raw.coalesce(_SKETCH_TASKS)
+        raw.transform(_on_bounded_tasks)
         .groupBy("ingestion_timestamp")
         .agg(F.array(*map(measures, columns)).alias("columns"))
         .select("ingestion_timestamp", F.inline("columns"))
@@ -55,7 +59,7 @@ def store_daily_sketches(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     load_date = utc_date("ingestion_timestamp").alias("load_date")
     sketches = (
         drop_nulls(raw, "id", "state_province")
-        .coalesce(_SKETCH_TASKS)
+        .transform(_on_bounded_tasks)
         .groupBy(F.col("state_province").alias("state"), load_date)
         .agg(
             F.count("*").alias("row_count"),
@@ -90,7 +94,7 @@ def coordinate_quantiles(
     fractions = [point / 100 for point in percent_points]
     return (
         values.where(is_finite("value"))
-        .coalesce(_SKETCH_TASKS)
+        .transform(_on_bounded_tasks)
         .groupBy("state", "axis")
         .agg(
             F.count("*").alias("value_count"),
@@ -117,7 +121,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.00
         for name in columns
     ]
     return (
-        rows.coalesce(_SKETCH_TASKS)
+        rows.transform(_on_bounded_tasks)
         .agg(F.count("*").alias("total_rows"), F.array(*sketches).alias("columns"))
         .select("total_rows", F.inline("columns"))
         .selectExpr("column_name", "inline(top) AS (frequent_value, count_estimate)", "total_rows")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lauter.directory import HOME_COUNTRY
 from lauter.functions.flags import raised_flags
 from lauter.functions.text import normalized
-from lauter.operators.joins import attach
+from lauter.operators.joins import attach, measured_lookup
 from lauter.operators.summaries import group_count
 from lauter.plans.layers import TIE_BREAKERS, at_home, clean, stage
 
@@ -48,13 +48,22 @@ def row_funnel(raw: DataFrame) -> DataFrame:
 
 
 def tie_conflicts(staged: DataFrame) -> DataFrame:
-    """The ids whose newest rows disagree, and in which columns: only the tie rule picks one."""
+    """The ids whose newest rows disagree, and in which columns: only the tie rule picks one.
+
+    Ties are found from ids and times, and only their rows are then shuffled at full width.
+    """
     moment = ["brewery_id", "ingestion_timestamp"]
     candidates = at_home(staged)
-    newest = candidates.groupBy("brewery_id").agg(
-        F.max("ingestion_timestamp").alias("ingestion_timestamp")
+    ties = (
+        group_count(candidates, moment)
+        .groupBy("brewery_id")
+        .agg(
+            F.max("ingestion_timestamp").alias("ingestion_timestamp"),
+            F.max_by("row_count", "ingestion_timestamp").alias("newest_rows"),
+        )
+        .where("newest_rows > 1")
     )
-    tied = attach(candidates, newest, moment, "left_semi")
+    tied = attach(candidates, measured_lookup(ties.select(*moment)), moment, "left_semi")
     variants = group_count(tied, [*moment, *TIE_BREAKERS])
     differs = {
         name: F.expr(f"min({name}) != max({name}) OR count({name}) BETWEEN 1 AND count(*) - 1")

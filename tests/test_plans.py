@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import re
+from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lauter.operators.joins import attach
 from lauter.operators.summaries import group_count
+from lauter.plans import checks
+from lauter.plans.incremental import CleanedTable
+from lauter.plans.layers import SUMMARY_INPUTS
 from lauter.reports import all_queries
+from tests.samples import NEW, OLD, raw_frame, raw_row, rows_of
 
 QUERIES = all_queries()
 
@@ -23,6 +29,36 @@ def plan(spark, small_dir, capsys):
     return explain
 
 
+@pytest.fixture
+def written(spark, monkeypatch, capsys):
+    """The plans of all that is written within a block, with no join broadcast by estimate."""
+
+    @contextmanager
+    def record():
+        plans = []
+
+        def explaining(write):
+            def explain_and_write(writer, *arguments, **options):
+                writer._df.explain("formatted")
+                plans.append(capsys.readouterr().out)
+                return write(writer, *arguments, **options)
+
+            return explain_and_write
+
+        with monkeypatch.context() as patch:
+            for method in ("save", "parquet"):
+                patch.setattr(DataFrameWriter, method, explaining(getattr(DataFrameWriter, method)))
+            yield plans
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield record
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def steps_named(plans: list[str], name: str) -> list[str]:
+    return re.findall(rf"^\(\d+\) {name}\b.*?\n\n", "".join(plans), re.MULTILINE | re.DOTALL)
+
+
 def operators(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
@@ -88,3 +124,58 @@ def test_a_hot_key_is_split_when_totals_go_back_to_their_rows(spark, capsys):
         for key, value in before.items():
             spark.conf.set(key, value)
     assert "skew=true" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    "name", ["load_raw_table", "last_good_snapshot_load", "gated_publish", "snapshot_diff"]
+)
+def test_files_are_read_once_and_never_shuffled(spark, odd_dir, written, name):
+    with written() as plans:
+        QUERIES[name](spark, odd_dir).write.format("noop").mode("append").save()
+    assert sum("content#" in scan for scan in steps_named(plans, "Scan")) == 1
+    assert "content#" not in "".join(steps_named(plans, "Exchange"))
+
+
+def test_assertions_read_only_the_columns_that_they_and_the_cleaning_rule_need(
+    spark, odd_dir, written
+):
+    with written() as plans:
+        QUERIES["run_assertions"](spark, odd_dir)
+    of_raw = {"id", "name", "brewery_type", "country", "ingestion_timestamp"}
+    assert columns_read(plans[-1]) == of_raw | {"state", "total_breweries"}
+
+
+def test_a_merge_without_ties_reads_no_whole_stored_row(spark, warehouse, written):
+    cleaned = CleanedTable(warehouse)
+    cleaned.merge(raw_frame(spark, [raw_row("a", at=OLD), raw_row("b")]))
+    with written() as plans:
+        cleaned.merge(raw_frame(spark, [raw_row("a"), raw_row("b", at=OLD), raw_row("c")]))
+    (scan,) = (scan for scan in steps_named(plans, "Scan") if "cleaned_current" in scan)
+    assert columns_read(scan) == {"brewery_id", "ingestion_timestamp", "revision", *SUMMARY_INPUTS}
+
+
+def test_logged_loads_are_left_out_of_the_scan(spark, warehouse, written):
+    checks.log_load_validations(
+        warehouse.replace_raw(raw_frame(spark, [raw_row("a", at=OLD)])), warehouse
+    )
+    warehouse.append_raw(raw_frame(spark, [raw_row("a", at=NEW), raw_row("late", at=OLD)]))
+    with written() as plans:
+        log = checks.log_load_validations(warehouse.layer("raw"), warehouse)
+    assert re.search(
+        r"PushedFilters: .*GreaterThanOrEqual\(ingestion_timestamp,2026-05-08", plans[-1]
+    )
+    assert rows_of(log, "element_count") == [1] * 8
+
+
+def test_only_tied_rows_are_shuffled_whole(spark, odd_dir, written):
+    with written() as plans:
+        QUERIES["dedup_tie_conflicts"](spark, odd_dir).write.format("noop").mode("append").save()
+    assert columns_read(plans[0]) == {"id", "name", "country", "ingestion_timestamp"}
+    steps = operators(plans[1])
+    assert steps.index("BroadcastHashJoin") < steps.index("Exchange")
+
+
+def test_stored_rows_are_thinned_to_the_arriving_ids_before_any_shuffle(spark, odd_dir, written):
+    with written() as plans:
+        QUERIES["arrival_triage"](spark, odd_dir).write.format("noop").mode("append").save()
+    assert ["LeftSemi" in join for join in steps_named(plans, "BroadcastHashJoin")] == [True, True]

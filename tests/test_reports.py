@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+import pytest
+
+from lauter.directory import FILE_SCHEMA, RAW_SCHEMA
 from lauter.history.arrivals import triage
 from lauter.history.listings import field_changes
 from lauter.matching.labels import audit_verdicts, rule_accuracy
@@ -11,8 +14,10 @@ from lauter.places.maps import repair_points
 from lauter.plans.layers import clean, stage
 from lauter.quality.feeds import delivery_record, shared_listings
 from lauter.quality.repairs import summary_after_repairs
+from lauter.reports import all_queries
 from lauter.sources.inputs import SCHEMAS
 from tests.samples import (
+    DAY,
     DAY_BEFORE,
     NEW,
     OLD,
@@ -25,8 +30,26 @@ from tests.samples import (
     raw_row,
     rows_of,
     scan,
+    write_table,
 )
 
+# Seven loads, with a day between the third and the fourth on which there was none.
+LOADS = [NEW + timedelta(days) for days in (0, 1, 2, 4, 5, 6, 7)]
+
+
+@pytest.fixture
+def report(spark, tmp_path):
+    """A named report's rows for a raw table that is given load by load."""
+
+    def run(name, *loads):
+        rows = [
+            {**row, "ingestion_timestamp": at} for at, load in zip(LOADS, loads) for row in load
+        ]
+        write_table(tmp_path / "raw_breweries.parquet", rows, RAW_SCHEMA)
+        return all_queries()[name](spark, str(tmp_path))
+
+    return run
+
 
 def label_frame(spark, *verdicts):
     rows = [(number, *verdict) for number, verdict in enumerate(verdicts)]
@@ -125,3 +148,110 @@ def test_a_rule_is_judged_by_the_majority_verdicts(spark):
         ("same_address", 3, 0, None, 0.0),
         ("same_phone", 3, 2, 0.5, 0.5),
     ]
+
+
+def test_a_return_to_earlier_values_is_a_new_version_and_a_missed_load_is_not(report):
+    versions = report(
+        "listing_history",
+        [listing("a", "First"), listing("a", "Loses the tie"), listing(None)],
+        [listing("a", "Abroad", country="Ireland")],
+        [listing("a", "First", phone="not tracked")],
+        [listing("a", "Second")],
+        [listing("a", "First")],
+    )
+    shown = ["version_no", "brewery_name", "valid_from", "valid_to", "sightings"]
+    assert rows_of(versions, *shown) == [
+        (1, "First", LOADS[0], LOADS[3], 2),
+        (2, "Second", LOADS[3], LOADS[4], 1),
+        (3, "First", LOADS[4], None, 1),
+    ]
+
+
+def test_gaps_are_counted_in_loads_and_not_in_days(report):
+    loads = (["a", "a"], [None], ["b"], ["a", "b"], ["A"], ["a"], ["A"])
+    presence = report("listing_presence", *([listing(id, None) for id in load] for load in loads))
+    assert rows_of(presence) == [
+        ("A", LOADS[4], LOADS[6], 2, 1, 1, 0),
+        ("a", LOADS[0], LOADS[5], 3, 3, 2, 1),
+        ("b", LOADS[2], LOADS[3], 2, 0, 0, 3),
+    ]
+
+
+def test_drift_is_half_the_change_in_shares_with_null_as_a_value(report):
+    before = [listing("a", brewery_type=kind) for kind in ("micro", "micro", "micro", "bar")]
+    after = [listing("a", brewery_type=kind, state_province="OREGON") for kind in ("micro", None)]
+    assert rows_of(report("category_drift", before, after)) == [
+        (LOADS[1], "brewery_type", LOADS[0], 0.5, 1, 1),
+        (LOADS[1], "country", LOADS[0], 0.0, 0, 0),
+        (LOADS[1], "state_province", LOADS[0], 1.0, 1, 1),
+    ]
+
+
+def test_a_transition_passes_over_null_types_and_counts_in_the_later_state(report):
+    steps = [
+        ("planning", "X"),
+        (None, "X"),
+        (" MICRO", None),
+        ("micro", "X"),
+        ("planning", "Y"),
+        ("micro", None),
+    ]
+    loads = ([listing("a", brewery_type=kind, state_province=state)] for kind, state in steps)
+    assert rows_of(report("category_transitions", *loads)) == [
+        (None, "planning", "micro", 2, 1, LOADS[5]),
+        ("Y", "micro", "planning", 1, 1, LOADS[4]),
+    ]
+
+
+def test_a_state_that_a_load_lacks_has_a_total_of_zero(report):
+    first = [listing("a", website_url="a.example"), listing("b"), listing("b"), listing("c")]
+    second = [listing("a", state_province="Maine", latitude="44", longitude="-69")]
+    assert rows_of(report("state_stats_trend", first, second)) == [
+        (LOADS[0], "Maine", 0, None, None, None),
+        (LOADS[0], "Oregon", 3, 33.33, 0.0, None),
+        (LOADS[1], "Maine", 1, 0.0, 100.0, 1),
+        (LOADS[1], "Oregon", 0, None, None, -3),
+    ]
+
+
+def test_a_load_is_held_against_the_median_of_the_five_before(report):
+    sizes = (10, 12, 20, 9, 30, 12, 12)
+    volumes = report("load_volume_anomalies", *([listing("a")] * size for size in sizes))
+    found = rows_of(volumes, "ingestion_timestamp", "baseline", "verdict")
+    assert [row[1:] for row in found] == [
+        (None, "no_baseline"), (10, "normal"), (11, "high"), (12, "low"), (11, "high"),
+        (12, "normal"), (12, "normal"),
+    ]
+
+
+def test_only_differing_rows_of_the_newest_time_are_a_conflict(report):
+    older = [listing("settled", "One"), listing("settled", "Other"), listing(None, "Old")]
+    newest = [
+        listing("settled"), listing("alike", latitude="NaN"), listing("alike", latitude="nan")
+    ]
+    newest += [listing(None, "One"), listing(None, "One"), listing(None, "Other", phone="1")]
+    newest += [listing("settled", "Abroad", country="Ireland")]
+    assert rows_of(report("dedup_tie_conflicts", older, newest)) == [
+        (None, LOADS[1], 3, 2, "brewery_name,phone")
+    ]
+
+
+def test_snapshots_are_compared_only_for_feeds_that_loaded_on_both_dates(spark, tmp_path):
+    files = [
+        file_row(
+            1,
+            [listing("gone"), listing("edited", "B"), listing("moved"), listing(None)],
+            DAY_BEFORE,
+        ),
+        file_row(1, [listing("new"), listing("edited", "C"), listing("edited", "A", city="")]),
+        file_row(2, [], DAY_BEFORE),
+        file_row(2, [listing("moved")]),
+        file_row(3, [listing("in a broken feed")], DAY_BEFORE),
+        file_row(3, "["),
+    ]
+    write_table(tmp_path / "snapshot_files.parquet", files, FILE_SCHEMA)
+    assert rows_of(all_queries()["snapshot_diff"](spark, str(tmp_path), DAY_BEFORE, DAY)) == [
+        ("edited", "changed", "name,city", "B", "A"),
+        ("gone", "removed", None, "Some Ales", None),
+        ("new", "added", None, None, "Some Ales"),
+    ]
