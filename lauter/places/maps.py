@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lauter.functions.geo import at_origin, distance_km, on_globe, usable_point
+from lauter.functions.text import text_key, trimmed
 from lauter.operators.columns import drop_nulls
 from lauter.operators.joins import attach
 from lauter.operators.medians import exact_median
 from lauter.operators.ranking import first_per_key
-from lauter.operators.summaries import category_counts, commonest, coverage_percent
+from lauter.operators.summaries import category_counts, commonest, coverage_percent, group_count
 from lauter.plans.layers import with_state
 from lauter.sources.scratch import materialize
 
@@ -76,16 +77,53 @@ def repair_points(cleaned: DataFrame, limit_km: float = 800) -> DataFrame:
     return first_per_key(candidates.drop(*CENTRE), ["brewery_id"], ["distance_km", "slip"])
 
 
+def estimate_points(cleaned: DataFrame, limit_km: float = 800) -> DataFrame:
+    """For each brewery without a usable point, the median one of its postal area or its city.
+
+    The medians are those of the same state's usable points, without the ones `far_from_state`.
+    """
+    postal_area = F.regexp_substr(trimmed("postal_code"), F.lit(r"\A(?!00000)[0-9]{5}"))
+    keys = [
+        text_key("state_province").alias("state_key"),
+        postal_area.alias("postal_code"),
+        text_key("city").alias("city"),
+    ]
+    rows = materialize(cleaned.select("brewery_id", "state_province", *AXES, *keys))
+    area = ["state_key", "basis", "area"]
+
+    def by_area(some: DataFrame) -> DataFrame:
+        kept = ["brewery_id", "state_key", *AXES]
+        return some.unpivot(kept, ["postal_code", "city"], "basis", "area")
+
+    gaps = by_area(rows.where(~usable_point().eqNullSafe(True)))
+    misplaced = far_from_state(rows, limit_km)
+    donors = attach(rows.where(usable_point()), misplaced, ["brewery_id"], "left_anti")
+    donors = materialize(by_area(donors).join(gaps.select(*area).distinct(), area, "left_semi"))
+    medians = _median_points(donors, area).join(group_count(donors, area), area)
+    preference = [F.isnull("row_count"), F.col("basis") == "city"]
+    best = first_per_key(attach(gaps, medians, area, "left"), ["brewery_id"], preference)
+    return best.selectExpr(
+        "brewery_id",
+        "if(row_count IS NULL, 'none', basis) AS basis",
+        "coalesce(row_count, 0) AS donor_count",
+        *(f"median_{axis} AS estimated_{axis}" for axis in AXES),
+    )
+
+
+def _median_points(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `CENTRE` of each key's points."""
+    values = points.unpivot(list(keys), list(AXES), "axis", "degrees")
+    return (
+        exact_median(values, [*keys, "axis"], "degrees")
+        .groupBy(*keys)
+        .agg(*(F.expr(f"max(if(axis = '{axis}', median, NULL)) AS median_{axis}") for axis in AXES))
+    )
+
+
 def _with_state_centre(cleaned: DataFrame) -> DataFrame:
     """Each brewery's id, state and point, beside the median of the state's usable points."""
     points = materialize(with_state(cleaned).select("brewery_id", "state", *AXES))
-    values = points.where(usable_point()).unpivot("state", list(AXES), "axis", "degrees")
-    centres = (
-        exact_median(values, ["state", "axis"], "degrees")
-        .groupBy("state")
-        .agg(*(F.expr(f"max(if(axis = '{axis}', median, NULL)) AS median_{axis}") for axis in AXES))
-    )
-    return attach(points, centres, ["state"])
+    return attach(points, _median_points(points.where(usable_point()), ["state"]), ["state"])
 
 
 def density_grid(cleaned: DataFrame, zoom_levels: Sequence[int] = (1, 4, 16)) -> DataFrame:

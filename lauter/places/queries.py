@@ -85,6 +85,15 @@ def coordinate_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.repair_points(read_cleaned(spark, data_dir, *columns))
 
 
+def fill_missing_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An estimated point for each brewery that cannot be mapped, from others at its address.
+
+    `basis` and `donor_count` say how far to trust it: a postal area is smaller than a city.
+    """
+    columns = ["brewery_id", "state_province", "city", "postal_code", *maps.AXES]
+    return maps.estimate_points(read_cleaned(spark, data_dir, *columns))
+
+
 def brewery_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breweries per map cell at three zoom levels.
 
