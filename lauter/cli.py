@@ -11,28 +11,29 @@ import inspect
 import logging
 import textwrap
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lauter.directory import FILE_SCHEMA, PAGE_SCHEMA, RAW_SCHEMA
-from lauter.errors import JobFailed
+from lauter.errors import JobFailed, SourceUnavailable
 from lauter.functions.times import in_utc
 from lauter.learning import categories, matches, states, suites
 from lauter.matching import duplicates
 from lauter.operators.expectations import InvalidSuite, Suite
-from lauter.plans import checks, fallback, load
+from lauter.plans import checks, fallback, load, retention
 from lauter.plans.build import build_layers, summary_staleness
 from lauter.plans.daily import STAGES, DailyRun
-from lauter.plans.extract import extract
+from lauter.plans.extract import extract, extract_with_retries
 from lauter.plans.incremental import LiveSummary
 from lauter.plans.layers import clean, stage
 from lauter.plans.warehouse import Warehouse
 from lauter.quality import declared, estimates, violations
 from lauter.reports import all_queries
 from lauter.session import build_session
-from lauter.sources.api import LivePages, PageSource, RecordedPages, http_fetcher
+from lauter.sources.api import LivePages, RecordedPages, Retries
 from lauter.sources.files import Folder
+from lauter.sources.http import http_fetcher
 from lauter.sources.inputs import SCHEMAS
 from lauter.sources.snapshots import read_array_files
 from lauter.sources.tables import NotPublished
@@ -68,7 +69,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("lauter").setLevel(logging.INFO)
     try:
         options.run(spark or build_session(), options)
-    except JobFailed as verdict:
+    except (JobFailed, SourceUnavailable) as verdict:
         log.error("%s failed: %s", options.command, verdict)
         return 1
     except (InvalidSuite, NotPublished) as obstacle:
@@ -148,11 +149,15 @@ def _source_options(command: argparse.ArgumentParser) -> None:
     source.add_argument("--api", help="a URL with {page}, {page_size} and perhaps {feed_id}")
     source.add_argument("--recorded", help="a Parquet table of recorded responses")
     command.add_argument("--feeds", help="a Parquet table of the API's feed_id; else feed 0 alone")
+    command.add_argument("--retries", help="of a failed feed or broken stage", type=int, default=2)
+    command.add_argument("--retry-delay", help="seconds before a retry", type=float, default=300)
+    command.add_argument("--parallel-requests", help="to the API at most", type=int, default=16)
 
 
 _TODAY = _date("--run-date", "the date of the snapshot; today in UTC by default")
 _SUITE = _option("--suite", "a suite document to use in place of the built-in one")
 _RAW = _option("--raw", "a Parquet raw table to use, for a warehouse that loads none itself")
+_RULES = _option("--rules", "a folder of .sql files, each a query whose rows are violations")
 _FILES_HELP = "a Parquet table of snapshot files"
 _FILES = _option("--file-table", _FILES_HELP, required=True)
 _FILES_OR_LANDED = _option("--file-table", f"{_FILES_HELP}; else the landed snapshots")
@@ -162,12 +167,13 @@ def _parquet(warehouse: Warehouse, path: str, schema: str) -> DataFrame:
     return warehouse.spark.read.schema(schema).parquet(path)
 
 
-def _page_source(warehouse: Warehouse, options: argparse.Namespace) -> PageSource:
+def _page_source(warehouse: Warehouse, options: argparse.Namespace) -> RecordedPages | LivePages:
     if options.recorded:
         return RecordedPages(_parquet(warehouse, options.recorded, PAGE_SCHEMA))
     spark = warehouse.spark
     feeds = spark.read.parquet(options.feeds) if options.feeds else spark.range(1).toDF("feed_id")
-    return LivePages(feeds, http_fetcher(options.api))
+    retries = Retries(options.retries, options.retry_delay)
+    return LivePages(feeds, http_fetcher(options.api), retries, options.parallel_requests)
 
 
 def _files(warehouse: Warehouse, path: str | None, run_date: date | None = None) -> DataFrame:
@@ -181,6 +187,16 @@ def _suite(warehouse: Warehouse, path: str | None) -> Suite:
     return checks.raw_suite(Folder(warehouse.spark, folder if separator else ".").read_text(name))
 
 
+def _rules(warehouse: Warehouse, path: str | None) -> dict[str, str]:
+    if path is None:
+        return {}
+    folder = Folder(warehouse.spark, path)
+    names = [name for name in folder.names() if name.endswith(".sql")]
+    if not names:
+        raise NotPublished(f"{path} holds no .sql file")
+    return {name.removesuffix(".sql"): folder.read_text(name) for name in names}
+
+
 def _cleaned(warehouse: Warehouse, columns: Sequence[str]) -> DataFrame:
     return clean(stage(warehouse.layer("raw")), columns)
 
@@ -194,7 +210,7 @@ def _cleaned(warehouse: Warehouse, columns: Sequence[str]) -> DataFrame:
     _source_options,
     _SUITE,
     _option("--until", "the last stage to run", choices=STAGES, default=STAGES[-1]),
-    _option("--retry-delay", "seconds to wait after a stage breaks", type=float, default=300),
+    _RULES,
 )
 def _daily(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Extract, load, build, assert and validate one date, going on where its last run stopped."""
@@ -203,7 +219,9 @@ def _daily(warehouse: Warehouse, options: argparse.Namespace) -> None:
         options.run_date or in_utc().date(),
         _page_source(warehouse, options),
         _suite(warehouse, options.suite),
+        retries=options.retries,
         retry_delay_seconds=options.retry_delay,
+        handwritten=_rules(warehouse, options.rules),
     ).run(options.until)
 
 
@@ -213,6 +231,13 @@ def _extract(warehouse: Warehouse, options: argparse.Namespace) -> None:
     extract(_page_source(warehouse, options), warehouse, options.run_date)
 
 
+@_job("extract-dates", _date("run_dates", "the dates of the snapshots", nargs="+"), _source_options)
+def _extract_dates(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Land each feed's first complete try for several dates, and store which feeds stayed down."""
+    retries = Retries(options.retries, options.retry_delay)
+    extract_with_retries(_page_source(warehouse, options), warehouse, options.run_dates, retries)
+
+
 @_job(
     "load",
     _date("--run-date", "the date of the snapshot", required=True),
@@ -234,14 +259,14 @@ def _build(warehouse: Warehouse, options: argparse.Namespace) -> None:
     build_layers(warehouse)
 
 
-@_job("assert", _RAW, _option("--declared", "a Parquet table of assertions to run instead"))
+@_job("assert", _RAW, _RULES, _option("--declared", "a Parquet table of assertions to run instead"))
 def _assert(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Run the twelve assertions on the published layers and save their results."""
+    """Run the twelve assertions and any rules on the published layers and save their results."""
     assertions = checks.ASSERTIONS
     if options.declared:
         table = _parquet(warehouse, options.declared, SCHEMAS["declared_assertions"])
         assertions = list(declared.declared_assertions(table).values())
-    checks.assert_layers(warehouse, assertions)
+    checks.assert_layers(warehouse, assertions, handwritten=_rules(warehouse, options.rules))
 
 
 @_job("validate", _RAW, _SUITE)
@@ -312,6 +337,21 @@ def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
     start(arriving, warehouse, every=options.every).awaitTermination()
 
 
+# Taking rows out of the raw table
+
+
+@_job("retract", _option("--load", "its time", type=datetime.fromisoformat, required=True))
+def _retract(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Withdraw one load, rebuild the summary and store what each brewery fell back to."""
+    retention.withdraw_load(warehouse, options.load)
+
+
+@_job("expire", _option("--hours", "to keep before the latest load", type=float, required=True))
+def _expire(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Move old raw rows that no brewery rests on to the archive."""
+    retention.expire_rows(warehouse, timedelta(hours=options.hours))
+
+
 # Tables derived from the raw table
 
 

@@ -1,4 +1,4 @@
-"""The error with which a job gives its verdict on the data."""
+"""The errors with which a job gives its verdict on the data or on their source."""
 
 from __future__ import annotations
 
@@ -6,9 +6,13 @@ from __future__ import annotations
 class JobFailed(RuntimeError):
     """A job ran, saved what it found and declares the run failed. Trying again would not help.
 
-    `count` is the figure behind the verdict, such as the number of failed checks.
+    `count` is the figure behind the verdict, if any, such as the number of failed checks.
     """
 
-    def __init__(self, message: str, count: int = 0):
+    def __init__(self, message: str, count: int | None = None):
         super().__init__(message)
         self.count = count
+
+
+class SourceUnavailable(ConnectionError):
+    """No feed of a live source could be read. Unlike `JobFailed`, this may pass with time."""

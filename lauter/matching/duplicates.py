@@ -90,6 +90,6 @@ def best_records(clustered: DataFrame) -> DataFrame:
 
 def publish_merged(cleaned: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the `listing_clusters` map and the `merged_listings`, and return the latter."""
-    clustered = with_clusters(cleaned).drop("cluster_size")
+    clustered = materialize(with_clusters(cleaned).drop("cluster_size"))
     warehouse.table("listing_clusters").replace(clustered.select("brewery_id", "cluster_id"))
     return warehouse.table("merged_listings").replace(best_records(clustered))

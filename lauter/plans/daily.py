@@ -5,12 +5,14 @@ from __future__ import annotations
 import json
 import logging
 import time
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
 from lauter.errors import JobFailed
+from lauter.operators.assertions import Violations
 from lauter.operators.expectations import Suite
 from lauter.plans.build import build_layers
 from lauter.plans.checks import assert_layers, validate_raw
@@ -18,6 +20,7 @@ from lauter.plans.extract import extract
 from lauter.plans.load import load_raw
 from lauter.plans.warehouse import Warehouse
 from lauter.sources.api import PageSource
+from lauter.sources.tables import NotPublished
 
 log = logging.getLogger(__name__)
 
@@ -89,6 +92,7 @@ class DailyRun:
     clock: datetime | None = None
     retries: int = 2
     retry_delay_seconds: float = 300
+    handwritten: Mapping[str, Violations] | None = None
 
     @property
     def ledger(self) -> Ledger:
@@ -103,7 +107,8 @@ class DailyRun:
         """
         ledger, raw = self.ledger, self.warehouse.table("raw")
         done = _reusable(ledger.load(), raw.version().number)
-        for stage in STAGES[len(done) : STAGES.index(until) + 1]:
+        wanted = STAGES[: STAGES.index(until) + 1]
+        for stage in wanted[len(done) :]:
             try:
                 status, count, message = "succeeded", self._with_retries(stage), ""
             except JobFailed as verdict:
@@ -111,7 +116,7 @@ class DailyRun:
             version = raw.version().number
             done.append(StageResult(len(done) + 1, stage, status, count, version, message))
             if status == "failed":
-                rest = enumerate(STAGES[len(done) :], len(done) + 1)
+                rest = enumerate(wanted[len(done) :], len(done) + 1)
                 ledger.save(done + [StageResult(*each, "skipped", None, version) for each in rest])
                 raise JobFailed(message, count)
             ledger.save(done)
@@ -124,17 +129,23 @@ class DailyRun:
             case "extract":
                 return extract(self.source, warehouse, day)
             case "load":
-                return load_raw(warehouse.snapshots().read(day), warehouse, day, self.clock)
+                return load_raw(self._snapshot(), warehouse, day, self.clock)
             case "build":
                 return build_layers(warehouse, self.clock).count()
             case "assert":
-                assert_layers(warehouse, run_at=self.clock)
+                assert_layers(warehouse, run_at=self.clock, handwritten=self.handwritten)
             case "validate":
                 validate_raw(warehouse, self.suite, self.clock)
             case _:
                 raise ValueError(f"Unknown stage {stage!r}; the stages are {STAGES}")
         return 0
 
+    def _snapshot(self) -> DataFrame:
+        try:
+            return self.warehouse.snapshots().read(self.run_date)
+        except NotPublished as absent:
+            raise JobFailed(f"No feed has landed for {self.run_date}") from absent
+
     def _with_retries(self, stage: str) -> int:
         for _ in range(self.retries):
             try:
@@ -153,4 +164,4 @@ def _reusable(stages: list[StageResult], raw_version: int) -> list[StageResult]:
     if stages and stages[-1].raw_version != raw_version:
         # Another load has replaced the raw table since, which leaves only the snapshot to reuse.
         stages = stages[:1]
-    return [replace(stage, reused=True) for stage in stages]
+    return [replace(stage, reused=True) for stage in stages if stage.status == "succeeded"]

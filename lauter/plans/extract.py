@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lauter.directory import PAGE_SIZE
-from lauter.errors import JobFailed
 from lauter.functions.times import in_utc
-from lauter.operators.paging import classify_pages, landed_pages, page_facts, scan_outcomes
+from lauter.operators.paging import FEED, classify_pages, landed_pages, page_facts, scan_outcomes
 from lauter.operators.records import split_elements
 from lauter.plans.warehouse import Warehouse
-from lauter.sources.api import PageSource
+from lauter.sources.api import LivePages, PageSource, RecordedPages, Retries, try_until_complete
 from lauter.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -23,9 +23,9 @@ log = logging.getLogger(__name__)
 def extract(source: PageSource, warehouse: Warehouse, run_date: date | None = None) -> int:
     """Land each feed's highest complete attempt as the snapshot of a date, today by default.
 
-    A feed without a complete attempt lands nothing, and the `scan_outcomes` table says why. If that
-    goes for every feed, the job fails and an earlier snapshot of the date stays. Returns the number
-    of records landed.
+    A feed without a complete attempt lands nothing, and the `scan_outcomes` table says why. A live
+    source that is down altogether raises instead, and an earlier snapshot of the date stays.
+    Returns the number of records landed.
     """
     run_date = run_date or in_utc().date()
     responses = source(run_date)
@@ -36,20 +36,46 @@ def extract(source: PageSource, warehouse: Warehouse, run_date: date | None = No
         seen,
         F.count_if("landed").alias("landed"),
         F.count_if("feed_failed").alias("failed"),
-        F.expr("sum(if(landed, record_count, 0)) AS records"),
+        F.expr("coalesce(sum(if(landed, record_count, 0)), 0) AS records"),
     )
     outcomes = report.replace_partitions(outcomes, "run_date", [run_date])
     landed, failed, records = seen.get.values()
-    if not landed:
-        raise JobFailed(f"None of the {failed} feeds of {run_date} has a complete attempt")
     if failed:
         log.warning("%s: %d feeds failed, see %s", run_date, failed, report.path)
 
-    warehouse.snapshots().write(landed_pages(responses, facts, outcomes), run_date)
+    warehouse.snapshots().write(landed_pages(responses, facts, outcomes), [run_date])
     log.info("%s: landed %d records of %d feeds", run_date, records, landed)
     return records
 
 
+def extract_with_retries(
+    source: RecordedPages | LivePages,
+    warehouse: Warehouse,
+    run_dates: Sequence[date],
+    retries: Retries = Retries(),
+) -> DataFrame:
+    """Land each feed's first complete try for each date, and return how every feed fared.
+
+    The same rows are stored in `feed_tries`. Feeds that stay down are logged and stop no others.
+    """
+    tries = try_until_complete(source, run_dates, retries)
+    warehouse.snapshots().write(landed_pages(*tries), run_dates)
+
+    in_order = F.sort_array(F.collect_list(F.struct("attempt", "outcome")))
+    feeds = tries.outcomes.groupBy(*reversed(FEED)).agg(
+        F.when(F.bool_or("landed"), "landed").otherwise("failed").alias("status"),
+        F.max("attempt").alias("try_count"),
+        F.array_join(in_order["outcome"], ",").alias("outcomes"),
+        ((F.count("*") - 1) * retries.delay_seconds).cast("long").alias("waited_seconds"),
+        F.max(F.when(F.col("landed"), F.col("record_count"))).alias("landed_records"),
+    )
+    report = warehouse.table("feed_tries")
+    feeds = report.replace_partitions(feeds, "run_date", run_dates)
+    if down := feeds.where("status = 'failed'").count():
+        log.warning("%d feeds stayed down, see %s", down, report.path)
+    return feeds
+
+
 def landed_records(pages: DataFrame) -> DataFrame:
     """One row per array element of landed pages: its place in the feed, its id and its JSON."""
     return split_elements(pages, ["id"], ["feed_id", "page", "records_before"]).selectExpr(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from contextlib import suppress
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from lauter.directory import RAW_SCHEMA
 from lauter.errors import JobFailed
 from lauter.functions.times import at_utc_hour, clock
 from lauter.operators.expectations import RESULT_COLUMNS
-from lauter.plans import checks, fallback, layers, load
+from lauter.plans import checks, fallback, layers, load, retention
 from lauter.plans.build import build_layers, summary_staleness
 from lauter.plans.daily import DailyRun
 from lauter.plans.data_folder import (
@@ -24,10 +24,10 @@ from lauter.plans.data_folder import (
     read_staged,
     warehouse_over,
 )
-from lauter.plans.extract import extract, landed_records
+from lauter.plans.extract import extract, extract_with_retries, landed_records
 from lauter.plans.incremental import CleanedTable, LiveSummary
 from lauter.plans.warehouse import Warehouse
-from lauter.sources.api import RecordedPages
+from lauter.sources.api import RecordedPages, Retries
 from lauter.sources.inputs import literal_frame, read_input, read_raw
 
 
@@ -38,12 +38,19 @@ def extract_snapshot(spark: SparkSession, data_dir: str, run_date: date = API_DA
     keeps every field, so that a day can be loaded again without asking the API.
     """
     warehouse = Warehouse.scratch(spark)
-    try:
-        extract(RecordedPages(read_input(spark, data_dir, "api_pages")), warehouse, run_date)
-    except JobFailed:
-        schema = "feed_id bigint, record_no bigint, page int, id string, record_json string"
-        return literal_frame(spark, [], schema)
-    return landed_records(warehouse.snapshots().read(run_date))
+    extract(RecordedPages(read_input(spark, data_dir, "api_pages")), warehouse, run_date)
+    return landed_records(warehouse.snapshots().read())
+
+
+def retried_extraction(spark: SparkSession, data_dir: str, *run_dates: date) -> DataFrame:
+    """Replay the API's outages with retries, for all recorded dates unless some are given.
+
+    One row per date and feed: how its tries ended, how long it would have waited, and what landed.
+    """
+    responses = read_input(spark, data_dir, "api_pages")
+    run_dates = run_dates or responses.agg(F.collect_set("run_date")).first()[0]
+    source, no_waiting = RecordedPages(responses), Retries(sleep=lambda seconds: None)
+    return extract_with_retries(source, Warehouse.scratch(spark), run_dates, no_waiting)
 
 
 def load_raw_table(spark: SparkSession, data_dir: str, run_date: date = SNAPSHOT_DATE) -> DataFrame:
@@ -103,6 +110,22 @@ def run_assertions(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table("assertion_results").read().drop("run_id")
 
 
+def handwritten_assertions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run rules across columns and layers beside the twelve, and return their saved results.
+
+    One row per rule. The last asks for a rating, which no layer has yet, and is reported as broken.
+    """
+    warehouse = warehouse_over(spark, data_dir)
+    build_layers(warehouse, LOADED_AT)
+    rules = checks.consistency_assertions()
+    rules["rating_present"] = "SELECT * FROM cleaned WHERE rating IS NULL"
+    with suppress(JobFailed):
+        checks.assert_layers(warehouse, handwritten=rules)
+    saved = warehouse.table("assertion_results").read().where("layer IS NULL")
+    status = "if(failures IS NULL, 'error', if(passed, 'passed', 'failed')) AS status"
+    return saved.selectExpr("check_name AS assertion_name", "failures", status)
+
+
 def validate_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the raw table against its suite and return the saved results.
 
@@ -116,6 +139,19 @@ def validate_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table("validation_results").read().select(*RESULT_COLUMNS, *run)
 
 
+def validate_value_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate raw values against ranges, patterns and lengths, and return the saved results.
+
+    One row per rule. Each tolerates a share of bad values, so only a real change fails a run.
+    """
+    warehouse = warehouse_over(spark, data_dir)
+    with suppress(JobFailed):
+        checks.validate_raw(warehouse, checks.value_suite())
+    entry = ["entry_no", "expectation_type", "column_name", "mostly"]
+    figures = ["checked_count", "unexpected_count", "unexpected_percent", "success"]
+    return warehouse.table("validation_results").read().select(*entry, *figures, "suite_success")
+
+
 def validation_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate each load as its own run and return the log of all runs.
 
@@ -229,6 +265,27 @@ def stale_summary_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_staleness(warehouse)
 
 
+def retract_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the layers, withdraw the latest load, and return the log of what that changed.
+
+    One row per brewery whose cleaned row came from that load, with the record it falls back to.
+    """
+    warehouse = Warehouse.scratch(spark)
+    raw = warehouse.replace_raw(read_raw(spark, data_dir))
+    build_layers(warehouse, LOADED_AT)
+    return retention.withdraw_load(warehouse, retention.latest_load(raw))
+
+
+def expire_raw_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the raw rows that are over a week old, except those that a brewery still rests on.
+
+    One row per load with its kept and archived rows. The layers above come out the same, sooner.
+    """
+    warehouse = Warehouse.scratch(spark)
+    warehouse.replace_raw(read_raw(spark, data_dir))
+    return retention.expire_rows(warehouse, timedelta(hours=168))
+
+
 def cleaned_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleaned rows, merge the arrivals, and return the table with what the merge did.
 

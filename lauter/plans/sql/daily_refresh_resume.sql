@@ -1,5 +1,4 @@
--- The stages of a daily run that was restarted after its load. A run that failed before the stop
--- is over, so its restart reuses nothing.
+-- The stages of a daily run that was restarted after its load.
 -- uses: page_scan_outcomes, resumed_raw AS raw_breweries, state_stats
 -- uses: assertion_summary, validate_raw_table
 WITH landed AS (
@@ -7,7 +6,7 @@ WITH landed AS (
     WHERE landed AND run_date = DATE '2026-05-07'
 ), stages AS (
     SELECT 1 AS stage_no, 'extract' AS stage, coalesce(sum(record_count), 0)::BIGINT AS figure,
-           count(*) = 0 AS failed
+           false AS failed
     FROM landed
     UNION ALL
     SELECT 2, 'load', count(*), count(*) = 0 AND NOT EXISTS (FROM landed WHERE record_count = 0)
@@ -20,6 +19,6 @@ WITH landed AS (
 )
 SELECT stage_no, stage,
        if(stage_no > last_stage, 'skipped', if(failed, 'failed', 'succeeded')) AS status,
-       if(stage_no > last_stage, NULL, figure) AS result_count,
-       stage_no <= 2 AND last_stage > 2 AS reused
+       if(stage_no > last_stage OR stage = 'load' AND failed, NULL, figure) AS result_count,
+       stage_no <= 2 AND NOT failed AS reused
 FROM ended

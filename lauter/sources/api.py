@@ -5,13 +5,12 @@ Both give one row of `PAGE_SCHEMA` per request, so the extraction treats them al
 
 from __future__ import annotations
 
-import http.client
 import re
-import urllib.error
-import urllib.request
-from collections.abc import Callable, Iterator
+import time
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,19 +19,61 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lauter.directory import PAGE_SCHEMA, PAGE_SIZE
+from lauter.errors import SourceUnavailable
 from lauter.operators.joins import union_all
-from lauter.operators.paging import classify_pages
+from lauter.operators.paging import FEED, SCAN, classify_pages, page_facts, scan_outcomes
+from lauter.sources.http import Fetcher
 from lauter.sources.scratch import materialize, materialize_counting
 
-# The HTTP status and the body; both are None if no response came.
-Response = tuple[int | None, str | None]
-# Called on the executors with the keywords `feed_id`, `attempt`, `page` and `page_size`.
-Fetcher = Callable[..., Response]
 PageSource = Callable[[date], DataFrame]
 
 _EMPTY_ARRAY = re.compile(r"\s*\[\s*\]\s*")
 
 
+class Retries(NamedTuple):
+    """How often a failed feed starts again, how long it waits first, and on what clock."""
+
+    times: int = 2
+    delay_seconds: float = 300
+    sleep: Callable[[float], object] = time.sleep
+
+
+class Tries(NamedTuple):
+    """The responses of all tries, their `page_facts`, and the `scan_outcomes` of each try."""
+
+    responses: DataFrame
+    facts: DataFrame
+    outcomes: DataFrame
+
+
+def try_until_complete(
+    source: RecordedPages | LivePages, run_dates: Sequence[date], retries: Retries
+) -> Tries:
+    """Scan all feeds of the dates, then after each delay those that have no complete try yet.
+
+    All failed feeds share one wait, during which no task holds an executor.
+    """
+    feeds, tries = source.feeds_of(run_dates), []
+    for attempt in range(1, retries.times + 2):
+        if tries:
+            retries.sleep(retries.delay_seconds)
+        responses = source.scan(feeds, attempt)
+        facts = materialize(page_facts(classify_pages(responses)))
+        outcomes = (
+            feeds.withColumn("attempt", F.lit(attempt))
+            .join(scan_outcomes(facts, PAGE_SIZE), SCAN, "left")
+            .fillna({"outcome": "missing_page", "stop_page": 1, "landed": False})
+            .fillna(0)
+            .withColumn("feed_failed", ~F.col("landed") & F.lit(attempt > retries.times))
+        )
+        outcomes, failed = materialize_counting(outcomes, ~F.col("landed"))
+        tries.append(Tries(responses, facts, outcomes))
+        if not failed:
+            break
+        feeds = outcomes.where("NOT landed").select(*FEED)
+    return Tries(*map(union_all, zip(*tries)))
+
+
 @dataclass(frozen=True)
 class RecordedPages:
     """Replays a table of responses."""
@@ -42,25 +83,13 @@ class RecordedPages:
     def __call__(self, run_date: date) -> DataFrame:
         return self.responses.where(F.col("run_date") == run_date)
 
+    def feeds_of(self, run_dates: Sequence[date]) -> DataFrame:
+        """Each feed with each of these dates on which it was asked."""
+        return self.responses.where(F.col("run_date").isin(*run_dates)).select(*FEED).distinct()
 
-def http_fetcher(url_template: str, timeout_seconds: float = 30) -> Fetcher:
-    """Fetch from a URL with `{feed_id}`, `{page}` and `{page_size}` placeholders."""
-
-    def fetch(**request: int) -> Response:
-        url = url_template.format(**request)
-        try:
-            with urllib.request.urlopen(url, timeout=timeout_seconds) as response:
-                status, body = response.status or 200, response.read()
-        except urllib.error.HTTPError as refusal:
-            return refusal.code, None
-        except (OSError, http.client.HTTPException):
-            return None, None
-        try:
-            return status, body.decode("utf-8-sig")
-        except UnicodeDecodeError:
-            return status, None
-
-    return fetch
+    def scan(self, feeds: DataFrame, attempt: int) -> DataFrame:
+        """The responses of that attempt. Those of other feeds stay, so that no body is shuffled."""
+        return self.responses.where(F.col("attempt") == attempt)
 
 
 @dataclass(frozen=True)
@@ -69,32 +98,45 @@ class LivePages:
 
     A task follows a stretch of pages one by one and stops at an empty or failed page, so a short
     feed wastes no request. A feed that outlasts its stretch goes on in further waves, each twice as
-    wide as the last, whose stretches many tasks fetch at once. A failed page starts the feed again
-    at page 1, up to `attempts` times in all. Each wave is stored before it is judged, so that
-    nothing is fetched a second time, with another answer, when an executor is lost.
+    wide as the last, whose stretches many tasks fetch at once. Each wave is stored before it is
+    judged, so that nothing is fetched a second time, with another answer, when an executor is lost.
     """
 
     feeds: DataFrame
     fetch: Fetcher
-    page_size: int = PAGE_SIZE
-    attempts: int = 3
+    retries: Retries = Retries()
     parallel_requests: int = 16
+    page_size: int = PAGE_SIZE
     stretch_pages: int = 32
     widest_wave: int = 65_536
 
     def __call__(self, run_date: date) -> DataFrame:
-        cursors = self.feeds.selectExpr("CAST(feed_id AS bigint)", "1 AS attempt", "1 AS next_page")
-        cursors, unfinished, waves = cursors.distinct(), True, []
+        """The responses of all tries. Raises `SourceUnavailable` if every feed stays down."""
+        tries = try_until_complete(self, [run_date], self.retries)
+        landed, failed = tries.outcomes.agg(F.count_if("landed"), F.count_if("feed_failed")).first()
+        if failed and not landed:
+            raise SourceUnavailable(f"None of the {failed} feeds of {run_date} could be read")
+        return tries.responses
+
+    def feeds_of(self, run_dates: Sequence[date]) -> DataFrame:
+        """Each feed with each of these dates."""
+        dates = F.explode(F.lit(list(run_dates)).cast("array<date>")).alias("run_date")
+        return self.feeds.select(F.col("feed_id").cast("long"), dates).distinct()
+
+    def scan(self, feeds: DataFrame, attempt: int) -> DataFrame:
+        """Follow each feed from page 1 to its first empty or failed page."""
+        cursors = feeds.selectExpr(*FEED, f"{attempt} AS attempt", "1 AS next_page")
+        unfinished, waves = True, []
         while unfinished:
-            waves.append(materialize(self._fetch_wave(cursors, run_date)))
-            cursors, unfinished = materialize_counting(self._advance(waves[-1]))
+            waves.append(materialize(self._fetch_wave(cursors)))
+            cursors, unfinished = materialize_counting(_advance(waves[-1]))
         return union_all(waves)
 
-    def _fetch_wave(self, cursors: DataFrame, run_date: date) -> DataFrame:
+    def _fetch_wave(self, cursors: DataFrame) -> DataFrame:
         fetch, page_size, stretch_pages = self.fetch, self.page_size, self.stretch_pages
         schema = to_arrow_schema(StructType.fromDDL(PAGE_SCHEMA))
 
-        def follow(feed_id: int, attempt: int, first_page: int) -> Iterator[dict]:
+        def follow(feed_id: int, run_date: date, attempt: int, first_page: int) -> Iterator[dict]:
             for page in range(first_page, first_page + stretch_pages):
                 request = {"feed_id": feed_id, "attempt": attempt, "page": page}
                 status, body = fetch(**request, page_size=page_size)
@@ -111,25 +153,18 @@ class LivePages:
         width = F.least(F.greatest(first - 1, F.lit(1)), F.lit(self.widest_wave))
         stretches = F.explode(F.sequence(first, first + width - 1, F.lit(stretch_pages)))
         return (
-            cursors.select("feed_id", "attempt", stretches.alias("first_page"))
+            cursors.select(*SCAN, stretches.alias("first_page"))
             .repartition(self.parallel_requests, "feed_id", "first_page")
             .mapInArrow(respond, PAGE_SCHEMA)
         )
 
-    def _advance(self, wave: DataFrame) -> DataFrame:
-        """Where each feed goes on after a wave; finished and abandoned feeds have no row."""
-        stop_page = F.when(F.isnotnull("fault") | (F.col("element_count") == 0), F.col("page"))
-        return (
-            classify_pages(wave)
-            .groupBy("feed_id", "attempt")
-            .agg(
-                F.min_by(F.isnotnull("fault"), stop_page).alias("failed"),
-                F.max("page").alias("last_page"),
-            )
-            .where(F.isnull("failed") | (F.col("failed") & (F.col("attempt") < self.attempts)))
-            .selectExpr(
-                "feed_id",
-                "if(failed, attempt + 1, attempt) AS attempt",
-                "if(failed, 1, last_page + 1) AS next_page",
-            )
-        )
+
+def _advance(wave: DataFrame) -> DataFrame:
+    """Where each feed goes on after a wave. One that has met an empty or failed page has no row."""
+    goes_on = F.coalesce(F.col("element_count") > 0, F.lit(False))
+    return (
+        classify_pages(wave)
+        .groupBy(*SCAN)
+        .agg(F.bool_and(goes_on).alias("goes_on"), (F.max("page") + 1).alias("next_page"))
+        .where("goes_on")
+    )

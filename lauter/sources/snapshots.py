@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lauter.sources.inputs import literal_frame
 from lauter.sources.tables import Table
 
 _RECORDS_FIELD = ',"records":'
@@ -26,16 +26,16 @@ class Snapshots:
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(spark, path, file_format="text")
 
-    def write(self, pages: DataFrame, run_date: date) -> None:
-        """Replace one date's snapshot; a failed write leaves the earlier one whole."""
+    def write(self, pages: DataFrame, run_dates: Sequence[date]) -> None:
+        """Replace the snapshots of these dates; a failed write leaves the earlier ones whole."""
         header = F.format_string(
             '{"feed_id":%s,"page":%s,"records_before":%s', "feed_id", "page", "records_before"
         )
         # In well-formed JSON a line break can only stand between tokens.
         body = F.replace(F.replace("body", F.lit("\n")), F.lit("\r"))
         line = F.concat(header, F.lit(_RECORDS_FIELD), body, F.lit("}"))
-        lines = pages.select(line.alias("value"), F.lit(run_date).alias("run_date"))
-        self.table.replace_partitions(lines, "run_date", [run_date])
+        lines = pages.select(line.alias("value"), "run_date")
+        self.table.replace_partitions(lines, "run_date", run_dates)
 
     def read(self, run_date: date | None = None) -> DataFrame:
         """A date's pages, or all, each with its array as `content`. A missing date is an error."""
@@ -61,15 +61,14 @@ def read_array_files(spark: SparkSession, path: str, run_date: date) -> DataFram
     task, which suits files of up to some hundred megabytes.
     """
     found = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(path)
-    # The scan passes over files of no bytes, which must be reported like any other broken file.
-    listed = literal_frame(spark, [(name,) for name in found.inputFiles()], "file_path string")
     scanned = found.select(
-        F.col("_metadata.file_path"),
+        F.col("path").alias("file_path"),
         F.col("modificationTime").alias("written_at"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
     )
-    same_uri = F.regexp_replace("file_path", "^file:/+", "file:/")
-    empty = listed.select(same_uri.alias("file_path")).join(scanned, "file_path", "left_anti")
+    # The scan passes over files of no bytes, which must be reported like any other broken file.
+    listed = _file_paths(spark, path).where(F.col("file_path").rlike(r"/[^/._][^/]*\.json$"))
+    empty = listed.join(scanned, "file_path", "left_anti")
     feed_id = F.regexp_extract("file_path", r"([0-9]+)\.json$", 1).try_cast("long")
     return scanned.unionByName(empty, allowMissingColumns=True).select(
         "file_path",
@@ -78,3 +77,10 @@ def read_array_files(spark: SparkSession, path: str, run_date: date) -> DataFram
         "written_at",
         F.coalesce(F.ltrim("content", F.lit(_BYTE_ORDER_MARK)), F.lit("")).alias("content"),
     )
+
+
+def _file_paths(spark: SparkSession, path: str) -> DataFrame:
+    """The `file_path` of every file of a folder or glob, spread over tasks. No file is opened."""
+    paths = spark._jsc.binaryFiles(path).keys().rdd()
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, strings), spark).toDF("file_path")

@@ -16,7 +16,7 @@ from lauter.plans.data_folder import API_DATE, INGESTED_AT, LOADED_AT, read_clea
 from lauter.plans.extract import extract
 from lauter.plans.warehouse import Warehouse
 from lauter.sources.api import RecordedPages
-from lauter.sources.inputs import literal_frame, read_input, read_raw
+from lauter.sources.inputs import read_input, read_raw
 
 _ROW = ("id", "ingestion_timestamp")
 
@@ -27,12 +27,8 @@ _ROW = ("id", "ingestion_timestamp")
 def snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land a run date and return the snapshot's lines, one per page."""
     warehouse = Warehouse.scratch(spark)
-    try:
-        extract(RecordedPages(read_input(spark, data_dir, "api_pages")), warehouse, API_DATE)
-    except JobFailed:
-        schema = "feed_id bigint, page int, records_before bigint, content string"
-        return literal_frame(spark, [], schema)
-    lines = warehouse.snapshots().read(API_DATE)
+    extract(RecordedPages(read_input(spark, data_dir, "api_pages")), warehouse, API_DATE)
+    lines = warehouse.snapshots().read()
     return lines.select("feed_id", "page", "records_before", "content")
 
 

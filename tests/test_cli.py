@@ -59,6 +59,23 @@ def test_each_stage_runs_alone_and_the_status_tells_how_it_went(run, warehouse,
     assert set(warehouse.table("raw").unused_folders()) < set(capsys.readouterr().out.split())
 
 
+def test_a_path_without_raw_rows_stops_the_job_and_keeps_the_summary(
+    run, warehouse, odd_dir, tmp_path
+):
+    assert run("build", "--raw", input_path(odd_dir, "raw_breweries")) == 0
+    (tmp_path / "empty").mkdir()
+    for wrong in (tmp_path / "mistyped", tmp_path / "empty", input_path(odd_dir, "api_pages")):
+        assert [run(job, "--raw", wrong) for job in ("build", "assert", "validate")] == [2, 2, 2]
+    assert warehouse.table("summary").version().number == 1
+
+
+def test_rules_from_a_folder_join_the_assertions(spark, run, warehouse, tmp_path):
+    warehouse.replace_raw(raw_frame(spark, [raw_row("a", latitude="45")]))
+    assert [run("build"), run("assert", "--rules", tmp_path)] == [0, 2]
+    (tmp_path / "paired.sql").write_text(checks.consistency_assertions()["coordinates_paired"])
+    assert run("assert", "--rules", tmp_path) == 1
+
+
 def test_a_load_requires_its_date(run):
     with pytest.raises(SystemExit):
         run("load")
@@ -72,10 +89,11 @@ def test_a_load_requires_its_date(run):
         ("load-audited --file-table {snapshot_files}", "load_audit"),
         ("load-last-good --file-table {snapshot_files}", "last_good_records"),
         ("load-gated --file-table {snapshot_files}", "gated_records"),
+        ("extract-dates 2026-05-08 --recorded {api_pages} --retry-delay 0", "feed_tries"),
         ("merge --rows {raw_arrivals}", "summary_current"),
         ("stream expectations --source {raw_arrivals}", "daily_verdicts"),
         ("validate-loads --raw {raw_breweries}", "validation_log"),
-        ("quarantine --raw {raw_breweries}", "raw_quarantine"),
+        ("quarantine --raw {raw_breweries}", "raw_screened"),
         ("sketch --raw {raw_breweries}", "daily_listing_sketches"),
         ("merge-listings --raw {raw_breweries}", "listing_clusters"),
         ("fill-gaps --raw {raw_breweries}", "recovered_states"),

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 
 from lauter.errors import JobFailed
 from lauter.plans import checks, daily
 from lauter.plans.daily import DailyRun
-from lauter.sources.api import RecordedPages
+from lauter.sources.api import LivePages, RecordedPages, Retries
 from tests.samples import DAY, DAY_BEFORE, listing, listings, page_frame, rows_of, scan
 
 SUITE = checks.with_row_bounds(checks.raw_suite(), 1, 10)
@@ -75,7 +76,7 @@ def test_a_restart_loads_again_if_another_date_was_loaded_since(warehouse):
 
 def test_a_broken_stage_is_tried_three_times_and_never_counts_as_finished(warehouse, monkeypatch):
     delays = []
-    monkeypatch.setattr(daily.time, "sleep", delays.append)
+    monkeypatch.setattr(daily, "time", SimpleNamespace(sleep=delays.append))
     run = job(warehouse, listing("a"))
     with pytest.raises(ConnectionError):
         replace(run, source=unreachable).run()
@@ -93,3 +94,28 @@ def test_with_nothing_to_load_the_run_fails_and_the_raw_table_stays(spark, wareh
         run.run()
     assert run.ledger.run_status() == "load_failed"
     assert rows_of(warehouse.layer("raw"), "id") == ["yesterday"]
+
+
+@pytest.mark.parametrize(("outage", "expected_waits"), [(1, [5]), (2, [5, 7])])
+def test_a_feed_lands_once_an_outage_has_been_waited_out(
+    spark, warehouse, monkeypatch, outage, expected_waits
+):
+    waits = []
+    monkeypatch.setattr(daily, "time", SimpleNamespace(sleep=waits.append))
+
+    def fetch(page, **request):
+        return (503, None) if len(waits) < outage else (200, '[{"id": "a"}]' if page == 1 else "[]")
+
+    source = LivePages(spark.range(1).toDF("feed_id"), fetch, Retries(1, 5, waits.append), 1)
+    run = replace(job(warehouse), source=source)
+    run.run(until="extract")
+    assert (waits, stages(run)) == (expected_waits, [("succeeded", 1, False)])
+
+
+def test_without_a_complete_feed_extract_succeeds_and_is_reused_but_load_fails(spark, warehouse):
+    run = replace(job(warehouse), source=RecordedPages(page_frame(spark, scan(1, 503))))
+    for until in ("load", "validate"):
+        with pytest.raises(JobFailed):
+            run.run(until)
+    skipped = [("skipped", None, False)] * 3
+    assert stages(run) == [("succeeded", 0, True), ("failed", None, False), *skipped]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import unquote, urlparse
 
 import pytest
@@ -11,11 +12,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lauter.directory import PAGE_SIZE
-from lauter.errors import JobFailed
+from lauter.errors import SourceUnavailable
 from lauter.functions.times import in_utc
 from lauter.operators.paging import classify_pages, page_facts, scan_outcomes
-from lauter.plans.extract import extract, landed_records
-from lauter.sources.api import LivePages, RecordedPages, http_fetcher
+from lauter.plans.extract import extract, extract_with_retries, landed_records
+from lauter.sources.api import LivePages, RecordedPages, Retries
+from lauter.sources.http import http_fetcher
 from lauter.sources.tables import NotPublished
 from tests.samples import DAY, DAY_BEFORE, frame, listings, page_frame, rows_of, scan
 
@@ -92,11 +94,13 @@ def test_a_rerun_replaces_its_own_date_only_and_a_failed_one_nothing(spark, ware
     land("a", DAY_BEFORE)
     land("b", DAY)
     land("c", DAY_BEFORE)
-    with pytest.raises(JobFailed):
-        extract(RecordedPages(page_frame(spark, scan(1, 500))), warehouse, DAY)
+    down = LivePages(spark.range(1).toDF("feed_id"), lambda **request: (500, None), Retries(0))
+    with pytest.raises(SourceUnavailable):
+        extract(down, warehouse, DAY)
     pages = spark.range(1).selectExpr("1 AS feed_id", "1 AS page", "0 AS records_before")
     with pytest.raises(PySparkException):
-        warehouse.snapshots().write(pages.withColumn("body", F.raise_error(F.lit("lost"))), DAY)
+        lost = {"run_date": F.lit(DAY), "body": F.raise_error(F.lit("lost"))}
+        warehouse.snapshots().write(pages.withColumns(lost), [DAY])
 
     assert landed_ids(warehouse, DAY_BEFORE) == [(1, 1, "c0")]
     assert landed_ids(warehouse, DAY) == [(1, 1, "b0")]
@@ -112,7 +116,7 @@ def test_the_live_source_follows_long_feeds_and_retries_failed_ones(spark, wareh
         return 200, json.dumps([{"id": f"{page}/{page_size}"}] * (page <= last_page))
 
     feeds = frame(spark, [(0,), (1,), (1,), (2,), (3,)], "feed_id bigint")
-    responses = LivePages(feeds, fetch, attempts=2, parallel_requests=2, stretch_pages=2)(DAY)
+    responses = LivePages(feeds, fetch, Retries(1, 0), parallel_requests=2, stretch_pages=2)(DAY)
     extract(RecordedPages(responses), warehouse, DAY)
 
     assert landed_ids(warehouse) == [
@@ -130,3 +134,50 @@ def test_the_http_fetcher_turns_every_outcome_into_a_response(tmp_path):
     fetch = http_fetcher(tmp_path.as_uri() + "/{feed_id}-{page}-{page_size}")
     responses = [fetch(feed_id=7, attempt=1, page=page, page_size=200) for page in (1, 2, 3)]
     assert responses == [(200, '["é"]'), (200, None), (None, None)]
+
+
+def test_the_http_fetcher_keeps_its_connection_until_the_server_drops_it():
+    connections = []
+
+    def connect(host, timeout):
+        connections.append(asked := [])
+
+        def request(method, target, headers):
+            if len(asked) == 3:
+                raise ConnectionResetError
+            asked.append(target)
+
+        def respond():
+            return SimpleNamespace(
+                status=503 if asked[-1].endswith("2") else 200, read=lambda: b"[]"
+            )
+
+        return SimpleNamespace(request=request, getresponse=respond, close=lambda: None)
+
+    fetch = http_fetcher("fake://directory.example/list?page={page}", connect={"fake": connect})
+    assert [fetch(page=page)[0] for page in range(1, 6)] == [200, 503, 200, 200, 200]
+    assert [len(asked) for asked in connections] == [3, 2] and connections[1][0] == "/list?page=4"
+
+
+def test_failed_feeds_wait_together_and_land_their_first_complete_try(spark, warehouse, caplog):
+    responses = page_frame(
+        spark,
+        scan(1, listings(1, "lost"), 503),
+        scan(1, listings(2, "first"), [], attempt=2),
+        scan(1, listings(1, "later"), [], attempt=3),
+        scan(2, None),
+        scan(2, "{", attempt=3),
+        scan(2, [], attempt=4),
+        scan(1, [], run_date=DAY_BEFORE),
+    )
+    waits = []
+    feeds = extract_with_retries(
+        RecordedPages(responses), warehouse, [DAY_BEFORE, DAY], Retries(sleep=waits.append)
+    )
+    assert rows_of(feeds) == [
+        (DAY_BEFORE, 1, "landed", 1, "complete", 0, 0),
+        (DAY, 1, "landed", 2, "http_error,complete", 300, 2),
+        (DAY, 2, "failed", 3, "no_response,missing_page,not_array", 600, None),
+    ]
+    assert waits == [300, 300] and "1 feeds stayed down" in caplog.text
+    assert landed_ids(warehouse) == [(1, 1, "first0"), (1, 2, "first1")]
