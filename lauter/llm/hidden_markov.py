@@ -19,7 +19,7 @@ from lauter.llm.arrays import bounded_slices, flat_bytes, offsets_of, ranges, ro
 
 SYMBOL = np.dtype("<u2")
 
-_SYMBOLS_AT_A_TIME = 2**19
+_SYMBOLS_AT_A_TIME = 2**18
 
 
 class HiddenMarkovModel(NamedTuple):

@@ -33,7 +33,7 @@ from lauter.llm.words import marked_runs
 from lauter.operators.joins import attach
 from lauter.sources.scratch import materialize
 
-_SLICE = {"size": 2**22, "rows": 2**16}
+_SLICE = {"size": 2**21, "rows": 2**16}
 
 # The logs are sums of log10(count + 1): over a text's head tokens, and over those with a symbol.
 _ENCODED = (
