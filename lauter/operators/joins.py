@@ -19,11 +19,14 @@ def broadcast_if_small(rows: DataFrame, measured_bytes: float) -> DataFrame:
     return F.broadcast(rows) if measured_bytes <= BROADCAST_BYTES else rows
 
 
-def measured_lookup(rows: DataFrame) -> DataFrame:
-    """Store a join side of flat columns, and mark it for broadcast if it turns out small."""
+def measured_lookup(rows: DataFrame, nested_bytes: Column | int = 0) -> DataFrame:
+    """Store a join side, measuring it on the way, and mark it for broadcast if it is small.
+
+    `nested_bytes` is what a row holds in its arrays and structs.
+    """
     names = (name for name, kind in rows.dtypes if kind == "string")
     texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name in names)
-    row_bytes, seen = sum(texts, F.lit(32 + 8 * len(rows.columns))), Observation()
+    row_bytes, seen = sum(texts, F.lit(32 + 8 * len(rows.columns)) + nested_bytes), Observation()
     stored = materialize(rows.observe(seen, F.sum(row_bytes).alias("bytes")))
     return broadcast_if_small(stored, seen.get["bytes"] or 0)
 
