@@ -19,18 +19,10 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lauter.llm.arrays import list_array, offsets_of, ranges, row_numbers
-from lauter.llm.frames import (
-    fingerprint,
-    lookup_table,
-    per_text,
-    row_keys,
-    unused_name,
-    valid_text,
-    with_lookup,
-)
+from lauter.llm.frames import fingerprint, per_text, row_keys, unused_name, valid_text, with_lookup
 from lauter.llm.simhash import HammingIndex, fingerprints, running_votes
 from lauter.llm.words import Words
-from lauter.operators.joins import BROADCAST_BYTES, attach, union_all
+from lauter.operators.joins import BROADCAST_BYTES, attach, measured_lookup, union_all
 from lauter.sources.scratch import materialize
 
 _LEAKS = "array<struct<item_id: long, similarity: double, first_word: long>>"
@@ -80,7 +72,7 @@ def with_leaks(
         leaks = per_text(index.leaks, _LEAKS)(valid_text())
         found.append(materialize(texts.select(*keys, F.explode(leaks).alias("leak"))))
     leaks = union_all(found).groupBy(*keys).agg(F.sort_array(F.collect_set("leak")).alias(name))
-    marked = with_lookup(docs, lookup_table(leaks, 80 + 40 * F.size(name)), keys)
+    marked = with_lookup(docs, measured_lookup(leaks, 24 + 40 * F.size(name)), keys)
     return marked.withColumn(name, F.coalesce(name, F.array()))
 
 

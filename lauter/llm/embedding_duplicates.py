@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauter.llm.arrays import list_array
-from lauter.llm.frames import fingerprint, lookup_table
+from lauter.llm.frames import fingerprint
 from lauter.llm.projections import Projections, calibrate
 from lauter.operators.components import connected_components, smallest_connected
-from lauter.operators.joins import attach
+from lauter.operators.joins import attach, measured_lookup
 from lauter.sources.scratch import materialize, materialize_counting
 
 _FOUND = "content struct<high: long, low: long>, links long, node long, root long"
@@ -98,7 +98,7 @@ def _tiles(vectors: DataFrame, projections: Projections, slice_size: int) -> Dat
     sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / slice_size).alias("slices"))
     slices = F.coalesce("slices", F.lit(1))
     return (
-        attach(placed, lookup_table(sizes.where("slices > 1"), 96), ["cell"], "left")
+        attach(placed, measured_lookup(sizes.where("slices > 1"), 32), ["cell"], "left")
         .withColumn("slice", F.pmod("content.low", slices))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), slices - 1)))
         .select(

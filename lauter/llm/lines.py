@@ -11,15 +11,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lauter.llm.frames import (
-    fingerprint,
-    lookup_table,
-    row_keys,
-    unused_name,
-    whole_text,
-    with_lookup,
-)
-from lauter.operators.joins import attach
+from lauter.llm.frames import fingerprint, row_keys, unused_name, whole_text, with_lookup
+from lauter.operators.joins import attach, measured_lookup
 from lauter.sources.scratch import materialize
 
 _BLANKS = " \t\n\v\f\r"
@@ -88,9 +81,9 @@ def _dropped_lines(docs: DataFrame, min_documents: int, min_chars: int) -> DataF
         .where(F.col("documents") >= min_documents)
     )
     dropped = (
-        attach(lines, lookup_table(common), ["high", "low"])
+        attach(lines, measured_lookup(common), ["high", "low"])
         .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_set("position")).alias("dropped_lines"))
     )
-    return lookup_table(dropped, 80 + 4 * F.size("dropped_lines"))
+    return measured_lookup(dropped, 24 + 4 * F.size("dropped_lines"))

@@ -27,19 +27,11 @@ from lauter.llm.arrays import (
     offsets_of,
     struct_array,
 )
-from lauter.llm.frames import (
-    fingerprint,
-    lookup_table,
-    per_text,
-    row_keys,
-    unused_name,
-    valid_text,
-    whole_text,
-)
+from lauter.llm.frames import fingerprint, per_text, row_keys, unused_name, valid_text, whole_text
 from lauter.llm.probminhash import band_keys, probability_jaccard, signatures
 from lauter.llm.words import shingle_bags
 from lauter.operators.components import connected_components
-from lauter.operators.joins import attach, broadcast_if_small, with_prefix
+from lauter.operators.joins import attach, broadcast_if_small, measured_lookup, with_prefix
 from lauter.sources.scratch import materialize, materialize_counting
 
 _MEMBER = ("bucket", "doc_id", "class_id", "total", "rest", "repeats")
@@ -72,7 +64,7 @@ def near_duplicate_classes(
 
 def drop_near_duplicates(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """The rows of the documents that `classes` keeps. Of rows alike in id and text, one stays."""
-    unusual = lookup_table(
+    unusual = measured_lookup(
         classes.groupBy("doc_id", "kept").count().where(~F.col("kept") | (F.col("count") > 1))
     )
     name = unused_name(docs, "other")
@@ -116,8 +108,7 @@ def _roots(docs: DataFrame, threshold: float, width: int, bands: int, band_size:
     members, links = _settled(members, count, 1, texts, links, threshold, width)
 
     undecided = _open_buckets(members, count, threshold).select("doc_id", "class_id").distinct()
-    texts = texts.join(_sized(undecided, count), "doc_id")
-    texts = lookup_table(texts, 64 + F.octet_length("text"))
+    texts = measured_lookup(texts.join(_sized(undecided, count), "doc_id"))
     members, count = materialize_counting(_prefix_buckets(texts, threshold, width))
     pivots = 1
     while True:

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from lauter.llm.anchors import CROWDED, grouped_spans
 from lauter.llm.arrays import bounded_slices, flat_bytes, ranges, run_offsets
 from lauter.llm.burrows_wheeler import smallest_of_equal_windows
-from lauter.llm.frames import fingerprint, lookup_table, row_keys, whole_text, with_lookup
-from lauter.operators.joins import attach
+from lauter.llm.frames import fingerprint, row_keys, whole_text, with_lookup
+from lauter.operators.joins import attach, measured_lookup
 from lauter.sources.scratch import materialize
 
 # Bytes `start` to `stop` of a passage are covered by windows that all occur by `earliest`.
@@ -71,7 +71,7 @@ def remove_repeats(
         .groupBy(*keys)
         .agg(F.collect_set(span).alias("spans"))
     )
-    repeated = lookup_table(_united(repeated), 80 + 32 * F.size("repeated_spans"))
+    repeated = measured_lookup(_united(repeated), 24 + 32 * F.size("repeated_spans"))
     return _cut(with_lookup(docs, repeated, keys))
 
 
@@ -79,7 +79,7 @@ def _covers(passages: DataFrame, width: int, group_bytes: int) -> DataFrame:
     """Where each window of the distinct passages first occurs, as `_COVERS`."""
     too_large = (F.col("bytes") > group_bytes) | (F.col("group") == CROWDED)
     sizes = passages.groupBy("group").agg(F.sum(F.length("content")).alias("bytes"))
-    large = lookup_table(sizes.where(too_large).select("group"))
+    large = measured_lookup(sizes.where(too_large).select("group"))
 
     def index_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_index_block(block, width) for block in _blocks(batches))
@@ -138,7 +138,7 @@ def _covers_by_window(passages: DataFrame, width: int) -> DataFrame:
     )
     span = F.struct("start", (F.col("start") + width).alias("stop"))
     found_earlier = (
-        attach(windows, lookup_table(shared), ["high", "low"])
+        attach(windows, measured_lookup(shared), ["high", "low"])
         .where(F.col("earliest") < F.col("first"))
         .groupBy("passage")
         .agg(F.collect_set(span).alias("spans"), F.max("earliest").alias("earliest"))

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from lauter.llm.arrays import list_array, row_numbers, struct_array, text_slices
 from lauter.llm.factorization import FEATURES, FactorizationMachine, Training, fit_machine
-from lauter.llm.frames import lookup_table, per_text, valid_text
+from lauter.llm.frames import per_text, valid_text
 from lauter.llm.words import Words, count_terms
+from lauter.operators.joins import measured_lookup
 from lauter.sources.scratch import materialize
 
 _HASH_BITS = 22
@@ -58,7 +59,7 @@ def fit_toxicity(
     with a null or unknown id are ignored. With no labels at all, every text scores 0.
     """
     known = labels.selectExpr("doc_id", "int(toxic) AS label").where("label IN (0, 1)")
-    labelled = docs.select("doc_id", "text").join(lookup_table(known.distinct(), 32), "doc_id")
+    labelled = docs.select("doc_id", "text").join(measured_lookup(known.distinct()), "doc_id")
     seen = Observation()
     sizes = (F.count_if(F.col("label") == label).alias(str(label)) for label in (0, 1))
     examples = labelled.select("label", valid_text().alias("text")).distinct()
