@@ -2,11 +2,14 @@
 
 Every stage takes the session, the documents and the data folder, and returns rows with the same
 columns, extra ones included. An empty table stays empty. Null texts count as empty ones, and a row
-without an id is judged by its text but takes no part in finding duplicates.
+without an id is judged by its text but takes no part in finding duplicates. Repeated rows share
+their fate, except that near-deduplication leaves one of them. Texts of any length count whole.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +20,14 @@ from lauter.llm.mixing import sample_mixture
 from lauter.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from lauter.llm.queries import BALANCED_MIX
 from lauter.llm.toxicity import drop_toxic, fit_toxicity
+from lauter.session import build_session
 from lauter.sources.scratch import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learned from the folder's `labels` finds toxic."""
-    return drop_toxic(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
+    """Drop the rows that a model of the folder's labelled documents finds toxic, by their text."""
+    examples, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return drop_toxic(docs, fit_toxicity(examples, labels))
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a data folder and write the sample."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="a folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the sample")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
