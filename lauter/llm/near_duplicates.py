@@ -103,7 +103,7 @@ def _roots(docs: DataFrame, threshold: float, width: int, bands: int, band_size:
     members = members.selectExpr("*", "1L AS total", "1L AS rest", "0L AS repeats")
 
     members, count = materialize_counting(_open_buckets(members, math.inf, threshold))
-    in_bucket = _sized(members.select("doc_id"), count)
+    in_bucket = measured_lookup(members.select("doc_id").distinct())
     texts = materialize(texts.join(in_bucket, "doc_id", "left_semi").distinct())
     members, links = _settled(members, count, 1, texts, links, threshold, width)
 
