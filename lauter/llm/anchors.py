@@ -50,8 +50,8 @@ def grouped_spans(texts: DataFrame, width: int, anchor_bytes: int, crowd: int) -
     """For each document with possible repeats, the `spans` of their windows and each span's group.
 
     `texts` has a `doc_id` and binary `data`, both never null. An anchor with more than `crowd` runs
-    is crowded, and so is one with a sixteenth of that in a single batch. Whoever sees that sends
-    the runs on by document and only a notice to the anchor's shard, so no shard gets a hot anchor.
+    is crowded, and so is one that a sixteenth as many documents of a single batch have. Whoever
+    sees that sends the runs on by document and only a notice to the anchor's shard.
     """
     total_bytes = texts.agg(F.sum(F.octet_length("data"))).first()[0] or 0
     shards = total_bytes // _SHARD_BYTES + 1
@@ -62,7 +62,7 @@ def grouped_spans(texts: DataFrame, width: int, anchor_bytes: int, crowd: int) -
                 part = batch[rows]
                 slices = text_slices(part["data"], _HASHED_BYTES)
                 runs = [_anchor_runs(part[few], width, anchor_bytes) for few in slices]
-                records, crowded = _shed_crowded(np.concatenate(runs), crowd // 16)
+                records, crowded = _shed_crowded(np.concatenate(runs), crowd, crowd // 16)
                 yield _pack(records, "key", shards)
                 yield _pack(crowded, "doc_id", shards)
 
@@ -71,10 +71,10 @@ def grouped_spans(texts: DataFrame, width: int, anchor_bytes: int, crowd: int) -
         for records in _unpack(batches):
             held.append(records)
             if (arrived := arrived + len(records)) > _HELD_RECORDS:
-                records, crowded = _shed_crowded(np.concatenate(held), crowd)
+                records, crowded = _shed_crowded(np.concatenate(held), crowd, crowd)
                 held, arrived = [records], 0
                 yield _pack(crowded, "doc_id", shards)
-        records, crowded = _shed_crowded(np.concatenate(held), crowd)
+        records, crowded = _shed_crowded(np.concatenate(held), crowd, crowd)
         yield _pack(np.concatenate([_shared_runs(records), crowded]), "doc_id", shards)
 
     def join_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,13 +125,15 @@ def _anchor_runs(batch: pa.RecordBatch, width: int, anchor_bytes: int) -> np.nda
     return records
 
 
-def _shed_crowded(records: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+def _shed_crowded(records: np.ndarray, runs: int, documents: int) -> tuple[np.ndarray, np.ndarray]:
     """The records by anchor, with one notice for each crowded anchor; and the runs taken out."""
-    records = records.take(np.argsort(records["key"]))
+    records = records.take(np.argsort(records["key"], kind="stable"))
     anchors = run_offsets(records["key"])
     firsts, sizes = anchors[:-1], np.diff(anchors)
     was_shed = records["key"][firsts] == CROWDED
-    is_crowded = (sizes > limit) | (np.minimum.reduceat(records["windows"], firsts) == 0)
+    holders = np.diff(np.searchsorted(run_offsets(records["key"], records["doc_id"]), anchors))
+    has_notice = np.minimum.reduceat(records["windows"], firsts) == 0
+    is_crowded = (sizes > runs) | (holders > documents) | has_notice
     leaves = np.repeat(is_crowded | was_shed, sizes)
     crowded = records.compress(leaves & (records["windows"] > 0))
     crowded["key"] = CROWDED
