@@ -41,11 +41,15 @@ class Matching(NamedTuple):
 
     A copy with the item's own words is always found. Fingerprints of similarity 0.8 differ in 13
     bits on average: the radius lets nine in ten such windows through, and 997 in 1,000 at 0.9.
+
+    A line of at least `line_words` words that no other item shares is also sought as an item of its
+    own. A page may have the question without the answers, or have lost lines to deduplication.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     radius: int = 17
+    line_words: int = 10
     index_bytes: int = BROADCAST_BYTES
 
 
@@ -61,7 +65,7 @@ def with_leaks(
     Every row comes back, whether or not its id is null or repeated. Null and empty texts hold no
     items. Items with fewer words than a shingle would match by chance and are left out.
     """
-    items, index_bytes = _weighted_items(benchmark, matching.shingle_words)
+    items, index_bytes = _weighted_items(benchmark, matching)
     parts = index_bytes // matching.index_bytes + 1
     keys = row_keys()
     texts = docs.select("doc_id", "text").withColumns(keys)
@@ -71,7 +75,9 @@ def with_leaks(
         index = _Index(items.where(F.pmod(F.xxhash64("item"), parts) == part).toArrow(), matching)
         leaks = per_text(index.leaks, _LEAKS)(valid_text())
         found.append(materialize(texts.select(*keys, F.explode(leaks).alias("leak"))))
-    leaks = union_all(found).groupBy(*keys).agg(F.sort_array(F.collect_set("leak")).alias(name))
+    best = F.expr("max_by(leak, struct(leak.similarity, -leak.first_word)) AS leak")
+    leaks = union_all(found).groupBy(*keys, "leak.item_id").agg(best)
+    leaks = leaks.groupBy(*keys).agg(F.sort_array(F.collect_list("leak")).alias(name))
     marked = with_lookup(docs, measured_lookup(leaks, 24 + 40 * F.size(name)), keys)
     return marked.withColumn(name, F.coalesce(name, F.array()))
 
@@ -94,19 +100,26 @@ def _shingles(width: int) -> Column:
     return per_text(shingle, "array<long>")(F.col("text"))
 
 
-def _weighted_items(benchmark: DataFrame, width: int) -> tuple[DataFrame, int]:
+def _weighted_items(benchmark: DataFrame, matching: Matching) -> tuple[DataFrame, int]:
     """Each distinct item with its weighted `shingles`, and the bytes that they need in an index."""
+    text = F.col("text")
     shingles = (
         benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text"))
+        .withColumn("whole", fingerprint(text))
+        .withColumn("text", F.explode(F.array_union(F.array(text), F.split(text, "\n"))))
+        .withColumn("item", F.struct("item_id", "whole", fingerprint(text).alias("part")))
+        .select("item", _shingles(matching.shingle_words).alias("shingles"))
         .distinct()
-        .withColumn("item", F.struct("item_id", fingerprint(F.col("text")).alias("content")))
-        .select("item", F.explode(_shingles(width)).alias("shingle"))
+        .select("item", F.explode("shingles").alias("shingle"))
     )
-    weight = F.ceil(_FULL_WEIGHT / F.sqrt(F.count_distinct("item.content"))).alias("weight")
+    weight = F.ceil(_FULL_WEIGHT / F.sqrt(F.count_distinct("item.whole"))).alias("weight")
+    is_long = F.size("shingles") > matching.line_words - matching.shingle_words
+    is_unique = F.array_min("shingles.weight") == _FULL_WEIGHT
     items = (
         attach(shingles, shingles.groupBy("shingle").agg(weight), ["shingle"])
         .groupBy("item")
         .agg(F.collect_list(F.struct("shingle", "weight")).alias("shingles"))
+        .where(F.expr("item.part = item.whole") | is_long & is_unique)
         .withColumn("item_id", F.col("item.item_id"))
     )
     seen = Observation()

@@ -98,6 +98,19 @@ def test_leaks_are_those_of_comparing_every_window(spark, matching):
     assert {key: found.get(key) for key in sure} == pytest.approx(sure)
 
 
+def test_an_items_own_long_line_is_a_leak_but_a_shared_or_short_one_is_not(spark):
+    items = [
+        (n, f"{INSTRUCTION}\n{prose(n, 12)}\n{prose(n + 10, 9)}\n{prose(n + 20, 40)}")
+        for n in (1, 2)
+    ]
+    parts = [items[0][1], prose(2, 12), prose(12, 9), INSTRUCTION]
+    docs = documents(
+        spark, [(n, f"{prose(99, 7)} {part} {prose(98, 50)}") for n, part in enumerate(parts)]
+    )
+    leaks = with_leaks(docs, benchmark(spark, items)).selectExpr("doc_id", "inline(leaks)")
+    assert sorted(records(leaks)) == [(0, 1, 1.0, 7), (1, 2, 1.0, 7)]
+
+
 def test_odd_rows_and_odd_items(spark):
     item = ITEMS[3][1]
     leaky = [(None, item), (907, item), (1, f"{prose(1, 40_000)} {item}"), (2, prose(77, 900))]
