@@ -172,7 +172,6 @@ def test_a_dense_area_is_counted_exactly_from_few_comparisons(spark, monkeypatch
     counts = dict(
         rows_of(nearest_neighbours(point_frame(spark, square), "id", 10), "id", "neighbour_count")
     )
-    print("COMPARED", sum(compared), sum(counts.values()))
     assert sum(compared) < sum(counts.values()) / 4
     for id in random.sample(sorted(square), 10):
         assert counts[id] == sum(
