@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lauter.llm.anchors import CROWDED, grouped_spans
 from lauter.llm.arrays import bounded_slices, flat_bytes, ranges, run_offsets
 from lauter.llm.burrows_wheeler import smallest_of_equal_windows
-from lauter.llm.frames import fingerprint, row_keys, whole_text, with_lookup
+from lauter.llm.frames import fingerprint, row_keys, short_lived_shuffles, whole_text, with_lookup
 from lauter.operators.joins import attach, measured_lookup
 from lauter.sources.scratch import materialize
 
@@ -45,6 +45,15 @@ def remove_repeats(
     """
     if not 0 < anchor_bytes <= min_bytes:
         raise ValueError("anchor_bytes must be from 1 to min_bytes")
+    with short_lived_shuffles(docs.sparkSession):
+        repeated = _repeated_spans(docs, min_bytes, anchor_bytes, group_bytes)
+    return _cut(with_lookup(docs, repeated, row_keys()))
+
+
+def _repeated_spans(
+    docs: DataFrame, min_bytes: int, anchor_bytes: int, group_bytes: int
+) -> DataFrame:
+    """The `repeated_spans` of each document that has any."""
     keys = row_keys()
     texts = (
         docs.select(F.col("doc_id").cast("long"), "text")
@@ -71,8 +80,7 @@ def remove_repeats(
         .groupBy(*keys)
         .agg(F.collect_set(span).alias("spans"))
     )
-    repeated = measured_lookup(_united(repeated), 24 + 32 * F.size("repeated_spans"))
-    return _cut(with_lookup(docs, repeated, keys))
+    return measured_lookup(_united(repeated), 24 + 32 * F.size("repeated_spans"))
 
 
 def _covers(passages: DataFrame, width: int, group_bytes: int) -> DataFrame:
