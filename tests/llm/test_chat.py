@@ -26,7 +26,7 @@ def digests(turns):
 
 
 @given(st.lists(st.builds(Turn, CONTENT, CONTENT), max_size=4))
-@settings(deadline=None, database=None, max_examples=500)
+@settings(max_examples=500)
 def test_any_turns_read_back(turns):
     assert list(parse(render(turns)[0])) == turns
 

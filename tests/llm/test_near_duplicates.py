@@ -8,7 +8,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from lauter.llm import near_duplicates
@@ -47,7 +47,6 @@ def as_bags(*counters):
 
 
 @given(BAGS, BAGS)
-@settings(deadline=None, database=None)
 def test_the_similarity_follows_its_definition_and_its_bound(x, y):
     bags = as_bags(x, y)
     found = probability_jaccard(bags.row(0), bags.row(1))

@@ -10,7 +10,7 @@ from hashlib import sha256
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from lauter.llm import anchors, queries, repeats
@@ -72,7 +72,6 @@ def patchwork():
 
 
 @given(st.lists(st.sampled_from([0, 1, 255]), min_size=1, max_size=90), st.integers(1, 70))
-@settings(deadline=None, database=None)
 def test_common_prefixes_are_those_of_the_sorted_rotations(values, limit):
     data = np.array(values, np.uint8)
     order = suffix_array(data, limit)

@@ -34,7 +34,7 @@ def count(text):
 
 
 @given(st.lists(TEXT, min_size=1))
-@settings(deadline=None, database=None, max_examples=200)
+@settings(max_examples=200)
 def test_every_prefix_of_any_text_is_counted_exactly(texts):
     expected = [[count(text[:chars]) for chars in range(len(text) + 1)] for text in texts]
     assert COUNTER.prefix_counts(pa.array(texts)).to_pylist() == expected

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from lauter.llm.arrays import bounded_slices, offsets_of
@@ -16,7 +16,6 @@ TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map("".join), ma
 
 
 @given(TEXTS)
-@settings(deadline=None, database=None)
 def test_words_have_equal_hashes_only_if_they_are_equal(texts):
     found = Words(pa.array(["cut off", *texts])[1:])
     plain = [words_of(text) for text in texts]
@@ -26,7 +25,6 @@ def test_words_have_equal_hashes_only_if_they_are_equal(texts):
 
 
 @given(TEXTS)
-@settings(deadline=None, database=None)
 def test_bags_count_each_shingle_and_stay_within_their_text(texts):
     bags = shingle_bags(pa.array(texts, pa.string()), 2)
     for number, text in enumerate(texts):
