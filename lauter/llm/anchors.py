@@ -161,7 +161,7 @@ def _spans(records: np.ndarray) -> pa.RecordBatch:
     records = records.take(np.lexsort((records["start"], records["doc_id"])))
     docs, starts, groups = records["doc_id"], records["start"], records["key"].view(np.int64)
     stops = starts + records["windows"]
-    opens = groups == CROWDED
+    opens = (groups == CROWDED) & (np.diff(starts, prepend=-1) != 0)
     opens[run_offsets(docs, groups)[:-1]] = True
     opens[1:] |= starts[1:] > stops[:-1]
     firsts = np.flatnonzero(opens)
