@@ -34,7 +34,9 @@ from lauter.operators.components import connected_components
 from lauter.operators.joins import attach, broadcast_if_small, measured_lookup, with_prefix
 from lauter.sources.scratch import materialize, materialize_counting
 
-_MEMBER = ("bucket", "doc_id", "class_id", "total", "rest", "repeats")
+# Each of a document's distinct shingles flips one of these 256 bits.
+_PARITY = tuple(f"parity_{word}" for word in range(4))
+_MEMBER = ("bucket", "doc_id", "class_id", "total", "kinds", "rest", "repeats", *_PARITY)
 _PIVOT_GROWTH = 64
 _ROUNDING = 1e-9
 
@@ -97,15 +99,18 @@ def _roots(docs: DataFrame, threshold: float, width: int, bands: int, band_size:
 
     # Only the first of a text's exact copies enters the buckets.
     firsts = materialize(sketches.groupBy("content", "buckets").agg(F.min("doc_id").alias("root")))
-    links = attach(sketches, firsts, ["content"]).select(F.col("doc_id").alias("node"), "root")
+    copies = attach(sketches, firsts, ["content"]).select(F.col("doc_id").alias("node"), "root")
     # A band says nothing of what its members lack, so each enters as one shingle that all have.
     members = firsts.selectExpr("explode(buckets) AS bucket", "root AS doc_id", "root AS class_id")
-    members = members.selectExpr("*", "1L AS total", "1L AS rest", "0L AS repeats")
+    ones, zeros = ("total", "kinds", "rest"), ("repeats", *_PARITY)
+    members = members.withColumns(dict.fromkeys(ones, F.lit(1)) | dict.fromkeys(zeros, F.lit(0)))
 
     members, count = materialize_counting(_open_buckets(members, math.inf, threshold))
     in_bucket = measured_lookup(members.select("doc_id").distinct())
     texts = materialize(texts.join(in_bucket, "doc_id", "left_semi").distinct())
-    members, links = _settled(members, count, 1, texts, links, threshold, width)
+    members, links = _meet_pivots(members, count, 1, texts, threshold, width)
+    roots = connected_components(copies.union(links), "node", "root")
+    members = _merged(members, "class_id", roots)
 
     undecided = _open_buckets(members, count, threshold).select("doc_id", "class_id").distinct()
     texts = measured_lookup(texts.join(_sized(undecided, count), "doc_id"))
@@ -114,9 +119,18 @@ def _roots(docs: DataFrame, threshold: float, width: int, bands: int, band_size:
     while True:
         members, count = materialize_counting(_open_buckets(members, count, threshold))
         if not count:
-            return links
+            return roots
         pivots *= _PIVOT_GROWTH
-        members, links = _settled(members, count, pivots, texts, links, threshold, width)
+        members, links = _meet_pivots(members, count, pivots, texts, threshold, width)
+        merges = connected_components(links, "node", "root")
+        members = _merged(members, "class_id", merges)
+        roots = _merged(roots, "root", merges).union(merges)
+
+
+def _merged(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+    """Replace each class in a column by the one that it has been merged into, if any."""
+    moved = attach(rows, merges.toDF(column, "merged"), [column], "left")
+    return moved.withColumn(column, F.coalesce("merged", column)).drop("merged")
 
 
 def _sized(rows: DataFrame, members: float) -> DataFrame:
@@ -124,40 +138,42 @@ def _sized(rows: DataFrame, members: float) -> DataFrame:
     return broadcast_if_small(rows, 128 * members)
 
 
-def _settled(
-    members: DataFrame,
-    count: int,
-    pivots: int,
-    texts: DataFrame,
-    links: DataFrame,
-    threshold: float,
-    width: int,
+def _meet_pivots(
+    members: DataFrame, count: int, pivots: int, texts: DataFrame, threshold: float, width: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Link members to about so many pivots per bucket. Returns the other members, and all links."""
+    """Draw about so many pivots per bucket. Returns the other members, and the classes to link."""
     draw = F.pmod(F.xxhash64("doc_id", F.lit(pivots)), 2**30) / 2**30
     is_pivot = (F.col("doc_id") == F.col("first")) | (draw * F.col("peers") < pivots - 1)
     others = with_prefix(members.where(is_pivot).select(*_MEMBER), "other_", keep=["bucket"])
     pairs = (
         attach(members, _sized(others, count), ["bucket"])
         .where((F.col("class_id") != F.col("other_class_id")) & _could_link(threshold))
-        .select(F.greatest("doc_id", "other_doc_id"), F.least("doc_id", "other_doc_id"))
-        .toDF("node", "root")
+        .select(*_both_ends("doc_id", "later", "earlier"), *_both_ends("class_id", "node", "root"))
         .distinct()
     )
-    similar = _similar(pairs, texts.select("doc_id", "text"), threshold, width)
-    links = connected_components(links.union(similar), "node", "root")
-    rest = attach(members.where(~is_pivot), links.toDF("doc_id", "root"), ["doc_id"], "left")
-    return rest.withColumn("class_id", F.coalesce("root", "doc_id")), links
+    links = _similar(pairs, texts.select("doc_id", "text"), threshold, width)
+    return members.where(~is_pivot), links
+
+
+def _both_ends(column: str, larger: str, smaller: str) -> tuple[Column, Column]:
+    ends = column, f"other_{column}"
+    return F.greatest(*ends).alias(larger), F.least(*ends).alias(smaller)
 
 
 def _could_link(threshold: float) -> Column:
     """Whether a member could be similar enough to an `other_` member of its bucket.
 
-    A member has a `total` weight, of which `rest` distinct shingles and `repeats` further
-    occurrences of these may be common ones. If two documents have 1/a and 1/b of their weight in
-    common shingles, their similarity is at most 1 / (a + b - 1).
+    A member has a `total` weight in so many `kinds` of shingle. Of these, the `rest` may be common
+    ones, with `repeats` further occurrences. Every parity bit in which two members differ takes a
+    shingle that only one of them has. And if they have 1/a and 1/b of their weight in common
+    shingles, their similarity is at most 1 / (a + b - 1).
     """
-    common = F.least("rest", "other_rest")
+    unshared = sum(F.expr(f"bit_count({word} ^ other_{word})") for word in _PARITY)
+    common = F.least("rest", "other_rest", (F.expr("kinds + other_kinds") - unshared) / 2)
+    return _suffices(common, threshold)
+
+
+def _suffices(common: Column, threshold: float) -> Column:
     a, b = (F.col(f"{side}total") / (common + F.col(f"{side}repeats")) for side in ("", "other_"))
     return a + b - 1 <= 1 / threshold + _ROUNDING
 
@@ -169,7 +185,7 @@ def _open_buckets(members: DataFrame, count: float, threshold: float) -> DataFra
     number to draw from. So a few loners beside a huge class all become pivots at once.
     """
     members = members.select(*_MEMBER)
-    best_case = {"total": F.min, "rest": F.max, "repeats": F.max}
+    best_case = {"total": F.min, "repeats": F.max}
     buckets = (
         members.groupBy("bucket")
         .agg(
@@ -182,7 +198,8 @@ def _open_buckets(members: DataFrame, count: float, threshold: float) -> DataFra
         )
         .where("oldest < newest")
     )
-    hopeful = attach(members, _sized(buckets, count), ["bucket"]).where(_could_link(threshold))
+    hopeful = attach(members, _sized(buckets, count), ["bucket"])
+    hopeful = hopeful.where(_suffices(F.col("rest"), threshold))
     return hopeful.selectExpr(*_MEMBER, "first", "if(doc_id = class_id, classes, size) AS peers")
 
 
@@ -191,15 +208,15 @@ def _similar(pairs: DataFrame, texts: DataFrame, threshold: float, width: int) -
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            offsets = flat_bytes(batch["node_text"])[1] + flat_bytes(batch["root_text"])[1]
+            offsets = flat_bytes(batch["later_text"])[1] + flat_bytes(batch["earlier_text"])[1]
             for rows in bounded_slices(offsets, SLICE_BYTES):
                 some = batch[rows]
-                left = shingle_bags(some["node_text"], width)
-                right = shingle_bags(some["root_text"], width)
+                left = shingle_bags(some["later_text"], width)
+                right = shingle_bags(some["earlier_text"], width)
                 found = [probability_jaccard(left.row(n), right.row(n)) for n in range(len(some))]
                 yield some.select(["node", "root"]).filter(np.array(found) >= threshold)
 
-    for side in ("node", "root"):
+    for side in ("later", "earlier"):
         pairs = attach(pairs, texts.toDF(side, f"{side}_text"), [side])
     return pairs.mapInArrow(verify, pairs.select("node", "root").schema)
 
@@ -221,7 +238,11 @@ def _prefix_buckets(texts: DataFrame, threshold: float, width: int) -> DataFrame
     document = Window.partitionBy(*keys)
     no_rarer = document.orderBy(F.desc_nulls_last("holders"), "bucket")
     rest, rest_weight = F.row_number().over(no_rarer), F.sum("weight").over(no_rarer)
-    sizes = {"total": F.sum("weight").over(document), "rest": rest, "repeats": rest_weight - rest}
+    sizes = {"rest": rest, "repeats": rest_weight - rest}
+    sizes |= {"total": F.sum("weight").over(document), "kinds": F.count("*").over(document)}
+    for word, name in enumerate(_PARITY):
+        flip = f"if(bucket DIV 64 % {len(_PARITY)} = {word}, shiftleft(1L, int(bucket % 64)), 0L)"
+        sizes[name] = F.bit_xor(F.expr(flip)).over(document)
     return (
         attach(shingles, shared, ["bucket"], "left")
         .withColumns(sizes)
