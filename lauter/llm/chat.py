@@ -12,8 +12,8 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -25,16 +25,16 @@ from pyspark.sql.types import StructType
 
 from lauter.llm.arrays import SLICE_BYTES, SLICE_ROWS, text_slices
 from lauter.llm.frames import valid_text
+from lauter.operators.joins import attach, measured_lookup
 
 OPEN, SAYS, CLOSE, ESCAPE = "### ", ": ", "</turn>", "\\"
 
 PARTS = (
-    "conv_id long, section long, part long, n_turns long, text string, "
+    "conv_id long, section long, part long, is_whole boolean, n_turns long, text string, "
     "loss_spans array<struct<start: long, stop: long>>"
 )
-DIGESTS = (
-    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
-    "formatted_chars long"
+_DIGEST = (
+    "n_turns long, turns_sha256 binary, loss_chars long, loss_sha256 binary, formatted_chars long"
 )
 
 
@@ -130,56 +130,77 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of `conv_id`, `turn`, `role` and `text` into the columns of `PARTS`.
 
-    An ordinary conversation gives one row. A huge one is spread over tasks in sections of
-    `section_turns` turn numbers, which are cut between turns into parts of about `part_chars`
-    characters. Its text is that of its rows in the order of `section`, nulls last, and `part`.
-    `loss_spans` count code points within their own row's text.
+    An ordinary conversation gives one row, in section 0, which `is_whole`. A huge one is spread
+    over tasks in sections of `section_turns` turn numbers, which are cut between turns into parts
+    of about `part_chars` characters. Its text is that of its rows in the order of `section`, nulls
+    last, and `part`. `loss_spans` count code points within their own row's text.
 
     A null role or text is empty. Every row is rendered, repeated ones too. Rows without a turn
     number come last, and ties go by role, nulls last, and text. Rows without a `conv_id` form one
     conversation. Other columns are ignored.
     """
-    schema = StructType.fromDDL(PARTS)
-    arrow_schema = to_arrow_schema(schema)
 
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for key, section in groupby(_rows(batches), itemgetter("conv_id", "section")):
-            for part, rows in enumerate(_bounded_lists(section, part_chars)):
-                text, spans = render([Turn(row["role"], row["text"]) for row in rows], loss_role)
-                yield dict(zip(arrow_schema.names, (*key, part, len(rows), text, spans)))
+    def parts(rows: Iterator[dict]) -> Iterator[dict]:
+        for (conv_id, section), own in groupby(rows, itemgetter("conv_id", "section")):
+            lists = chain(_bounded_lists(own, part_chars), [None])
+            for part, (held, following) in enumerate(pairwise(lists)):
+                text, spans = render([Turn(row["role"], row["text"]) for row in held], loss_role)
+                yield {
+                    "conv_id": conv_id,
+                    "section": section,
+                    "part": part,
+                    "is_whole": not (held[0]["spread"] or part or following),
+                    "n_turns": len(held),
+                    "text": text,
+                    "loss_spans": spans,
+                }
 
     section = F.floor(F.col("turn") / section_turns).alias("section")
+    placed = turns.select(F.col("conv_id").cast("long"), section, "turn", "role", "text")
+    elsewhere = placed.where(F.col("turn").isNull() | ~F.col("turn").between(0, section_turns - 1))
+    spread = measured_lookup(elsewhere.select("conv_id", F.lit(True).alias("spread")).distinct())
     return (
-        turns.select(F.col("conv_id").cast("long"), section, "turn", "role", "text")
+        attach(placed, spread, ["conv_id"], "left")
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), F.asc_nulls_last("role"), "text")
-        .select("conv_id", "section", valid_text("role").alias("role"), valid_text().alias("text"))
-        .mapInArrow(lambda batches: _batches(parts(batches), arrow_schema), schema)
+        .withColumns({"role": valid_text("role"), "text": valid_text()})
+        .drop("turn")
+        .transform(_map_rows, parts, PARTS)
     )
 
 
 def read_back(parts: DataFrame) -> DataFrame:
-    """Audit formatted conversations from their text and loss spans alone, giving `DIGESTS`.
+    """Audit formatted conversations from their text and loss spans alone, a row per `conv_id`.
 
+    Each has `n_turns`, `turns_sha256`, `loss_chars`, `loss_sha256` and `formatted_chars`.
     `turns_sha256` covers role, newline, text and newline of each parsed turn, and `loss_sha256` the
-    unescaped text under the loss spans. SHA-256 cannot be computed in pieces, so the parts of a
-    conversation stream through one task, which holds one slice of them at a time.
+    unescaped text under the loss spans. A whole conversation is digested where it lies, so its text
+    is not shuffled again. SHA-256 cannot be computed in pieces, so the parts of any other stream
+    through one task, which holds one slice of them at a time.
     """
-    schema = StructType.fromDDL(DIGESTS)
-    arrow_schema = to_arrow_schema(schema)
 
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for conv_id, rows in groupby(_rows(batches), itemgetter("conv_id")):
-            yield dict(zip(arrow_schema.names, (conv_id, *_digest(rows))))
+    def digest_whole(rows: Iterator[dict]) -> Iterator[dict]:
+        for part in rows:
+            if part["is_whole"]:
+                yield {"conv_id": part["conv_id"], "text": "", "digest": _digest([part])}
+            else:
+                yield part
+
+    def digest_rest(rows: Iterator[dict]) -> Iterator[dict]:
+        for conv_id, own in groupby(rows, itemgetter("conv_id")):
+            first = next(own)
+            yield {"conv_id": conv_id, **(first["digest"] or _digest(chain([first], own)))}
 
     return (
-        parts.repartition("conv_id")
+        _map_rows(parts, digest_whole, f"{PARTS}, digest struct<{_DIGEST}>")
+        .repartition("conv_id")
         .sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
-        .mapInArrow(lambda batches: _batches(digests(batches), arrow_schema), schema)
+        .transform(_map_rows, digest_rest, f"conv_id long, {_DIGEST}")
+        .withColumns({name: F.lower(F.hex(name)) for name in ("turns_sha256", "loss_sha256")})
     )
 
 
-def _digest(parts: Iterable[dict]) -> tuple[int, str, int, str, int]:
+def _digest(parts: Iterable[dict]) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
     for part in parts:
@@ -191,7 +212,27 @@ def _digest(parts: Iterable[dict]) -> tuple[int, str, int, str, int]:
             learned = _TEXT.unescape(part["text"][span["start"] : span["stop"]])
             loss.update(learned.encode())
             loss_chars += len(learned)
-    return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+    return {
+        "n_turns": n_turns,
+        "turns_sha256": turns.digest(),
+        "loss_chars": loss_chars,
+        "loss_sha256": loss.digest(),
+        "formatted_chars": formatted_chars,
+    }
+
+
+def _map_rows(
+    rows: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], columns: str
+) -> DataFrame:
+    """Stream each partition through `function`, holding a bounded amount of `text` either side."""
+    schema = StructType.fromDDL(columns)
+    arrow_schema = to_arrow_schema(schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in _bounded_lists(function(_rows(batches)), SLICE_BYTES):
+            yield pa.RecordBatch.from_pylist(held, arrow_schema)
+
+    return rows.mapInArrow(apply, schema)
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -200,10 +241,6 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch[rows].to_pylist()
 
 
-def _batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    return (pa.RecordBatch.from_pylist(held, schema) for held in _bounded_lists(rows, SLICE_BYTES))
-
-
 def _bounded_lists(rows: Iterable[dict], chars: int) -> Iterator[list[dict]]:
     held, size = [], 0
     for row in rows:

@@ -87,3 +87,14 @@ def test_a_huge_conversation_is_split_into_bounded_parts_that_join_up(spark):
         assert records(read_back(parts)) == [(7, *digests(turns), len("".join(texts)))]
     assert "".join(texts) == render(turns)[0]
     assert max(map(len, texts)) < 600
+
+
+def test_only_a_row_that_holds_all_turns_is_whole(spark):
+    numbers = {1: [0, 3], 2: [0, 4], 3: [0, None], 4: [-1, 0], 5: [0, 1, 2], None: [0, 1]}
+    rows = [(id, turn, "assistant", "hello") for id, turns in numbers.items() for turn in turns]
+    source = literal_frame(spark, rows, SCHEMAS["conversations"])
+    parts = format_conversations(source, section_turns=4, part_chars=10)
+    assert set(records(parts.where("is_whole"), "conv_id", "n_turns")) == {(1, 2), (None, 2)}
+    assert {row[0]: row[1:5] for row in records(read_back(parts))} == {
+        id: digests([("assistant", "hello")] * len(turns)) for id, turns in numbers.items()
+    }
