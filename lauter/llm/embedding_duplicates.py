@@ -3,6 +3,9 @@
 Equal vectors are merged first. A cell with more vectors than a task should hold is cut into slices,
 and each two slices are a task of their own. A task returns link counts and a spanning forest, never
 the pairs, so a huge group of near copies costs arithmetic but few rows.
+
+Every table of cells shuffles the vectors anew, and a larger corpus needs more tables. They are
+taken a few at a time, so the disks hold only one step's shuffle and a lost executor costs no more.
 """
 
 from __future__ import annotations
@@ -11,27 +14,32 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lauter.llm.arrays import list_array
-from lauter.llm.frames import fingerprint
+from lauter.llm.frames import fingerprint, short_lived_shuffles
 from lauter.llm.projections import Projections, calibrate
 from lauter.operators.components import connected_components, smallest_connected
-from lauter.operators.joins import attach, measured_lookup
-from lauter.sources.scratch import materialize, materialize_counting
+from lauter.operators.joins import attach, measured_lookup, union_all
+from lauter.sources.scratch import LoopState, materialize
 
 _FOUND = "content struct<high: long, low: long>, links long, node long, root long"
 
 
 def embedding_components(
-    embeddings: DataFrame, threshold: float = 0.9, recall: float = 0.995, cell_size: int = 1024
+    embeddings: DataFrame,
+    threshold: float = 0.9,
+    recall: float = 0.995,
+    cell_size: int = 1024,
+    tables_at_a_time: int = 3,
 ) -> DataFrame:
     """For each row of `vec_id` and `embedding`: its `n_links`, its `component_id` and `kept`.
 
     Two rows are linked if their cosine in double precision is at least `threshold`. A pair right at
     the threshold is found with probability `recall`, closer ones more often and equal ones always.
-    The component's id is its smallest `vec_id`, and that vector is kept.
+    The component's id is its smallest `vec_id`, and that vector is kept. `tables_at_a_time` trades
+    disk for steps and does not change the result.
 
     A vector that is null, empty or zero, or has a null or non-finite element, links with nothing;
     nor do vectors of different lengths. Rows that share an id are separate vectors in one
@@ -39,18 +47,17 @@ def embedding_components(
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), "embedding")
     rows = rows.withColumn("content", F.when(_is_usable(), fingerprint(F.col("embedding"))))
-    vectors, count = materialize_counting(
-        rows.where(F.col("content").isNotNull())
-        .groupBy("content", "embedding")
-        .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    )
-    projections = calibrate(threshold, recall, count, cell_size)
-
-    def link(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile, projections, threshold)
-
-    tiles = _tiles(vectors, projections, 2 * cell_size).groupBy("cell", "low", "high")
-    found = materialize(tiles.applyInArrow(link, _FOUND))
+    stored, seen = LoopState(rows.sparkSession), Observation()
+    with short_lived_shuffles(rows.sparkSession):
+        vectors = stored.store(
+            rows.where(F.col("content").isNotNull())
+            .groupBy("content", "embedding")
+            .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+            .observe(seen, F.count("*").alias("vectors"))
+        )
+        projections = calibrate(threshold, recall, seen.get["vectors"], cell_size)
+        vectors = stored.store(vectors.withColumn("codes", _codes(projections)))
+        found = _links(vectors, projections, threshold, 2 * cell_size, tables_at_a_time)
 
     own = vectors.select("content", (F.col("copies") - 1).alias("links"), "node")
     counted = own.union(found.drop("root"))
@@ -80,8 +87,8 @@ def _matrix(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return values, np.linalg.norm(values, axis=1, keepdims=True)
 
 
-def _tiles(vectors: DataFrame, projections: Projections, slice_size: int) -> DataFrame:
-    """Each vector once for each of its cells, and for each slice that its own `slice` must meet."""
+def _codes(projections: Projections) -> Column:
+    """The cell of `embedding` in each table."""
 
     def cells(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
@@ -92,17 +99,47 @@ def _tiles(vectors: DataFrame, projections: Projections, slice_size: int) -> Dat
                 codes[lengths == length] = projections.cells(values / norms)
             yield list_array(codes.ravel(), np.arange(len(lists) + 1) * projections.tables)
 
-    coded = vectors.withColumn("codes", F.arrow_udf(cells, "array<long>")("embedding"))
-    placed = materialize(coded).select("*", F.posexplode("codes").alias("table", "code"))
-    placed = placed.withColumn("cell", F.struct("table", "code", F.size("embedding")))
-    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / slice_size).alias("slices"))
+    return F.arrow_udf(cells, "array<long>")("embedding")
+
+
+def _links(
+    vectors: DataFrame, projections: Projections, threshold: float, slice_size: int, step: int
+) -> DataFrame:
+    """`_FOUND` for all tables, of which `step` at a time are searched and stored."""
+
+    def link(tile: pa.Table) -> pa.Table:
+        return _link_tile(tile, projections, threshold)
+
+    tables = range(projections.tables)
+    slices = F.ceil(F.count("*") / slice_size).alias("slices")
+    sizes = _placed(vectors, tables).groupBy("cell").agg(slices)
+    crowded = measured_lookup(sizes.where("slices > 1"), 32)
+    found = []
+    for first in tables[::step]:
+        tiles = _tiles(_placed(vectors, tables[first : first + step]), crowded)
+        found.append(materialize(tiles.groupBy("cell", "low", "high").applyInArrow(link, _FOUND)))
+    return union_all(found)
+
+
+def _placed(vectors: DataFrame, tables: range) -> DataFrame:
+    """Each vector once for each `table`, with its `cell` there."""
+    placed = vectors.withColumn("table", F.explode(F.sequence(F.lit(tables[0]), F.lit(tables[-1]))))
+    code, length = F.get("codes", "table").alias("code"), F.size("embedding").alias("length")
+    return placed.withColumn("cell", F.struct("table", code, length))
+
+
+def _tiles(placed: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each placed vector once for each slice of its cell that its own `slice` must meet."""
     slices = F.coalesce("slices", F.lit(1))
     return (
-        attach(placed, measured_lookup(sizes.where("slices > 1"), 32), ["cell"], "left")
+        attach(placed, crowded, ["cell"], "left")
         .withColumn("slice", F.pmod("content.low", slices))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), slices - 1)))
         .select(
-            *vectors.columns,
+            "content",
+            "embedding",
+            "node",
+            "copies",
             "cell",
             "slice",
             F.least("slice", "partner").alias("low"),

@@ -64,6 +64,18 @@ def test_links_and_components_are_those_of_all_pairs(spark, recall, cell_size):
     assert np.mean(components == list(expected.values())) >= recall
 
 
+def test_the_result_is_the_same_however_many_tables_are_taken_at_a_time(spark):
+    chance = np.random.default_rng(9)
+    centres = np.repeat(units(chance.normal(size=(20, 16))), 5, axis=0)
+    rows = embeddings(spark, enumerate(at_cosine(centres, 0.95, chance).tolist()))
+    assert calibrate(0.9, 0.995, len(centres), 32).tables == 5
+    stepwise, at_once = (
+        sorted(records(embedding_components(rows, cell_size=32, tables_at_a_time=tables)))
+        for tables in (2, 5)
+    )
+    assert stepwise == at_once and any(links for _, links, *_ in stepwise)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [
         None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]
