@@ -156,9 +156,8 @@ def _link_tile(tile: pa.Table, projections: Projections, threshold: float) -> pa
     queries, points = np.flatnonzero(own == low), np.flatnonzero(own == high)
 
     units = values / norms
-    linked = projections.collisions(units[queries], units[points]) >= projections.min_collisions
-    if low == high:
-        linked = np.triu(linked, 1)
+    collisions = projections.collisions(units[queries], None if low == high else units[points])
+    linked = collisions >= projections.min_collisions
     has_query, has_point = linked.any(axis=1), linked.any(axis=0)
     queries, points, linked = queries[has_query], points[has_point], linked[has_query][:, has_point]
     earlier_codes = tile["earlier_codes"].combine_chunks().flatten().to_numpy()

@@ -15,6 +15,9 @@ import numpy as np
 
 _COUNTED = 48
 
+# So few queries against all points and projections still fit the processor's cache.
+_QUERIES_AT_A_TIME = 8
+
 # Half a window's width, in standard deviations of the projected gap of a pair at the threshold.
 _REACH = 1.5
 
@@ -33,19 +36,32 @@ class Projections(NamedTuple):
         sides = self._project(units, self.tables * self.signs, purpose=0) > 0
         return sides.reshape(len(units), self.tables, self.signs) @ (1 << np.arange(self.signs))
 
-    def collisions(self, queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-        """For each query and point, in how many projections the query's window holds the point."""
-        counts = np.zeros((len(queries), len(points)), np.uint8)
-        rank = np.min_scalar_type(len(points))
-        projected = (self._project(side, _COUNTED, purpose=1).T for side in (queries, points))
-        for centres, values in zip(*projected):
-            order, ranks = np.argsort(values), np.empty(len(points), rank)
-            ranks[order] = np.arange(len(points))
-            low = np.searchsorted(values[order], centres - self.half_window, "left").astype(rank)
-            high = np.searchsorted(values[order], centres + self.half_window, "right").astype(rank)
+    def collisions(self, queries: np.ndarray, points: np.ndarray | None = None) -> np.ndarray:
+        """For each query and point, in how many projections the query's window holds the point.
+
+        Without `points`, each query meets the later queries, and all other counts are 0.
+        """
+        among_queries = points is None
+        ranks, lows, widths = self._windows(queries, queries if among_queries else points)
+        counts = np.zeros((len(queries), ranks.shape[1]), np.uint8)
+        for first in range(0, len(queries), _QUERIES_AT_A_TIME):
+            some, met = slice(first, first + _QUERIES_AT_A_TIME), slice(first * among_queries, None)
             # A rank below the window wraps around to a large number, so one comparison suffices.
-            counts += (ranks - low[:, None] < (high - low)[:, None]).view(np.uint8)
-        return counts
+            inside = ranks[:, None, met] - lows[:, some, None] < widths[:, some, None]
+            counts[some, met] = inside.view(np.uint8).sum(axis=0, dtype=np.uint8)
+        return np.triu(counts, 1) if among_queries else counts
+
+    def _windows(self, queries: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, ...]:
+        """By projection: each point's rank, and the first rank and width of each query's window."""
+        centres, values = (self._project(side, _COUNTED, purpose=1).T for side in (queries, points))
+        rank = np.min_scalar_type(len(points))
+        ranks, bounds = np.empty(values.shape, rank), np.empty((2, *centres.shape), rank)
+        for number, (order, asked) in enumerate(zip(np.argsort(values), np.argsort(centres))):
+            ranks[number, order] = np.arange(len(points))
+            line, middles = values[number, order], centres[number, asked]
+            bounds[0, number, asked] = np.searchsorted(line, middles - self.half_window, "left")
+            bounds[1, number, asked] = np.searchsorted(line, middles + self.half_window, "right")
+        return ranks, bounds[0], bounds[1] - bounds[0]
 
     def _project(self, units: np.ndarray, count: int, purpose: int) -> np.ndarray:
         random = np.random.default_rng([self.seed, purpose])

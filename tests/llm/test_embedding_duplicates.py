@@ -41,6 +41,16 @@ def test_pairs_right_at_the_threshold_pass_as_calibrated_and_unrelated_ones_do_n
     assert np.triu(passes, 1).mean() < 0.001
 
 
+@pytest.mark.parametrize("size", [0, 1, 9, 255, 256, 300])
+def test_collisions_are_those_of_comparing_every_pair_on_every_line(size):
+    vectors = units(np.random.default_rng(size).normal(size=(size, 4)))
+    projections = calibrate(0.9, 0.995, size, 1024, seed=3)
+    places = vectors @ np.random.default_rng([3, 1]).standard_normal((4, 48))
+    expected = (np.abs(places[:, None] - places) <= projections.half_window).sum(axis=2)
+    assert np.array_equal(projections.collisions(vectors[:20], vectors), expected[:20])
+    assert np.array_equal(projections.collisions(vectors), np.triu(expected, 1))
+
+
 @pytest.mark.parametrize(("recall", "cell_size"), [(1 - 1e-9, 64), (0.995, 256)])
 def test_links_and_components_are_those_of_all_pairs(spark, recall, cell_size):
     chance = np.random.default_rng(8)
