@@ -52,14 +52,18 @@ def fit_toxicity(
     telling_terms: int = 2048,
     frequent_terms: int = 512,
     training: Training = Training(),
+    max_labels: int = 500_000,
 ) -> ToxicityModel:
-    """Learn from the `text` of all documents for which `labels` has a `toxic` of 0 or 1.
+    """Learn from the `text` of the documents for which `labels` has a `toxic` of 0 or 1.
+
+    Of more than `max_labels` labels, a repeatable uniform sample of at most that many is used. The
+    default is few enough to broadcast, so the examples are found without shuffling the corpus.
 
     Copies of a text count once per label, so a text with both labels is an example of each. Labels
     with a null or unknown id are ignored. With no labels at all, every text scores 0.
     """
-    known = labels.selectExpr("doc_id", "int(toxic) AS label").where("label IN (0, 1)")
-    labelled = docs.select("doc_id", "text").join(measured_lookup(known.distinct()), "doc_id")
+    known = measured_lookup(sample_labels(labels, max_labels))
+    labelled = docs.select("doc_id", "text").join(known, "doc_id")
     seen = Observation()
     sizes = (F.count_if(F.col("label") == label).alias(str(label)) for label in (0, 1))
     examples = labelled.select("label", valid_text().alias("text")).distinct()
@@ -71,6 +75,15 @@ def fit_toxicity(
     return ToxicityModel(terms, fit_machine(examples, len(terms), training))
 
 
+def sample_labels(labels: DataFrame, bound: int) -> DataFrame:
+    """The distinct usable rows as `doc_id` and `label`: all if they are within the bound."""
+    known = labels.selectExpr("doc_id", "try_cast(toxic AS int) AS label")
+    known = known.where("doc_id IS NOT NULL AND label IN (0, 1)").distinct()
+    # Without the filter, every task would send a full sample to the one that applies the limit.
+    place = F.pmod(F.xxhash64("doc_id"), max(known.count(), 1))
+    return known.where(place < bound).orderBy(place, "doc_id", "label").limit(bound)
+
+
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, from 0 to 1, to every row. It depends on the whole `text` and on nothing else.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lauter.llm import queries
 from lauter.llm.factorization import FactorizationMachine, Training
-from lauter.llm.toxicity import drop_toxic, fit_toxicity, with_toxicity
+from lauter.llm.toxicity import drop_toxic, fit_toxicity, sample_labels, with_toxicity
 from lauter.sources.inputs import literal_frame
 from tests.llm.corpus import documents, odd_rows, prose, records, with_clashing_columns
 
@@ -70,6 +70,17 @@ def test_odd_rows_are_scored_and_only_toxic_ones_dropped(spark):
     assert Counter(records(kept, "doc_id", "text")) == Counter(clean)
 
 
+def test_labels_are_sampled_only_beyond_the_bound_and_then_evenly_and_repeatably(spark):
+    marks = [(n, int(n % 4 == 0)) for n in range(4000)]
+    given = labels(spark, [*marks, *marks[:500], (None, 1), (4000, None)])
+    assert sorted(records(sample_labels(given, 4000), "doc_id", "label")) == marks
+
+    sample = sorted(records(sample_labels(given, 1000), "doc_id", "label"))
+    assert 900 < len(sample) <= 1000 and set(sample) <= set(marks)
+    assert np.mean(sample, axis=0) == pytest.approx([2000, 0.25], rel=0.15)
+    assert sorted(records(sample_labels(given.repartition(3), 1000), "doc_id", "label")) == sample
+
+
 @pytest.mark.parametrize(
     ("rows", "marks"), [([], []), ([(1, "snarf")], []), ([(1, None), (2, "")], [(1, 0)])]
 )
