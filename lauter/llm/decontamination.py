@@ -53,33 +53,19 @@ class Matching(NamedTuple):
     index_bytes: int = BROADCAST_BYTES
 
 
-def with_leaks(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), name: str = "leaks"
-) -> DataFrame:
-    """Add the items of `benchmark` (`item_id`, `text`) that each row's `text` holds, by rising id.
+def with_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """Add `leaks`, the items of `benchmark` (`item_id`, `text`) in each row's `text`, by rising id.
 
     Each has its `item_id`, and the `similarity` and `first_word` (from 0) of its best window. A
-    text shorter than an item is compared whole. A benchmark too large for one index is cut into
-    several by its measured size, and the documents are read once for each.
+    text shorter than an item is compared whole. The documents are read once and not shuffled. A
+    benchmark too large for one index is cut into several by its measured size; each further index
+    takes another reading, whose finds are joined to the rows.
 
     Every row comes back, whether or not its id is null or repeated. Null and empty texts hold no
     items. Items with fewer words than a shingle would match by chance and are left out.
     """
-    items, index_bytes = _weighted_items(benchmark, matching)
-    parts = index_bytes // matching.index_bytes + 1
-    keys = row_keys()
-    texts = docs.select("doc_id", "text").withColumns(keys)
-
-    found = []
-    for part in range(parts):
-        index = _Index(items.where(F.pmod(F.xxhash64("item"), parts) == part).toArrow(), matching)
-        leaks = per_text(index.leaks, _LEAKS)(valid_text())
-        found.append(materialize(texts.select(*keys, F.explode(leaks).alias("leak"))))
-    best = F.expr("max_by(leak, struct(leak.similarity, -leak.first_word)) AS leak")
-    leaks = union_all(found).groupBy(*keys, "leak.item_id").agg(best)
-    leaks = leaks.groupBy(*keys).agg(F.sort_array(F.collect_list("leak")).alias(name))
-    marked = with_lookup(docs, measured_lookup(leaks, 24 + 40 * F.size(name)), keys)
-    return marked.withColumn(name, F.coalesce(name, F.array()))
+    found = _with_matches(docs, benchmark, matching, "leaks")
+    return found.withColumn("leaks", _best_per_item(F.col("leaks")))
 
 
 def drop_contaminated(
@@ -87,7 +73,44 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which `with_leaks` finds nothing, unchanged."""
     name = unused_name(docs, "leaks")
-    return with_leaks(docs, benchmark, matching, name).where(F.size(name) == 0).drop(name)
+    return _with_matches(docs, benchmark, matching, name).where(F.size(name) == 0).drop(name)
+
+
+def _with_matches(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching, name: str
+) -> DataFrame:
+    """Add `_LEAKS` in no order, with an item once for itself and once for each of its lines."""
+    items, index_bytes = _weighted_items(benchmark, matching)
+    parts = index_bytes // matching.index_bytes + 1
+
+    def matches(part: int) -> Column:
+        index = _Index(items.where(F.pmod(F.xxhash64("item"), parts) == part).toArrow(), matching)
+        return per_text(index.leaks, _LEAKS)(valid_text())
+
+    if parts == 1:
+        return docs.withColumn(name, matches(0))
+    keys = row_keys()
+    texts = docs.select("doc_id", "text").withColumns(keys)
+    further = union_all(
+        materialize(texts.select(*keys, F.explode(matches(part)).alias("leak")))
+        for part in range(1, parts)
+    )
+    further = further.groupBy(*keys).agg(F.collect_set("leak").alias(name))
+    marked = with_lookup(docs, measured_lookup(further, 24 + 40 * F.size(name)), keys)
+    return marked.withColumn(name, F.concat(matches(0), F.coalesce(name, F.array())))
+
+
+def _best_per_item(leaks: Column) -> Column:
+    """Each id's most similar leak, or the first of equals, in the order of the ids."""
+
+    def with_rank(leak: Column) -> Column:
+        return F.struct(leak["item_id"].alias("id"), -leak["similarity"], leak.alias("leak"))
+
+    def if_first(own: Column, before: Column) -> Column:
+        return F.when(before.isNull() | ~own["id"].eqNullSafe(before["id"]), own["leak"])
+
+    ranked = F.sort_array(F.transform(leaks, with_rank))
+    return F.array_compact(F.zip_with(ranked, F.array_prepend(ranked, None), if_first))
 
 
 def _shingles(width: int) -> Column:

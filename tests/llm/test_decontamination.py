@@ -111,6 +111,24 @@ def test_an_items_own_long_line_is_a_leak_but_a_shared_or_short_one_is_not(spark
     assert sorted(records(leaks)) == [(0, 1, 1.0, 7), (1, 2, 1.0, 7)]
 
 
+@pytest.mark.parametrize("matching", [Matching(), Matching(index_bytes=6_000)])
+def test_each_id_is_reported_once_with_its_best_window(spark, matching):
+    first, second, third = (prose(n, 40) for n in range(3))
+    items = [(7, first), (7, second), (None, f"{third}\n{prose(3, 12)}")]
+    text = f"{edited(first, [0])} {second} {third} {prose(3, 12)}"
+    docs = with_clashing_columns(documents(spark, [(1, text), (1, text), (None, text), (1, None)]))
+    leaks = with_leaks(docs, benchmark(spark, items), matching).select("leaks").collect()
+    found = sorted(([tuple(leak) for leak in row.leaks] for row in leaks), key=len)
+    assert found == [[], *3 * [[(None, 1.0, 80), (7, 1.0, 40)]]]
+
+
+@pytest.mark.parametrize("operator", [with_leaks, drop_contaminated])
+def test_the_documents_are_searched_once_and_neither_joined_nor_shuffled(spark, tmp_path, operator):
+    documents(spark, ITEMS).write.parquet(path := str(tmp_path / "documents"))
+    plan = operator(spark.read.parquet(path), benchmark(spark))._jdf.queryExecution().executedPlan()
+    assert [plan.toString().count(step) for step in ("ArrowEvalPython", "Exchange")] == [1, 0]
+
+
 def test_odd_rows_and_odd_items(spark):
     item = ITEMS[3][1]
     leaky = [(None, item), (907, item), (1, f"{prose(1, 40_000)} {item}"), (2, prose(77, 900))]
