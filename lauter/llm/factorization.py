@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lauter.llm.arrays import list_array, offsets_of, struct_array
+from lauter.llm.frames import short_lived_shuffles
 from lauter.sources.scratch import materialize_counting
 
 FEATURES = "array<struct<feature: int, value: float>>"
@@ -39,41 +41,56 @@ class FactorizationMachine(NamedTuple):
 
     def probability(self, rows: pa.Array) -> np.ndarray:
         """The probability of label 1 for each row of `FEATURES`."""
-        return self._predict(self._dense(rows))[0]
+        return self._predict(*_entries(rows))[0]
 
     def gradient(self, rows: pa.Array, labels: np.ndarray) -> np.ndarray:
         """The gradient of the mean log loss."""
-        values = self._dense(rows)
-        probability, sums = self._predict(values)
-        errors = ((probability - labels) / len(labels)).astype(values.dtype)
-        gradient = np.zeros_like(self.parameters)
-        gradient[-1, 0], gradient[:-1, 0] = errors.sum(), errors @ values
-        with_itself = (errors @ np.square(values))[:, None] * self.parameters[:-1, 1:]
-        gradient[:-1, 1:] = values.T @ (errors[:, None] * sums) - with_itself
+        features, values, lengths = _entries(rows)
+        probability, sums = self._predict(features, values, lengths)
+        errors, size = (probability - labels) / len(labels), len(self.parameters)
+        slopes = np.repeat(errors, lengths) * values
+        gradient = np.empty_like(self.parameters)
+        gradient[:, 0] = np.bincount(features, slopes, size)
+        gradient[-1, 0] = errors.sum()
+        for column, total in enumerate(sums, 1):
+            others = np.repeat(total, lengths) - values * self.parameters[:, column][features]
+            gradient[:, column] = np.bincount(features, slopes * others, size)
         return gradient
 
-    def _dense(self, rows: pa.Array) -> np.ndarray:
-        features, values = (field.to_numpy() for field in rows.flatten().flatten())
-        dense = np.zeros((len(rows), len(self.parameters) - 1), self.parameters.dtype)
-        dense[np.repeat(np.arange(len(rows)), rows.value_lengths()), features] = values
-        return dense
-
-    def _predict(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        bias = self.parameters[-1, 0]
-        weights, factors = self.parameters[:-1, 0].copy(), self.parameters[:-1, 1:]
-        sums = values @ factors
-        pairs = np.square(sums).sum(1) - np.square(values) @ np.square(factors).sum(1)
-        logits = (bias + values @ weights + pairs / 2).astype(np.float64)
+    def _predict(
+        self, features: np.ndarray, values: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, list[np.ndarray]]:
+        filled = np.flatnonzero(lengths)
+        starts = offsets_of(lengths)[filled]
+
+        def per_row(entries: np.ndarray) -> np.ndarray:
+            totals = np.zeros(len(lengths))
+            totals[filled] = np.add.reduceat(entries, starts)
+            return totals
+
+        weights, *factors = self.parameters.T
+        logits, sums = weights[-1] + per_row(values * weights[features]), []
+        for factor in factors:
+            parts = values * factor[features]
+            sums.append(per_row(parts))
+            logits += (np.square(sums[-1]) - per_row(np.square(parts))) / 2
         return np.exp(-np.logaddexp(0, -logits)), sums
 
 
+def _entries(rows: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features and the values of all rows, and how many of them each row has."""
+    features, values = (field.to_numpy() for field in rows.flatten().flatten())
+    return features.astype(np.intp), values, rows.value_lengths().to_numpy()
+
+
 def fit_machine(examples: DataFrame, features: int, training: Training) -> FactorizationMachine:
     """Fit a model to all rows of `label` and `features`, by iterative parameter mixing.
 
     In each pass, every shard of about `shard_rows` examples improves the same model by itself, and
     the results are averaged. Equal examples count once. Without examples every probability is 0.
     """
-    examples, count = materialize_counting(examples.select("label", "features").distinct())
+    with short_lived_shuffles(examples.sparkSession):
+        examples, count = materialize_counting(examples.select("label", "features").distinct())
     parameters = np.zeros((features + 1, training.rank + 1), np.float32)
     if not count:
         parameters[-1, 0] = -np.inf
@@ -84,8 +101,9 @@ def fit_machine(examples: DataFrame, features: int, training: Training) -> Facto
     shards = -(-count // training.shard_rows)
     dealt = examples.withColumn("place", F.xxhash64("label", "features"))
     dealt = dealt.withColumn("shard", F.pmod("place", shards))
-    for number in range(training.passes):
-        parameters = _mixed(dealt, parameters, count, training, number)
+    with short_lived_shuffles(examples.sparkSession):
+        for number in range(training.passes):
+            parameters = _mixed(dealt, parameters, count, training, number)
     return FactorizationMachine(parameters)
 
 
@@ -93,26 +111,53 @@ def _mixed(
     dealt: DataFrame, parameters: np.ndarray, count: int, training: Training, number: int
 ) -> np.ndarray:
     """The mean of what the shards make of the parameters in one pass."""
+    names = [f"parameter_{column}" for column in range(parameters.shape[1])]
 
     def improve(shard: pa.Table) -> pa.Table:
-        improved = descend(parameters, shard.sort_by("place"), count, training, number).ravel()
-        return pa.table({"parameter": np.arange(len(improved)), "value": improved})
+        improved = descend(parameters, shard.sort_by("place"), count, training, number)
+        # Every shard sends the bias, so the rows of the bias count the shards.
+        sent = np.append(np.flatnonzero(improved[:-1].any(axis=1)), len(improved) - 1)
+        return pa.table([sent, *improved[sent].T], ["feature", *names])
 
-    improved = dealt.groupBy("shard").applyInArrow(improve, "parameter long, value float")
-    means = improved.groupBy("parameter").avg("value").toArrow().sort_by("parameter")
-    return means[1].to_numpy().astype(np.float32).reshape(parameters.shape)
+    schema = ", ".join(["feature long", *(f"{name} float" for name in names)])
+    improved = dealt.groupBy("shard").applyInArrow(improve, schema)
+    sums = (F.sum(name).alias(name) for name in names)
+    totals = improved.groupBy("feature").agg(F.count("*").alias("shards"), *sums).toArrow()
+    means = np.zeros_like(parameters)
+    means[totals["feature"].to_numpy()] = np.column_stack([totals[name] for name in names])
+    return means / int(totals["shards"].to_numpy().max())
 
 
 def descend(
     parameters: np.ndarray, examples: pa.Table, count: int, training: Training, number: int
 ) -> np.ndarray:
-    """Pass `number` of Adam on some of `count` examples, with L1 on weights and L2 on factors."""
-    rows, labels = examples["features"].combine_chunks(), examples["label"].to_numpy()
+    """Pass `number` of Adam on some of `count` examples, with L1 on weights and L2 on factors.
+
+    Only the penalties act on a feature that none of these examples has, so its parameters are 0.
+    """
+    features, values, lengths = _entries(examples["features"].combine_chunks())
+    occurs = np.bincount(features, minlength=len(parameters)) > 0
+    occurs[-1] = True
+    features = (np.cumsum(occurs, dtype=np.int32) - 1)[features]
+    rows = list_array(struct_array(feature=features, value=values), offsets_of(lengths))
+    labels, improved = examples["label"].to_numpy(), np.zeros_like(parameters)
+    improved[occurs] = _adam(parameters[occurs], rows, labels, count, training, number)
+    return improved
+
+
+def _adam(
+    parameters: np.ndarray,
+    rows: pa.Array,
+    labels: np.ndarray,
+    count: int,
+    training: Training,
+    number: int,
+) -> np.ndarray:
     random = np.random.default_rng([training.seed, number])
     steps = max(training.steps, -(-len(rows) // training.batch_rows))
     order = np.resize(random.permutation(len(rows)), (steps, min(training.batch_rows, len(rows))))
 
-    model = FactorizationMachine(parameters := parameters.copy())
+    model = FactorizationMachine(parameters := parameters.copy(order="F"))
     weights, factors = parameters[:-1, 0], parameters[:-1, 1:]
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     # A factor acts through every other feature of a row, so it takes smaller steps than a weight.

@@ -1,47 +1,41 @@
 """Scoring texts for toxicity with a factorization machine over hashed terms.
 
-Terms are the lower-cased words and their first bytes, which stand in for stems in any language. The
-model gets the terms that go with the label, and the most frequent ones: a mention of a group says
-nothing by itself, but does beside an insult. A term's value is the root of its share of the text,
-so a long clean text does not add up to a toxic one.
+Terms are the lower-cased words and their first bytes, which stand in for stems in any language.
+Every term is hashed to a row of a table of fixed size, where it has a weight and factors: a mention
+of a group says nothing by itself, but does beside an insult. Only the penalties prune the table. A
+term's value is the root of its share of the text, so a long clean text does not add up to a toxic
+one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lauter.llm.arrays import list_array, row_numbers, struct_array, text_slices
+from lauter.llm.arrays import list_array, row_numbers, struct_array
 from lauter.llm.factorization import FEATURES, FactorizationMachine, Training, fit_machine
 from lauter.llm.frames import per_text, valid_text
 from lauter.llm.words import Words, count_terms
 from lauter.operators.joins import measured_lookup
-from lauter.sources.scratch import materialize
 
-_HASH_BITS = 22
+_HASH_BITS = 18
 _STEM_BYTES = 6
 
-# The likelihood-ratio statistic that an unrelated term exceeds once in about 100,000 times.
-_MIN_EVIDENCE = 20.0
-
 
 class ToxicityModel(NamedTuple):
-    """The hashed terms that are features, and the machine that weighs them."""
+    """The machine that weighs the hashed terms."""
 
-    terms: np.ndarray
     machine: FactorizationMachine
 
     def score(self, text: Column) -> Column:
         """How likely a text, which must not be null, is toxic."""
 
         def probability(texts: pa.Array) -> pa.Array:
-            return pa.array(self.machine.probability(_features(texts, self.terms)))
+            return pa.array(self.machine.probability(_features(texts)))
 
         return per_text(probability, "double", slice_rows=512)(text)
 
@@ -49,8 +43,6 @@ class ToxicityModel(NamedTuple):
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    telling_terms: int = 2048,
-    frequent_terms: int = 512,
     training: Training = Training(),
     max_labels: int = 500_000,
 ) -> ToxicityModel:
@@ -64,15 +56,9 @@ def fit_toxicity(
     """
     known = measured_lookup(sample_labels(labels, max_labels))
     labelled = docs.select("doc_id", "text").join(known, "doc_id")
-    seen = Observation()
-    sizes = (F.count_if(F.col("label") == label).alias(str(label)) for label in (0, 1))
-    examples = labelled.select("label", valid_text().alias("text")).distinct()
-    examples = materialize(examples.observe(seen, *sizes))
-
-    terms = _choose_terms(examples, seen.get["0"], seen.get["1"], telling_terms, frequent_terms)
-    features = per_text(lambda texts: _features(texts, terms), FEATURES)(F.col("text"))
-    examples = examples.select("label", features.alias("features"))
-    return ToxicityModel(terms, fit_machine(examples, len(terms), training))
+    features = per_text(_features, FEATURES)(valid_text())
+    examples = labelled.select("label", features.alias("features"))
+    return ToxicityModel(fit_machine(examples, 2**_HASH_BITS, training))
 
 
 def sample_labels(labels: DataFrame, bound: int) -> DataFrame:
@@ -106,45 +92,8 @@ def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate([rows, rows[has_stem]]), terms, np.diff(words.offsets)
 
 
-def _features(texts: pa.Array, chosen: np.ndarray) -> pa.Array:
+def _features(texts: pa.Array) -> pa.Array:
     rows, terms, words = _hashed_terms(texts)
-    features = pc.index_in(terms, pa.array(chosen)).fill_null(-1).to_numpy()
-    used = np.flatnonzero(features >= 0)
-    bags = count_terms(rows[used], features[used], len(texts))
+    bags = count_terms(rows, terms, len(texts))
     values = np.sqrt(100 * bags.counts / words[row_numbers(bags.offsets)], dtype=np.float32)
     return list_array(struct_array(feature=bags.terms.astype(np.int32), value=values), bags.offsets)
-
-
-def _choose_terms(
-    examples: DataFrame, clean: int, toxic: int, telling: int, frequent: int
-) -> np.ndarray:
-    """The terms with most evidence of going with toxic texts, and those that most texts have."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        holders = np.zeros((2**_HASH_BITS, 2), np.int32)
-        for batch in batches:
-            for some in text_slices(batch["text"]):
-                labels = batch["label"][some].to_numpy()
-                bags = count_terms(*_hashed_terms(batch["text"][some])[:2], len(labels))
-                cells = 2 * bags.terms + labels[row_numbers(bags.offsets)]
-                np.add.at(holders.reshape(-1), cells, np.int32(1))
-        terms = np.flatnonzero(holders.view(np.int64))
-        yield pa.record_batch([terms, *holders[terms].T], ["term", "clean", "toxic"])
-
-    partial = examples.mapInArrow(count, "term long, clean int, toxic int")
-    sums = (F.sum(name).cast("double").alias(name) for name in ("clean", "toxic"))
-    counts = materialize(partial.groupBy("term").agg(*sums))
-
-    in_clean, in_toxic = F.col("clean"), F.col("toxic")
-    apart = _log_likelihood(in_clean, clean) + _log_likelihood(in_toxic, toxic)
-    evidence = 2 * (apart - _log_likelihood(in_clean + in_toxic, clean + toxic))
-    is_telling = (evidence >= _MIN_EVIDENCE) & (in_toxic * clean > in_clean * toxic)
-    most_telling = counts.where(is_telling).orderBy(evidence.desc(), "term").limit(telling)
-    most_frequent = counts.orderBy((in_clean + in_toxic).desc(), "term").limit(frequent)
-    return np.unique(most_telling.union(most_frequent).toArrow()["term"].to_numpy())
-
-
-def _log_likelihood(holders: Column, texts: int) -> Column:
-    """Of so many holders among so many texts, at the rate that explains them best."""
-    parts = [F.when(n > 0, n * F.log(n / texts)).otherwise(0.0) for n in (holders, texts - holders)]
-    return parts[0] + parts[1]

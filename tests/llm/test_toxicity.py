@@ -55,6 +55,23 @@ def test_a_pairing_that_no_additive_model_can_tell_is_learned_across_shards(spar
     assert np.mean([(score >= 0.5) == truth[doc_id] for doc_id, score in scores]) > 0.95
 
 
+def test_a_pairing_is_learned_though_hundreds_of_terms_are_more_common(spark):
+    """The paired words say nothing alone, and every word of a long notice is in more texts."""
+    chance, rows, truth = random.Random(7), [], {}
+    for doc_id in range(1000):
+        insult, group = chance.randrange(2), chance.randrange(2)
+        rows.append((doc_id, f"{INSULTS[insult]} {prose(doc_id, 6)} {GROUPS[group]}"))
+        truth[doc_id] = int(insult == group)
+    notice = " ".join(f"w{n}" for n in range(600))
+    for doc_id in range(1000, 1600):
+        rows.append((doc_id, f"{notice} {doc_id // 2}"))
+        truth[doc_id] = doc_id % 2
+    docs = documents(spark, rows)
+    model = fit_toxicity(docs, labels(spark, list(truth.items())[200:]))
+    scores = records(with_toxicity(docs.where("doc_id < 200"), model), "doc_id", "score")
+    assert np.mean([(score >= 0.5) == truth[doc_id] for doc_id, score in scores]) > 0.95
+
+
 def test_odd_rows_are_scored_and_only_toxic_ones_dropped(spark):
     rows = [(n, prose(n, 40) + " snarf" * (n % 4 == 0)) for n in range(400)]
     marks = [(n, int(n % 4 == 0)) for n in range(300)] + [
