@@ -1,8 +1,11 @@
 """Sampling a corpus so that its tokens meet target shares of source, language and topic at once.
 
 The cluster sums the tokens of each combination of levels. Iterative proportional fitting, after
-Deming and Stephan (1940), rakes that small table to all marginals, and a cell's fitted share of its
-own tokens is the probability with which its documents are drawn. No document is drawn twice.
+Deming and Stephan (1940), rakes that table to all marginals, and a cell's fitted share of its own
+tokens is the probability with which its documents are drawn. No document is drawn twice.
+
+Every level has a target of its own, however many there are. A small table is raked on the driver
+and a large one on the cluster, by the same steps and to the same probabilities.
 """
 
 from __future__ import annotations
@@ -14,12 +17,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lauter.llm.arrays import row_numbers, struct_array
 from lauter.llm.frames import (
     per_text,
+    short_lived_shuffles,
     unused_name,
     valid_text,
     whole_text,
@@ -27,24 +31,24 @@ from lauter.llm.frames import (
     with_lookup,
 )
 from lauter.llm.words import Words, count_terms
-from lauter.operators.joins import broadcast_if_small
-from lauter.sources.scratch import materialize
+from lauter.operators.joins import BROADCAST_BYTES, attach, broadcast_if_small
+from lauter.sources.scratch import LoopState, materialize
 
 log = logging.getLogger(__name__)
 
 _KEYWORD_BYTES = 6
 _MAX_SWEEPS = 1000
 _TOLERANCE = 1e-9
+_CONFLICT = "The targets conflict: one is missed by %.2g of the sample."
 
+# Conflicting targets would drive a factor to infinity.
+_MAX_FACTOR = 1e12
 
-class Flattened(NamedTuple):
-    """Target shares in proportion to each level's tokens to the power `exponent`.
 
-    Levels beyond the `levels` largest are sampled as one, which bounds the table that is raked.
-    """
+class Flattened(NamedTuple):
+    """Target shares in proportion to each level's tokens to the power `exponent`."""
 
     exponent: float = 0.5
-    levels: int = 100
 
 
 # Given weights need not sum to 1. Levels that they do not name get none; null is a level.
@@ -76,12 +80,13 @@ def with_mixture(
     fraction: float = 0.5,
     tokens: str = "n_tokens",
     seed: int = 0,
+    driver_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Add each row's `probability` and whether it is `selected`, for `fraction` of all tokens.
 
     `targets` maps columns to their target shares. A level with fewer tokens than its share asks for
     gives all it has, and the others make up the rest. Targets that cannot all be met are
-    approached, and the gap is logged.
+    approached, and the gap is logged. A table of cells beyond `driver_bytes` stays on the cluster.
 
     Every row comes back. Null or negative tokens count as none, and a cell with none is never
     drawn. The draw depends on `doc_id`, `text` and the seed alone, so repeated rows stay or go
@@ -89,27 +94,19 @@ def with_mixture(
     """
     if not targets or not 0 < fraction <= 1:
         raise ValueError("Mixing needs a target, and a fraction above 0 and at most 1")
-    values = {f"value_{n}": F.col(name).cast("string") for n, name in enumerate(targets)}
-    totals = materialize(
-        docs.groupBy(*(value.alias(name) for name, value in values.items())).agg(
-            F.sum(F.greatest(F.col(tokens), F.lit(0))).cast("double").alias("tokens")
-        )
+    for target in targets.values():
+        given = () if isinstance(target, Flattened) else target.values()
+        if not all(0 <= weight < math.inf for weight in given):
+            raise ValueError("Target weights must be finite and not negative")
+    keys = {f"value_{n}": F.col(name).cast("string") for n, name in enumerate(targets)}
+    cells = docs.groupBy(*(value.alias(name) for name, value in keys.items())).agg(
+        F.sum(F.greatest(F.col(tokens), F.lit(0))).cast("double").alias("tokens")
     )
-    levels = {name: _levels(totals, name, target) for name, target in zip(values, targets.values())}
-    numbered = (_number(F.col(name), levels[name]).alias(name) for name in values)
-    cells = totals.groupBy(*numbered).agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
-    cells = cells.toArrow().sort_by([(name, "ascending") for name in values])
-
-    available, members = cells["tokens"].to_numpy(), [cells[name].to_numpy() for name in values]
-    weights = [
-        _weights(target, np.bincount(member, available, len(named) + 1))
-        for target, member, named in zip(targets.values(), members, levels.values())
-    ]
-    probability = rake(available, members, weights, fraction * available.sum())
-    cells = cells.drop_columns("tokens").append_column("probability", pa.array(probability))
+    row_bytes, seen = 48 + sum(8 + F.octet_length(whole_text(name)) for name in keys), Observation()
+    cells = materialize(cells.where("tokens > 0").observe(seen, F.sum(row_bytes).alias("bytes")))
 
-    lookup = broadcast_if_small(docs.sparkSession.createDataFrame(cells), 4 * cells.nbytes)
-    keys = {name: _number(value, levels[name]) for name, value in values.items()}
+    raked = _raked_on_driver if (seen.get["bytes"] or 0) <= driver_bytes else _raked_on_cluster
+    lookup = raked(cells, dict(zip(keys, targets.values())), fraction)
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", whole_text()), 2**53) / 2**53
     return (
         with_lookup(docs, lookup, keys)
@@ -151,37 +148,99 @@ def rake(
         gap = 0.0
         for member, goal in zip(members, goals):
             taken = np.bincount(member, available * np.minimum(factors, 1), len(goal))
-            gap = max(gap, np.abs(taken - goal).max())
+            gap = max(gap, np.abs(taken - goal).max(initial=0))
             factors *= np.divide(goal, taken, out=np.ones(len(goal)), where=taken > 0)[member]
-            # Conflicting targets would drive a factor to infinity.
-            np.minimum(factors, 1e12, out=factors)
+            np.minimum(factors, _MAX_FACTOR, out=factors)
         if gap <= _TOLERANCE * budget:
             break
     else:
-        log.warning("The targets conflict: one is missed by %.2g of the sample.", gap / budget)
+        log.warning(_CONFLICT, gap / budget)
     return np.minimum(factors, 1)
 
 
-def _levels(totals: DataFrame, name: str, target: Target) -> list[str | None]:
-    """The values with a target of their own, which are levels 1, 2, ...; the rest is level 0."""
-    if not isinstance(target, Flattened):
-        return [None if value is None else str(value) for value in target]
-    sizes = totals.groupBy(name).agg(F.sum("tokens").alias("tokens"))
-    return [row[name] for row in sizes.orderBy(F.desc("tokens"), name).take(target.levels)]
-
-
-def _number(value: Column, levels: Sequence[str | None]) -> Column:
-    of_null = levels.index(None) + 1 if None in levels else 0
-    position = F.array_position(F.array(*map(F.lit, levels)).cast("array<string>"), value)
-    return F.coalesce(position, F.lit(of_null))
+def _raked_on_driver(cells: DataFrame, targets: Mapping[str, Target], fraction: float) -> DataFrame:
+    """Each cell's levels and its `probability`, by `rake`."""
+    table = cells.toArrow().sort_by([(name, "ascending") for name in targets])
+    available, members, weights = table["tokens"].to_numpy(), [], []
+    for name, target in targets.items():
+        levels = table[name].combine_chunks().dictionary_encode(null_encoding="encode")
+        members.append(levels.indices.to_numpy())
+        if isinstance(target, Flattened):
+            weights.append(np.bincount(members[-1], available) ** target.exponent)
+        else:
+            given = _by_text(target)
+            weights.append(np.array([given.get(one, 0.0) for one in levels.dictionary.to_pylist()]))
+    probability = rake(available, members, weights, fraction * available.sum())
+    table = table.drop_columns("tokens").append_column("probability", pa.array(probability))
+    return broadcast_if_small(cells.sparkSession.createDataFrame(table), 4 * table.nbytes)
 
 
-def _weights(target: Target, available: np.ndarray) -> np.ndarray:
+def _raked_on_cluster(
+    cells: DataFrame, targets: Mapping[str, Target], fraction: float
+) -> DataFrame:
+    """The same by an aggregate and a join for each marginal. Only totals reach the driver."""
+    tokens, available, factor = map(F.col, ("tokens", "available", "factor"))
+    is_wanted = F.array_min(F.array(*(_weight(*target) for target in targets.items()))) > 0
+    cells = cells.withColumn("factor", is_wanted.cast("double"))
+    cells = cells.withColumn("available", tokens * factor)
+    (budget,) = cells.agg(F.least(fraction * F.sum(tokens), F.sum(available))).first()
+
+    state, raked = LoopState(cells.sparkSession), cells
+    sums = F.sum(tokens).alias("tokens"), F.sum(available).alias("available")
+    for name, target in targets.items():
+        levels = cells.groupBy(name).agg(*sums).withColumn("weight", _weight(name, target))
+        levels = materialize(levels)
+        goals = levels.select(name, _goal(levels, budget).alias(f"goal_{name}"))
+        raked = state.store(attach(raked, goals, [name]))
+
+    share, taken = F.least(factor, F.lit(1.0)), F.col("taken")
+    with short_lived_shuffles(cells.sparkSession):
+        for _ in range(_MAX_SWEEPS):
+            gap = 0.0
+            for name in targets:
+                goal, seen = F.col(f"goal_{name}"), Observation()
+                marginal = raked.groupBy(name).agg(F.sum(available * share).alias("taken"))
+                joined = attach(raked, marginal, [name])
+                joined = joined.observe(seen, F.max(F.abs(taken - goal)).alias("gap"))
+                scaled = factor * F.when(taken > 0, goal / taken).otherwise(1.0)
+                joined = joined.withColumn("factor", F.least(scaled, F.lit(_MAX_FACTOR)))
+                raked = state.store(joined.drop("taken"))
+                gap = max(gap, seen.get["gap"])
+            if gap <= _TOLERANCE * budget:
+                break
+        else:
+            log.warning(_CONFLICT, gap / budget)
+    return raked.select(*targets, share.alias("probability"))
+
+
+def _by_text(weights: Mapping[str | int | None, float]) -> dict[str | None, float]:
+    return {None if one is None else str(one): float(weight) for one, weight in weights.items()}
+
+
+def _weight(name: str, target: Target) -> Column:
+    """The weight of the level in column `name`, which has so many `tokens`."""
     if isinstance(target, Flattened):
-        return (available > 0) * available**target.exponent
-    if not all(0 <= weight < math.inf for weight in target.values()):
-        raise ValueError("Target weights must be finite and not negative")
-    return np.array([0.0, *target.values()])
+        return F.col("tokens") ** target.exponent
+    given = _by_text(target)
+    of_null = given.pop(None, 0.0)
+    entries = (F.lit(part) for entry in given.items() for part in entry)
+    weight = F.try_element_at(F.create_map(*entries).cast("map<string, double>"), F.col(name))
+    return F.when(F.col(name).isNull(), of_null).otherwise(F.coalesce(weight, F.lit(0.0)))
+
+
+def _goal(levels: DataFrame, budget: float) -> Column:
+    """`_goals` for the rows of `levels`, from their `weight` and their `available` tokens."""
+    weight, available, rate, full = F.col("weight"), F.col("available"), 0.0, None
+    while True:
+        is_full = (weight == 0) | (rate * weight > available)
+        count, spent, open_weight = levels.agg(
+            F.count_if(is_full), F.sum(F.when(is_full, available)), F.sum(F.when(~is_full, weight))
+        ).first()
+        if not open_weight:
+            return available
+        if count == full:
+            return F.least(available, rate * weight)
+        rate, full = max(rate, (budget - (spent or 0)) / open_weight), count
 
 
 def _goals(weights: np.ndarray, available: np.ndarray, budget: float) -> np.ndarray:

@@ -66,14 +66,42 @@ def test_the_sample_follows_source_language_and_topic_at_once(spark):
     assert {doc_id for (doc_id,) in records(again, "doc_id")} == set(mixed.doc_id[mixed.selected])
 
 
-def test_levels_beyond_the_largest_are_sampled_as_one(spark):
+@pytest.mark.parametrize("where", [{}, {"driver_bytes": 0}], ids=["local", "cluster"])
+def test_small_levels_have_their_own_targets_and_those_without_tokens_none(spark, where):
     sizes = {"a": 900, "b": 60, "c": 40, "d": None, "e": -5}
     docs = literal_frame(spark, [(1, "", name, None, None, n) for name, n in sizes.items()], SCHEMA)
-    mixed = with_mixture(docs, {"source": Flattened(0.5, levels=1)}, fraction=0.2)
-    expected = {"a": 150 / 900, **dict.fromkeys("bcde", 50 / 100)}
+    mixed = with_mixture(docs, {"source": Flattened(0.5)}, fraction=0.2, **where)
+    rate = 200 / sum(sizes[name] ** 0.5 for name in "abc")
+    expected = {**{name: rate / sizes[name] ** 0.5 for name in "abc"}, "d": 0, "e": 0}
     assert dict(records(mixed, "source", "probability")) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("where", [{}, {"driver_bytes": 0}], ids=["local", "cluster"])
+def test_a_thousand_equal_sources_are_drawn_equally(spark, where):
+    docs = literal_frame(spark, [(n, "", f"site {n}", None, None, 10) for n in range(1000)], SCHEMA)
+    mixed = with_mixture(docs, {"source": Flattened()}, fraction=0.5, **where)
+    assert [chance for (chance,) in records(mixed, "probability")] == pytest.approx([0.5] * 1000)
+
+
+def test_raking_on_the_cluster_gives_the_same_probabilities(spark):
+    sizes = {"web": (900, 800, 50), None: (400, 380, 9), "forum": (200, 170, 0), "tiny": (1, 0, 3)}
+    rows = [
+        (0, "", source, lang, None, tokens)
+        for source, own in sizes.items()
+        for lang, tokens in zip(["en", None, "unwanted"], own)
+    ]
+    docs = literal_frame(spark, rows, SCHEMA)
+
+    def probabilities(**where):
+        targets = {"source": Flattened(), "lang": {"en": 3, None: 2, "absent": 1}}
+        mixed = with_mixture(docs, targets, fraction=0.2, **where)
+        return {row[:2]: row[2] for row in records(mixed, "source", "lang", "probability")}
+
+    found = probabilities(driver_bytes=0)
+    assert found == pytest.approx(probabilities(), abs=1e-9)
+    assert found["tiny", "en"] == pytest.approx(1) and found["web", "unwanted"] == 0
+
+
 def test_a_profile_counts_words_and_follows_the_commonest_long_word(spark):
     rows = [(1, "Brewing, barley and BREWING"), (2, "the the the brewing"), *odd_rows()]
     found = records(
