@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lauter.llm.arrays import list_array, offsets_of, ranges, row_numbers
 from lauter.llm.frames import fingerprint, per_text, row_keys, unused_name, valid_text, with_lookup
-from lauter.llm.simhash import HammingIndex, fingerprints, running_votes
+from lauter.llm.simhash import HammingIndex, fingerprints, radius_for, running_votes
 from lauter.llm.words import Words
 from lauter.operators.joins import BROADCAST_BYTES, attach, measured_lookup, union_all
 from lauter.sources.scratch import materialize
@@ -31,6 +31,9 @@ _LEAK = pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "first_wor
 # The weight of a shingle that at most one item has.
 _FULL_WEIGHT = 8
 
+# The expected share of the windows right at the threshold that may lie beyond the radius.
+_MISS_RATE = 1e-6
+
 _FILTER_BITS = 21
 _WINDOWS_AT_A_TIME = 2**15
 _PAIRS_AT_A_TIME = 2**22
@@ -39,8 +42,8 @@ _PAIRS_AT_A_TIME = 2**22
 class Matching(NamedTuple):
     """What counts as a leak, and how much of the benchmark a task holds at a time.
 
-    A copy with the item's own words is always found. Fingerprints of similarity 0.8 differ in 13
-    bits on average: the radius lets nine in ten such windows through, and 997 in 1,000 at 0.9.
+    A copy with the item's own words is always found. Unless a `radius` is given, it follows from
+    the threshold, so that about one in a million windows of just that similarity lies beyond it.
 
     A line of at least `line_words` words that no other item shares is also sought as an item of its
     own. A page may have the question without the answers, or have lost lines to deduplication.
@@ -48,7 +51,7 @@ class Matching(NamedTuple):
 
     threshold: float = 0.8
     shingle_words: int = 5
-    radius: int = 17
+    radius: int | None = None
     line_words: int = 10
     index_bytes: int = BROADCAST_BYTES
 
@@ -80,6 +83,8 @@ def _with_matches(
     docs: DataFrame, benchmark: DataFrame, matching: Matching, name: str
 ) -> DataFrame:
     """Add `_LEAKS` in no order, with an item once for itself and once for each of its lines."""
+    if matching.radius is None:
+        matching = matching._replace(radius=radius_for(matching.threshold, _MISS_RATE))
     items, index_bytes = _weighted_items(benchmark, matching)
     parts = index_bytes // matching.index_bytes + 1
 
@@ -162,6 +167,7 @@ class _Index:
 
         self._known, first = np.unique(self._shingles, return_index=True)
         self._known_weights = self._weights[first]
+        self._places = np.searchsorted(self._known, self._shingles).astype(np.int32)
         self._maybe_known = np.zeros(2**_FILTER_BITS, bool)
         self._maybe_known[self._known >> (64 - _FILTER_BITS)] = True
 
@@ -202,11 +208,15 @@ class _Index:
         `before` and `after` count the shingles of the same text before a shingle and from it on.
         """
         known_weight, unknown = offsets_of(known), offsets_of(known == 0)
+        # A wide radius lets unrelated items through. Without a common shingle their cosine is 0.
+        earliest, latest = self._extents(shingles, known)
         for first in range(0, len(shingles), _WINDOWS_AT_A_TIME):
             here = slice(first, first + _WINDOWS_AT_A_TIME)
             reach = slice(first, here.stop + max(self._by_length))
             votes = running_votes(shingles[reach], weights[reach])
             for length, (numbers, index) in self._by_length.items():
+                if latest[numbers].max() < first:
+                    continue
                 starts = first + np.flatnonzero((after[here] >= length) | (before[here] == 0))
                 stops = starts + np.minimum(after[starts], length)
                 # Shingles that no item has only lengthen a window's vector. A window with so many
@@ -219,8 +229,22 @@ class _Index:
                 step = _PAIRS_AT_A_TIME // len(numbers) + 1
                 for skipped in range(0, len(prints), step):
                     window, found = index.within_radius(prints[skipped : skipped + step])
-                    window += skipped
-                    yield from zip(numbers[found], starts[window], stops[window])
+                    item, window = numbers[found], window + skipped
+                    start, stop = starts[window], stops[window]
+                    related = (start <= latest[item]) & (stop > earliest[item])
+                    yield from zip(item[related], start[related], stop[related])
+
+    def _extents(self, shingles: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each item, the first and the last place at which `shingles` has one of its own."""
+        at = np.flatnonzero(known)
+        places = np.searchsorted(self._known, shingles[at])
+
+        def outermost(pick: np.ufunc, nowhere: int) -> np.ndarray:
+            of_known = np.full(len(self._known), nowhere)
+            pick.at(of_known, places, at)
+            return pick.reduceat(of_known[self._places], self._offsets[:-1])
+
+        return outermost(np.minimum, len(shingles)), outermost(np.maximum, -1)
 
     def _item(self, number: int) -> tuple[np.ndarray, np.ndarray]:
         own = slice(self._offsets[number], self._offsets[number + 1])

@@ -6,6 +6,8 @@ with Multi-Index Hashing" (2012).
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 from lauter.llm.arrays import offsets_of, ranges
@@ -26,14 +28,29 @@ def fingerprints(votes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np
     return np.packbits(votes.take(stops, 0) > votes.take(starts, 0)).view(np.uint64)
 
 
+def radius_for(cosine: float, miss_rate: float) -> int:
+    """The least radius that at most `miss_rate` of the pairs with this cosine lie beyond.
+
+    Each bit differs with a chance of the angle between the two vectors over pi.
+    """
+    differs, missed = math.acos(min(cosine, 1)) / math.pi, 0.0
+    for radius in range(BITS, 0, -1):
+        missed += math.comb(BITS, radius) * differs**radius * (1 - differs) ** (BITS - radius)
+        if missed > miss_rate:
+            return radius
+    return 0
+
+
 class HammingIndex:
     """Finds every stored fingerprint within `radius` bits of a query.
 
     The bits are cut into blocks. Fingerprints within the radius differ in at most `radius //
     blocks` bits of some block, so each is listed under all values that close to each of its blocks.
+    A wide radius gets more blocks, so that these are two bits at most and the lists stay short.
     """
 
-    def __init__(self, stored: np.ndarray, radius: int, blocks: int = 6):
+    def __init__(self, stored: np.ndarray, radius: int):
+        blocks = max(6, radius // 3 + 1)
         self._stored, self._radius, self._tables = stored, radius, []
         edges = [BITS * block // blocks for block in range(blocks + 1)]
         for shift, stop in zip(edges, edges[1:]):

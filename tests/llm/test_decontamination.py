@@ -93,11 +93,19 @@ def test_leaks_are_those_of_comparing_every_window(spark, matching):
     found = {(doc_id, item): similarity for doc_id, item, similarity, _ in rows}
     assert (2, 0, 1.0, 30) in rows and not [row for row in rows if row[0] < 2]
     assert all(0.8 <= similarity <= expected[key] + 1e-9 for key, similarity in found.items())
-    surely_found = 0.8 + 1e-9 if matching.radius == 64 else 0.9
-    sure = {key: best for key, best in expected.items() if best >= surely_found}
+    sure = {key: best for key, best in expected.items() if best >= 0.8 + 1e-9}
     assert {key: found.get(key) for key in sure} == pytest.approx(sure)
 
 
+def test_leaks_just_at_the_threshold_are_all_found(spark):
+    """One changed word in the middle of 29 to 33 leaves a similarity of 0.80 to 0.83."""
+    items = [(n, " ".join(f"w{n}x{k}" for k in range(29 + n % 5))) for n in range(500)]
+    texts = [(n, f"{prose(n, 10)} {edited(item, [14])} {prose(n + 1, 10)}") for n, item in items]
+    leaks = with_leaks(documents(spark, texts), benchmark(spark, items))
+    found = records(leaks.selectExpr("doc_id", "inline(leaks)"), "doc_id", "item_id")
+    assert len(found) == 500 and set(found) == {(n, n) for n in range(500)}
+
+
 def test_an_items_own_long_line_is_a_leak_but_a_shared_or_short_one_is_not(spark):
     items = [
         (n, f"{INSTRUCTION}\n{prose(n, 12)}\n{prose(n + 10, 9)}\n{prose(n + 20, 40)}")
