@@ -62,7 +62,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     Each has its `item_id`, and the `similarity` and `first_word` (from 0) of its best window. A
     text shorter than an item is compared whole. The documents are read once and not shuffled. A
     benchmark too large for one index is cut into several by its measured size; each further index
-    takes another reading, whose finds are joined to the rows.
+    takes another reading, whose finds are joined to the rows. The cut changes no result.
 
     Every row comes back, whether or not its id is null or repeated. Null and empty texts hold no
     items. Items with fewer words than a shingle would match by chance and are left out.
@@ -87,10 +87,12 @@ def _with_matches(
         matching = matching._replace(radius=radius_for(matching.threshold, _MISS_RATE))
     items, index_bytes = _weighted_items(benchmark, matching)
     parts = index_bytes // matching.index_bytes + 1
+    shared = items.select(F.inline("shingles")).where(F.col("weight") < _FULL_WEIGHT)
+    shared = shared.distinct().toArrow()
 
     def matches(part: int) -> Column:
-        index = _Index(items.where(F.pmod(F.xxhash64("item"), parts) == part).toArrow(), matching)
-        return per_text(index.leaks, _LEAKS)(valid_text())
+        own = items.where(F.pmod(F.xxhash64("item"), parts) == part).toArrow()
+        return per_text(_Index(own, shared, matching).leaks, _LEAKS)(valid_text())
 
     if parts == 1:
         return docs.withColumn(name, matches(0))
@@ -156,17 +158,22 @@ def _weighted_items(benchmark: DataFrame, matching: Matching) -> tuple[DataFrame
 
 
 class _Index:
-    """Some benchmark items, with their fingerprints indexed by the items' length."""
+    """Some benchmark items, with their fingerprints indexed by the items' length.
 
-    def __init__(self, items: pa.Table, matching: Matching):
+    `shared` has every `shingle` of the whole benchmark whose `weight` is less than the full one, so
+    that a window weighs the same whichever items an index holds.
+    """
+
+    def __init__(self, items: pa.Table, shared: pa.Table, matching: Matching):
         self._matching, self._ids = matching, items["item_id"].to_pylist()
         lists = items["shingles"].combine_chunks()
         shingles, self._weights = (field.to_numpy() for field in lists.flatten().flatten())
         self._shingles, lengths = shingles.view(np.uint64), lists.value_lengths().to_numpy()
         self._offsets = offsets_of(lengths)
 
-        self._known, first = np.unique(self._shingles, return_index=True)
-        self._known_weights = self._weights[first]
+        known = np.append(shingles, shared["shingle"].to_numpy()).view(np.uint64)
+        self._known, first = np.unique(known, return_index=True)
+        self._known_weights = np.append(self._weights, shared["weight"].to_numpy())[first]
         self._places = np.searchsorted(self._known, self._shingles).astype(np.int32)
         self._maybe_known = np.zeros(2**_FILTER_BITS, bool)
         self._maybe_known[self._known >> (64 - _FILTER_BITS)] = True
@@ -212,7 +219,7 @@ class _Index:
         earliest, latest = self._extents(shingles, known)
         for first in range(0, len(shingles), _WINDOWS_AT_A_TIME):
             here = slice(first, first + _WINDOWS_AT_A_TIME)
-            reach = slice(first, here.stop + max(self._by_length))
+            reach = slice(first, here.stop + max(self._by_length, default=0))
             votes = running_votes(shingles[reach], weights[reach])
             for length, (numbers, index) in self._by_length.items():
                 if latest[numbers].max() < first:
@@ -251,7 +258,7 @@ class _Index:
         return self._shingles[own], self._weights[own]
 
     def _weights_of(self, shingles: np.ndarray) -> np.ndarray:
-        """The weight of each shingle that some item has, and 0 for the others."""
+        """The weight of each shingle that is shared or in one of these items, and 0 for the others."""
         maybe = np.flatnonzero(self._maybe_known[(shingles >> (64 - _FILTER_BITS)).view(np.int64)])
         place = np.searchsorted(self._known, shingles[maybe], "right") - 1
         weights = np.zeros(len(shingles), np.int64)

@@ -106,6 +106,22 @@ def test_leaks_just_at_the_threshold_are_all_found(spark):
     assert len(found) == 500 and set(found) == {(n, n) for n in range(500)}
 
 
+def test_similarities_do_not_depend_on_how_the_benchmark_is_cut(spark):
+    """Each leak ends in a changed word, which makes a shingle that two other items share."""
+    items = [(n, prose(n, 20)) for n in range(8)]
+    texts = [(n, edited(item, [19])) for n, item in items]
+    for n, text in texts:
+        ending = " ".join(text.split()[-5:])
+        items += [(other, f"{ending} {prose(other, 20)}") for other in (100 + n, 200 + n)]
+
+    def found(matching):
+        leaks = with_leaks(documents(spark, texts), benchmark(spark, items), matching)
+        return sorted(records(leaks.selectExpr("doc_id", "inline(leaks)")))
+
+    whole = found(Matching())
+    assert len(whole) == 8 and found(Matching(index_bytes=12_000)) == whole
+
+
 def test_an_items_own_long_line_is_a_leak_but_a_shared_or_short_one_is_not(spark):
     items = [
         (n, f"{INSTRUCTION}\n{prose(n, 12)}\n{prose(n + 10, 9)}\n{prose(n + 20, 40)}")
