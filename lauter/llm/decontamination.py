@@ -258,7 +258,7 @@ class _Index:
         return self._shingles[own], self._weights[own]
 
     def _weights_of(self, shingles: np.ndarray) -> np.ndarray:
-        """The weight of each shingle that is shared or in one of these items, and 0 for the others."""
+        """The weight of each shingle that is shared or in one of these items, else 0."""
         maybe = np.flatnonzero(self._maybe_known[(shingles >> (64 - _FILTER_BITS)).view(np.int64)])
         place = np.searchsorted(self._known, shingles[maybe], "right") - 1
         weights = np.zeros(len(shingles), np.int64)

@@ -4,7 +4,7 @@ The cluster sums the tokens of each combination of levels. Iterative proportiona
 Deming and Stephan (1940), rakes that table to all marginals, and a cell's fitted share of its own
 tokens is the probability with which its documents are drawn. No document is drawn twice.
 
-Every level has a target of its own, however many there are. A small table is raked on the driver
+Every level has a target of its own, however many there are. A small table is raked in memory
 and a large one on the cluster, by the same steps and to the same probabilities.
 """
 
@@ -80,13 +80,13 @@ def with_mixture(
     fraction: float = 0.5,
     tokens: str = "n_tokens",
     seed: int = 0,
-    driver_bytes: int = BROADCAST_BYTES,
+    local_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Add each row's `probability` and whether it is `selected`, for `fraction` of all tokens.
 
     `targets` maps columns to their target shares. A level with fewer tokens than its share asks for
     gives all it has, and the others make up the rest. Targets that cannot all be met are
-    approached, and the gap is logged. A table of cells beyond `driver_bytes` stays on the cluster.
+    approached, and the gap is logged. A table of cells beyond `local_bytes` stays on the cluster.
 
     Every row comes back. Null or negative tokens count as none, and a cell with none is never
     drawn. The draw depends on `doc_id`, `text` and the seed alone, so repeated rows stay or go
@@ -105,7 +105,7 @@ def with_mixture(
     row_bytes, seen = 48 + sum(8 + F.octet_length(whole_text(name)) for name in keys), Observation()
     cells = materialize(cells.where("tokens > 0").observe(seen, F.sum(row_bytes).alias("bytes")))
 
-    raked = _raked_on_driver if (seen.get["bytes"] or 0) <= driver_bytes else _raked_on_cluster
+    raked = _raked_locally if (seen.get["bytes"] or 0) <= local_bytes else _raked_on_cluster
     lookup = raked(cells, dict(zip(keys, targets.values())), fraction)
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", whole_text()), 2**53) / 2**53
     return (
@@ -158,7 +158,7 @@ def rake(
     return np.minimum(factors, 1)
 
 
-def _raked_on_driver(cells: DataFrame, targets: Mapping[str, Target], fraction: float) -> DataFrame:
+def _raked_locally(cells: DataFrame, targets: Mapping[str, Target], fraction: float) -> DataFrame:
     """Each cell's levels and its `probability`, by `rake`."""
     table = cells.toArrow().sort_by([(name, "ascending") for name in targets])
     available, members, weights = table["tokens"].to_numpy(), [], []
@@ -178,7 +178,7 @@ def _raked_on_driver(cells: DataFrame, targets: Mapping[str, Target], fraction:
 def _raked_on_cluster(
     cells: DataFrame, targets: Mapping[str, Target], fraction: float
 ) -> DataFrame:
-    """The same by an aggregate and a join for each marginal. Only totals reach the driver."""
+    """The same by an aggregate and a join for each marginal. Only totals are collected."""
     tokens, available, factor = map(F.col, ("tokens", "available", "factor"))
     is_wanted = F.array_min(F.array(*(_weight(*target) for target in targets.items()))) > 0
     cells = cells.withColumn("factor", is_wanted.cast("double"))

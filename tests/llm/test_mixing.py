@@ -66,7 +66,7 @@ def test_the_sample_follows_source_language_and_topic_at_once(spark):
     assert {doc_id for (doc_id,) in records(again, "doc_id")} == set(mixed.doc_id[mixed.selected])
 
 
-@pytest.mark.parametrize("where", [{}, {"driver_bytes": 0}], ids=["local", "cluster"])
+@pytest.mark.parametrize("where", [{}, {"local_bytes": 0}], ids=["local", "cluster"])
 def test_small_levels_have_their_own_targets_and_those_without_tokens_none(spark, where):
     sizes = {"a": 900, "b": 60, "c": 40, "d": None, "e": -5}
     docs = literal_frame(spark, [(1, "", name, None, None, n) for name, n in sizes.items()], SCHEMA)
@@ -76,7 +76,7 @@ def test_small_levels_have_their_own_targets_and_those_without_tokens_none(spark
     assert dict(records(mixed, "source", "probability")) == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("where", [{}, {"driver_bytes": 0}], ids=["local", "cluster"])
+@pytest.mark.parametrize("where", [{}, {"local_bytes": 0}], ids=["local", "cluster"])
 def test_a_thousand_equal_sources_are_drawn_equally(spark, where):
     docs = literal_frame(spark, [(n, "", f"site {n}", None, None, 10) for n in range(1000)], SCHEMA)
     mixed = with_mixture(docs, {"source": Flattened()}, fraction=0.5, **where)
@@ -97,7 +97,7 @@ def test_raking_on_the_cluster_gives_the_same_probabilities(spark):
         mixed = with_mixture(docs, targets, fraction=0.2, **where)
         return {row[:2]: row[2] for row in records(mixed, "source", "lang", "probability")}
 
-    found = probabilities(driver_bytes=0)
+    found = probabilities(local_bytes=0)
     assert found == pytest.approx(probabilities(), abs=1e-9)
     assert found["tiny", "en"] == pytest.approx(1) and found["web", "unwanted"] == 0
 
