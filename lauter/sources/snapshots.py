@@ -12,6 +12,7 @@ from lauter.sources.tables import Table
 
 _RECORDS_FIELD = ',"records":'
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_PATHS_PER_TASK = 4096
 
 
 class Snapshots:
@@ -67,10 +68,11 @@ def read_array_files(spark: SparkSession, path: str, run_date: date) -> DataFram
         F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
     )
     # The scan passes over files of no bytes, which must be reported like any other broken file.
-    listed = _file_paths(spark, path).where(F.col("file_path").rlike(r"/[^/._][^/]*\.json$"))
-    empty = listed.join(scanned, "file_path", "left_anti")
+    listed = _file_paths(found).where(F.col("file_path").rlike(r"/[^/._][^/]*\.json$"))
+    # The join's shuffle also packs small files into tasks by their real size. No text is sorted.
+    files = scanned.join(listed.hint("shuffle_hash"), "file_path", "full")
     feed_id = F.regexp_extract("file_path", r"([0-9]+)\.json$", 1).try_cast("long")
-    return scanned.unionByName(empty, allowMissingColumns=True).select(
+    return files.select(
         "file_path",
         F.lit(run_date).alias("run_date"),
         F.coalesce(feed_id, F.lit(0)).alias("feed_id"),
@@ -79,8 +81,17 @@ def read_array_files(spark: SparkSession, path: str, run_date: date) -> DataFram
     )
 
 
-def _file_paths(spark: SparkSession, path: str) -> DataFrame:
-    """The `file_path` of every file of a folder or glob, spread over tasks. No file is opened."""
-    paths = spark._jsc.binaryFiles(path).keys().rdd()
+def _file_paths(scan: DataFrame) -> DataFrame:
+    """The `file_path` of every file that a scan has listed, empty ones too, spread over tasks.
+
+    The file system is not asked again, and the paths enter neither Python nor the plan.
+    """
+    spark = scan.sparkSession
+    files = getattr(spark._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles())
+    listing = getattr(spark._jvm, "scala.jdk.CollectionConverters").SeqHasAsJava(files).asJava()
+    spread = spark._jsc.parallelize(listing, len(listing) // _PATHS_PER_TASK + 1).rdd()
     strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
-    return DataFrame(spark._jsparkSession.createDataset(paths, strings), spark).toDF("file_path")
+    uris = DataFrame(spark._jsparkSession.createDataset(spread, strings), spark)
+    # The listing says `file:///a%20b+c` where the scan says `file:/a b+c`.
+    uri = F.regexp_replace("value", "^([^/]+:)///", "$1/")
+    return uris.select(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))).alias("file_path"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import date
+from random import Random
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
@@ -154,6 +155,42 @@ def test_array_files_are_read_from_a_folder(spark, warehouse, tmp_path):
         read_array_files(spark, str(tmp_path / "absent"), DAY)
 
 
+def test_a_folder_of_array_files_is_listed_once(spark, tmp_path):
+    (tmp_path / "feed-1.json").write_text("[]")
+    (tmp_path / "feed-2.json").touch()
+    files = read_array_files(spark, str(tmp_path), DAY)
+    (tmp_path / "feed-3.json").write_text("[]")
+    assert rows_of(files, "feed_id", "content") == [(1, "[]"), (2, "")]
+
+
+def test_no_task_gets_every_file_of_a_large_folder(spark, tmp_path):
+    feeds = list(range(4200))
+    for feed in feeds:
+        text = json.dumps([{"id": Random(feed).randbytes(2000).hex()}]) if feed % 2 else ""
+        (tmp_path / f"feed-{feed}.json").write_text(text)
+    files = read_array_files(spark, str(tmp_path), DAY)
+    assert files.rdd.getNumPartitions() > 1
+    assert rows_of(files, "feed_id") == feeds
+    empty = files.withColumn("task", F.spark_partition_id()).where("content = ''")
+    assert rows_of(empty, "feed_id") == feeds[::2]
+    assert len(set(rows_of(empty, "task"))) > 1
+
+
+@pytest.mark.parametrize("pattern", ["", "/*"])
+def test_each_array_file_comes_once_whatever_its_name(spark, tmp_path, pattern):
+    folder = tmp_path / "a b+c%20"
+    folder.mkdir()
+    stems = ["a b", "a+b", "a%20b", "100%", "a#b?", "Bräu\N{NO-BREAK SPACE}酒"]
+    texts = {f"{stem}-{len(text)}.json": text for stem in stems for text in ("", "[]")}
+    ignored = dict.fromkeys(["_draft.json", ".hidden.json", "notes.txt"], "")
+    for name, text in (texts | ignored).items():
+        (folder / name).write_text(text)
+
+    files = read_array_files(spark, f"{folder}{pattern}", DAY)
+    expected = [(f"file:{folder}/{name}", text) for name, text in texts.items()]
+    assert rows_of(files, "file_path", "content") == sorted(expected)
+
+
 def test_extreme_files_load_and_none_is_both_rejected_and_loaded(spark, warehouse):
     number, deep = "9" * 1001, "[" * 1100 + "]" * 1100
     fields = [f'"phone": {number}', f'"unused": {number}', f'"unused": {deep}']
