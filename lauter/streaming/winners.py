stream_state_stats: do less pandas work for each id

Symptom: The live summary took 1,288 CPU seconds a GB, 1,077 of them in Python.
Evidence: On 853,149 rows the stateful stage took 85 task seconds, only 5 of them in the JVM. A profile shows the time going into pandas frames, made for each of 68,250 ids.
Fix: The state function reads an id's rows without a column lookup, and returns its change as one typed array under shared column labels, so pandas infers nothing. The state's format is unchanged, and stream_cleaned_latest runs the same code.
Effect: at 1 GB of input CPU 1273 -> 1091 s, shuffle 1.33 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 6086 -> 4785 s, shuffle 7.96 -> 7.96 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 4.47 GB, longest task 35 -> 28 s, peak JVM execution memory of a task 109 -> 109 MB; with hot keys, at 1 GB of input CPU 1048 -> 1144 s, shuffle 1.10 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 19 -> 25 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -27,6 +27,7 @@ from lauter.plans.layers import SUMMARY_INPUTS, TIE_BREAKERS, at_home, stage, st
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _VALUES = ("brewery_id", "micros", *TIE_BREAKERS)
+_CHANGE_COLUMNS = pd.Index(["winner", "beaten"])
 
 
 def winner_changes(raw: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
@@ -71,11 +72,13 @@ def _best_of_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 def _challenge(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
+    """This runs once per id, so pandas is left no column to look up and no type to infer."""
     (holder,) = state.getOption or (None,)
-    best = min((row for batch in batches for row in batch["row"]), key=_rank)
+    best = min((row for batch in batches for _, row in batch.to_numpy().tolist()), key=_rank)
     if holder is None or _rank(best) < _rank(holder):
         state.update((best,))
-        yield pd.DataFrame({"winner": [best], "beaten": [holder]})
+        change = np.array([[best, holder]], dtype=object)
+        yield pd.DataFrame(change, columns=_CHANGE_COLUMNS, dtype=change.dtype)
 
 
 def _rank(row: str) -> list:
