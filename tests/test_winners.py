@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pandas as pd
+import pytest
 
 from lauter.directory import RAW_SCHEMA
 from lauter.plans.incremental import CleanedTable, LiveSummary
@@ -24,9 +25,9 @@ class State:
         self.getOption = value
 
 
-def packed(micros: int | None, name: str = "Ale", id: str | None = "a") -> str:
-    values = [id, None if micros is None else str(micros), name, *[None] * (len(TIE_BREAKERS) - 1)]
-    return json.dumps(values, separators=(",", ":"))
+def packed(micros: int | None, name: str = "Ale", id: str | None = "a", **fields: str) -> str:
+    others = map({"brewery_name": name, **fields}.get, TIE_BREAKERS)
+    return json.dumps([id, None if micros is None else str(micros), *others], separators=(",", ":"))
 
 
 def challenge(holder: str | None, *batches: list[str]) -> list[pd.DataFrame]:
@@ -44,6 +45,20 @@ def test_no_column_is_looked_up_or_labelled_anew_for_an_id(monkeypatch):
     assert second.to_dict("records") == [{"winner": packed(3), "beaten": packed(1)}]
 
 
+# These ids are made up to look like parts of the JSON that a row travels in.
+@pytest.mark.parametrize("id", [None, "", "null", 'a","99', "a\\", '\\"', "🍺\n"])
+def test_the_newest_row_wins_whatever_its_id_holds(id):
+    arrivals = [packed(micros, name, id) for micros in (None, -1, -20) for name in "BAC"]
+    (change,) = challenge(None, arrivals[:4], arrivals, arrivals[5:])
+    assert change["winner"].tolist() == [packed(-1, "A", id)]
+    assert challenge(packed(-1, "A", id), arrivals) == []
+
+
+def test_a_row_that_only_equals_the_holder_does_not_replace_it():
+    zero, minus_zero, nan = (packed(1, latitude=text) for text in ("0.0", "-0.0", "NaN"))
+    assert challenge(zero, [minus_zero, nan, packed(1)]) == challenge(minus_zero, [zero]) == []
+
+
 def test_odd_ids_are_kept_apart_and_only_a_better_row_changes_one(spark, warehouse, tmp_path):
     def deliver(name: str, *records: dict) -> list:
         write_table(tmp_path / "arriving" / f"{name}.parquet", records, RAW_SCHEMA)
