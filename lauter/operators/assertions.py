handwritten_assertions: compute the cleaned layer once for all rules

Symptom: A run read 8,532,638 rows for a raw table of 853,149 and shuffled 612 MB.
Evidence: The cleaned layer is a view that ranks every raw row. Four rules each ran it again, at 111 MB of shuffle apiece, and the declared assertions ranked the rows once more.
Fix: When several rules name the cleaned layer, its view is written to scratch space once and every assertion reads that copy. Rules still run apart, and use the view as before if the copy cannot be made.
Effect: at 1 GB of input CPU 696 -> 463 s, shuffle 4.51 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 2.33 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 2699 -> 1497 s, shuffle 34.00 -> 13.79 GB, spill 0.00 -> 0.00 GB, read 28.17 -> 14.01 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 674 -> 502 s, shuffle 4.32 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 2.20 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import astuple, dataclass
 
@@ -125,6 +126,14 @@ def count_violations(
     return literal_frame(spark, results, "assertion_name string, failures bigint")
 
 
+def names_layer(query: Violations, layer: str) -> bool:
+    """Whether the query is SQL that has the layer's name outside its comments."""
+    if not isinstance(query, str):
+        return False
+    statement = re.sub(r"--.*|/\*(?s:.*?)\*/", " ", query)
+    return layer.lower() in re.findall(r"\w+", statement.lower())
+
+
 def _select(sql: str, layers: Mapping[str, DataFrame]) -> DataFrame:
     """The statement runs as a subquery, where a command such as DROP TABLE is a syntax error."""
     relations = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in layers)

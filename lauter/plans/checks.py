@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from lauter.directory import ACCEPTED_TYPES, TEXT_COLUMNS
 from lauter.errors import JobFailed
 from lauter.functions.times import in_utc, utc_text
-from lauter.operators.assertions import Assertion, Violations, count_violations, evaluate_assertions
+from lauter.operators.assertions import (
+    Assertion,
+    Violations,
+    count_violations,
+    evaluate_assertions,
+    names_layer,
+)
+from lauter.operators.columns import cast_rename, stamp_on_read
 from lauter.operators.expectations import RowCountBetween, Suite, evaluate_suite, parse_suite
 from lauter.operators.joins import broadcast_if_small
 from lauter.plans.layers import CLEANED_COLUMNS, clean
@@ -83,22 +90,29 @@ def file_suite() -> Suite:
 
 
 def narrowed_to(
-    layers: Mapping[str, DataFrame], assertions: Iterable[Assertion]
+    layers: Mapping[str, DataFrame],
+    assertions: Iterable[Assertion],
+    cleaned_is_stored: bool = False,
 ) -> dict[str, DataFrame]:
     """The layers, with only the asserted columns in the cleaned one.
 
-    Catalyst cannot prune that layer by itself, because every column is one of its tie-breakers.
+    Unless that layer is stored, Catalyst cannot prune it, because every column is a tie-breaker.
     """
     asserted = {"brewery_id", *(one.column_name for one in assertions if one.layer == "cleaned")}
     columns = [name for name in CLEANED_COLUMNS if name in asserted]
+    if cleaned_is_stored:
+        return {**layers, "cleaned": layers["cleaned"].select(*columns)}
     return {**layers, "cleaned": clean(layers["staged"], columns)}
 
 
 def assertion_results(
-    layers: Mapping[str, DataFrame], assertions: Sequence[Assertion] = ASSERTIONS
+    layers: Mapping[str, DataFrame],
+    assertions: Sequence[Assertion] = ASSERTIONS,
+    cleaned_is_stored: bool = False,
 ) -> DataFrame:
     """One row per assertion with its `failures`. One that cannot run has not `passed`."""
-    results = evaluate_assertions(narrowed_to(layers, assertions), dict(enumerate(assertions)))
+    narrowed = narrowed_to(layers, assertions, cleaned_is_stored)
+    results = evaluate_assertions(narrowed, dict(enumerate(assertions)))
     return results.selectExpr(
         "layer", "check_name", "column_name", "failures", "status = 'passed' AS passed"
     )
@@ -113,10 +127,15 @@ def assert_layers(
     """Check the published layers, save to `assertion_results`, then fail if any assertion did.
 
     A hand-written assertion is saved with its name as `check_name`, and with no layer or column.
+    Each read of the cleaned view ranks all raw rows, so if several name it, all share one copy.
     """
     named = RELATIONS if handwritten else {"staged", *(one.layer for one in assertions)}
     layers = {layer: warehouse.layer(layer) for layer in RELATIONS if layer in named}
-    results = assertion_results(layers, assertions)
+    readers = sum(names_layer(query, "cleaned") for query in (handwritten or {}).values())
+    stored = _stored_copy(layers["cleaned"]) if readers > 1 else None
+    if stored is not None:
+        layers["cleaned"] = stored
+    results = assertion_results(layers, assertions, cleaned_is_stored=stored is not None)
     if handwritten:
         own = count_violations(layers, handwritten).selectExpr(
             "assertion_name AS check_name", "failures", "failures <=> 0 AS passed"
@@ -126,6 +145,22 @@ def assert_layers(
     _gate("assertions", [_assertion_name(row) for row in saved if not row.passed])
 
 
+def _stored_copy(cleaned: DataFrame) -> DataFrame | None:
+    """The cleaned view's rows in scratch space, or None, so that a broken view stops no run."""
+    # Numbers are stored as text, because a filter pushed into Parquet tells -0.0 from 0.0.
+    numbers = {name: kind for name, kind in cleaned.dtypes if kind == "double"}
+    as_text = cast_rename(cleaned, dict.fromkeys(numbers, "string"), {})
+    stamped_now = F.col("loaded_at") == F.current_timestamp()
+    try:
+        stored, stamped = materialize_counting(as_text, stamped_now)
+    except Exception as error:
+        log.warning("The cleaned layer cannot be stored: %s", str(error).strip().partition("\n")[0])
+        return None
+    stored = cast_rename(stored, numbers, {})
+    # Views without a fixed time show that of each query. So must the copy, to agree with `staged`.
+    return stamp_on_read(stored, "loaded_at") if stamped else stored
+
+
 def _assertion_name(row: Row) -> str:
     return f"{row.check_name}({row.layer}.{row.column_name})" if row.layer else row.check_name
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from contextlib import suppress
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from lauter.directory import RAW_SCHEMA
 from lauter.errors import JobFailed
 from lauter.operators import assertions
 from lauter.operators.assertions import Assertion
@@ -27,12 +29,13 @@ from lauter.operators.expectations import (
 )
 from lauter.plans import checks
 from lauter.plans.build import build_layers
+from lauter.plans.layers import summarize
 from lauter.quality.declared import stored_suite_verdicts
 from lauter.quality.violations import quarantine
 from lauter.sources.inputs import SCHEMAS, read_raw
 from lauter.sources.tables import NotPublished
 from tests.comparing import assert_same_rows
-from tests.samples import NEW, OLD, frame, raw_frame, raw_row, rows_of
+from tests.samples import NEW, OLD, frame, raw_frame, raw_row, rows_of, write_table
 
 SMALL_SUITE = checks.with_row_bounds(checks.raw_suite(), 1, 10)
 
@@ -187,6 +190,62 @@ def test_hand_written_rules_are_saved_and_gate_the_run_even_if_some_break(spark,
     assert saved.count() == 12 + len(rules) and spark.catalog.tableExists(warehouse.name("summary"))
 
 
+@pytest.mark.parametrize("loaded_at", [None, OLD])
+def test_rules_that_share_the_cleaned_layer_see_what_its_view_holds(spark, warehouse, loaded_at):
+    rules = {
+        "all": "TABLE cleaned",
+        "no_id": "SELECT * FROM cleaned WHERE brewery_id IS NULL",
+        "not_in_view": f"TABLE cleaned EXCEPT ALL TABLE {warehouse.name('cleaned')}",
+        "other_time": "SELECT loaded_at FROM cleaned EXCEPT SELECT loaded_at FROM staged",
+    }
+
+    def failures() -> dict:
+        with suppress(JobFailed):
+            checks.assert_layers(warehouse, run_at=NEW, handwritten=rules)
+        saved = warehouse.table("assertion_results").read().where("NOT passed")
+        name = "coalesce(layer || '.' || column_name, check_name) AS name"
+        return dict(rows_of(saved.selectExpr(name, "failures")))
+
+    warehouse.replace_raw(raw_frame(spark, []))
+    build_layers(warehouse, loaded_at)
+    assert failures() == {}
+    odd = [raw_row(None), raw_row("", "", latitude="NaN"), raw_row("a"), raw_row("a", at=OLD)]
+    warehouse.append_raw(raw_frame(spark, [*odd, *odd, raw_row("nameless", None)]))
+    assert failures() == {
+        "all": 3, "no_id": 1,
+        "raw.id": 2, "raw.name": 1, "staged.brewery_id": 2, "cleaned.brewery_id": 1,
+    }
+
+
+def test_rules_that_share_the_cleaned_layer_find_minus_zero_and_nan(spark, warehouse):
+    latitudes = ["-0.0", "NaN", "-1"] * 100
+    rows = [raw_row(f"b{number}", latitude=text) for number, text in enumerate(latitudes)]
+    warehouse.replace_raw(raw_frame(spark, rows))
+    build_layers(warehouse)
+    rules = {
+        "on_equator": "SELECT * FROM cleaned WHERE latitude = 0",
+        "beyond_pole": "SELECT * FROM cleaned WHERE latitude > 90",
+    }
+    with pytest.raises(JobFailed):
+        checks.assert_layers(warehouse, handwritten=rules)
+    saved = warehouse.table("assertion_results").read().where("layer IS NULL")
+    assert dict(rows_of(saved, "check_name", "failures")) == dict.fromkeys(rules, 100)
+
+
+def test_an_unreadable_cleaned_view_breaks_only_the_rules_that_read_it(warehouse, tmp_path):
+    # A made-up faulty file, whose phone numbers are not text.
+    schema = RAW_SCHEMA.replace("phone string", "phone double")
+    write_table(tmp_path / "raw" / "rows.parquet", [raw_row("a", phone=555.0)], schema)
+    warehouse.adopt_raw(str(tmp_path / "raw"))
+    warehouse.publish_table("summary", summarize(warehouse.layer("cleaned").limit(0)))
+    rules = dict.fromkeys(["one", "two"], "TABLE cleaned")
+    rules["no_id"] = "SELECT * FROM raw WHERE id IS NULL"
+    with pytest.raises(JobFailed, match="2 assertions failed: one, two"):
+        checks.assert_layers(warehouse, handwritten=rules)
+    saved = warehouse.table("assertion_results").read()
+    assert rows_of(saved, "failures") == [None] * 2 + [0] * 13
+
+
 def test_half_a_character_in_one_suite_stops_no_suite(spark):
     odd = Suite("\ud83c", [InSet("name", ["\ud83c", "🍺"])])
     suites = [

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lauter.operators.joins import attach
 from lauter.operators.summaries import group_count
 from lauter.plans import checks
+from lauter.plans.build import build_layers
 from lauter.plans.incremental import CleanedTable
 from lauter.plans.layers import SUMMARY_INPUTS
 from lauter.reports import all_queries
@@ -145,6 +146,33 @@ def test_assertions_read_only_the_columns_that_they_and_the_cleaning_rule_need(
     assert columns_read(plans[-1]) == of_raw | {"state", "total_breweries"}
 
 
+def test_all_assertions_share_one_ranking_of_the_raw_rows(spark, warehouse, written):
+    warehouse.replace_raw(raw_frame(spark, [raw_row("a", at=OLD), raw_row("a")]))
+    build_layers(warehouse)
+
+    def recorded(layers):
+        nameless = layers["cleaned"].where("brewery_name IS NULL")
+        nameless.write.format("noop").mode("append").save()
+        return nameless
+
+    rules = checks.consistency_assertions() | {"recorded": recorded}
+    with written() as plans:
+        checks.assert_layers(warehouse, handwritten=rules)
+    assert [operators(plan).count("Window") for plan in plans] == [1, 0, 0]
+
+
+def test_the_cleaned_layer_is_not_stored_for_a_single_rule(spark, warehouse, written):
+    warehouse.replace_raw(raw_frame(spark, [raw_row("a")]))
+    build_layers(warehouse)
+    rules = {
+        "named": "SELECT * FROM cleaned WHERE brewery_name IS NULL",
+        "no_id": "-- Never cleaned.\nSELECT id AS not_cleaned FROM raw WHERE id IS NULL",
+    }
+    with written() as plans:
+        checks.assert_layers(warehouse, handwritten=rules)
+    assert len(plans) == 1
+
+
 def test_a_merge_without_ties_reads_no_whole_stored_row(spark, warehouse, written):
     cleaned = CleanedTable(warehouse)
     cleaned.merge(raw_frame(spark, [raw_row("a", at=OLD), raw_row("b")]))
